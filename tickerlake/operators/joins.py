@@ -1,0 +1,23 @@
+"""A join for keys whose matches multiply."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SHARD = 2_000
+
+
+def sharded_join(
+    skewed: DataFrame, other: DataFrame, key: str, spread_by: list[str], rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
+    """Inner join in which a key that is frequent in `skewed` is split over several tasks.
+
+    Adaptive execution splits partitions by the size of their input, and so misses a key whose few narrow rows each
+    match a long series. Here such a key's rows are salted by `spread_by`, and only its partners are repeated.
+    `skewed` is read more than once, so it should be cheap to compute.
+    """
+    shard_count = F.ceil(F.count("*") / rows_per_shard).alias("_shards")
+    frequent = skewed.groupBy(key).agg(shard_count).filter(F.col("_shards") > 1)
+    shards = F.coalesce("_shards", F.lit(1))
+    salted = skewed.join(frequent, key, "left").withColumn("_shard", F.pmod(F.xxhash64(*spread_by), shards))
+    repeated = other.join(frequent, key, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return salted.drop("_shards").join(repeated.drop("_shards"), [key, "_shard"]).drop("_shard")
