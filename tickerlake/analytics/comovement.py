@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.analytics.vectors import days_of, dense, return_vectors
 from tickerlake.operators.components import connected_components
-from tickerlake.operators.joins import sharded_join
+from tickerlake.operators.skew import sharded_join
 from tickerlake.operators.tiles import TILE, in_blocks, in_tiles
 from tickerlake.sources.workspace import materialize
 

@@ -1,7 +1,7 @@
 """Dividends set against prices.
 
 Payments are summed per ticker and date before they meet the bars. Where dates have to be matched loosely, both kinds
-of rows are put into one series per ticker and read by a window, which costs one shuffle and no range join.
+of rows are put into one series per ticker and read by a window, in place of a range join.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.analytics.series import months
 from tickerlake.functions.cashflows import internal_growth_factor
+from tickerlake.functions.columns import before, so_far
 from tickerlake.functions.dates import day_number, day_of
 from tickerlake.functions.numeric import relative_change
 from tickerlake.settings import INVESTMENT
@@ -20,7 +21,10 @@ DAYS_PER_YEAR = 365
 EVENT_REACH_DAYS = 7
 EVENT_SPAN = 5
 
-_SO_FAR = (Window.unboundedPreceding, 0)
+
+def _interleaved(closes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Both kinds of rows together. If the closes are partitioned by ticker already, only the payments have to move."""
+    return closes.unionByName(payments.repartition("ticker"), allowMissingColumns=True)
 
 
 def trailing_yield(bars: DataFrame, dividends: DataFrame) -> DataFrame:
@@ -30,7 +34,7 @@ def trailing_yield(bars: DataFrame, dividends: DataFrame) -> DataFrame:
     )
     paid = daily_payments(dividends).withColumn("day", day_number("dividend_date"))
     past_year = Window.partitionBy("ticker").orderBy("day").rangeBetween(1 - DAYS_PER_YEAR, 0)
-    trailing = month_ends.unionByName(paid, allowMissingColumns=True).select(
+    trailing = _interleaved(month_ends, paid).select(
         *BAR_KEY,
         "close_price",
         F.coalesce(F.sum("payment_count").over(past_year), F.lit(0)).alias("payment_count"),
@@ -44,10 +48,10 @@ def _bars_with_payments(bars: DataFrame, dividends: DataFrame) -> DataFrame:
     """The positive closes, each with the positive payments since the bar before: their sum and their latest date."""
     closes = priced(bars).select(*BAR_KEY, "close_price", day_of("trade_date").alias("day"))
     paid = positive_daily_payments(dividends).withColumn("day", F.col("dividend_date"))
-    # A payment has no trade_date and so sorts before the bar of its own day, which then shares its count of earlier bars.
-    earlier = Window.partitionBy("ticker").orderBy("day", "trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    # A payment has no trade_date, so it sorts before the bar of its own day and has as many bars before it as that bar.
+    earlier = before(Window.partitionBy("ticker").orderBy("day", "trade_date"))
     return (
-        closes.unionByName(paid, allowMissingColumns=True)
+        _interleaved(closes, paid)
         .withColumn("bars_before", F.count("trade_date").over(earlier))
         .groupBy("ticker", "bars_before")
         .agg(
@@ -62,10 +66,10 @@ def _bars_with_payments(bars: DataFrame, dividends: DataFrame) -> DataFrame:
 
 def reinvested_value(bars: DataFrame, dividends: DataFrame, investment: float = INVESTMENT) -> DataFrame:
     """The daily value of an investment made at each ticker's first close, every later dividend buying more shares."""
-    so_far = ticker_series().rowsBetween(*_SO_FAR)
+    history = so_far(ticker_series())
     dividend = F.coalesce(F.when(F.col("bars_before") > 0, F.col("paid")), F.lit(0.0))
-    bought = investment / F.first("close_price").over(so_far)
-    shares = bought * F.product(1 + F.col("dividend") / F.col("close_price")).over(so_far)
+    bought = investment / F.first("close_price").over(history)
+    shares = bought * F.product(1 + F.col("dividend") / F.col("close_price")).over(history)
     return (
         _bars_with_payments(bars, dividends)
         .select(*BAR_KEY, "close_price", dividend.alias("dividend"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import day_of
-from tickerlake.operators.joins import sharded_join
+from tickerlake.operators.skew import sharded_join
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.operators.ordering import ordered_groups
 from tickerlake.silver.prices import daily_gains

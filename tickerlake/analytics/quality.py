@@ -6,9 +6,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import before
 from tickerlake.operators.ordering import ordered_groups
 from tickerlake.silver.dimensions import symbol_presence
-from tickerlake.silver.prices import priced, ticker_series, with_finite_prices, with_previous_close
+from tickerlake.silver.prices import (
+    bar_series,
+    delivery_series,
+    is_often_fetched,
+    priced,
+    ticker_series,
+    with_finite_prices,
+    with_previous_close,
+)
 from tickerlake.sources.layers import BAR_KEY
 
 SPIKE_FACTOR = 3.0
@@ -16,6 +25,7 @@ JUMP_FACTOR = 2.0
 
 # A bar's values, by the short names that revisions list them under.
 _VALUES = {"open": "open_price", "close": "close_price", "volume": "volume"}
+_EARLIER = {"previous_fetched_at": "fetched_at", "old": "new"}
 
 # Each broken link, as the table that has a symbol and the table that lacks it.
 _BROKEN_LINKS = {
@@ -28,25 +38,18 @@ _BROKEN_LINKS = {
 
 def price_quality(deliveries: DataFrame) -> DataFrame:
     """Per ticker, how many rows were delivered, and how many of its bars have missing or implausible values."""
-    newest = (F.max_by(name, "fetched_at").alias(name) for name in _VALUES.values())
-    bars = with_finite_prices(deliveries.groupBy(*BAR_KEY).agg(F.count("*").alias("deliveries"), *newest))
-    close = F.when(F.col("close_price") > 0, F.col("close_price"))
-    earlier = ticker_series().rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.col("previous_close")
-    return (
-        bars.withColumn("previous_close", F.last(close, True).over(earlier))
-        .groupBy("ticker")
-        .agg(
-            F.sum("deliveries").alias("raw_rows"),
-            F.count("*").alias("bar_count"),
-            F.count_if(F.col("close_price").isNull()).alias("missing_closes"),
-            F.count_if(F.col("close_price") <= 0).alias("non_positive_closes"),
-            F.count_if(F.col("open_price").isNull() | (F.col("open_price") <= 0)).alias("bad_opens"),
-            F.count_if(F.col("volume").isNull()).alias("missing_volumes"),
-            F.count_if((close > previous * JUMP_FACTOR) | (close < previous / JUMP_FACTOR)).alias("jumps"),
-            F.max(F.when(close.isNotNull(), F.col("trade_date"))).alias("last_priced_date"),
-        )
+    close, previous = F.when(F.col("close_price") > 0, F.col("close_price")), F.col("previous_close")
+    bars = bar_series(deliveries).withColumn("previous_close", F.last(close, True).over(before(ticker_series())))
+    findings = bars.groupBy("ticker").agg(
+        F.count("*").alias("bar_count"),
+        F.count_if(F.col("close_price").isNull()).alias("missing_closes"),
+        F.count_if(F.col("close_price") <= 0).alias("non_positive_closes"),
+        F.count_if(F.col("open_price").isNull() | (F.col("open_price") <= 0)).alias("bad_opens"),
+        F.count_if(F.col("volume").isNull()).alias("missing_volumes"),
+        F.count_if((close > previous * JUMP_FACTOR) | (close < previous / JUMP_FACTOR)).alias("jumps"),
+        F.max(F.when(close.isNotNull(), F.col("trade_date"))).alias("last_priced_date"),
     )
+    return deliveries.groupBy("ticker").agg(F.count("*").alias("raw_rows")).join(findings, "ticker")
 
 
 def orphans(prices: DataFrame, dividends: DataFrame, companies: DataFrame) -> DataFrame:
@@ -60,28 +63,36 @@ def orphans(prices: DataFrame, dividends: DataFrame, companies: DataFrame) -> Da
 
 
 def revisions(deliveries: DataFrame) -> DataFrame:
-    """Every fetch that changed a bar which had been delivered before, with the old and the new values.
-
-    Bars that were delivered alike every time, nearly all of them, are ruled out by an aggregate first. The fetches of
-    the others are ordered in slices, since one bar may have been fetched any number of times.
-    """
-
-    def varies(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
-
-    rows = with_finite_prices(deliveries)
-    is_revised = reduce(operator.or_, map(varies, _VALUES.values()))
-    revised = rows.groupBy(*BAR_KEY).agg(is_revised.alias("is_revised")).filter("is_revised")
+    """Every fetch that changed a bar which had been delivered before, with the old and the new values."""
     values = F.struct(*(F.col(name).alias(short) for short, name in _VALUES.items()))
-    fetches = rows.join(revised, list(BAR_KEY), "left_semi").distinct().select(*BAR_KEY, "fetched_at", values.alias("new"))
-    compared = ordered_groups(fetches, BAR_KEY, ["fetched_at"]).with_previous(
-        {"previous_fetched_at": "fetched_at", "old": "new"}
-    )
+    fetches = with_finite_prices(deliveries).select(*BAR_KEY, "fetched_at", values.alias("new"))
+    heavy = is_often_fetched(deliveries)
+    compared = _compared_in_windows(fetches.filter(~heavy)).unionByName(_compared_in_slices(fetches.filter(heavy)))
     both_sides = (F.col(f"{side}.{short}").alias(f"{side}_{short}") for short in _VALUES for side in ("old", "new"))
-    changed = compared.rows().filter(F.col("old") != F.col("new"))
+    changed = compared.filter(F.col("old") != F.col("new"))
     return changed.select(*BAR_KEY, "fetched_at", "previous_fetched_at", *both_sides)
 
 
+def _compared_in_windows(fetches: DataFrame) -> DataFrame:
+    """Each fetch with the one before it. Copies of a row equal each other, so they need not be removed first."""
+    is_same_bar = F.lag("trade_date").over(delivery_series()) == F.col("trade_date")
+    earlier = {name: F.when(is_same_bar, F.lag(source).over(delivery_series())) for name, source in _EARLIER.items()}
+    return fetches.withColumns(earlier)
+
+
+def _compared_in_slices(fetches: DataFrame) -> DataFrame:
+    """The same for tickers of which a single bar may have any number of fetches. Bars never revised drop out first."""
+
+    def varies(short: str) -> Column:
+        value = F.col(f"new.{short}")
+        return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
+
+    is_revised = reduce(operator.or_, map(varies, _VALUES))
+    revised = fetches.groupBy(*BAR_KEY).agg(is_revised.alias("is_revised")).filter("is_revised")
+    versions = fetches.join(revised, list(BAR_KEY), "left_semi").distinct()
+    return ordered_groups(versions, BAR_KEY, ["fetched_at"]).with_previous(_EARLIER).rows()
+
+
 def price_spikes(bars: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Closes that lie beyond both neighbours by the factor, with the neighbours' geometric mean as a replacement.
 

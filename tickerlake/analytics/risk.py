@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import so_far
 from tickerlake.operators.ranking import top_per_group
 from tickerlake.operators.smoothing import with_exponential_mean
 from tickerlake.settings import BENCHMARK_TICKER, INVESTMENT, TRADING_DAYS_PER_YEAR
@@ -29,9 +30,8 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 
     Every close at the running high begins a new episode, so an episode's recovery is the peak of the next one.
     """
-    so_far = ticker_series().rowsBetween(Window.unboundedPreceding, 0)
-    drawdown = F.col("close_price") / F.max("close_price").over(so_far) - 1
-    peak_date = F.max(F.when(F.col("drawdown") == 0, F.col("trade_date"))).over(so_far)
+    drawdown = F.col("close_price") / F.max("close_price").over(so_far(ticker_series())) - 1
+    peak_date = F.max(F.when(F.col("drawdown") == 0, F.col("trade_date"))).over(so_far(ticker_series()))
     episodes = (
         priced(bars)
         .withColumn("drawdown", drawdown)

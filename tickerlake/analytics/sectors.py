@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import so_far
 from tickerlake.functions.dates import period_start
 from tickerlake.functions.numeric import relative_change, weighted_mean
 from tickerlake.gold.metrics import traded_value
@@ -97,5 +98,5 @@ def index_levels(bars: DataFrame, companies: DataFrame) -> DataFrame:
         .groupBy("sector", "trade_date")
         .agg(F.count("*").alias("ticker_count"), F.avg("gain").alias("mean_gain"))
     )
-    so_far = Window.partitionBy("sector").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
-    return days.withColumn("index_level", INDEX_BASE * F.product(1 + F.col("mean_gain")).over(so_far))
+    history = so_far(Window.partitionBy("sector").orderBy("trade_date"))
+    return days.withColumn("index_level", INDEX_BASE * F.product(1 + F.col("mean_gain")).over(history))

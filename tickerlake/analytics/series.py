@@ -38,10 +38,9 @@ def forward_filled(bars: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def months(bars: DataFrame) -> DataFrame:
-    """One bar per ticker and month from the positive closes, partitioned by ticker for the windows that follow."""
+    """One bar per ticker and month from the positive closes."""
     return (
         priced(bars)
-        .repartition("ticker")
         .groupBy("ticker", period_start("trade_date", "month").alias("month_start"))
         .agg(
             F.min_by("open_price", "trade_date").alias("open_price"),

@@ -1,6 +1,6 @@
 """A ticker's daily returns packed into one row, for the analyses that do linear algebra inside their tasks.
 
-A vector has the columns `days`, ascending day numbers, and `returns`. Its length is bounded by the calendar.
+A vector has the parallel arrays `days` and `returns`, in no set order. Its length is bounded by the calendar.
 """
 
 import numpy as np
@@ -15,9 +15,9 @@ MIN_RETURNS = 120
 
 
 def return_vectors(returns: DataFrame) -> DataFrame:
-    series = F.sort_array(F.collect_list(F.struct(day_number("trade_date").alias("day"), "log_return")))
-    packed = returns.groupBy("ticker").agg(series.alias("series"))
-    return packed.select("ticker", F.col("series.day").alias("days"), F.col("series.log_return").alias("returns"))
+    # Neither column is ever null and one aggregate fills both lists row by row, so they stay in step.
+    days, values = F.collect_list(day_number("trade_date")), F.collect_list("log_return")
+    return returns.groupBy("ticker").agg(days.alias("days"), values.alias("returns"))
 
 
 def informative(vectors: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,13 @@ def as_column(value: Column | str) -> Column:
 def once(costly: Column, use: Callable[[Column], Column]) -> Column:
     """`use(costly)`, with the costly value bound to a lambda variable so that it is computed once per row."""
     return F.transform(F.array(costly), lambda value: use(value))[0]
+
+
+def so_far(ordered: WindowSpec) -> WindowSpec:
+    """The frame of all rows up to and including the current one."""
+    return ordered.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def before(ordered: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)

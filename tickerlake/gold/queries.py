@@ -6,7 +6,7 @@ from tickerlake.gold import layer, metrics, reports
 from tickerlake.settings import LIST_LENGTH
 from tickerlake.silver.dimensions import read_companies
 from tickerlake.silver.dividends import read_dividends
-from tickerlake.silver.prices import read_bars
+from tickerlake.silver.prices import read_bars, read_series
 from tickerlake.silver.yearly import read_annual_tsr
 
 
@@ -21,7 +21,7 @@ def company_year_scorecard(spark: SparkSession, data_dir: str, gold_root: str |
     """Publish, or replace, one wide gold table of each company's profile, activity, return and risk per year."""
     gold = layer.GoldLayer.for_output(spark, gold_root, data_dir)
     gold.create_schema()
-    tables = read_bars(spark, data_dir), read_dividends(spark, data_dir), read_companies(spark, data_dir)
+    tables = read_series(spark, data_dir), read_dividends(spark, data_dir), read_companies(spark, data_dir)
     return gold.publish(layer.SCORECARD, metrics.scorecard(*tables))
 
 

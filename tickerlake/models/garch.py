@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.analytics.vectors import informative, return_vectors
+from tickerlake.analytics.vectors import days_of, dense, informative, return_vectors
 from tickerlake.settings import TRADING_DAYS_PER_YEAR
 
 MIN_RETURNS = 250
@@ -34,7 +34,7 @@ _FITS = (
 
 def fit_garch(returns: DataFrame) -> DataFrame:
     """Each ticker's fitted parameters, their log-likelihood, and the annualised volatility forecast for its next day."""
-    vectors = informative(return_vectors(returns), MIN_RETURNS).select("ticker", "returns")
+    vectors = informative(return_vectors(returns), MIN_RETURNS)
     fits = vectors.mapInArrow(_fit_batches, _FITS)
     return fits.withColumn("next_volatility", F.sqrt(fits.next_variance * TRADING_DAYS_PER_YEAR)).drop("next_variance")
 
@@ -42,7 +42,8 @@ def fit_garch(returns: DataFrame) -> DataFrame:
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = batch["returns"].value_lengths().to_numpy().astype(np.int64)
-        squares = batch["returns"].flatten().to_numpy() ** 2
+        by_day = dense(batch, days_of(batch), missing=np.nan)
+        squares = by_day[~np.isnan(by_day)] ** 2
         variance = np.add.reduceat(squares, np.cumsum(counts) - counts) / counts
 
         # In units of the long-run variance, a square of 1 leaves the variance at its starting value of 1 and adds

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.analytics.vectors import all_days, dense, informative, return_vectors, unit_rows
-from tickerlake.operators.joins import sharded_join
+from tickerlake.operators.skew import sharded_join
 from tickerlake.sources.workspace import materialize
 
 _MAX_STEPS = 500

@@ -5,16 +5,19 @@ windows run within a slice, and each slice is then told what came before it from
 Group columns must not be null, and the order must be unique within a group.
 """
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import before
 from tickerlake.sources.workspace import materialize
 
 _SLICE = "_slice"
-_BEFORE = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -24,32 +27,36 @@ class OrderedGroups:
     sliced: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
+    slice_count: int
 
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
-    def narrowed(self, condition: Column) -> "OrderedGroups":
+    def narrowed(self, condition: Column) -> Self:
         """Only the rows that meet the condition, computed once for the steps that follow."""
         return replace(self, sliced=materialize(self.sliced.filter(condition)))
 
-    def with_position(self, position: str = "position", size: str = "group_size") -> "OrderedGroups":
+    def with_position(self, position: str = "position", size: str = "group_size") -> Self:
         """Add each row's place in its group, counted from 0, and the number of rows in the group."""
-        slices = Window.partitionBy(*self.group).orderBy(_SLICE)
-        offsets = self.sliced.groupBy(*self._slice_key).count()
-        offsets = offsets.select(
-            *self._slice_key,
-            F.coalesce(F.sum("count").over(slices.rowsBetween(*_BEFORE)), F.lit(0)).alias(position),
-            F.sum("count").over(Window.partitionBy(*self.group)).alias(size),
-        )
-        within = F.row_number().over(Window.partitionBy(*self._slice_key).orderBy(*self.order)) - 1
-        placed = self.sliced.join(offsets, self._slice_key).withColumn(position, F.col(position) + within)
-        return replace(self, sliced=placed)
+        in_slice = Window.partitionBy(*self._slice_key)
+        if self.slice_count == 1:
+            offset = self.sliced.withColumns({position: F.lit(0).cast("bigint"), size: F.count("*").over(in_slice)})
+        else:
+            slices = Window.partitionBy(*self.group)
+            totals = self.sliced.groupBy(*self._slice_key).count().select(
+                *self._slice_key,
+                F.coalesce(F.sum("count").over(before(slices.orderBy(_SLICE))), F.lit(0)).alias(position),
+                F.sum("count").over(slices).alias(size),
+            )
+            offset = self.sliced.join(totals, self._slice_key)
+        place_in_slice = F.row_number().over(in_slice.orderBy(*self.order)) - 1
+        return replace(self, sliced=offset.withColumn(position, F.col(position) + place_in_slice))
 
-    def with_previous(self, columns: Mapping[str, str]) -> "OrderedGroups":
+    def with_previous(self, columns: Mapping[str, str]) -> Self:
         """For each `new name: column`, add the nearest non-null value among the group's earlier rows."""
         return self._with_nearest(columns, F.asc, F.max_by)
 
-    def with_next(self, columns: Mapping[str, str]) -> "OrderedGroups":
+    def with_next(self, columns: Mapping[str, str]) -> Self:
         """For each `new name: column`, add the nearest non-null value among the group's later rows."""
         return self._with_nearest(columns, F.desc, F.min_by)
 
@@ -57,24 +64,30 @@ class OrderedGroups:
     def _slice_key(self) -> list[str]:
         return [*self.group, _SLICE]
 
-    def _with_nearest(self, columns: Mapping[str, str], direction, outermost_by) -> "OrderedGroups":
+    def _with_nearest(self, columns: Mapping[str, str], direction: Callable, outermost_by: Callable) -> Self:
+        in_slice = before(Window.partitionBy(*self._slice_key).orderBy(*map(direction, self.order)))
+        nearest = {name: F.last(source, True).over(in_slice) for name, source in columns.items()}
+        if self.slice_count == 1:
+            return replace(self, sliced=self.sliced.withColumns(nearest))
+
         edges = self.sliced.groupBy(*self._slice_key).agg(
             *(
                 outermost_by(source, F.when(F.col(source).isNotNull(), F.struct(*self.order))).alias(name)
                 for name, source in columns.items()
             )
         )
-        slices = Window.partitionBy(*self.group).orderBy(direction(_SLICE)).rowsBetween(*_BEFORE)
-        # Few groups span several slices, so nearly all of these rows carry nothing and are dropped before the join.
+        slices = before(Window.partitionBy(*self.group).orderBy(direction(_SLICE)))
         carried = edges.withColumns({name: F.last(name, True).over(slices) for name in columns})
-        carried = carried.filter(F.greatest(F.lit(False), *(F.col(name).isNotNull() for name in columns)))
-
-        within = Window.partitionBy(*self._slice_key).orderBy(*map(direction, self.order)).rowsBetween(*_BEFORE)
-        nearest = {name: F.coalesce(F.last(source, True).over(within), name) for name, source in columns.items()}
-        return replace(self, sliced=self.sliced.join(carried, self._slice_key, "left").withColumns(nearest))
+        # Few groups span several slices, so nearly all of these rows carry nothing and are dropped before the join.
+        carried = carried.filter(reduce(operator.or_, (F.col(name).isNotNull() for name in columns)))
+        joined = self.sliced.join(carried, self._slice_key, "left")
+        return replace(self, sliced=joined.withColumns({name: F.coalesce(nearest[name], name) for name in columns}))
 
 
 def ordered_groups(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Cut the rows into slices. Their bounds come from a sample, so they are materialized to keep them fixed."""
-    sliced = frame.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-    return OrderedGroups(materialize(sliced), tuple(group), tuple(order))
+    """Cut the rows into slices. Their bounds come from a sample, so they are materialized to keep them fixed.
+
+    Adaptive execution makes a single slice of rows that it has measured to be few.
+    """
+    sliced = materialize(frame.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+    return OrderedGroups(sliced, tuple(group), tuple(order), sliced.rdd.getNumPartitions())

@@ -1,11 +1,24 @@
-"""A join for keys whose matches multiply."""
+"""Finding the keys that hold too many rows for one task, and joining on such keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_KEYS = 10_000
 ROWS_PER_SHARD = 2_000
 
 
+def is_heavy(frame: DataFrame, key: str, max_rows: int, max_listed: int = MAX_LISTED_KEYS) -> Column:
+    """A condition that holds for all rows of the keys with more than `max_rows` rows. The key is never null.
+
+    It costs a scan of the key column, and lets a caller send all other rows through a plain window. If there are too
+    many such keys to list, the condition holds for every row, and the caller's slower way handles them all.
+    """
+    heavy = frame.groupBy(key).count().filter(F.col("count") > max_rows).select(key)
+    # With an order, the limit is one pass over all partitions rather than a series of ever wider ones.
+    keys = [row[0] for row in heavy.orderBy(key).limit(max_listed + 1).collect()]
+    return F.col(key).isin(keys) if len(keys) <= max_listed else F.lit(True)
+
+
 def sharded_join(
     skewed: DataFrame, other: DataFrame, key: str, spread_by: list[str], rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import before, so_far
+
 _SMALLEST_WEIGHT = 1e-290
 
 
@@ -19,14 +21,14 @@ def with_exponential_mean(frame: DataFrame, value: Column, decay: float, key: st
         raise ValueError(f"decay must lie between 0 and 1, not {decay}")
     block_length = max(1, int(math.log(_SMALLEST_WEIGHT, decay)))
     series = Window.partitionBy(key).orderBy(order)
-    block = Window.partitionBy(key, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    block = so_far(Window.partitionBy(key, "_block").orderBy(order))
 
     index = F.col("_index")
     step = index % block_length
     fade = F.pow(F.lit(decay), step)
     weight = F.when(index == 0, 1.0).otherwise(1 - decay)
     block_result = F.when(step == block_length - 1, F.col("_within"))
-    carried = F.last(block_result, True).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    carried = F.last(block_result, True).over(before(series))
     return (
         frame.withColumn("_index", F.row_number().over(series) - 1)
         .withColumn("_block", F.floor(index / block_length))

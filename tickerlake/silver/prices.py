@@ -5,15 +5,19 @@ fetch can make up a large part of the table. A *bar* is the newest delivery of a
 reduced to bars, a ticker has at most one row per calendar day, which is what makes windows over a ticker safe.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerlake.functions.numeric import finite, log_ratio
 from tickerlake.operators.latest import latest_per_key
+from tickerlake.operators.skew import is_heavy
 from tickerlake.sources import schemas
 from tickerlake.sources.inputs import STOCK_BARS
 from tickerlake.sources.layers import BAR_KEY
 
+# About eighty years of trading days.
+MAX_DELIVERIES_PER_WINDOW = 20_000
+
 
 def ticker_series() -> WindowSpec:
     """A ticker's bars in date order, across year ends and gaps."""
@@ -30,24 +34,52 @@ def newest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def current_bars(deliveries: DataFrame) -> DataFrame:
+    """The bars, spread evenly over the tasks."""
     return newest_deliveries(deliveries).select(*schemas.BARS)
 
 
+def is_often_fetched(deliveries: DataFrame) -> Column:
+    """Whether a row's ticker has too many deliveries to be given to one task as they are."""
+    return is_heavy(deliveries, "ticker", MAX_DELIVERIES_PER_WINDOW)
+
+
+def delivery_series() -> WindowSpec:
+    """A ticker's deliveries by date, and within a date from oldest to newest."""
+    return Window.partitionBy("ticker").orderBy("trade_date", "fetched_at")
+
+
+def bar_series(deliveries: DataFrame) -> DataFrame:
+    """The same rows as `current_bars`, but partitioned by ticker and in date order, ready for `ticker_series`.
+
+    Only often fetched tickers are reduced to bars before the shuffle. All others lose their few extra rows after it, in
+    the sort that the windows need anyway, which spares nearly the whole table a second shuffle.
+    """
+    heavy = is_often_fetched(deliveries)
+    bounded = deliveries.filter(~heavy).unionByName(latest_per_key(deliveries.filter(heavy), BAR_KEY, ["fetched_at"]))
+    is_newest = ~F.lead("trade_date").over(delivery_series()).eqNullSafe(F.col("trade_date"))
+    return with_finite_prices(bounded.withColumn("is_newest", is_newest).filter("is_newest")).select(*schemas.BARS)
+
+
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(STOCK_BARS.read(spark, data_dir))
 
 
+def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bar_series(STOCK_BARS.read(spark, data_dir))
+
+
 def unused_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The deliveries that are not bars, as 'superseded' or 'repeated', with the number of such rows."""
-    per_bar = deliveries.groupBy(*BAR_KEY).agg(F.max("fetched_at").alias("newest"), F.count("*").alias("deliveries"))
-    contested = deliveries.join(per_bar.filter(F.col("deliveries") > 1), list(BAR_KEY))
-    versions = contested.groupBy(*deliveries.columns, "newest").count()
-    is_kept = F.col("fetched_at") == F.col("newest")
-    return versions.select(
-        *deliveries.columns,
-        F.when(is_kept, "repeated").otherwise("superseded").alias("reason"),
-        (F.col("count") - is_kept.cast("int")).alias("row_count"),
-    ).filter(F.col("row_count") > 0)
+    """For each bar delivered more than once, the fetch that was kept and how many rows were set aside.
+
+    The superseded and repeated rows themselves stay in bronze, where this finds them, and are not copied.
+    """
+    per_bar = deliveries.groupBy(*BAR_KEY).agg(
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("kept_fetched_at"),
+        (F.count("*") - 1).alias("rows_set_aside"),
+    )
+    reason = F.when(F.col("first_fetched_at") < F.col("kept_fetched_at"), "superseded").otherwise("repeated")
+    return per_bar.filter(F.col("rows_set_aside") > 0).withColumn("reason", reason)
 
 
 def priced(bars: DataFrame) -> DataFrame:
@@ -70,7 +102,7 @@ def log_returns(bars: DataFrame) -> DataFrame:
 
 
 def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_returns(read_bars(spark, data_dir))
+    return log_returns(read_series(spark, data_dir))
 
 
 def daily_gains(bars: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tickerlake.functions.dates import day_number
 from tickerlake.functions.numeric import annualised, finite
 from tickerlake.settings import INVESTMENT, TRADING_DAYS_PER_YEAR
 from tickerlake.silver.dividends import read_dividends, yearly_payments
-from tickerlake.silver.prices import read_bars, with_log_return
+from tickerlake.silver.prices import read_series, with_log_return
 from tickerlake.sources import schemas
 from tickerlake.sources.inputs import STOCK_BARS
 from tickerlake.sources.layers import YEAR_KEY
@@ -18,22 +18,30 @@ def per_ticker_year(rows: DataFrame) -> GroupedData:
     return rows.groupBy("ticker", F.year("trade_date").alias("year"))
 
 
-def endpoint_closes() -> list[Column]:
-    """Aggregates over deliveries: the newest close of the first and of the last day, even if it is null.
+def newest_endpoints(first_date: str, first_close: str, last_date: str, last_close: str) -> list[Column]:
+    """Aggregates: the newest close, even a null one, of the first and of the last date. Undated rows are passed over."""
 
-    Rows without a `trade_date` are passed over.
-    """
-
-    def newest_close(day_rank: Column) -> Column:
-        return F.max_by(finite("close_price"), F.when(day_rank.isNotNull(), F.struct(day_rank, "fetched_at")))
+    def newest(close: str, day_rank: Column) -> Column:
+        return F.max_by(finite(close), F.when(day_rank.isNotNull(), F.struct(day_rank, "fetched_at")))
 
-    day = day_number("trade_date")
-    return [newest_close(-day).alias("beginning_price"), newest_close(day).alias("ending_price")]
+    return [
+        newest(first_close, -day_number(first_date)).alias("beginning_price"),
+        newest(last_close, day_number(last_date)).alias("ending_price"),
+    ]
 
 
 def price_endpoints(deliveries: DataFrame) -> DataFrame:
-    """Each ticker-year's first and last close. Straight from the deliveries, only ticker-years are shuffled."""
-    return per_ticker_year(deliveries).agg(*endpoint_closes())
+    """Each ticker-year's first and last close.
+
+    Only the two ends of each fetch can matter, so the deliveries are cut down to those before anything is shuffled.
+    """
+    fetches = deliveries.groupBy("ticker", F.year("trade_date").alias("year"), "fetched_at").agg(
+        F.min("trade_date").alias("first_date"),
+        F.min_by("close_price", "trade_date").alias("first_close"),
+        F.max("trade_date").alias("last_date"),
+        F.max_by("close_price", "trade_date").alias("last_close"),
+    )
+    return fetches.groupBy(*YEAR_KEY).agg(*newest_endpoints("first_date", "first_close", "last_date", "last_close"))
 
 
 def yearly_summary(bars: DataFrame, *more: Column) -> DataFrame:
@@ -88,4 +96,4 @@ def yearly_facts(bars: DataFrame, dividends: DataFrame, *more: Column) -> DataFr
 
 
 def read_yearly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yearly_facts(read_bars(spark, data_dir), read_dividends(spark, data_dir))
+    return yearly_facts(read_series(spark, data_dir), read_dividends(spark, data_dir))

@@ -58,12 +58,12 @@ class ParquetTable:
             raise IncompleteOutput(f"{self.path} is missing or only half written")
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, of the given partitions only if any are named."""
+        """The stored rows. If partitions are named, the folders of all others are not even listed."""
         self.require_complete()
-        rows = self._scan(self.path)
+        folders = [self.path]
         if partitions is not None and self.partitioning:
-            rows = rows.filter(F.col(self.partitioning.column).isin(list(partitions)))
-        return rows.select(*self.schema)
+            folders = [self._partition_folder(number) for number in self._partitions_in(self.path) & set(partitions)]
+        return self._scan(self.path, folders).select(*self.schema) if folders else self.no_rows()
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table with rows that do not derive from it, and return them as stored."""
@@ -120,16 +120,16 @@ class ParquetTable:
 
     def _apply(self, entry: str, partitions: Collection[int]) -> None:
         staged = files.join(entry, "rows")
-        writer = self._writer(self._scan(staged)).mode("overwrite")
+        writer = self._writer(self._scan(staged, [staged])).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic" if self.partitioning else "static").parquet(self.path)
         if self.partitioning:
             for emptied in set(partitions) - self._partitions_in(staged):
                 self._empty_partition(emptied)
         files.write_text(self.spark, files.join(entry, "pending"), "")
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _scan(self, root: str, folders: list[str]) -> DataFrame:
         stored = {**self.schema, self.partitioning.column: "int"} if self.partitioning else self.schema
-        return self.spark.read.schema(schemas.ddl(stored)).parquet(folder)
+        return self.spark.read.schema(schemas.ddl(stored)).option("basePath", root).parquet(*folders)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The declared columns, gathered into few, evenly sized files per partition and ordered by key within them."""
@@ -148,6 +148,8 @@ class ParquetTable:
         names = files.child_names(self.spark, folder)
         return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
+    def _partition_folder(self, partition: int) -> str:
+        return files.join(self.path, f"{self.partitioning.column}={partition}")
+
     def _empty_partition(self, partition: int) -> None:
-        column = self.partitioning.column
-        self.no_rows().drop(column).write.mode("overwrite").parquet(files.join(self.path, f"{column}={partition}"))
+        self.no_rows().drop(self.partitioning.column).write.mode("overwrite").parquet(self._partition_folder(partition))

@@ -11,7 +11,7 @@ from tickerlake.settings import INVESTMENT, TRADING_DAYS_PER_YEAR
 from tickerlake.silver.dimensions import with_company
 from tickerlake.silver.dividends import typed_dividends, valid_payments
 from tickerlake.silver.prices import newest_deliveries
-from tickerlake.silver.yearly import endpoint_closes, with_shareholder_return
+from tickerlake.silver.yearly import newest_endpoints, with_shareholder_return
 from tickerlake.sources import schemas
 from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, Layer
 from tickerlake.sources.merge import partitions_of, synchronise, upsert
@@ -53,7 +53,9 @@ def annual_tsr(deliveries: DataFrame, payments: DataFrame, output: Layer, invest
     table = output.table("annual_tsr", RUNNING_TSR, YEAR_KEY, BY_YEAR)
     rows = deliveries.unionByName(valid_payments(typed_dividends(payments)), allowMissingColumns=True)
     years = rows.groupBy("ticker", F.coalesce(F.year("trade_date"), F.year("dividend_date")).alias("year")).agg(
-        F.max("trade_date").alias("ending_date"), *endpoint_closes(), F.sum("dividend_amount").alias("total_dividends")
+        F.max("trade_date").alias("ending_date"),
+        *newest_endpoints("trade_date", "close_price", "trade_date", "close_price"),
+        F.sum("dividend_amount").alias("total_dividends"),
     )
     complete = with_shareholder_return(years.dropna(subset=["ending_date", "total_dividends"]), investment)
     return merging_job(complete, output, table, lambda changed: upsert(table, changed))
