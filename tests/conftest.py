@@ -1,10 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_market import odd_market
+from tests.rows import at, members_page, write_tables
 from tickerlake.session import build_session
 
 
@@ -26,3 +28,48 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample tables in three sizes: sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_root: Path) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small made-up market with every kind of odd row."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_market())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """No rows but a page with an empty members table, without which the extraction refuses to run."""
+    page = 1, "https://lists.example/empty", at("2026-01-01"), members_page([])
+    return write_tables(tmp_path_factory.mktemp("empty"), listing_pages=[page])
+
+
+@pytest.fixture
+def tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Writes the given rows as input tables into a new folder."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("input"), **rows)
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings for the length of one test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
+    """Makes Spark plan small tables like large ones: in several partitions, with no join side broadcast unasked."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.errors import TableExists
 from tickerlake.gold.metrics import with_daily_metrics
 from tickerlake.sources import catalog, files
 from tickerlake.sources.layers import Layer, SilverLayer
@@ -13,10 +14,6 @@ from tickerlake.sources.tables import ParquetTable
 GOLD_SCHEMA = "gold"
 
 
-class TableExists(RuntimeError):
-    """A gold table would have been replaced without the caller asking for that."""
-
-
 @dataclass(frozen=True)
 class GoldTable:
     name: str

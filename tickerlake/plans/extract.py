@@ -6,16 +6,13 @@ from pyspark.sql import SparkSession
 
 from tickerlake.bronze import companies, dividends, listings, prices
 from tickerlake.bronze.quarantine import set_aside
+from tickerlake.errors import NoMembersTable
 from tickerlake.session import side_by_side
 from tickerlake.settings import DEFAULT_WINDOW, LoadWindow
 from tickerlake.sources.inputs import LANDED
 from tickerlake.sources.layers import BronzeLayer
 
 
-class NoMembersTable(RuntimeError):
-    """Not one listing page has a members table, so the pages' layout has probably changed."""
-
-
 def extract_bronze(
     spark: SparkSession, input_dir: str, bronze_root: str, window: LoadWindow = DEFAULT_WINDOW, *, run_key: str = ""
 ) -> BronzeLayer:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tickerlake.errors import StageFailed
 from tickerlake.gold.layer import GOLD_SCHEMA, GoldLayer
 from tickerlake.plans.extract import extract_bronze
 from tickerlake.plans.publish import publish_gold
@@ -20,14 +21,6 @@ from tickerlake.sources.layers import Layer
 log = logging.getLogger(__name__)
 
 
-class StageFailed(RuntimeError):
-    """One stage of the flow failed, and the later ones were not started."""
-
-    def __init__(self, stage: str, cause: Exception) -> None:
-        super().__init__(f"the {stage} stage failed: {cause}")
-        self.stage = stage
-
-
 def run_medallion(
     spark: SparkSession,
     input_dir: str,

@@ -6,8 +6,9 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+from tickerlake.errors import IncompleteOutput
 from tickerlake.sources import files, inputs, schemas
-from tickerlake.sources.tables import BY_YEAR, IncompleteOutput, ParquetTable, Partitioning, by_month
+from tickerlake.sources.tables import BY_YEAR, ParquetTable, Partitioning, by_month
 from tickerlake.sources.workspace import new_folder
 
 BAR_KEY = ("ticker", "trade_date")

@@ -11,15 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.errors import IncompleteOutput
 from tickerlake.sources import files, schemas
 
 WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-class IncompleteOutput(RuntimeError):
-    """A job was about to read output that is missing or whose writer stopped halfway."""
-
-
 @dataclass(frozen=True)
 class Partitioning:
     """An integer partition column and the SQL expression that derives it from a row."""
