@@ -48,17 +48,15 @@ def _bars_with_payments(bars: DataFrame, dividends: DataFrame) -> DataFrame:
     """The positive closes, each with the positive payments since the bar before: their sum and their latest date."""
     closes = priced(bars).select(*BAR_KEY, "close_price", day_of("trade_date").alias("day"))
     paid = positive_daily_payments(dividends).withColumn("day", F.col("dividend_date"))
-    # A payment has no trade_date, so it sorts before the bar of its own day and has as many bars before it as that bar.
-    earlier = before(Window.partitionBy("ticker").orderBy("day", "trade_date"))
+    # A payment has no trade_date, so it sorts before the bar of its day and has as many bars before it as that bar.
+    order = "day", "trade_date"
+    earlier = before(Window.partitionBy("ticker").orderBy(*order))
+    since_last_bar = before(Window.partitionBy("ticker", "bars_before").orderBy(*order))
     return (
         _interleaved(closes, paid)
         .withColumn("bars_before", F.count("trade_date").over(earlier))
-        .groupBy("ticker", "bars_before")
-        .agg(
-            F.max("trade_date").alias("trade_date"),
-            F.max("close_price").alias("close_price"),
-            F.sum("amount").alias("paid"),
-            F.max("dividend_date").alias("last_paid_on"),
+        .withColumns(
+            {"paid": F.sum("amount").over(since_last_bar), "last_paid_on": F.max("dividend_date").over(since_last_bar)}
         )
         .dropna(subset="trade_date")
     )

@@ -51,15 +51,16 @@ def breadth(bars: DataFrame) -> DataFrame:
 
 def volume_spikes(bars: DataFrame, factor: float = VOLUME_FACTOR) -> DataFrame:
     """The bars whose volume is over `factor` times the median of the ticker's previous twenty days with volume."""
-    earlier = F.sort_array(F.array(*(F.lag("volume", lag + 1).over(ticker_series()) for lag in range(VOLUME_SPAN))))
-    recent = F.col("recent")
-    median = (recent[(VOLUME_SPAN - 1) // 2].cast("double") + recent[VOLUME_SPAN // 2]) / 2
-    # Nulls sort first, so the first place tells whether the span is full.
-    usual = F.when(recent[0].isNotNull(), median)
+    volume, series = F.col("volume"), ticker_series()
+    earlier = F.array(*(F.lag(volume, lag + 1).over(series) for lag in range(VOLUME_SPAN)))
+    lowest = F.min(volume).over(series.rowsBetween(-VOLUME_SPAN, -1))
+    # The median is never below the lowest volume, and testing against that first spares most rows the sorting.
+    is_candidate = (F.row_number().over(series) > VOLUME_SPAN) & (volume > lowest * factor)
+    ordered = F.sort_array("earlier")
+    median = (ordered[(VOLUME_SPAN - 1) // 2].cast("double") + ordered[VOLUME_SPAN // 2]) / 2
     return (
-        bars.filter(F.col("volume") > 0)
-        .withColumn("recent", earlier)
-        .select(*BAR_KEY, "volume", usual.alias("usual_volume"))
-        .filter(F.col("volume") > F.col("usual_volume") * factor)
-        .withColumn("volume_ratio", F.col("volume") / F.col("usual_volume"))
+        bars.filter(volume > 0)
+        .withColumns({"earlier": earlier, "is_candidate": is_candidate})
+        .filter(F.when(F.col("is_candidate"), volume > median * factor))
+        .select(*BAR_KEY, volume, median.alias("usual_volume"), (volume / median).alias("volume_ratio"))
     )

@@ -10,9 +10,9 @@ from tickerlake.functions.columns import before
 from tickerlake.operators.ordering import ordered_groups
 from tickerlake.silver.dimensions import symbol_presence
 from tickerlake.silver.prices import (
-    bar_series,
+    SplitDeliveries,
+    current_bars,
     delivery_series,
-    is_often_fetched,
     priced,
     ticker_series,
     with_finite_prices,
@@ -39,7 +39,7 @@ _BROKEN_LINKS = {
 def price_quality(deliveries: DataFrame) -> DataFrame:
     """Per ticker, how many rows were delivered, and how many of its bars have missing or implausible values."""
     close, previous = F.when(F.col("close_price") > 0, F.col("close_price")), F.col("previous_close")
-    bars = bar_series(deliveries).withColumn("previous_close", F.last(close, True).over(before(ticker_series())))
+    bars = current_bars(deliveries).withColumn("previous_close", F.last(close, True).over(before(ticker_series())))
     findings = bars.groupBy("ticker").agg(
         F.count("*").alias("bar_count"),
         F.count_if(F.col("close_price").isNull()).alias("missing_closes"),
@@ -62,12 +62,14 @@ def orphans(prices: DataFrame, dividends: DataFrame, companies: DataFrame) -> Da
     return presence.select("symbol", F.inline(F.array(*problems))).dropna(subset="row_count")
 
 
-def revisions(deliveries: DataFrame) -> DataFrame:
+def revisions(deliveries: SplitDeliveries) -> DataFrame:
     """Every fetch that changed a bar which had been delivered before, with the old and the new values."""
     values = F.struct(*(F.col(name).alias(short) for short, name in _VALUES.items()))
-    fetches = with_finite_prices(deliveries).select(*BAR_KEY, "fetched_at", values.alias("new"))
-    heavy = is_often_fetched(deliveries)
-    compared = _compared_in_windows(fetches.filter(~heavy)).unionByName(_compared_in_slices(fetches.filter(heavy)))
+    ordinary, often_fetched = (
+        with_finite_prices(rows).select(*BAR_KEY, "fetched_at", values.alias("new"))
+        for rows in (deliveries.ordinary, deliveries.often_fetched)
+    )
+    compared = _compared_in_windows(ordinary).unionByName(_compared_in_slices(often_fetched))
     both_sides = (F.col(f"{side}.{short}").alias(f"{side}_{short}") for short in _VALUES for side in ("old", "new"))
     changed = compared.filter(F.col("old") != F.col("new"))
     return changed.select(*BAR_KEY, "fetched_at", "previous_fetched_at", *both_sides)

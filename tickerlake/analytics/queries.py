@@ -19,7 +19,7 @@ from tickerlake.bronze.listings import read_snapshots
 from tickerlake.settings import BENCHMARK_TICKER, INVESTMENT, LIST_LENGTH
 from tickerlake.silver.dimensions import read_companies
 from tickerlake.silver.dividends import read_dividends
-from tickerlake.silver.prices import bar_series, read_bars, read_returns, read_series
+from tickerlake.silver.prices import current_bars, read_bars, read_returns, split_deliveries
 from tickerlake.silver.yearly import read_annual_tsr, read_yearly_facts
 from tickerlake.sources.inputs import STOCK_BARS
 from tickerlake.sources.layers import Layer
@@ -38,34 +38,34 @@ def orphan_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How later fetches changed bars that had already been delivered."""
-    return quality.revisions(STOCK_BARS.read(spark, data_dir))
+    return quality.revisions(split_deliveries(STOCK_BARS.read(spark, data_dir)))
 
 
 def price_spike_repair(spark: SparkSession, data_dir: str, factor: float = quality.SPIKE_FACTOR) -> DataFrame:
     """One-day price errors, each with a proposed close."""
-    return quality.price_spikes(read_series(spark, data_dir), factor)
+    return quality.price_spikes(read_bars(spark, data_dir), factor)
 
 
 def missing_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of trading days on which a listed ticker has no usable price."""
     deliveries = STOCK_BARS.read(spark, data_dir)
-    return quality.price_gaps(bar_series(deliveries), series.trading_days(deliveries))
+    return quality.price_gaps(current_bars(deliveries), series.trading_days(deliveries))
 
 
 def price_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker on the full trading calendar, its last known close carried over missing days."""
     deliveries = STOCK_BARS.read(spark, data_dir)
-    return series.forward_filled(bar_series(deliveries), series.trading_days(deliveries))
+    return series.forward_filled(current_bars(deliveries), series.trading_days(deliveries))
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per ticker and month, with the monthly return."""
-    return series.monthly_bars(read_series(spark, data_dir))
+    return series.monthly_bars(read_bars(spark, data_dir))
 
 
 def rolling_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages, the trailing yearly high and rolling volatility for every bar."""
-    return series.rolling_statistics(read_series(spark, data_dir))
+    return series.rolling_statistics(read_bars(spark, data_dir))
 
 
 def yearly_tsr_extremes(spark: SparkSession, data_dir: str, count: int = LIST_LENGTH) -> DataFrame:
@@ -75,12 +75,12 @@ def yearly_tsr_extremes(spark: SparkSession, data_dir: str, count: int = LIST_LE
 
 def year_to_date_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close set against its year's first and last close."""
-    return performance.year_to_date(read_series(spark, data_dir))
+    return performance.year_to_date(read_bars(spark, data_dir))
 
 
 def total_return_all_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly total return split into price and dividend parts, for payers and non-payers alike."""
-    return performance.total_returns(read_series(spark, data_dir), read_dividends(spark, data_dir))
+    return performance.total_returns(read_bars(spark, data_dir), read_dividends(spark, data_dir))
 
 
 def risk_adjusted_leaders(spark: SparkSession, data_dir: str, count: int = LIST_LENGTH) -> DataFrame:
@@ -95,7 +95,7 @@ def tsr_quintile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each decile of past-year momentum earned in the following month."""
-    return performance.momentum_deciles(read_series(spark, data_dir))
+    return performance.momentum_deciles(read_bars(spark, data_dir))
 
 
 def sector_performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +110,12 @@ def sector_market_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_weekly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded value per sector and week, with its market share and weekly change."""
-    return sectors.weekly_turnover(read_series(spark, data_dir), read_companies(spark, data_dir))
+    return sectors.weekly_turnover(read_bars(spark, data_dir), read_companies(spark, data_dir))
 
 
 def sector_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily equal-weighted price index for every sector."""
-    return sectors.index_levels(read_series(spark, data_dir), read_companies(spark, data_dir))
+    return sectors.index_levels(read_bars(spark, data_dir), read_companies(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def ewma_volatility(spark: SparkSession, data_dir: str, decay: float = risk.DECA
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's deepest fall from a peak, and when it recovered."""
-    return risk.max_drawdown(read_series(spark, data_dir))
+    return risk.max_drawdown(read_bars(spark, data_dir))
 
 
 def historical_value_at_risk(spark: SparkSession, data_dir: str, position: float = INVESTMENT) -> DataFrame:
@@ -157,22 +157,22 @@ def daily_top_movers(spark: SparkSession, data_dir: str, count: int = LIST_LENGT
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advancing and declining tickers, and new yearly highs and lows, for every trading day."""
-    return market.breadth(read_series(spark, data_dir))
+    return market.breadth(read_bars(spark, data_dir))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str, factor: float = market.VOLUME_FACTOR) -> DataFrame:
     """The days on which a ticker traded far more than it recently did."""
-    return market.volume_spikes(read_series(spark, data_dir), factor)
+    return market.volume_spikes(read_bars(spark, data_dir), factor)
 
 
 def trailing_dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's trailing one-year dividend yield at every month's last close."""
-    return income.trailing_yield(read_series(spark, data_dir), read_dividends(spark, data_dir))
+    return income.trailing_yield(read_bars(spark, data_dir), read_dividends(spark, data_dir))
 
 
 def reinvested_total_return(spark: SparkSession, data_dir: str, investment: float = INVESTMENT) -> DataFrame:
     """The daily value of an investment in each ticker with all dividends reinvested."""
-    return income.reinvested_value(read_series(spark, data_dir), read_dividends(spark, data_dir), investment)
+    return income.reinvested_value(read_bars(spark, data_dir), read_dividends(spark, data_dir), investment)
 
 
 def dividend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,12 +182,12 @@ def dividend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dividend_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices move on the trading days around a dividend date."""
-    return income.event_returns(read_series(spark, data_dir), read_dividends(spark, data_dir))
+    return income.event_returns(read_bars(spark, data_dir), read_dividends(spark, data_dir))
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's internal rate of return from buying, collecting dividends and selling."""
-    return income.money_weighted_returns(read_series(spark, data_dir), read_dividends(spark, data_dir))
+    return income.money_weighted_returns(read_bars(spark, data_dir), read_dividends(spark, data_dir))
 
 
 def index_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def index_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_member_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's daily return from the members that it had at the time, free of survivorship bias."""
-    return indexes.member_returns(read_snapshots(spark, data_dir), read_series(spark, data_dir))
+    return indexes.member_returns(read_snapshots(spark, data_dir), read_bars(spark, data_dir))
 
 
 def index_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,11 +73,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge new downloads into the silver prices, and bring the yearly facts up to date."""
+    """Merge new downloads into the silver prices, and bring the yearly facts and the calendar up to date."""
     silver = SilverLayer.for_output(spark, options.silver, options.input)
-    silver.require_settled()
     bars = landed_bars(PRICE_DOWNLOADS.read(spark, options.input), _window(options))
-    return maintain.refresh_annual_facts(silver, bars, silver.dividends.read()).groupBy(CHANGE_TYPE).count()
+    return maintain.refresh_silver(silver, bars).groupBy(CHANGE_TYPE).count()
 
 
 def _merge_profiles(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

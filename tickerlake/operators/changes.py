@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.skew import broadcast_if_few
+
 CHANGE_TYPE = "change_type"
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
@@ -45,8 +47,8 @@ def differences(
 
 
 def with_changes_applied(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows as they are after the changes."""
-    outgoing = changes.filter(F.col(CHANGE_TYPE) != INSERTED).select(*key)
+    """The stored rows as they are after the materialized changes."""
+    outgoing = broadcast_if_few(changes.filter(F.col(CHANGE_TYPE) != INSERTED).select(*key))
     kept = stored.alias("old").join(outgoing.alias("new"), _same_key(key), "left_anti")
     return kept.unionByName(changes.filter(F.col(CHANGE_TYPE) != DELETED).select(*stored.columns))
 

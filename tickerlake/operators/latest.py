@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.ranking import top_per_group
+
 
 def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that is greatest by `order` for each key. The order columns are never null, and ties are copies.
 
-    As an aggregate, unlike a window, it collapses a key's versions before the shuffle, however many there are. Every
-    column has an aggregate of its own, so columns that the caller never uses are not read.
+    Each input partition sends on only its own newest row of a key, so a key may have any number of versions.
     """
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    values = (F.max_by(name, rank).alias(name) for name in frame.columns if name not in key)
-    return frame.groupBy(*key).agg(*values).select(*frame.columns)
+    return top_per_group(frame, key, [F.desc(name) for name in order], 1).select(*frame.columns)

@@ -1,9 +1,10 @@
-"""Finding the keys that hold too many rows for one task, and joining on such keys."""
+"""Choosing a plan by measured size: finding the keys with too many rows for one task, and joining around them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LISTED_KEYS = 10_000
+MAX_BROADCAST_KEYS = 1_000_000
 ROWS_PER_SHARD = 2_000
 
 
@@ -19,6 +20,14 @@ def is_heavy(frame: DataFrame, key: str, max_rows: int, max_listed: int = MAX_LI
     return F.col(key).isin(keys) if len(keys) <= max_listed else F.lit(True)
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Narrow, materialized rows, marked for broadcast if they are counted to be few, and otherwise left to be shuffled.
+
+    Spark does not know a checkpoint's size, and would shuffle a large table before learning that it need not have.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
 def sharded_join(
     skewed: DataFrame, other: DataFrame, key: str, spread_by: list[str], rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
@@ -28,9 +37,13 @@ def sharded_join(
     match a long series. Here such a key's rows are salted by `spread_by`, and only its partners are repeated.
     `skewed` is read more than once, so it should be cheap to compute.
     """
-    shard_count = F.ceil(F.count("*") / rows_per_shard).alias("_shards")
-    frequent = skewed.groupBy(key).agg(shard_count).filter(F.col("_shards") > 1)
-    shards = F.coalesce("_shards", F.lit(1))
-    salted = skewed.join(frequent, key, "left").withColumn("_shard", F.pmod(F.xxhash64(*spread_by), shards))
-    repeated = other.join(frequent, key, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.drop("_shards").join(repeated.drop("_shards"), [key, "_shard"]).drop("_shard")
+    is_frequent = is_heavy(skewed, key, rows_per_shard)
+    frequent = skewed.filter(is_frequent)
+    counts = frequent.groupBy(key).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
+    salted = frequent.join(counts, key).withColumn("_shard", F.pmod(F.xxhash64(*spread_by), "_shards"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    repeated = other.filter(is_frequent).join(counts, key).withColumn("_shard", every_shard)
+    # A stated number of partitions keeps adaptive execution from packing the small shards into one task again.
+    spread = repeated.repartition(other.sparkSession.sparkContext.defaultParallelism, key, "_shard")
+    sharded = salted.join(spread.hint("merge"), [key, "_shard"]).drop("_shard", "_shards")
+    return skewed.filter(~is_frequent).join(other, key).unionByName(sharded)

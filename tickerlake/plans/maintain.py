@@ -1,14 +1,18 @@
 """Bringing stored tables up to date with new fetches, without rebuilding them. Every job can safely be run again."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.bronze import companies
+from tickerlake.functions.dates import clock_time
 from tickerlake.operators.changes import differences, with_changes_applied
+from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.session import side_by_side
 from tickerlake.silver import dimensions, yearly
 from tickerlake.sources import merge
-from tickerlake.sources.layers import BAR_KEY, BronzeLayer, SilverLayer
+from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, BronzeLayer, SilverLayer
 from tickerlake.sources.workspace import materialize
 
 
@@ -19,35 +23,53 @@ def merge_prices(silver: SilverLayer, landed_bars: DataFrame) -> DataFrame:
     return changes
 
 
-def refresh_annual_facts(silver: SilverLayer, landed_bars: DataFrame, dividends: DataFrame) -> DataFrame:
-    """Merge new bars, and recompute the yearly facts of only the tickers that change. Returns the price changes.
-
-    A changed ticker is recomputed over all its years, because a restated last close also moves the next year's first
-    return. Other tickers' bars are not touched, but their volatility rows come or go when the market's latest year
-    moves, which the stored yearly summary is enough to tell.
-    """
+def refresh_silver(silver: SilverLayer, landed_bars: DataFrame) -> DataFrame:
+    """Bring the price fact, both yearly facts and the calendar up to date with new bars. Returns the price changes."""
+    silver.require_settled()
     changes = merge.pending_changes(silver.prices, landed_bars)
-    tickers = materialize(changes.select("ticker").distinct())
+    side_by_side(
+        silver.spark,
+        lambda: refresh_annual_facts(silver, silver.prices.read(), changes, silver.dividends.read()),
+        lambda: merge.upsert(silver.calendar, dimensions.calendar(changes)),
+    )
+    # The prices go last: until they are merged, a restarted run finds the same bars changed and redoes the rest.
+    merge.apply_changes(silver.prices, changes)
+    return changes
+
 
-    def of_changed_tickers(rows: DataFrame) -> DataFrame:
-        return rows.join(tickers, "ticker", "left_semi")
+def refresh_annual_facts(silver: SilverLayer, stored_bars: DataFrame, changes: DataFrame, dividends: DataFrame) -> None:
+    """Make the yearly facts of `stored_bars` agree with the bars as they are after the materialized changes.
 
+    A ticker is recomputed from the year of its first change on, because a restated last close also moves the next
+    year's first return. Other years keep their figures, but their volatility rows come or go when the market's latest
+    year moves, which the stored yearly summary is enough to tell.
+    """
     for table in (silver.yearly_summary, silver.tsr, silver.volatility):
         table.recover()
         table.require_complete()
-    merged_bars = with_changes_applied(of_changed_tickers(silver.prices.read()), changes, BAR_KEY)
-    untouched = silver.yearly_summary.read().join(tickers, "ticker", "left_anti")
-    summary = materialize(untouched.unionByName(yearly.yearly_summary(merged_bars)))
-    changed_years = of_changed_tickers(summary)
+    first_changes = materialize(changes.groupBy("ticker").agg(F.year(F.min("trade_date")).alias("from_year")))
+    first_year = first_changes.agg(F.min("from_year")).first()[0]
+    if first_year is None:
+        return
+    first_changes = broadcast_if_few(first_changes)
+
+    def affected(rows: DataFrame) -> DataFrame:
+        return rows.join(first_changes, "ticker").filter(F.col("year") >= F.col("from_year")).select(*rows.columns)
+
+    # The bound on the date is one that the scan can skip files by.
+    recent = stored_bars.filter(F.col("trade_date") >= clock_time(date(first_year, 1, 1)))
+    stale_bars = affected(recent.withColumn("year", F.year("trade_date"))).drop("year")
+    stored = silver.yearly_summary.read()
+    kept = stored.join(affected(stored), list(YEAR_KEY), "left_anti")
+    lead_in = kept.join(first_changes, "ticker", "left_semi")
+    fresh = yearly.continued_summary(lead_in, with_changes_applied(stale_bars, changes, BAR_KEY))
+    summary = materialize(kept.unionByName(fresh))
     side_by_side(
         silver.spark,
-        lambda: merge.synchronise(silver.yearly_summary, changed_years, of_changed_tickers),
-        lambda: merge.synchronise(silver.tsr, yearly.annual_tsr(changed_years, dividends), of_changed_tickers),
+        lambda: merge.synchronise(silver.yearly_summary, affected(summary), affected),
+        lambda: merge.synchronise(silver.tsr, yearly.annual_tsr(affected(summary), dividends), affected),
         lambda: merge.synchronise(silver.volatility, yearly.annual_volatility(summary), lambda all_rows: all_rows),
     )
-    # The prices go last: until they are merged, a restarted run finds the same tickers changed and redoes the facts.
-    merge.apply_changes(silver.prices, changes)
-    return changes
 
 
 def merge_companies(bronze: BronzeLayer, profiles: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from tickerlake.bronze.companies import with_finite_profit
 from tickerlake.bronze.prices import landed_bars
 from tickerlake.gold.layer import GoldLayer
 from tickerlake.gold.reports import standing_report
-from tickerlake.operators.changes import labelled_with_changes
+from tickerlake.operators.changes import differences, labelled_with_changes
 from tickerlake.plans import maintain, summaries
 from tickerlake.plans.extract import extract_bronze
 from tickerlake.plans.medallion import run_medallion
 from tickerlake.plans.publish import publish_gold
-from tickerlake.plans.transform import build_silver, store_price_facts
+from tickerlake.plans.transform import build_silver, store_annual_facts
+from tickerlake.session import side_by_side
 from tickerlake.settings import DEFAULT_WINDOW, LoadWindow
 from tickerlake.silver.dimensions import read_companies, taxonomy
 from tickerlake.silver.dividends import read_dividends
@@ -23,7 +24,7 @@ from tickerlake.silver.prices import read_bars
 from tickerlake.sources import schemas
 from tickerlake.sources.inputs import COMPANY_FACTS, COMPANY_PROFILES, PRICE_DOWNLOADS
 from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, BronzeLayer, SilverLayer
-from tickerlake.sources.workspace import new_folder
+from tickerlake.sources.workspace import materialize, new_folder
 
 
 def bronze_extract(spark: SparkSession, data_dir: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -37,7 +38,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, data_dir: str) -> GoldLayer:
-    silver = build_silver(spark, data_dir, new_folder(spark))
+    silver = build_silver(spark, data_dir, new_folder(spark), store_unused=False)
     return publish_gold(spark, silver.root, new_folder(spark), replace=True)
 
 
@@ -66,11 +67,17 @@ def price_upsert(spark: SparkSession, data_dir: str, window: LoadWindow = DEFAUL
 
 
 def annual_facts_refresh(spark: SparkSession, data_dir: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Store the yearly facts, refresh them for the tickers that new downloads change, and show both side by side."""
+    """Store the yearly facts, refresh the ticker-years that new downloads change, and show both facts side by side."""
     silver = SilverLayer(spark, new_folder(spark))
     dividends = read_dividends(spark, data_dir)
-    store_price_facts(silver, read_bars(spark, data_dir), dividends)
-    maintain.refresh_annual_facts(silver, landed_bars(PRICE_DOWNLOADS.read(spark, data_dir), window), dividends)
+    bars = BronzeLayer(spark, new_folder(spark)).prices.overwrite(read_bars(spark, data_dir))
+    landed = landed_bars(PRICE_DOWNLOADS.read(spark, data_dir), window)
+    changes, _ = side_by_side(
+        spark,
+        lambda: materialize(differences(bars, landed, BAR_KEY)),
+        lambda: store_annual_facts(silver, bars, dividends),
+    )
+    maintain.refresh_annual_facts(silver, bars, changes, dividends)
     return silver.tsr.read().drop("total_dividends").join(silver.volatility.read(), list(YEAR_KEY), "full")
 
 

@@ -10,26 +10,33 @@ from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, BronzeLayer, SilverLaye
 
 
 def build_silver(
-    spark: SparkSession, bronze_root: str, silver_root: str, *, bars_are_unique: bool = False, run_key: str = ""
+    spark: SparkSession,
+    bronze_root: str,
+    silver_root: str,
+    *,
+    bars_are_unique: bool = False,
+    store_unused: bool = True,
+    run_key: str = "",
 ) -> SilverLayer:
     """Replace the nine silver tables, and offer the steps between bronze and silver as temporary views.
 
-    Pass `bars_are_unique` for prices that the extraction stage wrote, to save the search for superseded rows.
+    Superseded and repeated price rows are set aside in a table of their own. That takes a second pass over the prices,
+    and without `store_unused` they only stay in bronze. Prices that the extraction stage wrote have no such rows, and
+    `bars_are_unique` saves the search for them.
     """
     BronzeLayer(spark, bronze_root).require_settled()
     silver = SilverLayer.for_output(spark, silver_root, bronze_root)
     deliveries = STOCK_BARS.read(spark, bronze_root)
     dividends = read_dividends(spark, bronze_root)
     companies = dimensions.read_companies(spark, bronze_root)
-    if bars_are_unique:
-        bars, unused = prices.with_finite_prices(deliveries), silver.unused_deliveries.no_rows()
-    else:
-        bars, unused = prices.current_bars(deliveries), prices.unused_deliveries(deliveries)
+    split = None if bars_are_unique else prices.split_deliveries(deliveries)
+    bars = split.bars() if split else prices.with_finite_prices(deliveries)
+    unused = split.set_aside() if split and store_unused else silver.unused_deliveries.no_rows()
 
     with silver.rebuilding(run_key):
         side_by_side(
             spark,
-            lambda: store_price_facts(silver, bars, dividends),
+            lambda: store_annual_facts(silver, silver.prices.overwrite(bars), dividends),
             lambda: _store_company_dimensions(silver, companies),
             lambda: silver.dividends.overwrite(dividends),
             lambda: silver.calendar.overwrite(dimensions.calendar(deliveries)),
@@ -39,9 +46,9 @@ def build_silver(
     return silver
 
 
-def store_price_facts(silver: SilverLayer, bars: DataFrame, dividends: DataFrame) -> None:
-    """Write the price fact, then from one pass over it the yearly summary, and from that both yearly facts."""
-    summary = silver.yearly_summary.overwrite(yearly.yearly_summary(silver.prices.overwrite(bars)))
+def store_annual_facts(silver: SilverLayer, bars: DataFrame, dividends: DataFrame) -> None:
+    """Write the yearly summary from one pass over the bars, and from that both yearly facts."""
+    summary = silver.yearly_summary.overwrite(yearly.yearly_summary(bars))
     side_by_side(
         silver.spark,
         lambda: silver.tsr.overwrite(yearly.annual_tsr(summary, dividends)),
@@ -51,7 +58,9 @@ def store_price_facts(silver: SilverLayer, bars: DataFrame, dividends: DataFrame
 
 def _store_company_dimensions(silver: SilverLayer, companies: DataFrame) -> None:
     fresh = dimensions.taxonomy(companies)
-    stored = dimensions.Taxonomy(silver.sectors.overwrite(fresh.sectors), silver.sub_sectors.overwrite(fresh.sub_sectors))
+    stored = dimensions.Taxonomy(
+        silver.sectors.overwrite(fresh.sectors), silver.sub_sectors.overwrite(fresh.sub_sectors)
+    )
     silver.bridge.overwrite(stored.combinations(companies))
     silver.companies.overwrite(stored.keyed_companies(companies))
 

@@ -17,6 +17,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression takes several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many steps. With one class loader and room for them all, each step's code is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

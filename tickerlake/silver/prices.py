@@ -5,11 +5,12 @@ fetch can make up a large part of the table. A *bar* is the newest delivery of a
 reduced to bars, a ticker has at most one row per calendar day, which is what makes windows over a ticker safe.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerlake.functions.numeric import finite, log_ratio
-from tickerlake.operators.latest import latest_per_key
 from tickerlake.operators.skew import is_heavy
 from tickerlake.sources import schemas
 from tickerlake.sources.inputs import STOCK_BARS
@@ -18,68 +19,73 @@ from tickerlake.sources.layers import BAR_KEY
 # About eighty years of trading days.
 MAX_DELIVERIES_PER_WINDOW = 20_000
 
+_VALUES = ("open_price", "close_price", "volume")
+
 
 def ticker_series() -> WindowSpec:
     """A ticker's bars in date order, across year ends and gaps."""
     return Window.partitionBy("ticker").orderBy("trade_date")
 
 
+def delivery_series() -> WindowSpec:
+    """A ticker's deliveries by date, and within a date from oldest to newest."""
+    return Window.partitionBy("ticker").orderBy("trade_date", "fetched_at")
+
+
 def with_finite_prices(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in ("open_price", "close_price")})
 
 
-def newest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The newest delivery of each ticker and day, even where it blanks values that an earlier one had."""
-    return with_finite_prices(latest_per_key(deliveries, BAR_KEY, ["fetched_at"]))
+def _is_newest() -> Column:
+    return ~F.lead("trade_date").over(delivery_series()).eqNullSafe(F.col("trade_date"))
 
 
-def current_bars(deliveries: DataFrame) -> DataFrame:
-    """The bars, spread evenly over the tasks."""
-    return newest_deliveries(deliveries).select(*schemas.BARS)
+@dataclass(frozen=True)
+class SplitDeliveries:
+    """The deliveries of the tickers that fit into one task as they are, and those of the often fetched tickers."""
 
+    ordinary: DataFrame
+    often_fetched: DataFrame
 
-def is_often_fetched(deliveries: DataFrame) -> Column:
-    """Whether a row's ticker has too many deliveries to be given to one task as they are."""
-    return is_heavy(deliveries, "ticker", MAX_DELIVERIES_PER_WINDOW)
+    def bars(self) -> DataFrame:
+        """The newest delivery of each ticker and day, even where it blanks values that an earlier one had.
 
+        Only often fetched tickers are aggregated before the shuffle by ticker. All others lose their few extra rows
+        after it, in the sort that `ticker_series` needs anyway, which spares nearly the whole table a second shuffle.
+        """
+        newest = (F.max_by(name, "fetched_at").alias(name) for name in (*_VALUES, "fetched_at"))
+        bounded = self.ordinary.unionByName(self.often_fetched.groupBy(*BAR_KEY).agg(*newest))
+        kept = bounded.withColumn("is_newest", _is_newest()).filter("is_newest")
+        return with_finite_prices(kept).select(*schemas.BARS)
 
-def delivery_series() -> WindowSpec:
-    """A ticker's deliveries by date, and within a date from oldest to newest."""
-    return Window.partitionBy("ticker").orderBy("trade_date", "fetched_at")
-
-
-def bar_series(deliveries: DataFrame) -> DataFrame:
-    """The same rows as `current_bars`, but partitioned by ticker and in date order, ready for `ticker_series`.
+    def set_aside(self) -> DataFrame:
+        """The superseded and repeated deliveries, each row standing for `row_count` of them.
 
-    Only often fetched tickers are reduced to bars before the shuffle. All others lose their few extra rows after it, in
-    the sort that the windows need anyway, which spares nearly the whole table a second shuffle.
-    """
-    heavy = is_often_fetched(deliveries)
-    bounded = deliveries.filter(~heavy).unionByName(latest_per_key(deliveries.filter(heavy), BAR_KEY, ["fetched_at"]))
-    is_newest = ~F.lead("trade_date").over(delivery_series()).eqNullSafe(F.col("trade_date"))
-    return with_finite_prices(bounded.withColumn("is_newest", is_newest).filter("is_newest")).select(*schemas.BARS)
+        Equal values of an often fetched bar are listed once, under their last fetch, and are not copied out one by one.
+        """
+        versions = self.often_fetched.groupBy(*schemas.BARS).agg(
+            F.max("fetched_at").alias("fetched_at"), F.count("*").alias("row_count")
+        )
+        newest = versions.groupBy(*BAR_KEY).agg(F.max("fetched_at").alias("newest"))
+        counted = versions.join(newest, list(BAR_KEY)).withColumn("is_newest", F.col("fetched_at") == F.col("newest"))
+        single = self.ordinary.withColumns({"row_count": F.lit(1), "is_newest": _is_newest()})
+        unused = (F.col("row_count") - F.col("is_newest").cast("int")).alias("row_count")
+        return single.unionByName(counted.drop("newest")).select(*schemas.DELIVERIES, unused).filter("row_count > 0")
 
 
-def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_bars(STOCK_BARS.read(spark, data_dir))
+def split_deliveries(deliveries: DataFrame, max_rows: int = MAX_DELIVERIES_PER_WINDOW) -> SplitDeliveries:
+    """Separate the tickers with more than `max_rows` deliveries from the rest, for one scan of the ticker column."""
+    heavy = is_heavy(deliveries, "ticker", max_rows)
+    return SplitDeliveries(deliveries.filter(~heavy), deliveries.filter(heavy))
 
 
-def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bar_series(STOCK_BARS.read(spark, data_dir))
-
+def current_bars(deliveries: DataFrame) -> DataFrame:
+    """The bars, partitioned by ticker and in date order, so that windows and groups per ticker need no shuffle."""
+    return split_deliveries(deliveries).bars()
 
-def unused_deliveries(deliveries: DataFrame) -> DataFrame:
-    """For each bar delivered more than once, the fetch that was kept and how many rows were set aside.
 
-    The superseded and repeated rows themselves stay in bronze, where this finds them, and are not copied.
-    """
-    per_bar = deliveries.groupBy(*BAR_KEY).agg(
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("kept_fetched_at"),
-        (F.count("*") - 1).alias("rows_set_aside"),
-    )
-    reason = F.when(F.col("first_fetched_at") < F.col("kept_fetched_at"), "superseded").otherwise("repeated")
-    return per_bar.filter(F.col("rows_set_aside") > 0).withColumn("reason", reason)
+def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_bars(STOCK_BARS.read(spark, data_dir))
 
 
 def priced(bars: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def log_returns(bars: DataFrame) -> DataFrame:
 
 
 def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_returns(read_series(spark, data_dir))
+    return log_returns(read_bars(spark, data_dir))
 
 
 def daily_gains(bars: DataFrame) -> DataFrame:

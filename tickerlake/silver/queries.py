@@ -9,20 +9,20 @@ from tickerlake.settings import INVESTMENT, SUB_SECTOR_ID_OFFSET, TRADING_DAYS_P
 from tickerlake.silver import dimensions, dividends, history, prices, yearly
 from tickerlake.silver.dimensions import read_companies, taxonomy
 from tickerlake.silver.dividends import read_dividends
-from tickerlake.silver.prices import read_series
+from tickerlake.silver.prices import read_bars
 from tickerlake.sources.inputs import COMPANY_PROFILES, STOCK_BARS
 from tickerlake.sources.layers import YEAR_KEY, SilverLayer
 from tickerlake.sources.workspace import materialize
 
 
 def stock_fact(spark: SparkSession, data_dir: str, silver_root: str | None = None) -> DataFrame:
-    """Write the price fact with one bar per ticker and day, and an account of the rows that were set aside."""
+    """Write the price fact with one bar per ticker and day, and beside it the superseded and repeated rows."""
     silver = SilverLayer.for_output(spark, silver_root, data_dir)
-    deliveries = STOCK_BARS.read(spark, data_dir)
+    deliveries = prices.split_deliveries(STOCK_BARS.read(spark, data_dir))
     bars, _ = side_by_side(
         spark,
-        lambda: silver.prices.overwrite(prices.current_bars(deliveries)),
-        lambda: silver.unused_deliveries.overwrite(prices.unused_deliveries(deliveries)),
+        lambda: silver.prices.overwrite(deliveries.bars()),
+        lambda: silver.unused_deliveries.overwrite(deliveries.set_aside()),
     )
     return bars
 
@@ -39,7 +39,7 @@ def daily_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_volatility(spark: SparkSession, data_dir: str, periods_per_year: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
     """Daily and annualised volatility of every ticker-year with a return, the running year included."""
-    years = yearly.yearly_summary(read_series(spark, data_dir)).filter("return_count > 0")
+    years = yearly.yearly_summary(read_bars(spark, data_dir)).filter("return_count > 0")
     volatility = annualised("volatility", periods_per_year).alias("annual_volatility")
     return years.select(*YEAR_KEY, "return_count", "volatility", volatility)
 
@@ -49,7 +49,7 @@ def annual_volatility(
 ) -> DataFrame:
     """Write the fact of annualised volatility per ticker and year, without the market's latest year."""
     silver = SilverLayer.for_output(spark, silver_root, data_dir)
-    summary = materialize(yearly.yearly_summary(read_series(spark, data_dir)))
+    summary = materialize(yearly.yearly_summary(read_bars(spark, data_dir)))
     return silver.volatility.overwrite(yearly.annual_volatility(summary, periods_per_year))
 
 

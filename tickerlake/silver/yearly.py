@@ -7,7 +7,7 @@ from tickerlake.functions.dates import day_number
 from tickerlake.functions.numeric import annualised, finite
 from tickerlake.settings import INVESTMENT, TRADING_DAYS_PER_YEAR
 from tickerlake.silver.dividends import read_dividends, yearly_payments
-from tickerlake.silver.prices import read_series, with_log_return
+from tickerlake.silver.prices import read_bars, with_log_return
 from tickerlake.sources import schemas
 from tickerlake.sources.inputs import STOCK_BARS
 from tickerlake.sources.layers import YEAR_KEY
@@ -58,6 +58,21 @@ def yearly_summary(bars: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def continued_summary(earlier_summary: DataFrame, later_bars: DataFrame) -> DataFrame:
+    """The yearly summary of whole years of bars that follow on each ticker's already summarised years.
+
+    All that an earlier year adds is its last close, so a single bar stands in for it.
+    """
+    year_ends = earlier_summary.select(
+        "ticker",
+        F.make_date("year", F.lit(12), F.lit(31)).cast("timestamp_ntz").alias("trade_date"),
+        F.col("ending_price").alias("close_price"),
+        F.lit(False).alias("is_later"),
+    )
+    bars = later_bars.withColumn("is_later", F.lit(True)).select(*year_ends.columns).union(year_ends)
+    return yearly_summary(bars, F.bool_or("is_later").alias("is_later")).filter("is_later").drop("is_later")
+
+
 def with_shareholder_return(years: DataFrame, investment: float = INVESTMENT) -> DataFrame:
     """Add `tsr`, to 3 places, and `return_value`, what the investment has become, to the cent."""
     growth = F.try_divide(F.col("ending_price") + F.col("total_dividends"), "beginning_price")
@@ -96,4 +111,4 @@ def yearly_facts(bars: DataFrame, dividends: DataFrame, *more: Column) -> DataFr
 
 
 def read_yearly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yearly_facts(read_series(spark, data_dir), read_dividends(spark, data_dir))
+    return yearly_facts(read_bars(spark, data_dir), read_dividends(spark, data_dir))

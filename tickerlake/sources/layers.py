@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tickerlake.errors import IncompleteOutput
 from tickerlake.sources import files, inputs, schemas
-from tickerlake.sources.tables import BY_YEAR, ParquetTable, Partitioning, by_month
+from tickerlake.sources.tables import BY_TRADING_YEAR, BY_YEAR, ParquetTable, Partitioning
 from tickerlake.sources.workspace import new_folder
 
 BAR_KEY = ("ticker", "trade_date")
@@ -72,7 +72,7 @@ class BronzeLayer(Layer):
 class SilverLayer(Layer):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.prices = self.table(f"{FACTS}/stock_data_fact", schemas.BARS, BAR_KEY, by_month("trade_date"))
+        self.prices = self.table(f"{FACTS}/stock_data_fact", schemas.BARS, BAR_KEY, BY_TRADING_YEAR)
         self.dividends = self.table(f"{FACTS}/dividend_data_fact", schemas.DIVIDEND_FACT)
         self.volatility = self.table(f"{FACTS}/annual_volatility_fact", schemas.ANNUAL_VOLATILITY, YEAR_KEY, BY_YEAR)
         self.tsr = self.table(f"{FACTS}/annual_tsr_fact", schemas.ANNUAL_TSR, YEAR_KEY, BY_YEAR)
@@ -81,7 +81,7 @@ class SilverLayer(Layer):
         self.sub_sectors = self.table(f"{DIMENSIONS}/Sub_Sector_dimension", schemas.SUB_SECTORS, ("sub_sector_id",))
         self.bridge = self.table(f"{DIMENSIONS}/Sector_Sub_Sector_ID_Combination_dimension", schemas.SECTOR_BRIDGE)
         self.companies = self.table(f"{DIMENSIONS}/basic_company_data_transformed_dimension", schemas.COMPANY_DIMENSION)
-        self.calendar = self.table(f"{DIMENSIONS}/calendar_dimension", schemas.CALENDAR)
+        self.calendar = self.table(f"{DIMENSIONS}/calendar_dimension", schemas.CALENDAR, ("trade_date",))
         self.tickers = self.table(f"{DIMENSIONS}/ticker_dimension", schemas.TICKERS)
         self.company_history = self.table(f"{DIMENSIONS}/company_history_dimension", schemas.COMPANY_HISTORY)
 

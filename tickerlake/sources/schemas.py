@@ -53,14 +53,7 @@ ANNUAL_VOLATILITY = {"ticker": "string", "year": "int", "annual_volatility": "do
 PRICE_ENDPOINTS = {"ticker": "string", "year": "int", "beginning_price": "double", "ending_price": "double"}
 ANNUAL_TSR = {**PRICE_ENDPOINTS, "total_dividends": "double", "tsr": "double", "return_value": "double"}
 YEARLY_SUMMARY = {**PRICE_ENDPOINTS, "return_count": "bigint", "volatility": "double"}
-UNUSED_DELIVERIES = {
-    "ticker": "string",
-    "trade_date": "timestamp_ntz",
-    "first_fetched_at": "timestamp_ntz",
-    "kept_fetched_at": "timestamp_ntz",
-    "rows_set_aside": "bigint",
-    "reason": "string",
-}
+UNUSED_DELIVERIES = {**DELIVERIES, "row_count": "bigint"}
 
 # Silver dimensions.
 SECTORS = {"sector_id": "int", "sector": "string"}

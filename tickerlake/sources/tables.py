@@ -19,17 +19,20 @@ WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuc
 
 @dataclass(frozen=True)
 class Partitioning:
-    """An integer partition column and the SQL expression that derives it from a row."""
+    """An integer partition column and the SQL expression that derives it from a row.
+
+    With `gathered`, rows are shuffled into few, evenly sized files per partition. Without, every task writes its own
+    file into each partition, which suits a large table that has few partitions.
+    """
 
     column: str
     expression: str
-
-
-def by_month(time_column: str) -> Partitioning:
-    return Partitioning("year_month", f"year({time_column}) * 100 + month({time_column})")
+    gathered: bool = True
 
 
 BY_YEAR = Partitioning("year", "year")
+BY_TRADING_YEAR = Partitioning("trade_year", "year(trade_date)", gathered=False)
+BY_TRADING_MONTH = Partitioning("trade_month", "year(trade_date) * 100 + month(trade_date)")
 
 
 @dataclass(frozen=True)
@@ -129,12 +132,12 @@ class ParquetTable:
         return self.spark.read.schema(schemas.ddl(stored)).option("basePath", root).parquet(*folders)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The declared columns, gathered into few, evenly sized files per partition and ordered by key within them."""
+        """The declared columns in their declared types, and the partition column if there is one."""
         rows = rows.select(*(F.col(name).cast(data_type) for name, data_type in self.schema.items()))
         if not self.partitioning:
             return rows
-        column = self.partitioning.column
-        return rows.withColumn(column, self.partition).hint("rebalance", column).sortWithinPartitions(column, *self.key)
+        rows = rows.withColumn(self.partitioning.column, self.partition)
+        return rows.hint("rebalance", self.partitioning.column) if self.partitioning.gathered else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.options(**WRITE_OPTIONS)

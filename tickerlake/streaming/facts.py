@@ -7,15 +7,17 @@ from tickerlake.analytics.sectors import traded
 from tickerlake.functions.dates import period_start
 from tickerlake.functions.numeric import annualised, log_ratio
 from tickerlake.gold.metrics import traded_value
+from tickerlake.operators.latest import latest_per_key
+from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.settings import INVESTMENT, TRADING_DAYS_PER_YEAR
 from tickerlake.silver.dimensions import with_company
 from tickerlake.silver.dividends import typed_dividends, valid_payments
-from tickerlake.silver.prices import newest_deliveries
+from tickerlake.silver.prices import with_finite_prices
 from tickerlake.silver.yearly import newest_endpoints, with_shareholder_return
 from tickerlake.sources import schemas
 from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, Layer
 from tickerlake.sources.merge import partitions_of, synchronise, upsert
-from tickerlake.sources.tables import BY_YEAR, ParquetTable, Partitioning, by_month
+from tickerlake.sources.tables import BY_TRADING_MONTH, BY_YEAR, ParquetTable, Partitioning
 from tickerlake.sources.workspace import materialize
 from tickerlake.streaming.job import StreamJob, merging_job
 
@@ -63,7 +65,11 @@ def annual_tsr(deliveries: DataFrame, payments: DataFrame, output: Layer, invest
 
 def _newest_bars(output: Layer, name: str, *values: str) -> ParquetTable:
     schema = {column: schemas.DELIVERIES[column] for column in (*BAR_KEY, *values, "fetched_at")}
-    return output.table(name, schema, BAR_KEY, by_month("trade_date"))
+    return output.table(name, schema, BAR_KEY, BY_TRADING_MONTH)
+
+
+def _keep_newest(bars: ParquetTable, deliveries: DataFrame) -> None:
+    upsert(bars, with_finite_prices(latest_per_key(deliveries, BAR_KEY, ["fetched_at"])), ["fetched_at"])
 
 
 def sector_turnover(deliveries: DataFrame, companies: DataFrame, output: Layer) -> StreamJob:
@@ -76,7 +82,7 @@ def sector_turnover(deliveries: DataFrame, companies: DataFrame, output: Layer)
     table = output.table("sector_turnover", SECTOR_DAYS, ("sector", "trade_date"))
 
     def merge(batch: DataFrame) -> None:
-        upsert(bars, newest_deliveries(batch), ["fetched_at"])
+        _keep_newest(bars, batch)
         days = materialize(batch.select("trade_date").distinct())
 
         def on_those_days(rows: DataFrame) -> DataFrame:
@@ -106,8 +112,8 @@ def yearly_volatility(deliveries: DataFrame, output: Layer) -> StreamJob:
     table = output.table("yearly_volatility", RUNNING_VOLATILITY, YEAR_KEY, BY_YEAR)
 
     def merge(batch: DataFrame) -> None:
-        upsert(bars, newest_deliveries(batch), ["fetched_at"])
-        tickers = materialize(batch.select("ticker").distinct())
+        _keep_newest(bars, batch)
+        tickers = broadcast_if_few(materialize(batch.select("ticker").distinct()))
 
         def of_those_tickers(rows: DataFrame) -> DataFrame:
             return rows.join(tickers, "ticker", "left_semi")

@@ -15,7 +15,7 @@ from tickerlake.sources import files, schemas
 from tickerlake.sources.inputs import STOCK_BARS
 from tickerlake.sources.layers import BAR_KEY, Layer
 from tickerlake.sources.merge import upsert
-from tickerlake.sources.tables import by_month
+from tickerlake.sources.tables import BY_TRADING_MONTH
 from tickerlake.streaming.job import StreamJob, merging_job, progress_folder
 
 RISE_RATIO = 1.1
@@ -34,8 +34,12 @@ FETCH_HOURS = {
 
 def price_landing(downloads: DataFrame, output: Layer, start: date = DEFAULT_WINDOW.start) -> StreamJob:
     """Upsert downloads into the bronze prices. Each bar keeps its download, so an older one cannot replace it later."""
-    table = output.table(STOCK_BARS.bronze_folder, LANDED_BARS, BAR_KEY, by_month("trade_date"))
-    return merging_job(downloads, output, table, lambda batch: upsert(table, newest_quotes(batch, start), DOWNLOAD_ORDER))
+    table = output.table(STOCK_BARS.bronze_folder, LANDED_BARS, BAR_KEY, BY_TRADING_MONTH)
+
+    def merge(batch: DataFrame) -> None:
+        upsert(table, newest_quotes(batch, start), DOWNLOAD_ORDER)
+
+    return merging_job(downloads, output, table, merge)
 
 
 def move_alerts(deliveries: DataFrame, output: Layer, rise: float = RISE_RATIO, fall: float = FALL_RATIO) -> StreamJob:
