@@ -13,6 +13,7 @@ from tickerlake.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -48,6 +49,12 @@ def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return write_tables(tmp_path_factory.mktemp("empty"), listing_pages=[page])
 
 
+@pytest.fixture(params=["odd rows", "sample"])
+def market(request: pytest.FixtureRequest, odd_tables: str, data_root: Path) -> str:
+    """The made-up market, and then the sample tables of middle size."""
+    return odd_tables if request.param == "odd rows" else str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes the given rows as input tables into a new folder."""
