@@ -14,6 +14,8 @@ from tickerlake.session import build_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Tests compile much code and run little of it, which the JVM's quick compiler alone does best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

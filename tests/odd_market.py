@@ -83,6 +83,7 @@ def _deliveries(series: dict[str, dict[datetime, float]], chance: random.Random)
             rows += [bar(ticker, day, close, open_price=open_price, volume=volume, fetched=fetched)] * (1 + (dirt < 0.1))
     for repeat in range(3):
         rows += [bar("MKTIDX", day, close, fetched=f"2026-01-0{repeat + 1}") for day, close in series["MKTIDX"].items()]
+    rows.append(bar("S2", "2023-12-29", 61.0, fetched="2024-01-08"))
     chance.shuffle(rows)
     return rows
 
@@ -109,6 +110,7 @@ def _companies(chance: random.Random) -> list[tuple]:
             name=f"{ticker} Corp.",
             market_cap=chance.randrange(1, 4) * 10**9,
             profit=chance.uniform(-0.2, 0.4),
+            listed_in=f"{sector} sector",
         )
         for ticker, sector in REGULAR.items()
     ]
@@ -122,6 +124,7 @@ def _companies(chance: random.Random) -> list[tuple]:
         company("Ｚ", "\U0001d419", "Ｚ", market_cap=2**62),
         company("\U0001d419", "Ｚ", "\U0001d419", market_cap=5),
         company("ONLY-NAN", "Unpaid", "Holdings"),
+        company("FILLED", "Health sector", listed_in="Health sector"),
         company("SHELL"),
     ]
 

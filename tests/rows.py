@@ -37,8 +37,8 @@ def closes(ticker: str, first_day: str, values: Sequence[float | None]) -> list[
     return [bar(ticker, day, close) for day, close in zip(weekdays(first_day, len(values)), values, strict=True)]
 
 
-def company(symbol, sector=None, industry=None, *, name=None, market_cap=None, profit=None) -> tuple:
-    return symbol, name, sector, industry, market_cap, profit, None, None, None
+def company(symbol, sector=None, industry=None, *, name=None, market_cap=None, profit=None, listed_in=None) -> tuple:
+    return symbol, name, sector, industry, market_cap, profit, None, listed_in, None
 
 
 def quote(ticker, close, *, open_price=10.0, volume=100) -> dict:

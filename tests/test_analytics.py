@@ -7,7 +7,7 @@ import pytest
 
 from tests.brute_force import frame_of, input_table, return_matrix, with_sector
 from tests.comparison import assert_same_rows, stated
-from tests.rows import at, closes, tuples, weekdays
+from tests.rows import at, closes, company, tuples, weekdays
 from tickerlake.analytics import comovement, indexes, lookalikes, quality, queries
 from tickerlake.bronze.listings import read_snapshots
 from tickerlake.silver.prices import read_returns, split_deliveries
@@ -109,3 +109,18 @@ def test_weekend_payments_are_reinvested_together_at_the_next_close(spark, table
     folder = tables(stock_bars=closes("A", "2024-01-05", [10.0, 20.0, 40.0]), dividend_payments=payments)
     value = queries.reinvested_total_return(spark, folder, investment=100)
     assert tuples(value, "holding_value", "shares_held", "dividend") == [(100, 10, 0), (250, 12.5, 5), (500, 12.5, 0)]
+
+
+def test_sector_names_are_tied_together_by_their_listings_or_else_by_their_letters(spark, tables):
+    companies = [
+        company("A", "Tech", listed_in="Information"),
+        company("B", "Tech", listed_in="Information"),
+        company("C", "Tech", listed_in="Industry"),
+        company("D", "Information", listed_in="Information"),
+        company("E", "information "),
+        company("F", "Mining"),
+        company("G", " ", listed_in="Information"),
+    ]
+    spellings = queries.sector_spellings(spark, tables(company_facts=companies))
+    expected = {"Tech": "Tech", "Information": "Tech", "information ": "Tech", "Mining": "Mining"}
+    assert dict(tuples(spellings, "sector", "preferred_sector")) == expected

@@ -8,7 +8,8 @@ import pytest
 
 from tests.comparison import assert_same_rows, stated
 from tests.interruptions import data_files, stopped_at
-from tests.rows import at
+from tests.odd_market import odd_market
+from tests.rows import at, bar, tuples
 from tickerlake.errors import IncompleteOutput, NoMembersTable, TableExists
 from tickerlake.gold import layer
 from tickerlake.plans import medallion, summaries
@@ -17,7 +18,7 @@ from tickerlake.plans.medallion import run_medallion
 from tickerlake.plans.publish import publish_gold
 from tickerlake.plans.transform import build_silver
 from tickerlake.settings import LoadWindow
-from tickerlake.sources.layers import BronzeLayer
+from tickerlake.sources.layers import BronzeLayer, SilverLayer
 from tickerlake.sources.tables import ParquetTable
 
 
@@ -116,3 +117,9 @@ def test_a_half_written_silver_table_is_not_published(spark, silver_root, tmp_pa
     with pytest.raises(IncompleteOutput):
         publish_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", schema="unpublished")
     assert not spark.catalog.databaseExists("unpublished")
+
+
+def test_the_row_balance_shows_a_bronze_row_that_silver_never_saw(spark, tables, silver_root):
+    grown = tables(**odd_market() | {"stock_bars": [*odd_market()["stock_bars"], bar("UNSEEN", "2024-05-02", 1.0)]})
+    balance = summaries.silver_row_balance(grown, SilverLayer(spark, silver_root))
+    assert tuples(balance.filter("NOT is_balanced"), "subject", "year") == [("prices", 2024)]

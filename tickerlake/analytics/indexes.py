@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import day_of
-from tickerlake.operators.skew import sharded_join
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.operators.ordering import ordered_groups
+from tickerlake.operators.skew import sharded_join
 from tickerlake.silver.prices import daily_gains
 from tickerlake.sources.workspace import materialize
 
@@ -59,15 +59,18 @@ def member_returns(snapshots: DataFrame, bars: DataFrame) -> DataFrame:
         .select("url", F.col("symbol").alias("ticker"), "since", "until")
     )
 
-    day = day_of("trade_date")
+    day = F.col("day")
     in_effect = (day >= F.col("since")) & (F.col("until").isNull() | (day < F.col("until")))
+    gains = daily_gains(bars).select("ticker", day_of("trade_date").alias("day"), "gain")
     index_days = (
-        sharded_join(spells, daily_gains(bars), "ticker", ["url", "since"])
+        sharded_join(spells, gains, "ticker", ["url", "since"])
         .filter(in_effect)
-        .groupBy("url", "trade_date")
+        .groupBy("url", day)
         .agg(F.count("*").alias("priced_count"), F.avg("gain").alias("mean_gain"))
     )
     sizes = lists.select("url", "since", "until", F.size("members").cast("bigint").alias("member_count"))
-    return index_days.join(sizes, "url").filter(in_effect).select(
-        "url", "trade_date", "member_count", "priced_count", "mean_gain"
+    return (
+        index_days.join(sizes, "url")
+        .filter(in_effect)
+        .select("url", day.cast("timestamp_ntz").alias("trade_date"), "member_count", "priced_count", "mean_gain")
     )

@@ -7,11 +7,13 @@ from tickerlake.functions.trailing import trailing_high, trailing_low
 from tickerlake.gold.metrics import with_daily_metrics
 from tickerlake.operators.ranking import top_per_group
 from tickerlake.settings import LIST_LENGTH, TRADING_DAYS_PER_YEAR
+from tickerlake.silver.dimensions import with_calendar_parts
 from tickerlake.silver.prices import priced, ticker_series
 from tickerlake.sources.layers import BAR_KEY
 
 VOLUME_FACTOR = 4.0
 VOLUME_SPAN = 20
+SEASONS = ("weekday", "month", "quarter")
 
 
 def top_movers(bars: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
@@ -64,3 +66,16 @@ def volume_spikes(bars: DataFrame, factor: float = VOLUME_FACTOR) -> DataFrame:
         .filter(F.when(F.col("is_candidate"), volume > median * factor))
         .select(*BAR_KEY, volume, median.alias("usual_volume"), (volume / median).alias("volume_ratio"))
     )
+
+
+def seasonality(returns: DataFrame) -> DataFrame:
+    """How daily log returns differ by weekday, month and quarter, over all tickers and years."""
+    value = F.col("log_return")
+    measures = {"mean_return": value, "mean_move": F.abs(value), "rising_share": (value > 0).cast("int")}
+    days = returns.groupBy("trade_date").agg(
+        F.count("*").alias("returns"), *(F.sum(measure).alias(name) for name, measure in measures.items())
+    )
+    seasons = with_calendar_parts(days).unpivot(["returns", *measures], SEASONS, "calendar_part", "part_number")
+    return seasons.groupBy("calendar_part", "part_number").agg(
+        F.sum("returns").alias("return_count"), *((F.sum(name) / F.sum("returns")).alias(name) for name in measures)
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.analytics import (
+    audits,
     comovement,
     income,
     indexes,
@@ -15,13 +16,15 @@ from tickerlake.analytics import (
     series,
     sketches,
 )
+from tickerlake.bronze.companies import usable_fetches
 from tickerlake.bronze.listings import read_snapshots
+from tickerlake.bronze.prices import all_quotes
 from tickerlake.settings import BENCHMARK_TICKER, INVESTMENT, LIST_LENGTH
 from tickerlake.silver.dimensions import read_companies
 from tickerlake.silver.dividends import read_dividends
-from tickerlake.silver.prices import current_bars, read_bars, read_returns, split_deliveries
+from tickerlake.silver.prices import current_bars, priced, read_bars, read_returns, split_deliveries, with_finite_prices
 from tickerlake.silver.yearly import read_annual_tsr, read_yearly_facts
-from tickerlake.sources.inputs import STOCK_BARS
+from tickerlake.sources.inputs import COMPANY_FACTS, COMPANY_PROFILES, DIVIDEND_PAYMENTS, PRICE_DOWNLOADS, STOCK_BARS
 from tickerlake.sources.layers import Layer
 
 
@@ -52,6 +55,43 @@ def missing_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_gaps(current_bars(deliveries), series.trading_days(deliveries))
 
 
+def download_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars on whose close overlapping downloads disagree."""
+    return audits.download_conflicts(all_quotes(PRICE_DOWNLOADS.read(spark, data_dir)))
+
+
+def tsr_restatements(spark: SparkSession, data_dir: str, closing_days: int = audits.CLOSING_DAYS) -> DataFrame:
+    """The yearly returns that late or corrected prices have changed since their year was closed."""
+    return audits.tsr_restatements(STOCK_BARS.read(spark, data_dir), read_dividends(spark, data_dir), closing_days)
+
+
+def dividend_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, misdated and implausible dividend payments per symbol."""
+    days = series.trading_days(STOCK_BARS.read(spark, data_dir))
+    return audits.dividend_quality(DIVIDEND_PAYMENTS.read(spark, data_dir), days)
+
+
+def missed_dividends(spark: SparkSession, data_dir: str, factor: float = audits.OVERDUE_FACTOR) -> DataFrame:
+    """The breaks in a ticker's rhythm of payments, where one was skipped or lost."""
+    return audits.missed_dividends(read_dividends(spark, data_dir), factor)
+
+
+def unfetched_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current index members for which no price or no profile has ever arrived, as a work list for the fetchers."""
+    closes = with_finite_prices(STOCK_BARS.read(spark, data_dir)), all_quotes(PRICE_DOWNLOADS.read(spark, data_dir))
+    profiles = read_companies(spark, data_dir), usable_fetches(COMPANY_PROFILES.read(spark, data_dir))
+    return audits.unfetched_members(
+        indexes.current_members(read_snapshots(spark, data_dir)),
+        DataFrame.union(*(priced(rows).select("ticker") for rows in closes)),
+        DataFrame.union(*(rows.select("symbol").toDF("ticker") for rows in profiles)),
+    )
+
+
+def sector_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different names under which one sector is recorded, each with the name to prefer."""
+    return audits.sector_spellings(COMPANY_FACTS.read(spark, data_dir))
+
+
 def price_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker on the full trading calendar, its last known close carried over missing days."""
     deliveries = STOCK_BARS.read(spark, data_dir)
@@ -165,6 +205,11 @@ def volume_spikes(spark: SparkSession, data_dir: str, factor: float = market.VOL
     return market.volume_spikes(read_bars(spark, data_dir), factor)
 
 
+def return_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How daily returns differ by weekday, month and quarter."""
+    return market.seasonality(read_returns(spark, data_dir))
+
+
 def trailing_dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's trailing one-year dividend yield at every month's last close."""
     return income.trailing_yield(read_bars(spark, data_dir), read_dividends(spark, data_dir))
@@ -200,6 +245,12 @@ def index_member_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.member_returns(read_snapshots(spark, data_dir), read_bars(spark, data_dir))
 
 
+def index_sector_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's members and share of the market cap in each index as it stands now."""
+    members = indexes.current_members(read_snapshots(spark, data_dir))
+    return sectors.index_weights(members, read_companies(spark, data_dir))
+
+
 def index_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of each index's current members, one row per pair."""
     members = indexes.current_members(read_snapshots(spark, data_dir))

@@ -100,3 +100,17 @@ def index_levels(bars: DataFrame, companies: DataFrame) -> DataFrame:
     )
     history = so_far(Window.partitionBy("sector").orderBy("trade_date"))
     return days.withColumn("index_level", INDEX_BASE * F.product(1 + F.col("mean_gain")).over(history))
+
+
+def index_weights(members: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each sector's members and share of the market cap in each index. Unknown members form the null sector."""
+    total = F.sum(_positive_cap().cast("double"))
+    return (
+        with_company(members, companies, "sector", "market_cap")
+        .groupBy("url", "sector")
+        .agg(
+            F.count("*").alias("member_count"),
+            total.alias("total_market_cap"),
+            (total / F.sum(total).over(Window.partitionBy("url"))).alias("weight"),
+        )
+    )

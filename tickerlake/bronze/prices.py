@@ -18,15 +18,10 @@ from tickerlake.sources.inputs import PRICE_DOWNLOADS
 DOWNLOAD_ORDER = ("fetched_at", "download_id")
 
 
-def newest_quotes(downloads: DataFrame, start: date) -> DataFrame:
-    """One bar per ticker and day from `start` on, with the download that it came from.
-
-    The newest quote counts even where its values are missing, since that is how a feed withdraws a price.
-    """
-    quotes = downloads.filter(F.col("trade_date") >= clock_time(start)).select(
-        "trade_date", *DOWNLOAD_ORDER, F.posexplode("quotes").alias("position", "quote")
-    )
-    candidates = quotes.select(
+def all_quotes(downloads: DataFrame) -> DataFrame:
+    """One row per quote that names a ticker, with its download and its `position` in the download's list."""
+    quotes = downloads.select("trade_date", *DOWNLOAD_ORDER, F.posexplode("quotes").alias("position", "quote"))
+    return quotes.select(
         "quote.ticker",
         "trade_date",
         finite("quote.open_price").alias("open_price"),
@@ -35,6 +30,14 @@ def newest_quotes(downloads: DataFrame, start: date) -> DataFrame:
         *DOWNLOAD_ORDER,
         "position",
     ).filter(F.col("ticker").isNotNull())
+
+
+def newest_quotes(downloads: DataFrame, start: date) -> DataFrame:
+    """One bar per ticker and day from `start` on, with the download that it came from.
+
+    The newest quote counts even where its values are missing, since that is how a feed withdraws a price.
+    """
+    candidates = all_quotes(downloads.filter(F.col("trade_date") >= clock_time(start)))
     return latest_per_key(candidates, ["ticker", "trade_date"], [*DOWNLOAD_ORDER, "position"]).drop("position")
 
 

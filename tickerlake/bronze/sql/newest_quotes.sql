@@ -1,8 +1,4 @@
-SELECT quote.ticker, trade_date,
-       CASE WHEN isfinite(quote.open_price) THEN quote.open_price END AS open_price,
-       CASE WHEN isfinite(quote.close_price) THEN quote.close_price END AS close_price,
-       quote.volume, fetched_at
-FROM (SELECT * EXCLUDE (quotes), unnest(quotes) AS quote, generate_subscripts(quotes, 1) AS place FROM price_downloads)
-WHERE quote.ticker IS NOT NULL AND trade_date >= TIMESTAMP '2023-01-01'
-QUALIFY row_number() OVER (PARTITION BY quote.ticker, trade_date
-                           ORDER BY fetched_at DESC, download_id DESC, place DESC) = 1
+SELECT * EXCLUDE (download_id, place)
+FROM {{all_quotes}}
+WHERE trade_date >= TIMESTAMP '2023-01-01'
+QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at DESC, download_id DESC, place DESC) = 1

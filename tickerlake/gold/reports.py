@@ -65,10 +65,11 @@ def sector_dividend_share(dividends: DataFrame, companies: DataFrame) -> Report:
         F.sum("dividend_amount").alias("paid"), F.count("dividend_amount").alias("payments")
     )
     sectors = per_symbol.join(companies.select("symbol", "sector"), "symbol", "left").groupBy("sector")
-    all_paid = F.sum(F.sum("paid")).over(Window.partitionBy())
-    shares = sectors.agg(
-        F.try_divide(F.sum("paid"), F.sum("payments")).alias("average_dividend_payment"),
-        F.round(F.try_divide(100 * F.sum("paid"), all_paid), 2).alias("dividend_percentage_of_total"),
+    all_paid = dividends.select(F.sum("dividend_amount")).scalar()
+    shares = sectors.agg(F.sum("paid").alias("paid"), F.sum("payments").alias("payments")).select(
+        "sector",
+        F.try_divide("paid", "payments").alias("average_dividend_payment"),
+        F.round(F.try_divide(100 * F.col("paid"), all_paid), 2).alias("dividend_percentage_of_total"),
     )
     return Report(shares, [F.desc_nulls_last("average_dividend_payment"), F.asc_nulls_last("sector")])
 

@@ -33,7 +33,7 @@ def risk_return_clusters(yearly_facts: DataFrame, cluster_count: int = CLUSTER_C
 def _fit_centres(points: DataFrame, cluster_count: int) -> list[list[float]]:
     """Run k-means to convergence, from another start in the rare case that a cluster ends up empty."""
     for seed in _SEEDS:
-        model = KMeans(k=cluster_count, seed=seed, maxIter=500, tol=1e-3).fit(points)
+        model = KMeans(k=cluster_count, seed=seed, maxIter=500, tol=1e-4).fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
         if all(model.summary.clusterSizes[: len(centres)]):
             break

@@ -37,6 +37,11 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.silver_control_totals(build_silver(spark, data_dir, new_folder(spark)))
 
 
+def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the transformation stage, and check that it kept or set aside every bronze row."""
+    return summaries.silver_row_balance(data_dir, build_silver(spark, data_dir, new_folder(spark)))
+
+
 def _published(spark: SparkSession, data_dir: str) -> GoldLayer:
     silver = build_silver(spark, data_dir, new_folder(spark), store_unused=False)
     return publish_gold(spark, silver.root, new_folder(spark), replace=True)

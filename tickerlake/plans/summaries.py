@@ -2,12 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.gold import layer
-from tickerlake.silver.dimensions import with_company
+from tickerlake.silver.dimensions import read_companies, with_company
+from tickerlake.silver.dividends import read_dividends
 from tickerlake.silver.yearly import per_ticker_year
+from tickerlake.sources.inputs import STOCK_BARS
 from tickerlake.sources.layers import YEAR_KEY, BronzeLayer, SilverLayer
 from tickerlake.sources.tables import ParquetTable
 
@@ -61,6 +63,30 @@ def silver_control_totals(silver: SilverLayer) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+def silver_row_balance(bronze_root: str, silver: SilverLayer) -> DataFrame:
+    """Per subject and year, whether every bronze row either reached its silver table or was set aside."""
+
+    def counted(rows: DataFrame, subject: str, year: Column, figure: str) -> DataFrame:
+        weight = F.col("row_count") if "row_count" in rows.columns else F.lit(1)
+        return rows.select(F.lit(subject).alias("subject"), year.alias("year"), weight.alias(figure))
+
+    spark = silver.spark
+    traded_in, paid_in, undated = F.year("trade_date"), F.year("dividend_date"), F.lit(None)
+    figures = in_bronze, in_silver, set_aside = "bronze_rows", "silver_rows", "set_aside_rows"
+    parts = [
+        counted(STOCK_BARS.read(spark, bronze_root), "prices", traded_in, in_bronze),
+        counted(silver.prices.read(), "prices", traded_in, in_silver),
+        counted(silver.unused_deliveries.read(), "prices", traded_in, set_aside),
+        counted(read_dividends(spark, bronze_root), "dividends", paid_in, in_bronze),
+        counted(silver.dividends.read(), "dividends", paid_in, in_silver),
+        counted(read_companies(spark, bronze_root), "companies", undated, in_bronze),
+        counted(silver.companies.read(), "companies", undated, in_silver),
+    ]
+    rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+    totals = rows.groupBy("subject", "year").agg(*(F.sum(name).alias(name) for name in figures)).fillna(0, figures)
+    return totals.withColumn("is_balanced", F.col(in_bronze) == F.col(in_silver) + F.col(set_aside))
+
+
 def gold_inventory(gold: layer.GoldLayer) -> DataFrame:
     """Each published table's names and size."""
 

@@ -6,7 +6,7 @@ from tickerlake.session import side_by_side
 from tickerlake.silver import dimensions, prices, yearly
 from tickerlake.silver.dividends import read_dividends
 from tickerlake.sources.inputs import STOCK_BARS
-from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, BronzeLayer, SilverLayer
+from tickerlake.sources.layers import YEAR_KEY, BronzeLayer, SilverLayer
 
 
 def build_silver(
@@ -73,7 +73,7 @@ def _register_views(silver: SilverLayer, companies: DataFrame) -> None:
         "stock_data_table": bars,
         "dividend_data_table": silver.dividends.read(),
         "basic_company_data": companies,
-        "log_returns": prices.with_log_return(bars).select(*BAR_KEY, "close_price", "log_return"),
+        "log_returns": prices.bar_returns(bars),
         "valid_log_returns": prices.log_returns(bars),
         "volatility": silver.yearly_summary.read().filter("return_count > 0").select(*YEAR_KEY, "volatility"),
         "annual_volatility": silver.volatility.read(),

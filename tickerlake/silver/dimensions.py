@@ -81,28 +81,29 @@ def new_sub_sectors(stored: DataFrame, names: DataFrame, offset: int = SUB_SECTO
     return with_serial_number(unseen, ["sub_sector"], "number").select(key, "sub_sector")
 
 
-def calendar(prices: DataFrame) -> DataFrame:
-    """One row per date in the prices. `week_number` is the ISO week, while `year` stays the calendar year."""
+def with_calendar_parts(rows: DataFrame) -> DataFrame:
+    """Add the parts of `trade_date`. `week_number` is the ISO week, while `year` stays the calendar year."""
     day = F.col("trade_date")
-    return (
-        prices.select(day)
-        .distinct()
-        .withColumns(
-            {
-                "formatted_date": iso_text(day),
-                "year": F.year(day),
-                "month": F.month(day),
-                "day": F.dayofmonth(day),
-                "quarter": F.quarter(day),
-                "weekday": F.dayofweek(day),
-                "week_number": F.weekofyear(day),
-                "is_weekend": F.when(F.dayofweek(day).isin(SUNDAY, SATURDAY), "Yes").otherwise("No"),
-                "day_of_year": F.dayofyear(day),
-            }
-        )
+    return rows.withColumns(
+        {
+            "formatted_date": iso_text(day),
+            "year": F.year(day),
+            "month": F.month(day),
+            "day": F.dayofmonth(day),
+            "quarter": F.quarter(day),
+            "weekday": F.dayofweek(day),
+            "week_number": F.weekofyear(day),
+            "is_weekend": F.when(F.dayofweek(day).isin(SUNDAY, SATURDAY), "Yes").otherwise("No"),
+            "day_of_year": F.dayofyear(day),
+        }
     )
 
 
+def calendar(prices: DataFrame) -> DataFrame:
+    """One row per date in the prices."""
+    return with_calendar_parts(prices.select("trade_date").distinct())
+
+
 def symbol_presence(prices: DataFrame, dividends: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per symbol of any of the three tables, with what each holds of it. Counts are null for absence."""
     symbol = F.col("ticker").alias("symbol")

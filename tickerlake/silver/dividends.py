@@ -10,10 +10,8 @@ from tickerlake.sources.inputs import DIVIDEND_PAYMENTS
 
 def typed_dividends(bronze_dividends: DataFrame) -> DataFrame:
     """Every bronze row, with null for a date that is not a real one or an amount that is not finite."""
-    return bronze_dividends.select(
-        "symbol",
-        parse_iso_date("dividend_date").alias("dividend_date"),
-        finite("dividend_amount").alias("dividend_amount"),
+    return bronze_dividends.withColumns(
+        {"dividend_date": parse_iso_date("dividend_date"), "dividend_amount": finite("dividend_amount")}
     )
 
 

@@ -102,9 +102,14 @@ def with_log_return(bars: DataFrame) -> DataFrame:
     return bars.withColumn("log_return", log_ratio("close_price", F.lag("close_price").over(ticker_series())))
 
 
+def bar_returns(bars: DataFrame) -> DataFrame:
+    """Every bar's close and log return."""
+    return with_log_return(bars).select(*BAR_KEY, "close_price", "log_return")
+
+
 def log_returns(bars: DataFrame) -> DataFrame:
     """The bars that have a log return."""
-    return with_log_return(bars).dropna(subset="log_return").select(*BAR_KEY, "close_price", "log_return")
+    return bar_returns(bars).dropna(subset="log_return")
 
 
 def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:

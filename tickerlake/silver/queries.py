@@ -32,6 +32,11 @@ def dividend_fact(spark: SparkSession, data_dir: str, silver_root: str | None =
     return SilverLayer.for_output(spark, silver_root, data_dir).dividends.overwrite(read_dividends(spark, data_dir))
 
 
+def bar_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar with its daily log return, null where it has none."""
+    return prices.bar_returns(read_bars(spark, data_dir))
+
+
 def daily_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's valid daily log returns, the base of all risk figures."""
     return prices.read_returns(spark, data_dir)
@@ -71,6 +76,11 @@ def annual_tsr(
     return silver.tsr.overwrite(yearly.read_annual_tsr(spark, data_dir, investment))
 
 
+def standard_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze companies in the star schema's terms, before their sector names are replaced by keys."""
+    return read_companies(spark, data_dir)
+
+
 def sector_dimension(spark: SparkSession, data_dir: str, silver_root: str | None = None) -> DataFrame:
     """Write the sectors with keys from 1."""
     silver = SilverLayer.for_output(spark, silver_root, data_dir)
