@@ -47,9 +47,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             unequal = {row: pair for row, pair in enumerate(pairs) if not _is_close(*pair)}
             halves = [row for row, pair in unequal.items() if _is_close(*pair, ROUNDING_STEPS.get(name, 0) * 1.001)]
             is_tolerated = len(halves) == len(unequal) <= actual.num_rows // 200
-            assert is_tolerated, f"{name} differs: " + "; ".join(
-                f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}" for row in list(unequal)[:2]
-            )
+            row = min(unequal, default=0)
+            assert is_tolerated, f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
 
 
 def _is_close(first: object, second: object, allowance: float = 0) -> bool:

@@ -80,7 +80,8 @@ def _deliveries(series: dict[str, dict[datetime, float]], chance: random.Random)
                 rows.append(bar(ticker, day, None, volume=None, fetched=fetched + timedelta(days=60)))
             elif dirt < 0.076 and close:
                 close *= chance.choice([100, 0.01])
-            rows += [bar(ticker, day, close, open_price=open_price, volume=volume, fetched=fetched)] * (1 + (dirt < 0.1))
+            copies = 2 if dirt < 0.1 else 1
+            rows += [bar(ticker, day, close, open_price=open_price, volume=volume, fetched=fetched)] * copies
     for repeat in range(3):
         rows += [bar("MKTIDX", day, close, fetched=f"2026-01-0{repeat + 1}") for day, close in series["MKTIDX"].items()]
     rows.append(bar("S2", "2023-12-29", 61.0, fetched="2024-01-08"))

@@ -90,7 +90,8 @@ def test_often_fetched_tickers_have_the_same_revisions(spark, odd_tables, as_if_
 
 
 def test_the_deepest_fall_is_dated_from_the_last_touch_of_its_peak(spark, tables):
-    bars = closes("A", "2024-01-01", [10.0, 8.0, 10.0, 5.0, 5.0, None, 10.0, 5.0]) + closes("UP", "2024-01-01", [1.0, 2.0])
+    bars = closes("A", "2024-01-01", [10.0, 8.0, 10.0, 5.0, 5.0, None, 10.0, 5.0])
+    bars += closes("UP", "2024-01-01", [1.0, 2.0])
     day = weekdays("2024-01-01", 8)
     drawdowns = queries.max_drawdown(spark, tables(stock_bars=bars))
     assert tuples(drawdowns) == [("A", -0.5, day[2], day[3], day[6]), ("UP", 0, None, None, None)]

@@ -73,7 +73,11 @@ def test_dividends_are_bounded_and_dated_by_the_new_york_clock(spark, tables, co
 def test_the_quarantine_holds_what_was_rejected_and_why(spark, tables, tmp_path):
     folder = tables(
         listing_pages=[(1, URL, LATE, "<h1>Not found</h1>"), (2, URL, LATE, members_page("A", member_row("SHORT")))],
-        price_downloads=[(3, LATE, EARLY, None), (4, LATE, EARLY, [quote("A", 1.0), {"volume": 5}]), (5, LATE, EARLY, [])],
+        price_downloads=[
+            (3, LATE, EARLY, None),
+            (4, LATE, EARLY, [quote("A", 1.0), {"volume": 5}]),
+            (5, LATE, EARLY, []),
+        ],
         company_profiles=[(6, "A", LATE, "[]")],
         dividend_histories=[(7, "A", LATE, [payment(None, 2.0), payment("1999-01-01", 2.0)])],
     )

@@ -49,7 +49,7 @@ def test_non_finite_numbers_become_null(spark):
 
 def test_numbers_are_read_from_plain_decimal_text_only(spark):
     unreadable = dict.fromkeys(["N/A", "12%", "Infinity", "NaN", "1f", "0x10", "1e999", "1,000", ""])
-    assert_maps(spark, numeric.parse_double, {"0.0812": 0.0812, "-.5": -0.5, "2E-3": 0.002, **unreadable})
+    assert_maps(spark, numeric.parse_double, {"0.0812": 0.0812, " -.5 ": -0.5, "2E-3": 0.002, **unreadable})
     largest = 2**63 - 1
     assert_maps(spark, numeric.parse_long, {str(largest): largest, str(largest + 1): None, "1.2e3": 1200, **unreadable})
 

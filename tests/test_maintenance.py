@@ -1,6 +1,7 @@
 """Merges into stored tables: what they touch, running them twice, and running them after a stop."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from tests.comparison import assert_same_rows, stated
 from tests.interruptions import data_files, stopped_at
-from tests.rows import bar, closes, company, profile, tuples
+from tests.rows import at, bar, closes, company, payment, profile, tuples
 from tickerlake.errors import IncompleteOutput
 from tickerlake.plans import maintain
-from tickerlake.plans.transform import build_silver
+from tickerlake.plans.transform import build_silver, store_annual_facts
+from tickerlake.settings import DEFAULT_WINDOW
 from tickerlake.sources import merge, schemas
 from tickerlake.sources.layers import BronzeLayer, SilverLayer
 from tickerlake.sources.tables import ParquetTable
@@ -88,8 +90,8 @@ def test_a_refresh_that_is_stopped_and_rerun_equals_a_rebuild(spark, tables, tmp
     payments = [(symbol, f"{year}-06-01", 1.0) for symbol in ("A", "B", "NEW") for year in range(2021, 2026)]
     silver = build_silver(spark, tables(stock_bars=HISTORY, dividend_payments=payments), str(tmp_path))
     with stopped_at(merge, "apply_changes", lambda table, _: table == silver.volatility):
-        maintain.refresh_silver(silver, frame(spark, landed))
-    maintain.refresh_silver(silver, frame(spark, landed))
+        maintain.refresh_prices(silver, frame(spark, landed))
+    maintain.refresh_prices(silver, frame(spark, landed))
 
     newer = [bar(ticker, day, close, fetched="2026-05-01") for ticker, day, _, close, _, _ in landed]
     merged = tables(stock_bars=HISTORY + newer, dividend_payments=payments)
@@ -99,10 +101,21 @@ def test_a_refresh_that_is_stopped_and_rerun_equals_a_rebuild(spark, tables, tmp
     assert_same_rows(silver.calendar.read(), stated("calendar_dimension", merged))
 
     refreshed = data_files(tmp_path)
-    assert maintain.refresh_silver(silver, frame(spark, landed)).isEmpty()
+    assert maintain.refresh_prices(silver, frame(spark, landed)).isEmpty()
     assert data_files(tmp_path) == refreshed
 
 
+def test_a_fetched_history_replaces_its_symbols_payments_and_returns(spark, silver):
+    stored = [("A", date(2022, 6, 1), 1.0), ("A", date(2023, 6, 1), 1.0), ("B", date(2023, 6, 1), 1.5)]
+    dividends = silver.dividends.overwrite(frame(spark, stored, schemas.DIVIDEND_FACT))
+    store_annual_facts(silver, silver.prices.read(), dividends)
+    fetches = [(1, "A", at("2026-04-01"), []), (2, "B", at("2026-04-01"), [payment("2023-06-01 12:00", 1.5)] * 2)]
+    for _ in range(2):
+        maintain.refresh_dividends(silver, frame(spark, fetches, schemas.DIVIDEND_HISTORIES), DEFAULT_WINDOW)
+        assert tuples(silver.dividends.read()) == [stored[0], stored[2], stored[2]]
+        assert tuples(silver.tsr.read(), "ticker", "year", "tsr") == [("A", 2022, 1), ("B", 2023, 1)]
+
+
 def test_fresh_profiles_never_erase_a_known_value(spark, tmp_path):
     bronze = BronzeLayer(spark, tmp_path)
     stored = [company("A", "X", "p", name="Old", market_cap=5), company("B", "Y")]

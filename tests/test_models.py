@@ -131,7 +131,8 @@ def test_dividend_cuts_of_the_test_year_are_ranked_better_than_by_chance(spark,
     margins = np.subtract.outer(*(rows.cut_probability[rows.was_cut == cut].to_numpy() for cut in (True, False)))
     area = (np.sign(margins).mean() + 1) / 2
     assert area >= 0.6
-    assert spark.read.parquet(f"{tmp_path}/dividend_cut_prediction_scores").first().area_under_roc == pytest.approx(area)
+    reported = spark.read.parquet(f"{tmp_path}/dividend_cut_prediction_scores").first()
+    assert reported.area_under_roc == pytest.approx(area)
 
 
 def test_every_payer_of_the_year_before_is_labelled_and_given_a_probability(spark, odd_tables):

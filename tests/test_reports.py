@@ -44,7 +44,8 @@ def test_the_weekly_trend_pools_years_and_keeps_fractions_of_a_share(spark, tabl
         bar("A", "2021-01-03", None, volume=None),
         bar("A", "2000-12-31", -4.0, volume=0),
     ]
-    assert queries.weekly_trend(spark, tables(stock_bars=bars)).collect() == [(1, 1.5, 1.5), (2, None, None), (54, -4, 0)]
+    weeks = queries.weekly_trend(spark, tables(stock_bars=bars))
+    assert weeks.collect() == [(1, 1.5, 1.5), (2, None, None), (54, -4, 0)]
 
 
 def test_unknown_symbols_and_missing_sectors_share_one_part_of_the_dividends(spark, tables):

@@ -82,7 +82,8 @@ def test_tsr_needs_a_payment_and_is_unknown_without_a_usable_first_close(spark,
 
 
 def test_a_missing_name_has_a_key_in_the_bridge_but_not_in_the_company(spark, tables):
-    folder = tables(company_facts=[company("A", "Y", "p"), company("B", "X", "p"), company("C"), company("D", "X", "p")])
+    companies = [company("A", "Y", "p"), company("B", "X", "p"), company("C"), company("D", "X", "p")]
+    folder = tables(company_facts=companies)
     assert tuples(queries.sector_dimension(spark, folder)) == [(1, None), (2, "X"), (3, "Y")]
     assert tuples(queries.sub_sector_dimension(spark, folder, offset=9)) == [(10, None), (11, "p")]
     assert tuples(queries.sector_bridge(spark, folder)) == [(1, 100), (2, 101), (3, 101)]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.analytics.vectors import days_of, dense, informative, return_vectors, unit_rows
 from tickerlake.operators.matrices import as_lists
+from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.operators.tiles import TILE, in_blocks, in_tiles
 from tickerlake.sources.workspace import materialize
 
@@ -58,9 +59,11 @@ def lookalikes(returns: DataFrame, threshold: float = SIMILARITY, block_size: in
         lambda batches: _signatures(batches, plan), "ticker string, sketch array<bigint>, bands array<bigint>"
     )
     pairs = materialize(_candidates(materialize(signatures), plan, block_size))
+    paired = broadcast_if_few(pairs.select(F.explode(F.array("ticker_a", "ticker_b")).alias("ticker")))
+    needed = vectors.join(paired, "ticker", "left_semi")
 
     def side(name: str) -> DataFrame:
-        return vectors.select(F.col("ticker").alias(f"ticker_{name}"), F.struct("days", "returns").alias(name))
+        return needed.select(F.col("ticker").alias(f"ticker_{name}"), F.struct("days", "returns").alias(name))
 
     loaded = pairs.join(side("a"), "ticker_a").join(side("b"), "ticker_b")
     measured = loaded.mapInArrow(_cosines, "ticker_a string, ticker_b string, similarity double")

@@ -30,7 +30,7 @@ def top_movers(bars: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
 
 
 def breadth(bars: DataFrame) -> DataFrame:
-    """Per day, how many tickers rose, fell or reached a yearly high or low, and the running balance of the first two."""
+    """Per day, how many tickers rose, fell or reached a yearly high or low, and rises minus falls so far."""
     close, series = F.col("close_price"), ticker_series()
     compared = priced(bars).select(
         "trade_date",

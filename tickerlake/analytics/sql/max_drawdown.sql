@@ -1,5 +1,6 @@
 WITH bars AS (
-    SELECT *, max(close_price) OVER (PARTITION BY ticker ORDER BY trade_date) AS high, close_price / high - 1 AS drawdown
+    SELECT *, max(close_price) OVER (PARTITION BY ticker ORDER BY trade_date) AS high,
+           close_price / high - 1 AS drawdown
     FROM {{priced_bars}}
 ), troughs AS (
     SELECT ticker, high, drawdown, CASE WHEN drawdown < 0 THEN trade_date END AS trough_date

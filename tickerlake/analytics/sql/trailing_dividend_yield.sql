@@ -1,5 +1,6 @@
 WITH month_ends AS (
-    FROM {{priced_bars}} QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker, date_trunc('month', trade_date))
+    FROM {{priced_bars}}
+    QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker, date_trunc('month', trade_date))
 )
 SELECT month_ends.ticker, trade_date, close_price, count(dividend_amount) AS payment_count,
        coalesce(sum(dividend_amount), 0) AS trailing_dividends, trailing_dividends / close_price AS dividend_yield

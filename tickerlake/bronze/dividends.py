@@ -21,12 +21,17 @@ def _in_utc(exchange_time: date) -> Column:
     return F.convert_timezone(F.lit(EXCHANGE_TIME_ZONE), F.lit("UTC"), clock_time(exchange_time))
 
 
+def successful_fetches(histories: DataFrame) -> DataFrame:
+    """The fetches that brought a list of payments, even an empty one."""
+    return histories.filter(F.col("payments").isNotNull())
+
+
 def landed_payments(histories: DataFrame, window: LoadWindow) -> DataFrame:
     """The load window's payments in each symbol's newest successful fetch, dated by the exchange's calendar."""
     first, last = _in_utc(window.start), _in_utc(window.run_time)
     # Histories reach back decades, so they are cut to the window before the shuffle.
     wanted = F.filter("payments", lambda payment: _is_usable(payment) & payment["paid_at"].between(first, last))
-    fetched = histories.filter(F.col("payments").isNotNull()).withColumn("payments", wanted)
+    fetched = successful_fetches(histories).withColumn("payments", wanted)
     newest = latest_per_key(fetched, ["symbol"], ["fetched_at", "history_id"])
     return newest.select("symbol", F.inline("payments")).select(
         "symbol",

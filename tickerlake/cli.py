@@ -23,7 +23,7 @@ from tickerlake.registry import QUERIES
 from tickerlake.session import build_session
 from tickerlake.settings import DEFAULT_WINDOW, EXCHANGE_TIME_ZONE, LoadWindow
 from tickerlake.sources import files
-from tickerlake.sources.inputs import COMPANY_PROFILES, PRICE_DOWNLOADS
+from tickerlake.sources.inputs import COMPANY_PROFILES, DIVIDEND_HISTORIES, PRICE_DOWNLOADS
 from tickerlake.sources.layers import BronzeLayer, SilverLayer
 
 log = logging.getLogger(__name__)
@@ -73,17 +73,19 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge new downloads into the silver prices, and bring the yearly facts and the calendar up to date."""
-    silver = SilverLayer.for_output(spark, options.silver, options.input)
-    bars = landed_bars(PRICE_DOWNLOADS.read(spark, options.input), _window(options))
-    return maintain.refresh_silver(silver, bars).groupBy(CHANGE_TYPE).count()
+    """Merge new downloads and dividend histories into silver, and bring the yearly facts and calendar up to date."""
+    silver, window = SilverLayer.for_output(spark, options.silver, options.input), _window(options)
+    changes = maintain.refresh_prices(silver, landed_bars(PRICE_DOWNLOADS.read(spark, options.input), window))
+    maintain.refresh_dividends(silver, DIVIDEND_HISTORIES.read(spark, options.input), window)
+    return changes.groupBy(CHANGE_TYPE).count()
 
 
 def _merge_profiles(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge fresh profiles into the bronze companies, and give their new sub-sectors keys."""
-    profiles = COMPANY_PROFILES.read(spark, options.input)
-    maintain.extend_sub_sectors(SilverLayer.for_output(spark, options.silver, options.input), profiles)
-    changes = maintain.merge_companies(BronzeLayer.for_output(spark, options.bronze, options.input), profiles)
+    """Merge fresh profiles into the bronze companies and the silver dimensions, without moving a key."""
+    bronze = BronzeLayer.for_output(spark, options.bronze, options.input)
+    silver = SilverLayer.for_output(spark, options.silver, options.input)
+    changes = maintain.merge_companies(bronze, COMPANY_PROFILES.read(spark, options.input))
+    maintain.refresh_company_dimensions(silver, bronze.companies.read())
     return changes.groupBy(CHANGE_TYPE).count()
 
 
@@ -112,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         if "gold" in folders:
             added.add_argument("--schema", default=GOLD_SCHEMA, help="catalog schema of the gold tables")
         if windowed:
-            added.add_argument("--start", type=date.fromisoformat, default=DEFAULT_WINDOW.start, help="first day loaded")
+            added.add_argument("--start", type=date.fromisoformat, default=DEFAULT_WINDOW.start, help="first day")
             added.add_argument("--run-time", type=datetime.fromisoformat, help="New York clock time, by default now")
         added.add_argument("--output", metavar="DIR", help="new folder to write all result rows to, as Parquet")
         added.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print without --output")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import as_column
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,4})?\z"
+_DECIMAL_NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,4})?\s*+\z"
 
 
 def finite(value: Column | str) -> Column:

@@ -33,7 +33,7 @@ _FITS = (
 
 
 def fit_garch(returns: DataFrame) -> DataFrame:
-    """Each ticker's fitted parameters, their log-likelihood, and the annualised volatility forecast for its next day."""
+    """Each ticker's fitted parameters, their log-likelihood, and its next day's annualised volatility."""
     vectors = informative(return_vectors(returns), MIN_RETURNS)
     fits = vectors.mapInArrow(_fit_batches, _FITS)
     return fits.withColumn("next_volatility", F.sqrt(fits.next_variance * TRADING_DAYS_PER_YEAR)).drop("next_variance")

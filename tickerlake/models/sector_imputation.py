@@ -16,6 +16,7 @@ from tickerlake.analytics.vectors import MIN_RETURNS, all_days, dense, return_ve
 from tickerlake.models.evaluation import Evaluated
 from tickerlake.operators.matrices import MAX_CELLS, summed_matrix
 from tickerlake.operators.ranking import with_serial_number
+from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.silver.dimensions import with_company
 from tickerlake.sources.workspace import materialize
 
@@ -44,7 +45,7 @@ def impute_sectors(returns: DataFrame, companies: DataFrame, max_cells: int = MA
     else:
         days = all_days(vectors)
         market = unit_rows(summed_matrix(vectors, lambda batch: _movements(batch, days).sum(axis=0), (1, len(days)))[0])
-        labelled = vectors.join(names, "sector")
+        labelled = vectors.join(broadcast_if_few(names), "sector")
         per_group = max(1, max_cells // (FOLDS * len(days)))
         groups = (range(first, min(first + per_group, sector_count)) for first in range(0, sector_count, per_group))
         matches = reduce(DataFrame.union, (_best_matches(vectors, labelled, group, days, market) for group in groups))
@@ -101,10 +102,11 @@ def _best_matches(
 
 
 def _held_out_accuracy(predictions: DataFrame) -> DataFrame:
+    is_right = F.col("predicted_sector") == F.col("known_sector")
     sectors = (
         predictions.dropna(subset="known_sector")
         .groupBy("known_sector")
-        .agg(F.count("*").alias("tickers"), F.count_if(F.col("predicted_sector") == F.col("known_sector")).alias("right"))
+        .agg(F.count("*").alias("tickers"), F.count_if(is_right).alias("right"))
     )
     return sectors.agg(
         F.sum("tickers").alias("labelled_tickers"),

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.bronze import companies
+from tickerlake.bronze.dividends import landed_payments, successful_fetches
 from tickerlake.functions.dates import clock_time
 from tickerlake.operators.changes import differences, with_changes_applied
 from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.session import side_by_side
+from tickerlake.settings import SUB_SECTOR_ID_OFFSET, LoadWindow
 from tickerlake.silver import dimensions, yearly
+from tickerlake.silver.dividends import typed_dividends
 from tickerlake.sources import merge
 from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, BronzeLayer, SilverLayer
+from tickerlake.sources.tables import ParquetTable
 from tickerlake.sources.workspace import materialize
 
 
@@ -23,7 +27,7 @@ def merge_prices(silver: SilverLayer, landed_bars: DataFrame) -> DataFrame:
     return changes
 
 
-def refresh_silver(silver: SilverLayer, landed_bars: DataFrame) -> DataFrame:
+def refresh_prices(silver: SilverLayer, landed_bars: DataFrame) -> DataFrame:
     """Bring the price fact, both yearly facts and the calendar up to date with new bars. Returns the price changes."""
     silver.require_settled()
     changes = merge.pending_changes(silver.prices, landed_bars)
@@ -72,8 +76,35 @@ def refresh_annual_facts(silver: SilverLayer, stored_bars: DataFrame, changes: D
     )
 
 
+def merge_dividends(silver: SilverLayer, histories: DataFrame, window: LoadWindow) -> DataFrame:
+    """Merge fetched histories into the dividend fact. Returns the `ticker` of each symbol that was fetched.
+
+    Payments have no key, since a repeated row is a second payment. A history is complete, though, so it takes the
+    place of all of its symbol's stored payments in the load window.
+    """
+    table = silver.dividends
+    table.recover()
+    fetched = successful_fetches(histories).select(F.col("symbol").alias("ticker")).distinct()
+    in_window = F.col("dividend_date").between(window.start, window.run_time.date())
+    kept = table.read().join(fetched, (F.col("symbol") == F.col("ticker")) & in_window, "left_anti")
+    table.replace_all(kept.unionByName(typed_dividends(landed_payments(histories, window))))
+    return fetched
+
+
+def refresh_dividends(silver: SilverLayer, histories: DataFrame, window: LoadWindow) -> None:
+    """Merge fetched histories, and recompute their symbols' returns from the yearly summary, without reading a bar."""
+    silver.require_settled()
+    fetched = merge_dividends(silver, histories, window)
+
+    def affected(rows: DataFrame) -> DataFrame:
+        return rows.join(fetched, "ticker", "left_semi")
+
+    fresh = yearly.annual_tsr(affected(silver.yearly_summary.read()), silver.dividends.read())
+    merge.synchronise(silver.tsr, fresh, affected)
+
+
 def merge_companies(bronze: BronzeLayer, profiles: DataFrame) -> DataFrame:
-    """Merge the newest usable profiles into the company table, where a gap never erases a value. Returns the changes."""
+    """Merge the newest usable profiles into the companies, where a gap never erases a value. Returns the changes."""
     table = bronze.companies
     table.recover()
     stored = companies.with_finite_profit(table.read())
@@ -83,14 +114,35 @@ def merge_companies(bronze: BronzeLayer, profiles: DataFrame) -> DataFrame:
     return changes
 
 
-def extend_sub_sectors(silver: SilverLayer, profiles: DataFrame) -> DataFrame:
-    """Add the newest profiles' unknown sub-sectors to the dimension, keeping all stored keys. Returns the new rows."""
-    table = silver.sub_sectors
+def extend_dimension(table: ParquetTable, names: DataFrame, offset: int = 0) -> DataFrame:
+    """Add unknown names to the sector or sub-sector dimension, keeping all stored keys. Returns the new rows."""
     table.recover()
     stored = table.read()
-    names = companies.latest_profiles(profiles).select(F.col("industry").alias("sub_sector"))
-    added = materialize(dimensions.new_sub_sectors(stored, names))
+    added = materialize(dimensions.new_dimension_rows(stored, names, offset))
     if not added.isEmpty():
         # Replaced rather than appended to: half an append would make a rerun number the remaining names differently.
-        table.replace_partitions([0], stored.unionByName(added))
+        table.replace_all(stored.unionByName(added))
     return added
+
+
+def extend_sub_sectors(silver: SilverLayer, profiles: DataFrame) -> DataFrame:
+    """Give keys to the sub-sectors that only the newest profiles know. Returns the new rows."""
+    names = companies.latest_profiles(profiles).select(F.col("industry").alias("sub_sector")).dropna()
+    return extend_dimension(silver.sub_sectors, names, SUB_SECTOR_ID_OFFSET)
+
+
+def refresh_company_dimensions(silver: SilverLayer, company_facts: DataFrame) -> None:
+    """Bring the company dimension and the bridge up to date with the bronze companies, without moving any key."""
+    silver.require_settled()
+    current = dimensions.standard_companies(company_facts)
+    side_by_side(
+        silver.spark,
+        lambda: extend_dimension(silver.sectors, current),
+        lambda: extend_dimension(silver.sub_sectors, current, SUB_SECTOR_ID_OFFSET),
+    )
+    taxonomy = dimensions.Taxonomy(silver.sectors.read(), silver.sub_sectors.read())
+    side_by_side(
+        silver.spark,
+        lambda: silver.bridge.replace_all(taxonomy.combinations(current)),
+        lambda: silver.companies.replace_all(taxonomy.keyed_companies(current)),
+    )

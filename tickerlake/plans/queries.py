@@ -15,14 +15,14 @@ from tickerlake.plans import maintain, summaries
 from tickerlake.plans.extract import extract_bronze
 from tickerlake.plans.medallion import run_medallion
 from tickerlake.plans.publish import publish_gold
-from tickerlake.plans.transform import build_silver, store_annual_facts
+from tickerlake.plans.transform import build_silver, store_annual_facts, store_company_dimensions
 from tickerlake.session import side_by_side
 from tickerlake.settings import DEFAULT_WINDOW, LoadWindow
 from tickerlake.silver.dimensions import read_companies, taxonomy
 from tickerlake.silver.dividends import read_dividends
 from tickerlake.silver.prices import read_bars
 from tickerlake.sources import schemas
-from tickerlake.sources.inputs import COMPANY_FACTS, COMPANY_PROFILES, PRICE_DOWNLOADS
+from tickerlake.sources.inputs import COMPANY_FACTS, COMPANY_PROFILES, DIVIDEND_HISTORIES, PRICE_DOWNLOADS
 from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, BronzeLayer, SilverLayer
 from tickerlake.sources.workspace import materialize, new_folder
 
@@ -86,6 +86,14 @@ def annual_facts_refresh(spark: SparkSession, data_dir: str, window: LoadWindow
     return silver.tsr.read().drop("total_dividends").join(silver.volatility.read(), list(YEAR_KEY), "full")
 
 
+def dividend_upsert(spark: SparkSession, data_dir: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Store the dividend fact, let newly fetched histories replace their symbols' payments, and show the result."""
+    silver = SilverLayer(spark, new_folder(spark))
+    silver.dividends.overwrite(read_dividends(spark, data_dir))
+    maintain.merge_dividends(silver, DIVIDEND_HISTORIES.read(spark, data_dir), window)
+    return silver.dividends.read()
+
+
 def company_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the companies, merge fresh profiles into them, and show every company with what happened to it."""
     bronze = BronzeLayer(spark, new_folder(spark))
@@ -101,3 +109,16 @@ def durable_sub_sector_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     added = maintain.extend_sub_sectors(silver, COMPANY_PROFILES.read(spark, data_dir))
     flags = added.select("sub_sector_id", F.lit(True).alias("is_new"))
     return silver.sub_sectors.read().join(flags, "sub_sector_id", "left").fillna({"is_new": False})
+
+
+def company_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the company dimension, carry fresh profiles through to it without shifting a key, and show it."""
+    bronze, silver = BronzeLayer(spark, new_folder(spark)), SilverLayer(spark, new_folder(spark))
+    bronze.companies.overwrite(COMPANY_FACTS.read(spark, data_dir))
+    side_by_side(
+        spark,
+        lambda: store_company_dimensions(silver, read_companies(spark, data_dir)),
+        lambda: maintain.merge_companies(bronze, COMPANY_PROFILES.read(spark, data_dir)),
+    )
+    maintain.refresh_company_dimensions(silver, bronze.companies.read())
+    return silver.companies.read()

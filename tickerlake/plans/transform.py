@@ -37,7 +37,7 @@ def build_silver(
         side_by_side(
             spark,
             lambda: store_annual_facts(silver, silver.prices.overwrite(bars), dividends),
-            lambda: _store_company_dimensions(silver, companies),
+            lambda: store_company_dimensions(silver, companies),
             lambda: silver.dividends.overwrite(dividends),
             lambda: silver.calendar.overwrite(dimensions.calendar(deliveries)),
             lambda: silver.unused_deliveries.overwrite(unused),
@@ -56,13 +56,20 @@ def store_annual_facts(silver: SilverLayer, bars: DataFrame, dividends: DataFram
     )
 
 
-def _store_company_dimensions(silver: SilverLayer, companies: DataFrame) -> None:
+def store_company_dimensions(silver: SilverLayer, companies: DataFrame) -> None:
+    """Number the sectors and sub-sectors afresh, then write the bridge and the companies with those keys."""
     fresh = dimensions.taxonomy(companies)
-    stored = dimensions.Taxonomy(
-        silver.sectors.overwrite(fresh.sectors), silver.sub_sectors.overwrite(fresh.sub_sectors)
+    sectors, sub_sectors = side_by_side(
+        silver.spark,
+        lambda: silver.sectors.overwrite(fresh.sectors),
+        lambda: silver.sub_sectors.overwrite(fresh.sub_sectors),
+    )
+    stored = dimensions.Taxonomy(sectors, sub_sectors)
+    side_by_side(
+        silver.spark,
+        lambda: silver.bridge.overwrite(stored.combinations(companies)),
+        lambda: silver.companies.overwrite(stored.keyed_companies(companies)),
     )
-    silver.bridge.overwrite(stored.combinations(companies))
-    silver.companies.overwrite(stored.keyed_companies(companies))
 
 
 def _register_views(silver: SilverLayer, companies: DataFrame) -> None:

@@ -73,12 +73,12 @@ def taxonomy(companies: DataFrame, sub_sector_offset: int = SUB_SECTOR_ID_OFFSET
     return Taxonomy(dimension("sector", 0), dimension("sub_sector", sub_sector_offset))
 
 
-def new_sub_sectors(stored: DataFrame, names: DataFrame, offset: int = SUB_SECTOR_ID_OFFSET) -> DataFrame:
-    """Dimension rows for the `sub_sector` names that are not stored yet, numbered on from the greatest stored key."""
-    unseen = names.select("sub_sector").dropna().distinct().join(stored, "sub_sector", "left_anti")
-    last_key = stored.select(F.coalesce(F.max("sub_sector_id"), F.lit(offset))).scalar()
-    key = (F.col("number") + last_key).cast("int").alias("sub_sector_id")
-    return with_serial_number(unseen, ["sub_sector"], "number").select(key, "sub_sector")
+def new_dimension_rows(stored: DataFrame, names: DataFrame, offset: int) -> DataFrame:
+    """Rows for the names that a dimension of key and name lacks, numbered on from its greatest key, or the offset."""
+    key, name = stored.columns
+    unseen = names.select(name).subtract(stored.select(name))
+    last_key = stored.select(F.coalesce(F.max(key), F.lit(offset))).scalar()
+    return with_serial_number(unseen, [name], key).select((F.col(key) + last_key).cast("int").alias(key), name)
 
 
 def with_calendar_parts(rows: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from tickerlake.sources import schemas
 from tickerlake.sources.inputs import STOCK_BARS
 from tickerlake.sources.layers import BAR_KEY
 
-# About eighty years of trading days.
-MAX_DELIVERIES_PER_WINDOW = 20_000
+# About 16 MB of rows, a fraction of what a task sorts anyway.
+MAX_DELIVERIES_PER_WINDOW = 250_000
 
 _VALUES = ("open_price", "close_price", "volume")
 

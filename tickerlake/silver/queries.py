@@ -1,4 +1,4 @@
-"""The transformation jobs one by one. Each reads from `data_dir`, and those that store a table do so in `silver_root`."""
+"""The transformation jobs one by one. Each reads from `data_dir`, and stores any table under `silver_root`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -2,7 +2,8 @@ WITH fetches AS (
     FROM {{usable_profiles}} QUALIFY row_number() OVER (PARTITION BY symbol, fetched_at ORDER BY profile_id DESC) = 1
 ), filled AS (
     SELECT symbol, fetched_at, last_value(company_name IGNORE NULLS) OVER so_far AS company_name,
-           last_value(sector IGNORE NULLS) OVER so_far AS sector, last_value(industry IGNORE NULLS) OVER so_far AS industry
+           last_value(sector IGNORE NULLS) OVER so_far AS sector,
+           last_value(industry IGNORE NULLS) OVER so_far AS industry
     FROM fetches
     WINDOW so_far AS (PARTITION BY symbol ORDER BY fetched_at)
 ), starts AS (

@@ -19,7 +19,7 @@ def per_ticker_year(rows: DataFrame) -> GroupedData:
 
 
 def newest_endpoints(first_date: str, first_close: str, last_date: str, last_close: str) -> list[Column]:
-    """Aggregates: the newest close, even a null one, of the first and of the last date. Undated rows are passed over."""
+    """Aggregates: the newest close, even a null one, of the first and the last date. Undated rows are passed over."""
 
     def newest(close: str, day_rank: Column) -> Column:
         return F.max_by(finite(close), F.when(day_rank.isNotNull(), F.struct(day_rank, "fetched_at")))

@@ -78,7 +78,7 @@ class SilverLayer(Layer):
         self.tsr = self.table(f"{FACTS}/annual_tsr_fact", schemas.ANNUAL_TSR, YEAR_KEY, BY_YEAR)
 
         self.sectors = self.table(f"{DIMENSIONS}/Sector_dimension", schemas.SECTORS)
-        self.sub_sectors = self.table(f"{DIMENSIONS}/Sub_Sector_dimension", schemas.SUB_SECTORS, ("sub_sector_id",))
+        self.sub_sectors = self.table(f"{DIMENSIONS}/Sub_Sector_dimension", schemas.SUB_SECTORS)
         self.bridge = self.table(f"{DIMENSIONS}/Sector_Sub_Sector_ID_Combination_dimension", schemas.SECTOR_BRIDGE)
         self.companies = self.table(f"{DIMENSIONS}/basic_company_data_transformed_dimension", schemas.COMPANY_DIMENSION)
         self.calendar = self.table(f"{DIMENSIONS}/calendar_dimension", schemas.CALENDAR, ("trade_date",))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.changes import CHANGE_TYPE, DELETED, INSERTED, differences, with_changes_applied
+from tickerlake.operators.changes import CHANGE_TYPE, INSERTED, differences, with_changes_applied
 from tickerlake.sources.tables import ParquetTable
 from tickerlake.sources.workspace import materialize
 

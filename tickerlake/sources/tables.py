@@ -81,6 +81,10 @@ class ParquetTable:
         writer = self._writer(self._arranged(rows)).mode("append")
         writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace an unpartitioned table in the safe way of `replace_partitions`."""
+        self.replace_partitions([0], rows)
+
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Replace whole partitions with rows that may derive from the table itself.
 
