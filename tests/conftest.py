@@ -9,6 +9,12 @@ from tests.odd_market import odd_market
 from tests.rows import at, members_page, write_tables
 from tickerlake.session import build_session
 
+# Make Spark plan small tables like large ones: in several partitions, with no join side broadcast unasked.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -80,5 +86,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Makes Spark plan small tables like large ones: in several partitions, with no join side broadcast unasked."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(LARGE_TABLE_SETTINGS)

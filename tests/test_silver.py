@@ -102,7 +102,7 @@ def test_the_calendar_has_iso_weeks_beside_calendar_years(spark, tables):
 def test_bronze_folders_exported_by_another_tool_are_transformed_and_offered_as_views(spark, tmp_path):
     exports = {
         "stock_data": {
-            "Date": pd.to_datetime(["2023-12-28", "2023-12-29", "2024-01-02"]).as_unit("us"),
+            "Date": pd.to_datetime(["2023-12-28", "2023-12-29", "2024-01-02"]),
             "Open": 1.0,
             "CLOSE": [10.0, 20.0, 20.0],
             "Volume": [5.0, NAN, 7.0],
@@ -112,8 +112,7 @@ def test_bronze_folders_exported_by_another_tool_are_transformed_and_offered_as_
         "final_company_data": {"Symbol": ["A"], "Name": "A Inc.", "Sector": "X", "Industry": "p", "Market_Cap": 5e9},
     }
     for folder, columns in exports.items():
-        (tmp_path / "bronze" / folder).mkdir(parents=True)
-        pd.DataFrame(columns).to_parquet(tmp_path / "bronze" / folder / "part-0.parquet")
+        spark.createDataFrame(pd.DataFrame(columns)).write.parquet(f"{tmp_path}/bronze/{folder}")
 
     silver = build_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver")
     assert tuples(silver.prices.read(), "volume") == [(None,), (5,), (7,)]

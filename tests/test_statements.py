@@ -1,29 +1,69 @@
 """Every query whose result SQL can state, against that statement."""
 
+import threading
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.comparison import assert_same_rows, stated
+from tests.conftest import LARGE_TABLE_SETTINGS
 from tickerlake.registry import QUERIES
 from tickerlake.statements import has_statement
 
 STATED = [name for name in QUERIES if has_statement(name)]
 ORDERED = {"weekly_trend", "best_tsr", "worst_tsr", "best_tsr_change", "sector_dividend_share"}
+# These replace tables of the same names, so they take turns.
+PUBLISHING = {"gold_publish", "gold_analytics_report", "medallion_run", "daily_stock_metrics", "company_year_scorecard"}
+
+
+def started(request: pytest.FixtureRequest, session: SparkSession, folder: str) -> Iterator[dict[str, Future]]:
+    """Run the queries of the selected tests several at a time, since one alone leaves most cores idle."""
+    catalog = threading.Lock()
+
+    def run(name: str) -> pa.Table:
+        with catalog if name in PUBLISHING else nullcontext():
+            return QUERIES[name](session, folder).toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_tables):
+    yield from started(request, spark, sample_tables)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_tables):
+    session = spark.newSession()
+    for setting, value in {**LARGE_TABLE_SETTINGS, "spark.sql.session.timeZone": "Pacific/Chatham"}.items():
+        session.conf.set(setting, value)
+    yield from started(request, session, odd_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_tables):
+    yield from started(request, spark, empty_tables)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_tables, name):
-    assert_same_rows(QUERIES[name](spark, sample_tables), stated(name, sample_tables), ordered=name in ORDERED)
+def test_sample_tables(sample_results, sample_tables, name):
+    assert_same_rows(sample_results[name].result(), stated(name, sample_tables), ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_odd_tables_in_many_partitions_and_a_far_time_zone(spark, odd_tables, as_if_large, configure, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
+def test_odd_tables_in_many_partitions_and_a_far_time_zone(odd_results, odd_tables, name):
     expected = stated(name, odd_tables)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_tables), expected, ordered=name in ORDERED)
+    assert_same_rows(odd_results[name].result(), expected, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_tables, name):
-    expected_rows = 9 if name in ("silver_build", "gold_publish") else 0
-    assert len(QUERIES[name](spark, empty_tables).collect()) == expected_rows
+def test_empty_tables(empty_results, name):
+    assert empty_results[name].result().num_rows == (9 if name in ("silver_build", "gold_publish") else 0)

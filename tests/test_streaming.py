@@ -8,9 +8,11 @@ import pytest
 from tests.comparison import assert_same_rows, stated
 from tests.interruptions import data_files, stopped_at
 from tests.odd_market import odd_market
-from tests.rows import bar, closes, tuples, write_file
+from tests.rows import at, bar, closes, tuples, write_file
 from tickerlake.registry import QUERIES
-from tickerlake.streaming import facts, queries
+from tickerlake.sources.inputs import STOCK_BARS
+from tickerlake.sources.layers import Layer
+from tickerlake.streaming import facts, prices, queries
 
 STREAMED = ("stock_bars", "dividend_payments", "price_downloads")
 PARTS = 3
@@ -28,8 +30,11 @@ def output(tmp_path) -> str:
 
 
 def deliver(inbox: Path, number: int, **rows: list[tuple]) -> None:
+    """Add a file to each table. It is written under a name that Spark ignores, so that it appears all at once."""
     for table, content in rows.items():
-        write_file(inbox / f"{table}.parquet" / f"delivery-{number}.parquet", table, content)
+        unfinished = inbox / f"{table}.parquet" / "_unfinished"
+        write_file(unfinished, table, content)
+        unfinished.rename(unfinished.with_name(f"delivery-{number}.parquet"))
 
 
 def market_part(number: int) -> dict[str, list[tuple]]:
@@ -92,3 +97,18 @@ def test_a_correction_withdraws_rows_even_if_the_job_stops_in_the_middle_of_its_
         query(spark, str(inbox), output)
     deliver(inbox, 2, stock_bars=bars)
     assert query(spark, str(inbox), output).isEmpty()
+
+
+def test_a_job_that_keeps_running_takes_up_files_as_they_come(spark, inbox, output):
+    deliver(inbox, 0, stock_bars=[bar("A", "2026-01-02", None, fetched="2026-04-01 09:59:59")])
+    job = prices.fetch_monitor(STOCK_BARS.stream(spark, str(inbox)), Layer(spark, output))
+    running = job.start("200 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert tuples(job.result()) == [(at("2026-04-01 09:00"), 1, 1, 1, 89)]
+        deliver(inbox, 1, stock_bars=[bar("A", "2026-04-01", 1.0, fetched="2026-04-01 09:00")])
+        while running.lastProgress.batchId < 1:
+            running.processAllAvailable()
+        assert tuples(job.result()) == [(at("2026-04-01 09:00"), 2, 1, 1, 89)]
+    finally:
+        running.stop()

@@ -3,11 +3,17 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
+# The number of periods by which a daily volatility is annualised.
 TRADING_DAYS_PER_YEAR = 252
+# The dollars whose value the return figures follow.
 INVESTMENT = 1_000_000
+# The length of a list of the best or the worst.
 LIST_LENGTH = 5
+# Sub-sector keys begin after this number, which keeps them apart from sector keys.
 SUB_SECTOR_ID_OFFSET = 99
+# The fund that stands for the whole market.
 BENCHMARK_TICKER = "MKTIDX"
+# The clock by which dividends are dated and the load window is set.
 EXCHANGE_TIME_ZONE = "America/New_York"
 
 

@@ -58,6 +58,8 @@ class Layer:
 
 
 class BronzeLayer(Layer):
+    """The three tables that the extraction writes, and its quarantine."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.prices = self.table(inputs.STOCK_BARS.bronze_folder, schemas.BARS, BAR_KEY)
@@ -70,6 +72,8 @@ class BronzeLayer(Layer):
 
 
 class SilverLayer(Layer):
+    """The facts and dimensions under the folder names that their readers know, and the tables that support them."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.prices = self.table(f"{FACTS}/stock_data_fact", schemas.BARS, BAR_KEY, BY_TRADING_YEAR)

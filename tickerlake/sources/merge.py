@@ -4,6 +4,7 @@ New keys are appended, and only partitions in which a stored row changes are rew
 with what is stored, so running it again, after a success or a stop at any point, leads to the same table.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from tickerlake.operators.changes import CHANGE_TYPE, INSERTED, differences, wit
 from tickerlake.sources.tables import ParquetTable
 from tickerlake.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def partitions_of(table: ParquetTable, rows: DataFrame) -> list[int]:
     """The table's partitions that the rows fall into: at most one number per calendar month."""
@@ -40,6 +43,7 @@ def apply_changes(table: ParquetTable, changes: DataFrame) -> None:
         table.replace_partitions(rewritten, merged)
     if len(rewritten) < len(touched):
         table.append(changes.filter(~is_rewritten))
+    log.info("merged into %d partitions of %s, rewriting %d", len(touched), table.path, len(rewritten))
 
 
 def upsert(table: ParquetTable, incoming: DataFrame, newer_by: Sequence[str] = ()) -> None:

@@ -4,6 +4,7 @@ Any engine can read the folder. One job at a time may write it.
 """
 
 import json
+import logging
 import random
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tickerlake.errors import IncompleteOutput
 from tickerlake.sources import files, schemas
 
+log = logging.getLogger(__name__)
+
 WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -73,6 +76,7 @@ class ParquetTable:
         if self.partitioning and not self._partitions_in(self.path):
             # Readers that infer the schema need one data file even when there are no rows.
             self._empty_partition(0)
+        log.info("wrote %s", self.path)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -100,6 +104,7 @@ class ParquetTable:
     def recover(self) -> None:
         """Finish a replacement that an earlier run left half done."""
         for entry, partitions in self._unfinished_replacements().items():
+            log.warning("completing an interrupted merge into %s from %s", self.path, entry)
             self._apply(entry, partitions)
 
     def has_data_files(self) -> bool:
