@@ -150,6 +150,8 @@ def _pages() -> list[tuple]:
         (energy, "2025-03-01 08:00", "<html><h1>503 Service Unavailable</h1></html>"),
         (lone, "2024-01-01", members_page(["S0"])),
         (lone, "2024-05-01", ""),
+        (f"{lone}/mirror-1", "2024-01-01", members_page(["COPY", "H1"])),
+        (f"{lone}/mirror-2", "2024-01-01", members_page(["H1", "COPY"])),
     ]
     return [(page_id, url, at(fetched), html) for page_id, (url, fetched, html) in enumerate(fetches)]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickerlake.analytics.vectors import days_of, dense, return_vectors
 from tickerlake.operators.components import connected_components
 from tickerlake.operators.skew import sharded_join
-from tickerlake.operators.tiles import TILE, in_blocks, in_tiles
+from tickerlake.operators.tiles import TILE, distinct_cells, in_blocks, in_tiles, tile_sides
 from tickerlake.sources.workspace import materialize
 
 MIN_COMMON_DAYS = 60
@@ -41,16 +41,13 @@ def pair_correlations(
 
 def _correlate_tile(tile: pa.Table, at_least: float | None) -> pa.Table:
     values = dense(tile, days_of(tile), missing=np.nan)
-    rows, columns = (np.flatnonzero(np.asarray(tile[side])) for side in ("in_rows", "in_columns"))
+    rows, columns = tile_sides(tile)
     present = (~np.isnan(values)).astype(float)
     centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
     x, has_x, y, has_y = centred[rows], present[rows], centred[columns].T, present[columns].T
 
     common = has_x @ has_y
-    wanted = common >= MIN_COMMON_DAYS
-    if np.array_equal(rows, columns):
-        wanted = np.triu(wanted, 1)
-    at = np.nonzero(wanted)
+    at = distinct_cells(common >= MIN_COMMON_DAYS, rows, columns)
     one, other, count = rows[at[0]], columns[at[1]], common[at]
 
     sum_x, sum_y = (x @ has_y)[at], (has_x @ y)[at]

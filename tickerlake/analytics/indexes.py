@@ -30,6 +30,12 @@ def current_members(snapshots: DataFrame) -> DataFrame:
     return latest_per_key(snapshots, ["url"], ["fetched_at"]).select("url", F.explode("members").alias("ticker"))
 
 
+def distinct_current_members(snapshots: DataFrame) -> DataFrame:
+    """The same, but of indexes with the very same members only one, for work that depends on the members alone."""
+    newest = latest_per_key(snapshots, ["url"], ["fetched_at"]).withColumn("members", F.sort_array("members"))
+    return latest_per_key(newest, ["members"], ["url"]).select("url", F.explode("members").alias("ticker"))
+
+
 def membership_changes(snapshots: DataFrame) -> DataFrame:
     """The symbols that joined or left between successive snapshots, of which one index may have any number."""
     pairs = ordered_groups(snapshots, ["url"], ["fetched_at"]).with_previous(

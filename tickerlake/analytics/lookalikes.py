@@ -2,13 +2,15 @@
 
 Each vector is reduced to the sides on which it lies of random hyperplanes (Charikar, "Similarity Estimation
 Techniques from Rounding Algorithms", 2002). Tickers meet only if they agree on all planes of some band. A meeting
-becomes a candidate only if a 512-bit sketch agrees closely too, and only candidates have their exact cosine computed.
+becomes a candidate only if a 512-bit sketch agrees closely too. Exact cosines are then computed for the candidates,
+as matrix products over tiles, so that a crowd of near copies does not have its vectors sent out once per pair.
 """
 
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,11 @@ from pyspark.sql import functions as F
 from tickerlake.analytics.vectors import days_of, dense, informative, return_vectors, unit_rows
 from tickerlake.operators.matrices import as_lists
 from tickerlake.operators.skew import broadcast_if_few
-from tickerlake.operators.tiles import TILE, in_blocks, in_tiles
+from tickerlake.operators.tiles import TILE, distinct_cells, in_blocks, in_tiles, tile_sides, with_tile
 from tickerlake.sources.workspace import materialize
 
 SIMILARITY = 0.9
-BLOCK_SIZE = 2_048
+BLOCK_SIZE = 1_024
 
 _SKETCH_WORDS = 8
 _SKETCH_BITS = 64 * _SKETCH_WORDS
@@ -39,6 +41,10 @@ class Banding:
     planes_per_band: int
     max_differing_bits: int
 
+    @property
+    def band_mask(self) -> int:
+        return (1 << self.planes_per_band) - 1
+
 
 def banding(vector_count: int, threshold: float) -> Banding:
     """Bands that widen with the market, so that a ticker's chance meetings per band stay few as the market grows."""
@@ -48,7 +54,7 @@ def banding(vector_count: int, threshold: float) -> Banding:
     planes = math.ceil(math.log(max(vector_count / _MEETINGS_PER_BAND, 2), 1 / _CHANCE_AGREEMENT))
     bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-((1 - differing) ** planes)))
     five_deviations = 5 * math.sqrt(_SKETCH_BITS * differing * (1 - differing))
-    return Banding(bands, planes, math.ceil(_SKETCH_BITS * differing + five_deviations))
+    return Banding(max(bands, _SKETCH_WORDS), planes, math.ceil(_SKETCH_BITS * differing + five_deviations))
 
 
 def lookalikes(returns: DataFrame, threshold: float = SIMILARITY, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -59,58 +65,70 @@ def lookalikes(returns: DataFrame, threshold: float = SIMILARITY, block_size: in
         lambda batches: _signatures(batches, plan), "ticker string, sketch array<bigint>, bands array<bigint>"
     )
     pairs = materialize(_candidates(materialize(signatures), plan, block_size))
-    paired = broadcast_if_few(pairs.select(F.explode(F.array("ticker_a", "ticker_b")).alias("ticker")))
-    needed = vectors.join(paired, "ticker", "left_semi")
-
-    def side(name: str) -> DataFrame:
-        return needed.select(F.col("ticker").alias(f"ticker_{name}"), F.struct("days", "returns").alias(name))
-
-    loaded = pairs.join(side("a"), "ticker_a").join(side("b"), "ticker_b")
-    measured = loaded.mapInArrow(_cosines, "ticker_a string, ticker_b string, similarity double")
-    return measured.filter(F.col("similarity") >= threshold)
+    tiles = vectors.join(broadcast_if_few(materialize(_covering_tiles(pairs, block_size))), "ticker").groupBy(*TILE)
+    return tiles.applyInArrow(
+        lambda tile: _similar_pairs(tile, threshold), "ticker_a string, ticker_b string, similarity double"
+    )
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], plan: Banding) -> Iterator[pa.RecordBatch]:
+    """Each vector's sketch and band values. The low bits of each word of the sketch serve as one of the first bands."""
+    further_bands = plan.bands - _SKETCH_WORDS
+
     @cache
     def plane_components(day: int) -> np.ndarray:
         """Seeded by the day, so that every task draws the same planes without being sent them."""
         generator = np.random.default_rng(day % 2**32)
-        return generator.standard_normal(_SKETCH_BITS + plan.bands * plan.planes_per_band, dtype=np.float32)
+        return generator.standard_normal(_SKETCH_BITS + further_bands * plan.planes_per_band, dtype=np.float32)
 
     for batch in batches:
         days = days_of(batch)
         planes = np.stack([plane_components(day) for day in days.tolist()])
         sides = unit_rows(dense(batch, days)).astype(np.float32) @ planes > 0
         sketch = np.packbits(sides[:, :_SKETCH_BITS], axis=1).view(np.int64)
-        bands = sides[:, _SKETCH_BITS:].reshape(-1, plan.bands, plan.planes_per_band)
-        band_values = bands @ (1 << np.arange(plan.planes_per_band))
-        yield pa.record_batch({"ticker": batch["ticker"], "sketch": as_lists(sketch), "bands": as_lists(band_values)})
+        further = sides[:, _SKETCH_BITS:].reshape(batch.num_rows, further_bands, plan.planes_per_band)
+        bands = np.hstack([sketch & plan.band_mask, further @ (1 << np.arange(plan.planes_per_band))])
+        yield pa.record_batch({"ticker": batch["ticker"], "sketch": as_lists(sketch), "bands": as_lists(bands)})
 
 
 def _candidates(signatures: DataFrame, plan: Banding, block_size: int) -> DataFrame:
     """Distinct pairs that share a bucket and have close sketches. A crowded bucket is spread over tiles."""
     entries = signatures.select("ticker", "sketch", F.posexplode("bands").alias("band", "value"))
-    buckets = entries.select("ticker", "sketch", F.xxhash64("band", "value").alias("bucket"))
+    buckets = entries.select("ticker", "sketch", "band", F.xxhash64("band", "value").alias("bucket"))
     tiles = in_tiles(in_blocks(buckets, "bucket", "ticker", block_size))
-    key = ["bucket", *TILE]
+    key = ["bucket", "band", *TILE]
 
     def side(flag: str, name: str) -> DataFrame:
         return tiles.filter(flag).select(*key, F.col("ticker").alias(name), F.col("sketch").alias(f"{name}_sketch"))
 
-    words = (F.col("one_sketch")[i].bitwiseXOR(F.col("other_sketch")[i]) for i in range(_SKETCH_WORDS))
-    is_first_meeting = (F.col("tile_row") < F.col("tile_column")) | (F.col("one") < F.col("other"))
+    words = [F.col("one_sketch")[i].bitwiseXOR(F.col("other_sketch")[i]) for i in range(_SKETCH_WORDS)]
+    # Near copies meet in almost every band. Their sketches show whether they already did in one of the first.
+    met_in = ((F.col("band") > band) & (word.bitwiseAND(plan.band_mask) == 0) for band, word in enumerate(words))
     return (
         side("in_rows", "one")
         .join(side("in_columns", "other"), key)
-        .filter(is_first_meeting & (sum(map(F.bit_count, words)) <= plan.max_differing_bits))
-        .select(F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b"))
+        .filter((F.col("tile_row") < F.col("tile_column")) | (F.col("one") < F.col("other")))
+        .filter(~reduce(operator.or_, met_in) & (sum(map(F.bit_count, words)) <= plan.max_differing_bits))
+        .select(F.least("one", "other").alias("ticker"), F.greatest("one", "other").alias("partner"))
         .distinct()
     )
 
 
-def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        first, second = (pa.RecordBatch.from_struct_array(batch[name]) for name in "ab")
-        days = np.union1d(days_of(first), days_of(second))
-        cosines = np.einsum("ij,ij->i", unit_rows(dense(first, days)), unit_rows(dense(second, days)))
-        yield batch.select(["ticker_a", "ticker_b"]).append_column("similarity", pa.array(np.minimum(cosines, 1)))
+def _covering_tiles(pairs: DataFrame, block_size: int) -> DataFrame:
+    """Tile members such that every pair meets in one tile. Tickers that have the same least partner share blocks."""
+    ends = pairs.union(pairs.select("partner", "ticker"))
+    led = ends.groupBy("ticker").agg(F.least("ticker", F.min("partner")).alias("leader"))
+    blocked = in_blocks(led, "leader", "ticker", block_size, min_group_size=1)
+    blocks = blocked.select("ticker", F.xxhash64("leader", "block").alias("block"))
+    meetings = ends.join(blocks.toDF("partner", "partner_block"), "partner").drop("partner").distinct()
+    return with_tile(meetings.join(blocks, "ticker"))
+
+
+def _similar_pairs(tile: pa.Table, threshold: float) -> pa.Table:
+    tile = tile.sort_by("ticker")
+    units = unit_rows(dense(tile, days_of(tile)))
+    rows, columns = tile_sides(tile)
+    cosines = np.minimum(units[rows] @ units[columns].T, 1)
+    at = distinct_cells(cosines >= threshold, rows, columns)
+    first, second = (tile["ticker"].take(side) for side in np.sort([rows[at[0]], columns[at[1]]], axis=0))
+    return pa.table({"ticker_a": first, "ticker_b": second, "similarity": cosines[at]})

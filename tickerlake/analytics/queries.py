@@ -253,13 +253,13 @@ def index_sector_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of each index's current members, one row per pair."""
-    members = indexes.current_members(read_snapshots(spark, data_dir))
+    members = indexes.distinct_current_members(read_snapshots(spark, data_dir))
     return comovement.pair_correlations(members, read_returns(spark, data_dir))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str, threshold: float = comovement.LINK_CORRELATION) -> DataFrame:
     """Groups of index members that highly correlated returns chain together, which reveal concentrated risk."""
-    members = indexes.current_members(read_snapshots(spark, data_dir))
+    members = indexes.distinct_current_members(read_snapshots(spark, data_dir))
     return comovement.comovement_groups(members, read_returns(spark, data_dir), threshold)
 
 

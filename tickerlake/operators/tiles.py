@@ -4,31 +4,44 @@ A group's members are hashed into blocks. Each pair of blocks is a tile, which o
 any size is spread over the cluster and every two members meet in exactly one tile.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE = ("tile_row", "tile_column")
 
 
-def in_blocks(members: DataFrame, group: str, member: str, block_size: int) -> DataFrame:
-    """Add `block` and the group's `block_count`. Groups of a single member have nothing to compare and are dropped."""
-    sizes = members.groupBy(group).count().filter(F.col("count") > 1)
+def in_blocks(members: DataFrame, group: str, member: str, block_size: int, min_group_size: int = 2) -> DataFrame:
+    """Add `block` and the group's `block_count`. By default lone members, with nothing to compare, are dropped."""
+    sizes = members.groupBy(group).count().filter(F.col("count") >= min_group_size)
     counts = sizes.select(group, F.ceil(F.col("count") / block_size).cast("int").alias("block_count"))
     return members.join(counts, group).withColumn("block", F.pmod(F.xxhash64(member), "block_count").cast("int"))
 
 
 def in_tiles(blocked: DataFrame) -> DataFrame:
-    """Repeat each member for the tiles of its block, saying whether it is among a tile's rows, its columns or both."""
-    partner = F.explode(F.sequence(F.lit(0), F.col("block_count") - 1))
-    return (
-        blocked.withColumn("partner", partner)
-        .withColumns(
-            {
-                "tile_row": F.least("block", "partner"),
-                "tile_column": F.greatest("block", "partner"),
-                "in_rows": F.col("block") <= F.col("partner"),
-                "in_columns": F.col("block") >= F.col("partner"),
-            }
-        )
-        .drop("block", "block_count", "partner")
-    )
+    """Repeat each member for the tiles that its block forms with every block of its group."""
+    every_block = F.explode(F.sequence(F.lit(0), F.col("block_count") - 1))
+    return with_tile(blocked.withColumn("partner_block", every_block).drop("block_count"))
+
+
+def with_tile(meetings: DataFrame) -> DataFrame:
+    """Replace `block` and `partner_block` by their tile, and say if the member is among its rows, columns or both."""
+    own, partner = F.col("block"), F.col("partner_block")
+    place = {
+        "tile_row": F.least(own, partner),
+        "tile_column": F.greatest(own, partner),
+        "in_rows": own <= partner,
+        "in_columns": own >= partner,
+    }
+    return meetings.withColumns(place).drop("block", "partner_block")
+
+
+def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in a tile of the members that make up its rows, and of those that make up its columns."""
+    return np.flatnonzero(np.asarray(tile["in_rows"])), np.flatnonzero(np.asarray(tile["in_columns"]))
+
+
+def distinct_cells(wanted: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The indices of a tile's wanted cells. Where a block meets itself, only those above the diagonal."""
+    return np.nonzero(np.triu(wanted, 1) if np.array_equal(rows, columns) else wanted)
