@@ -9,12 +9,6 @@ from tests.odd_market import odd_market
 from tests.rows import at, members_page, write_tables
 from tickerlake.session import build_session
 
-# Make Spark plan small tables like large ones: in several partitions, with no join side broadcast unasked.
-LARGE_TABLE_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -84,6 +78,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def large_table_settings() -> dict[str, str]:
+    """Make Spark plan small tables like large ones: in several partitions, with no join side broadcast unasked."""
+    return {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
 @pytest.fixture
-def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    configure(LARGE_TABLE_SETTINGS)
+def as_if_large(configure: Callable[[dict[str, str]], None], large_table_settings: dict[str, str]) -> None:
+    configure(large_table_settings)

@@ -1,19 +1,23 @@
 """Every query whose result SQL can state, against that statement."""
 
+import re
 import threading
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.comparison import assert_same_rows, stated
-from tests.conftest import LARGE_TABLE_SETTINGS
 from tickerlake.registry import QUERIES
 from tickerlake.statements import has_statement
 
+CATALOGUE = Path(__file__).parents[1] / "docs" / "queries.md"
 STATED = [name for name in QUERIES if has_statement(name)]
 ORDERED = {"weekly_trend", "best_tsr", "worst_tsr", "best_tsr_change", "sector_dividend_share"}
 # These replace tables of the same names, so they take turns.
@@ -40,9 +44,9 @@ def sample_results(request, spark, sample_tables):
 
 
 @pytest.fixture(scope="module")
-def odd_results(request, spark, odd_tables):
+def odd_results(request, spark, odd_tables, large_table_settings):
     session = spark.newSession()
-    for setting, value in {**LARGE_TABLE_SETTINGS, "spark.sql.session.timeZone": "Pacific/Chatham"}.items():
+    for setting, value in {**large_table_settings, "spark.sql.session.timeZone": "Pacific/Chatham"}.items():
         session.conf.set(setting, value)
     yield from started(request, session, odd_tables)
 
@@ -67,3 +71,10 @@ def test_odd_tables_in_many_partitions_and_a_far_time_zone(odd_results, odd_tabl
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(empty_results, name):
     assert empty_results[name].result().num_rows == (9 if name in ("silver_build", "gold_publish") else 0)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_columns_are_the_documented_ones(empty_results, name):
+    [columns] = re.findall(rf"(?s)### {name}\n.*?- Columns: ([^\n]*)", CATALOGUE.read_text(encoding="utf-8"))
+    documented, actual = to_arrow_schema(StructType.fromDDL(columns)), empty_results[name].result().schema
+    assert (actual.names, actual.types) == (documented.names, documented.types)

@@ -34,9 +34,14 @@ _FOLDERS = {
     "silver": "root of the silver layer",
     "gold": "root of the gold layer",
 }
+_ASSIGNMENTS = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
 _CONVERTERS = {int: int, int | None: int, float: float, date: date.fromisoformat, str: str, str | None: str}
 
 
+def _assigned(assignments: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (text.partition("=") for text in assignments)}
+
+
 def _window(options: argparse.Namespace) -> LoadWindow:
     now = datetime.now(ZoneInfo(EXCHANGE_TIME_ZONE)).replace(tzinfo=None)
     return LoadWindow(options.start, options.run_time or now)
@@ -94,7 +99,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = QUERIES[options.name]
     parameters = dict(list(inspect.signature(query).parameters.items())[2:])
     values = {"window": _window(options)} if parameters.pop("window", None) else {}
-    for name, _, text in (setting.partition("=") for setting in options.set):
+    for name, text in _assigned(options.set).items():
         if name not in parameters:
             raise ValueError(f"{options.name} has no parameter '{name}'; it takes: {', '.join(parameters) or 'none'}")
         values[name] = _CONVERTERS[parameters[name].annotation](text)
@@ -118,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--run-time", type=datetime.fromisoformat, help="New York clock time, by default now")
         added.add_argument("--output", metavar="DIR", help="new folder to write all result rows to, as Parquet")
         added.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print without --output")
+        added.add_argument("--conf", **_ASSIGNMENTS, help="a Spark setting, in place of the library's default")
         return added
 
     command("run", _run, "input", "bronze", "silver", "gold", windowed=True)
@@ -130,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-profiles", _merge_profiles, "input", "bronze", "silver")
     query = command("query", _query, "input", windowed=True)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names that 'list' prints")
-    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="a query parameter")
+    query.add_argument("--set", **_ASSIGNMENTS, help="a parameter of the query")
     return parser
 
 
@@ -144,7 +150,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickerlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(options=_assigned(options.conf))
     try:
         if options.output:
             for folder in options.folders:

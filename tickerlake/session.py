@@ -16,6 +16,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join partition even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A bar takes about seven bytes in Parquet, so even a small piece of a file is worth a task of its own.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "1m",
     # Streams keep state for every ticker and year, which must not have to fit into the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
