@@ -4,9 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, stated
+from tests.rows import company, profile, tuples
 from tickerlake.cli import main
+from tickerlake.plans.transform import store_company_dimensions
 from tickerlake.registry import QUERIES
-from tickerlake.sources.layers import SilverLayer
+from tickerlake.silver.dimensions import read_companies
+from tickerlake.sources.inputs import COMPANY_FACTS
+from tickerlake.sources.layers import BronzeLayer, SilverLayer
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -49,6 +53,19 @@ def test_an_extracted_bronze_root_serves_as_the_input_of_a_query(spark, odd_tabl
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bars"), stated("price_landing", odd_tables))
 
 
+def test_merged_profiles_reach_the_dimensions_without_moving_a_key(spark, tables, tmp_path):
+    fetched = [profile(1, "B", "2026-01-01", sector="Before", industry="a"), profile(2, "C", "2026-01-01")]
+    folder = tables(company_facts=[company("A", "Middle", "m")], company_profiles=fetched)
+    bronze, silver = BronzeLayer(spark, tmp_path / "bronze"), SilverLayer(spark, tmp_path / "silver")
+    bronze.companies.overwrite(COMPANY_FACTS.read(spark, folder))
+    store_company_dimensions(silver, read_companies(spark, folder))
+
+    assert main(["merge-profiles", f"--input={folder}", f"--bronze={bronze.root}", f"--silver={silver.root}"]) == 0
+    assert tuples(silver.sectors.read()) == [(1, "Middle"), (2, None), (3, "Before")]
+    assert tuples(silver.bridge.read()) == [(1, 100), (2, 101), (3, 102)]
+    assert tuples(silver.companies.read(), "symbol", "sector_id") == [("A", 1), ("B", 3), ("C", None)]
+
+
 def test_a_failed_run_names_its_stage(tables, tmp_path, caplog):
     roots = (f"--{name}={tmp_path}/{name}" for name in ("bronze", "silver", "gold"))
     assert main(["run", f"--input={tables()}", *roots]) == 1

@@ -99,6 +99,14 @@ def test_the_calendar_has_iso_weeks_beside_calendar_years(spark, tables):
     ]
 
 
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_stored_column_names_may_be_in_any_case(spark, configure, odd_tables, tmp_path, case_sensitive):
+    configure({"spark.sql.caseSensitive": case_sensitive})
+    deliveries = STOCK_BARS.read(spark, odd_tables)
+    deliveries.toDF(*map(str.upper, deliveries.columns)).write.parquet(f"{tmp_path}/stock_bars.parquet")
+    assert_same_rows(prices.read_bars(spark, str(tmp_path)), stated("stock_fact", odd_tables))
+
+
 def test_bronze_folders_exported_by_another_tool_are_transformed_and_offered_as_views(spark, tmp_path):
     exports = {
         "stock_data": {

@@ -78,12 +78,14 @@ def missed_dividends(spark: SparkSession, data_dir: str, factor: float = audits.
 
 def unfetched_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current index members for which no price or no profile has ever arrived, as a work list for the fetchers."""
-    closes = with_finite_prices(STOCK_BARS.read(spark, data_dir)), all_quotes(PRICE_DOWNLOADS.read(spark, data_dir))
-    profiles = read_companies(spark, data_dir), usable_fetches(COMPANY_PROFILES.read(spark, data_dir))
+    stored_closes = priced(with_finite_prices(STOCK_BARS.read(spark, data_dir))).select("ticker")
+    landed_closes = priced(all_quotes(PRICE_DOWNLOADS.read(spark, data_dir))).select("ticker")
+    stored_profiles = read_companies(spark, data_dir).select("symbol")
+    landed_profiles = usable_fetches(COMPANY_PROFILES.read(spark, data_dir)).select("symbol")
     return audits.unfetched_members(
         indexes.current_members(read_snapshots(spark, data_dir)),
-        DataFrame.union(*(priced(rows).select("ticker") for rows in closes)),
-        DataFrame.union(*(rows.select("symbol").toDF("ticker") for rows in profiles)),
+        stored_closes.union(landed_closes),
+        stored_profiles.union(landed_profiles).toDF("ticker"),
     )
 
 

@@ -2,27 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.gold import layer, metrics, reports
+from tickerlake.gold import metrics, reports
+from tickerlake.gold.layer import GOLD_SCHEMA, PRICES, SCORECARD, GoldLayer
 from tickerlake.settings import LIST_LENGTH
 from tickerlake.silver.dimensions import read_companies
 from tickerlake.silver.dividends import read_dividends
 from tickerlake.silver.prices import read_bars
 from tickerlake.silver.yearly import read_annual_tsr
+from tickerlake.sources.layers import Layer
 
 
-def daily_stock_metrics(spark: SparkSession, data_dir: str, gold_root: str | None = None) -> DataFrame:
-    """Publish, or replace, the gold price table: every bar with its traded value and close-to-open ratio."""
-    gold = layer.GoldLayer.for_output(spark, gold_root, data_dir)
+def _output(spark: SparkSession, data_dir: str, gold_root: str | None, schema: str) -> GoldLayer:
+    gold = GoldLayer(spark, Layer.for_output(spark, gold_root, data_dir).root, schema)
     gold.create_schema()
-    return gold.publish(layer.PRICES, metrics.with_daily_metrics(read_bars(spark, data_dir)))
+    return gold
+
 
+def daily_stock_metrics(
+    spark: SparkSession, data_dir: str, gold_root: str | None = None, schema: str = GOLD_SCHEMA
+) -> DataFrame:
+    """Publish, or replace, the gold price table: every bar with its traded value and close-to-open ratio."""
+    gold = _output(spark, data_dir, gold_root, schema)
+    return gold.publish(PRICES, metrics.with_daily_metrics(read_bars(spark, data_dir)))
 
-def company_year_scorecard(spark: SparkSession, data_dir: str, gold_root: str | None = None) -> DataFrame:
+
+def company_year_scorecard(
+    spark: SparkSession, data_dir: str, gold_root: str | None = None, schema: str = GOLD_SCHEMA
+) -> DataFrame:
     """Publish, or replace, one wide gold table of each company's profile, activity, return and risk per year."""
-    gold = layer.GoldLayer.for_output(spark, gold_root, data_dir)
-    gold.create_schema()
+    gold = _output(spark, data_dir, gold_root, schema)
     tables = read_bars(spark, data_dir), read_dividends(spark, data_dir), read_companies(spark, data_dir)
-    return gold.publish(layer.SCORECARD, metrics.scorecard(*tables))
+    return gold.publish(SCORECARD, metrics.scorecard(*tables))
 
 
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

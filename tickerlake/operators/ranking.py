@@ -11,7 +11,8 @@ from tickerlake.operators.ordering import ordered_groups
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in `place`.
 
-    Spark applies the limit before the shuffle too, so a group's task receives only each input partition's leaders.
+    For a `count` below 1,000, Spark applies the limit before the shuffle too, so a group's task receives only each
+    input partition's leaders.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return frame.withColumn("place", place).filter(F.col("place") <= count)

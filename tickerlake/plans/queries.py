@@ -1,6 +1,7 @@
 """The multi-step jobs, run from `data_dir` into a lake of their own in the shared folder.
 
 To run them on a lake that lasts, call the stage and maintenance functions with its roots, or use the command line.
+Those that publish take over the table names in `schema`, so give them another one where the catalog is shared.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.bronze.companies import with_finite_profit
 from tickerlake.bronze.prices import landed_bars
-from tickerlake.gold.layer import GoldLayer
+from tickerlake.gold.layer import GOLD_SCHEMA, GoldLayer
 from tickerlake.gold.reports import standing_report
 from tickerlake.operators.changes import differences, labelled_with_changes
 from tickerlake.plans import maintain, summaries
@@ -42,25 +43,27 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.silver_row_balance(data_dir, build_silver(spark, data_dir, new_folder(spark)))
 
 
-def _published(spark: SparkSession, data_dir: str) -> GoldLayer:
+def _published(spark: SparkSession, data_dir: str, schema: str) -> GoldLayer:
     silver = build_silver(spark, data_dir, new_folder(spark), store_unused=False)
-    return publish_gold(spark, silver.root, new_folder(spark), replace=True)
+    return publish_gold(spark, silver.root, new_folder(spark), replace=True, schema=schema)
 
 
-def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the silver layer, publish it in schema gold, replacing its tables, and list what was published."""
-    return summaries.gold_inventory(_published(spark, data_dir))
+def gold_publish(spark: SparkSession, data_dir: str, schema: str = GOLD_SCHEMA) -> DataFrame:
+    """Build the silver layer, publish it in the gold schema, replacing its tables, and list what was published."""
+    return summaries.gold_inventory(_published(spark, data_dir, schema))
 
 
-def gold_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_analytics_report(spark: SparkSession, data_dir: str, schema: str = GOLD_SCHEMA) -> DataFrame:
     """Publish, or replace, the gold tables, and answer the five standing questions from them."""
-    return standing_report(_published(spark, data_dir))
+    return standing_report(_published(spark, data_dir, schema))
 
 
-def medallion_run(spark: SparkSession, data_dir: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
+def medallion_run(
+    spark: SparkSession, data_dir: str, window: LoadWindow = DEFAULT_WINDOW, schema: str = GOLD_SCHEMA
+) -> DataFrame:
     """Run all three stages on the landed fetches, and show each published yearly return with its company."""
-    gold = run_medallion(spark, data_dir, new_folder(spark), new_folder(spark), new_folder(spark), window)
-    return summaries.gold_returns(gold)
+    roots = new_folder(spark), new_folder(spark), new_folder(spark)
+    return summaries.gold_returns(run_medallion(spark, data_dir, *roots, window, schema=schema))
 
 
 def price_upsert(spark: SparkSession, data_dir: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
