@@ -27,18 +27,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.union(members.select("component", "component")).distinct()
 
 
+def contracted(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect what the given ones do: one from each node to the least node that it reaches."""
+    ends, nodes = pd.factorize(np.concatenate([first, second]), sort=True)
+    first, second = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[first] != root[second]).any():
+        np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
+        while (root != root[root]).any():
+            root = root[root]
+    is_leaf = root != np.arange(len(nodes))
+    return nodes[is_leaf], nodes[root[is_leaf]]
+
+
 def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace each batch by links from its nodes to the least node that they reach within the batch."""
     for batch in batches:
-        ends, nodes = pd.factorize(pd.concat([batch["node"], batch["parent"]]), sort=True)
-        first, second = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[first] != root[second]).any():
-            np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
-            while (root != root[root]).any():
-                root = root[root]
-        is_leaf = root != np.arange(len(nodes))
-        yield pd.DataFrame({"node": nodes[is_leaf], "parent": nodes[root[is_leaf]]})
+        nodes, parents = contracted(batch["node"].to_numpy(), batch["parent"].to_numpy())
+        yield pd.DataFrame({"node": nodes, "parent": parents})
 
 
 def _only_stars(links: DataFrame) -> bool:
