@@ -4,16 +4,18 @@ import itertools
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import frame_of, return_matrix
 from tests.comparison import assert_same_rows
-from tests.rows import at, closes, members_page, tuples
+from tests.rows import tuples, weekdays
 from tickerlake.models import queries
 from tickerlake.models.clusters import risk_return_clusters
 from tickerlake.models.dividend_cuts import predict_cuts
 from tickerlake.models.factors import risk_factors
+from tickerlake.models.risk_parity import risk_parity_weights
 from tickerlake.models.sector_imputation import impute_sectors
 from tickerlake.models.volatility_forecast import forecast_volatility
 from tickerlake.silver.dimensions import read_companies
@@ -182,12 +184,35 @@ def test_risk_parity_gives_every_member_the_same_share_of_the_variance(spark, ma
         np.testing.assert_allclose(contributions, contributions.mean(), rtol=1e-8)
 
 
-def test_an_index_with_more_members_than_days_keeps_all_of_them(spark, tables):
-    walks = np.exp(np.random.default_rng(4).normal(0, 0.02, (130, 125)).cumsum(axis=1))
-    tickers = [f"T{number}" for number in range(len(walks))]
-    folder = tables(
-        stock_bars=[row for name, walk in zip(tickers, walks, strict=True) for row in closes(name, "2024-01-01", walk)],
-        listing_pages=[(1, "https://lists.example/wide", at("2025-01-01"), members_page(tickers))],
-    )
-    weights = queries.index_risk_parity(spark, folder).toPandas().weight
-    assert len(weights) == 130 and weights.min() > 0 and weights.sum() == pytest.approx(1)
+def returns_frame(spark, returns: dict[str, np.ndarray]):
+    days = weekdays("2021-01-01", len(next(iter(returns.values()))))
+    wide = pd.DataFrame(returns, index=pd.Index(days, name="trade_date"))
+    return spark.createDataFrame(pa.table(wide.melt(var_name="ticker", value_name="log_return", ignore_index=False)))
+
+
+@pytest.mark.parametrize("block_size", [10_000, 50], ids=["in one task", "in blocks"])
+def test_an_index_with_more_members_than_days_gets_equal_contributions_too(spark, block_size):
+    generator = np.random.default_rng(4)
+    moves = generator.normal(0, 0.02, (130, 124))
+    returns = {f"T{number:03}": own for number, own in enumerate(moves)}
+    members = spark.createDataFrame([("wide", ticker) for ticker in returns], "url string, ticker string")
+    solved = risk_parity_weights(members, returns_frame(spark, returns), block_size)
+    weights = np.array([weight for _, _, weight in tuples(solved)])
+    contributions = weights * (np.cov(moves) @ weights)
+    assert weights.min() > 0 and weights.sum() == pytest.approx(1)
+    np.testing.assert_allclose(contributions, contributions.mean(), rtol=1e-8)
+
+
+def test_an_index_with_a_riskless_mix_has_no_weights(spark):
+    moves = np.random.default_rng(4).normal(0, 0.02, 124)
+    rows = [("hedged", "LONG"), ("hedged", "SHORT"), ("lone", "LONG")]
+    members = spark.createDataFrame(rows, "url string, ticker string")
+    weights = risk_parity_weights(members, returns_frame(spark, {"LONG": moves, "SHORT": -moves}))
+    assert tuples(weights, "url", "weight") == [("hedged", None), ("hedged", None), ("lone", 1)]
+
+
+def test_more_sectors_than_the_real_limit_on_a_broadcast_allows(spark):
+    returns = {f"T{number}": own for number, own in enumerate(np.random.default_rng(4).normal(0, 0.02, (1_100, 824)))}
+    companies = spark.createDataFrame([(ticker, ticker) for ticker in returns], "symbol string, sector string")
+    predictions = impute_sectors(returns_frame(spark, returns), companies).predictions
+    assert predictions.dropna().count() == 1_100

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 _MAX_STEPS = 200
 _TOLERANCE = 1e-13
+# A last step below this is rounding noise rather than a failure to converge.
+_SETTLED = 1e-9
 
 
 def internal_growth_factor(inflows: Column) -> Column:
@@ -13,6 +15,7 @@ def internal_growth_factor(inflows: Column) -> Column:
     `inflows` is an array of structs of `years` after the outlay and `log_share`, the logarithm of the inflow over the
     outlay. Newton's method runs on the logarithm of the present value as a function of ln g, which is convex and
     falling. It starts where the weightiest inflow alone repays the outlay, and from there can only climb to the root.
+    Should it not get there within its steps, the result is null.
     """
 
     def newton_step(rate: Column) -> Column:
@@ -32,5 +35,5 @@ def internal_growth_factor(inflows: Column) -> Column:
         F.sequence(F.lit(1), F.lit(_MAX_STEPS)),
         F.struct(start.alias("rate"), F.lit(1.0).alias("step")),
         lambda state, _: F.when(state["step"] > _TOLERANCE, newton_step(state["rate"])).otherwise(state),
-        lambda state: F.exp(state["rate"]),
+        lambda state: F.when(state["step"] <= _SETTLED, F.exp(state["rate"])),
     )

@@ -1,5 +1,7 @@
 """Risk and return profiles learned by k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -8,10 +10,13 @@ from pyspark.sql import functions as F
 from tickerlake.sources.layers import YEAR_KEY
 from tickerlake.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 CLUSTER_COUNT = 5
 
 _AXES = ("tsr", "annual_volatility")
 _SEEDS = range(5)
+_MAX_PASSES = 500
 
 
 def risk_return_clusters(yearly_facts: DataFrame, cluster_count: int = CLUSTER_COUNT) -> DataFrame:
@@ -33,10 +38,12 @@ def risk_return_clusters(yearly_facts: DataFrame, cluster_count: int = CLUSTER_C
 def _fit_centres(points: DataFrame, cluster_count: int) -> list[list[float]]:
     """Run k-means to convergence, from another start in the rare case that a cluster ends up empty."""
     for seed in _SEEDS:
-        model = KMeans(k=cluster_count, seed=seed, maxIter=500, tol=1e-4).fit(points)
+        model = KMeans(k=cluster_count, seed=seed, maxIter=_MAX_PASSES, tol=1e-4).fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
         if all(model.summary.clusterSizes[: len(centres)]):
             break
+    if model.summary.numIter == _MAX_PASSES:
+        log.warning("the profiles were still moving after %d passes", _MAX_PASSES)
     return sorted(centres, key=lambda centre: centre[::-1])
 
 

@@ -1,70 +1,131 @@
 """Index weights under which every member contributes the same share of the portfolio's variance.
 
-Such weights are unique when the members' covariance matrix is positive definite, which takes more days than members.
-Those indexes are therefore bounded by the calendar, and each is solved inside one task. A larger index has a singular
-matrix and never enters a task whole: it gets inverse-volatility weights, which ignore the correlations.
+With the members' centred returns scaled to length 1 as the rows of U, the exposures x solve `x * (U @ U.T @ x) == 1`.
+They are found by damped Newton steps, which keep x positive (Spinu, "An Algorithm for Computing Risk Parity Weights",
+2013). A step needs no matrix of members by members, only sums over the members whose size depends on the days alone.
+So the steps are the same for an index of any size: one that fits into a task takes them there, and a larger one has
+the sums added up over blocks of its members.
 """
 
+from collections.abc import Iterator
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.analytics.vectors import all_days, dense, informative, return_vectors, unit_rows
+from tickerlake.operators.matrices import as_lists
 from tickerlake.operators.skew import sharded_join
+from tickerlake.operators.tiles import in_blocks
 from tickerlake.sources.workspace import materialize
 
+BLOCK_SIZE = 10_000
+
 _MAX_STEPS = 500
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-8
+# Exposures grow without bound if some mix of the members has no risk.
+_MAX_EXPOSURE = 1e5
+_EXPOSURES = "url string, ticker string, length double, exposure double"
 
 
-def risk_parity_weights(members: DataFrame, returns: DataFrame) -> DataFrame:
-    """Per index, positive weights that add to 1 for its members with enough returns. A missing return counts as 0."""
+def risk_parity_weights(members: DataFrame, returns: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Per index, positive weights that add to 1 for its members with enough returns. A missing return counts as 0.
+
+    Where no such weights exist, because some mix of the members has no risk, all weights of the index are null.
+    """
     every_vector = materialize(return_vectors(returns))
     days = all_days(every_vector)
     vectors = informative(every_vector)
-    eligible = materialize(members.join(vectors, "ticker", "left_semi"))
-    large = eligible.groupBy("url").count().filter(F.col("count") >= len(days))
+    blocked = materialize(in_blocks(members.join(vectors, "ticker", "left_semi"), "url", "ticker", block_size, 1))
+    units = vectors.mapInArrow(partial(_units, days=days), "ticker string, length double, unit array<double>")
 
-    solvable = sharded_join(eligible.join(large, "url", "left_anti"), vectors, "ticker", ["url"])
-    solved = solvable.groupBy("url").applyInArrow(
-        lambda index: _solve_index(index, days), "url string, ticker string, weight double"
-    )
-    return solved.unionByName(_inverse_volatility(eligible.join(large, "url", "left_semi"), vectors))
+    is_whole = F.col("block_count") == 1
+    whole = sharded_join(blocked.filter(is_whole), units, "ticker", ["url"])
+    solved = [whole.groupBy("url").applyInArrow(_solve_in_task, _EXPOSURES)]
+    if not blocked.filter(~is_whole).isEmpty():
+        solved += _solve_in_blocks(sharded_join(blocked.filter(~is_whole), units, "ticker", ["url"]))
 
+    holdings = materialize(reduce(DataFrame.union, solved).withColumn("holding", F.try_divide("exposure", "length")))
+    totals = holdings.groupBy("url").agg(F.sum("holding").alias("total"), F.count("*").alias("member_count"))
+    weight = F.when(F.col("member_count") == 1, 1.0).otherwise(F.col("holding") / F.col("total"))
+    return holdings.join(totals, "url").select("url", "ticker", weight.alias("weight"))
 
-def _inverse_volatility(members: DataFrame, vectors: DataFrame) -> DataFrame:
-    calmness = 1 / F.sqrt(F.aggregate("returns", F.lit(0.0), lambda total, value: total + value * value))
-    scored = members.join(vectors.select("ticker", calmness.alias("calmness")), "ticker")
-    totals = scored.groupBy("url").agg(F.sum("calmness").alias("total"))
-    return scored.join(totals, "url").select("url", "ticker", (F.col("calmness") / F.col("total")).alias("weight"))
 
+def _units(batches: Iterator[pa.RecordBatch], days: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = dense(batch, days)
+        centred = values - values.mean(axis=1, keepdims=True)
+        lengths = np.linalg.norm(centred, axis=1)
+        yield pa.record_batch({"ticker": batch["ticker"], "length": lengths, "unit": as_lists(unit_rows(centred))})
 
-def _solve_index(index: pa.Table, days: np.ndarray) -> pa.Table:
-    values = dense(index, days)
-    centred = values - values.mean(axis=1, keepdims=True)
-    units = unit_rows(centred)
-    exposures = _equal_contributions(units @ units.T)
-    if exposures is None:
-        weights = 1 / np.linalg.norm(values, axis=1)
-    else:
-        weights = exposures / np.linalg.norm(centred, axis=1)
-    return index.select(["url", "ticker"]).append_column("weight", pa.array(weights / weights.sum()))
 
+def _unit_matrix(members: pa.Table) -> np.ndarray:
+    return np.asarray(pc.list_flatten(members["unit"])).reshape(len(members), -1)
 
-def _equal_contributions(correlations: np.ndarray) -> np.ndarray | None:
-    """The positive x with `x * (correlations @ x) == 1`, or None if a riskless mix of the members rules it out.
 
-    It minimises `x'Cx / 2 - sum(ln x)` by damped Newton steps, which keep x positive (Spinu, "An Algorithm for
-    Computing Risk Parity Weights", 2013).
-    """
-    x = np.full(len(correlations), np.sqrt(len(correlations) / max(correlations.sum(), 1.0)))
+def _moments(units: np.ndarray, exposures: np.ndarray) -> np.ndarray:
+    """The sum of the members' exposed returns, and below it the sum of their outer products."""
+    exposed = units * exposures[:, None]
+    return np.vstack([exposed.sum(axis=0), exposed.T @ exposed])
+
+
+def _direction(moments: np.ndarray) -> np.ndarray:
+    """The v for which `x * (U @ v) - 1` is the Newton step relative to x, by the Woodbury identity."""
+    return np.linalg.solve(moments[1:] + np.eye(moments.shape[1]), 2 * moments[0])
+
+
+def _solve_in_task(index: pa.Table) -> pa.Table:
+    # A rotation changes no step, and leaves at most as many days as there are members.
+    units = np.linalg.qr(_unit_matrix(index).T, mode="r").T
+    exposures = np.ones(len(index))
     for _ in range(_MAX_STEPS):
-        imbalance = x * (correlations @ x) - 1
-        if np.abs(imbalance).max() <= _TOLERANCE:
-            return x
-        if x.max() > 1e6:
+        step = exposures * (units @ _direction(_moments(units, exposures))) - 1
+        largest = np.abs(step).max()
+        exposures = exposures * (1 - step / (1 + largest))
+        if largest <= _TOLERANCE or exposures.max() > _MAX_EXPOSURE:
             break
-        step = np.linalg.solve(correlations * np.outer(x, x) + np.eye(len(x)), imbalance)
-        x = x * (1 - step / (1 + np.abs(step).max()))
-    return None
+    found = pa.array(exposures) if largest <= _TOLERANCE else pa.nulls(len(index), pa.float64())
+    return index.select(["url", "ticker", "length"]).append_column("exposure", found)
+
+
+def _solve_in_blocks(members: DataFrame) -> Iterator[DataFrame]:
+    """Step by step for all indexes together, the exposures of those that have come to their end."""
+    active = members.select("url", "block", "ticker", "length", "unit", F.lit(1.0).alias("exposure"))
+    exposure, step, largest = F.col("exposure"), F.col("step"), F.col("largest")
+    along = F.aggregate(F.zip_with("unit", "direction", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    for steps_left in reversed(range(_MAX_STEPS)):
+        blocks = active.repartition("url", "block").groupBy("url", "block")
+        moments = blocks.applyInArrow(_block_moments, "url string, block int, moments binary")
+        directions = moments.groupBy("url").applyInArrow(_directions, "url string, block int, direction array<double>")
+        joined = active.join(directions.hint("merge"), ["url", "block"])
+        stepped = materialize(joined.withColumn("step", exposure * along - 1).drop("direction"))
+        sizes = stepped.groupBy("url").agg(F.max(F.abs(step)).alias("largest"), F.max(exposure).alias("greatest"))
+        has_ended = (largest <= _TOLERANCE) | (F.col("greatest") > _MAX_EXPOSURE) | F.lit(steps_left == 0)
+        progress = materialize(sizes.withColumn("has_ended", has_ended))
+        moved = stepped.join(progress, "url").withColumn("exposure", exposure * (1 - step / (1 + largest)))
+        some_ended, all_ended = progress.agg(F.bool_or("has_ended"), F.bool_and("has_ended")).first()
+        if some_ended:
+            found = F.when(largest <= _TOLERANCE, exposure).alias("exposure")
+            yield materialize(moved.filter("has_ended").select("url", "ticker", "length", found))
+        if all_ended:
+            return
+        active = moved.filter("NOT has_ended").select(*active.columns)
+
+
+def _block_moments(block: pa.Table) -> pa.Table:
+    moments = _moments(_unit_matrix(block), block["exposure"].to_numpy())
+    return block.select(["url", "block"])[:1].append_column("moments", pa.array([moments.tobytes()]))
+
+
+def _directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the moments of an index's blocks as they come, and tell each block the direction."""
+    blocks, total = [], 0
+    for batch in batches:
+        blocks += batch.select(["url", "block"]).to_pylist()
+        total += sum(np.frombuffer(moments.as_buffer()) for moments in batch["moments"])
+    direction = _direction(total.reshape(-1, int(len(total) ** 0.5)))
+    schema = pa.schema({"url": pa.string(), "block": pa.int32(), "direction": pa.list_(pa.float64())})
+    yield pa.RecordBatch.from_pylist([{**block, "direction": direction} for block in blocks], schema)

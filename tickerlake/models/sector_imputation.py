@@ -46,7 +46,7 @@ def impute_sectors(returns: DataFrame, companies: DataFrame, max_cells: int = MA
         days = all_days(vectors)
         market = unit_rows(summed_matrix(vectors, lambda batch: _movements(batch, days).sum(axis=0), (1, len(days)))[0])
         labelled = vectors.join(broadcast_if_few(names), "sector")
-        per_group = max(1, max_cells // (FOLDS * len(days)))
+        per_group = max(1, max_cells // (FOLDS * (len(days) + 1)))
         groups = (range(first, min(first + per_group, sector_count)) for first in range(0, sector_count, per_group))
         matches = reduce(DataFrame.union, (_best_matches(vectors, labelled, group, days, market) for group in groups))
         best = matches.groupBy("ticker").agg(F.min_by("number", F.struct(-F.col("score"), "number")).alias("number"))
