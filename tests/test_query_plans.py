@@ -7,6 +7,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.metrics import counted
+from tests.rows import closes, members_page, weekdays
 from tickerlake.bronze.prices import landed_bars
 from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.registry import QUERIES
@@ -83,3 +85,19 @@ def test_the_company_table_is_never_broadcast_unmeasured(spark, sample_tables, n
 @pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_keys_are_broadcast_only_up_to_the_counted_limit(spark, max_rows, join):
     assert join in operators(spark.range(100).join(broadcast_if_few(spark.range(10), max_rows), "id"))
+
+
+def test_daily_snapshots_do_not_multiply_the_rows_of_member_returns(spark, tables):
+    days = weekdays("2024-01-01", 60)
+    pages = [(number, "daily", day, members_page("AB"[: 1 + number % 2])) for number, day in enumerate(days)]
+    bars = [row for ticker in "AB" for row in closes(ticker, "2024-01-01", [1.0] * len(days))]
+    with counted(spark, "", "number of output rows") as steps:
+        QUERIES["index_member_returns"](spark, tables(listing_pages=pages, stock_bars=bars)).collect()
+    assert max(step.rows for step in steps) <= len(bars)
+    assert sum("Join" in step.operator for step in steps) == 1
+
+
+def test_lookalike_candidates_come_from_one_shuffle_by_tile(spark, sample_tables):
+    with counted(spark, "Exchange", "shuffle records written") as shuffles:
+        QUERIES["approx_lookalike_tickers"](spark, sample_tables)
+    assert sum("band" in shuffle.operator for shuffle in shuffles) == 1

@@ -12,6 +12,8 @@ from tickerlake.sources.workspace import materialize
 
 ADDED, REMOVED = "added", "removed"
 
+_IN, _OUT = "+", "-"
+
 
 def _changes(before: Column, after: Column) -> Column:
     """A generator of `symbol` and `change_type` for the symbols that are in only one of two arrays."""
@@ -48,35 +50,39 @@ def membership_changes(snapshots: DataFrame) -> DataFrame:
 def member_returns(snapshots: DataFrame, bars: DataFrame) -> DataFrame:
     """Each index's daily mean gain over the members that it was known to have when the day began.
 
-    Only a day's last snapshot ever takes effect, which bounds an index's snapshots by the calendar. They are then
-    condensed into spells of unbroken membership, so that the join with the bars does not grow with their number.
+    Only a day's last snapshot ever takes effect, which bounds an index's snapshots by the calendar. However many of
+    them there are, a ticker's gains meet each of its indexes once, and each day finds its snapshot's size by a window.
     """
-    dated = snapshots.withColumn("since", F.date_add(day_of("fetched_at"), 1))
-    by_day = Window.partitionBy("url").orderBy("since")
-    lists = materialize(
-        latest_per_key(dated, ["url", "since"], ["fetched_at"]).withColumns(
-            {"until": F.lead("since").over(by_day), "before": F.coalesce(F.lag("members").over(by_day), F.array())}
-        )
-    )
-    spells = materialize(
-        lists.select("url", "since", _changes(F.col("before"), F.col("members")))
-        .withColumn("until", F.lead("since").over(Window.partitionBy("url", "symbol").orderBy("since")))
-        .filter(F.col("change_type") == ADDED)
-        .select("url", F.col("symbol").alias("ticker"), "since", "until")
-    )
+    dated = snapshots.withColumn("day", F.date_add(day_of("fetched_at"), 1))
+    by_day = Window.partitionBy("url").orderBy("day")
+    before = F.coalesce(F.lag("members").over(by_day), F.array())
+    lists = materialize(latest_per_key(dated, ["url", "day"], ["fetched_at"]).withColumn("before", before))
 
-    day = F.col("day")
-    in_effect = (day >= F.col("since")) & (F.col("until").isNull() | (day < F.col("until")))
+    place = F.least(F.datediff("day", "since") + 1, F.length("roll"))
+    is_member = (F.col("day") >= F.col("since")) & (F.substring("roll", place, 1) == F.lit(_IN.encode()))
     gains = daily_gains(bars).select("ticker", day_of("trade_date").alias("day"), "gain")
     index_days = (
-        sharded_join(spells, gains, "ticker", ["url", "since"])
-        .filter(in_effect)
-        .groupBy("url", day)
+        sharded_join(materialize(_rolls(lists)), gains, "ticker", ["url"])
+        .filter(is_member)
+        .groupBy("url", "day")
         .agg(F.count("*").alias("priced_count"), F.avg("gain").alias("mean_gain"))
     )
-    sizes = lists.select("url", "since", "until", F.size("members").cast("bigint").alias("member_count"))
+    sizes = lists.select("url", "day", F.size("members").cast("bigint").alias("member_count"))
+    trade_date = F.col("day").cast("timestamp_ntz").alias("trade_date")
     return (
-        index_days.join(sizes, "url")
-        .filter(in_effect)
-        .select("url", day.cast("timestamp_ntz").alias("trade_date"), "member_count", "priced_count", "mean_gain")
+        index_days.unionByName(sizes, allowMissingColumns=True)
+        .withColumn("member_count", F.last("member_count", True).over(by_day))
+        .dropna(subset="priced_count")
+        .select("url", trade_date, "member_count", "priced_count", "mean_gain")
     )
+
+
+def _rolls(lists: DataFrame) -> DataFrame:
+    """Per index and ticker, a byte for each day `since` it first joined that says if it was in. The last one lasts."""
+    next_change = F.lead("day").over(Window.partitionBy("url", "symbol").orderBy("day"))
+    mark = F.when(F.col("change_type") == ADDED, _IN).otherwise(_OUT)
+    changes = lists.select("url", "day", _changes(F.col("before"), F.col("members")))
+    spells = changes.withColumn("marks", F.repeat(mark, F.coalesce(F.datediff(next_change, "day"), F.lit(1))))
+    roll = F.array_join(F.sort_array(F.collect_list(F.struct("day", "marks")))["marks"], "").cast("binary")
+    rolls = spells.groupBy("url", "symbol").agg(F.min("day").alias("since"), roll.alias("roll"))
+    return rolls.withColumnRenamed("symbol", "ticker")

@@ -33,6 +33,7 @@ _MISS_RATE = 0.001
 # How often two unrelated stocks fall on the same side of a plane, given that they share the market's movement.
 _CHANCE_AGREEMENT = 0.62
 _MEETINGS_PER_BAND = 16
+_MAX_BROADCAST_SKETCHES = 200_000
 
 
 @dataclass(frozen=True)
@@ -92,21 +93,28 @@ def _signatures(batches: Iterator[pa.RecordBatch], plan: Banding) -> Iterator[pa
 
 
 def _candidates(signatures: DataFrame, plan: Banding, block_size: int) -> DataFrame:
-    """Distinct pairs that share a bucket and have close sketches. A crowded bucket is spread over tiles."""
-    entries = signatures.select("ticker", "sketch", F.posexplode("bands").alias("band", "value"))
-    buckets = entries.select("ticker", "sketch", "band", F.xxhash64("band", "value").alias("bucket"))
-    tiles = in_tiles(in_blocks(buckets, "bucket", "ticker", block_size))
-    key = ["bucket", "band", *TILE]
-
-    def side(flag: str, name: str) -> DataFrame:
-        return tiles.filter(flag).select(*key, F.col("ticker").alias(name), F.col("sketch").alias(f"{name}_sketch"))
+    """Distinct pairs that share a bucket and have close sketches. A crowded bucket is spread over tiles.
+
+    Buckets are counted and cut on narrow rows. Sketches are added to those that are left, for one shuffle by tile.
+    """
+    entries = signatures.select("ticker", F.posexplode("bands").alias("band", "value"))
+    buckets = entries.select("ticker", "band", F.xxhash64("band", "value").alias("bucket"))
+    sketches = broadcast_if_few(signatures.select("ticker", "sketch"), _MAX_BROADCAST_SKETCHES)
+    members = in_tiles(in_blocks(buckets, "bucket", "ticker", block_size)).join(sketches, "ticker")
+    member = F.struct("ticker", "sketch", "in_rows", "in_columns")
+    # Left to itself, Spark would reuse the partitioning by bucket and keep a bucket's tiles together.
+    tile = "bucket", "band", *TILE
+    tiles = members.repartition(*tile).groupBy(*tile).agg(F.collect_list(member).alias("members"))
+
+    def with_side(rows: DataFrame, flag: str, name: str) -> DataFrame:
+        listed = rows.withColumn("member", F.explode("members")).filter(F.col("member")[flag])
+        return listed.withColumns({name: F.col("member.ticker"), f"{name}_sketch": F.col("member.sketch")})
 
     words = [F.col("one_sketch")[i].bitwiseXOR(F.col("other_sketch")[i]) for i in range(_SKETCH_WORDS)]
     # Near copies meet in almost every band. Their sketches show whether they already did in one of the first.
     met_in = ((F.col("band") > band) & (word.bitwiseAND(plan.band_mask) == 0) for band, word in enumerate(words))
     return (
-        side("in_rows", "one")
-        .join(side("in_columns", "other"), key)
+        with_side(with_side(tiles, "in_rows", "one"), "in_columns", "other")
         .filter((F.col("tile_row") < F.col("tile_column")) | (F.col("one") < F.col("other")))
         .filter(~reduce(operator.or_, met_in) & (sum(map(F.bit_count, words)) <= plan.max_differing_bits))
         .select(F.least("one", "other").alias("ticker"), F.greatest("one", "other").alias("partner"))

@@ -50,10 +50,10 @@ def snapshots(pages: DataFrame) -> DataFrame:
     The members stay together in one array, which is never larger than the page that it came from.
     """
     first_cells = F.transform(F.filter(_cells_by_row(), _is_member_row), lambda cells: cells[0])
-    members = F.array_distinct(F.transform(markup.cell_texts(first_cells), quoted_symbol))
+    members = F.array_distinct(F.transform(markup.cell_texts(F.col("cells")), quoted_symbol))
     # Exploding an array of none or one drops empty pages. A filter would have every page parsed a second time.
     if_any = F.explode(F.filter(F.array(members), lambda symbols: F.size(symbols) > 0))
-    listed = pages.select("url", "fetched_at", "page_id", if_any.alias("members"))
+    listed = pages.withColumn("cells", first_cells).select("url", "fetched_at", "page_id", if_any.alias("members"))
     return latest_per_key(listed, ["url", "fetched_at"], ["page_id"]).drop("page_id")
 
 

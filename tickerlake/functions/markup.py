@@ -7,7 +7,7 @@ otherwise backtrack or overflow the stack. Nested tables are not supported.
 import html
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -53,11 +53,24 @@ def row_cells(row: Column) -> Column:
 
 
 def cell_texts(cells: Column) -> Column:
-    """For an array of cells, their texts: tags removed, character references decoded, white space trimmed."""
-    return _decoded(F.transform(cells, lambda cell: F.regexp_replace(cell, _ANY_TAG, "")))
+    """For an array of cells, their texts: tags removed, character references decoded, white space trimmed.
 
+    The array is read twice, so it should be a plain column.
+    """
 
-@F.pandas_udf(ArrayType(StringType()))
-def _decoded(arrays: pd.Series) -> pd.Series:
-    """Spark has no function for the two thousand character references of HTML, so this step is left to Python."""
-    return arrays.map(lambda texts: [html.unescape(text).strip(_WHITE_SPACE) for text in texts], na_action="ignore")
+    def untagged(cell: Column) -> Column:
+        return F.regexp_replace(cell, _ANY_TAG, "")
+
+    def text(cell: Column, decoded: Column) -> Column:
+        return F.btrim(F.coalesce(decoded, untagged(cell)), F.lit(_WHITE_SPACE))
+
+    encoded = F.transform(cells, lambda cell: F.when(cell.contains("&"), untagged(cell)))
+    return F.zip_with(cells, _decoded(encoded), text)
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def _decoded(arrays: pa.Array) -> pa.Array:
+    """Spark has no function for the two thousand character references of HTML. Python sees each distinct text once."""
+    coded = arrays.values.dictionary_encode()
+    decoded = pa.array(map(html.unescape, coded.dictionary.to_pylist()), pa.string())
+    return pa.ListArray.from_arrays(arrays.offsets, decoded.take(coded.indices))
