@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import day_of
+from tickerlake.settings import LATE_AFTER_DAYS
 from tickerlake.silver.dividends import positive_daily_payments, typed_dividends
 from tickerlake.silver.yearly import annual_tsr, price_endpoints
 from tickerlake.sources.layers import BAR_KEY, YEAR_KEY
 
-CLOSING_DAYS = 7
 # A wait of this many usual intervals is nearer to two of them than to one.
 OVERDUE_FACTOR = 1.5
 MIN_INTERVALS = 4
@@ -27,15 +27,21 @@ def download_conflicts(quotes: DataFrame) -> DataFrame:
     return bars.filter((F.col("lowest_close") < F.col("highest_close")) | is_partly_missing)
 
 
-def tsr_restatements(deliveries: DataFrame, dividends: DataFrame, closing_days: int = CLOSING_DAYS) -> DataFrame:
-    """The ticker-years whose return is no longer the one that the prices gave `closing_days` after the year's end."""
+def tsr_restatements(deliveries: DataFrame, dividends: DataFrame, closing_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """The ticker-years whose return is no longer the one that the prices gave `closing_days` after the year's end.
+
+    By default a year closes once its routine deliveries are in. One whose prices all came later is listed as not
+    having `existed_at_closing`, which tells it from one whose return was unknown then.
+    """
     closed_on = F.date_add(F.make_date(F.year("trade_date"), F.lit(12), F.lit(31)), closing_days)
     at_closing = annual_tsr(price_endpoints(deliveries.filter(day_of("fetched_at") <= closed_on)), dividends)
+    closed = at_closing.select(*YEAR_KEY, F.lit(True).alias("existed_at_closing"), F.col("tsr").alias("closing_tsr"))
     return (
         annual_tsr(price_endpoints(deliveries), dividends)
-        .join(at_closing.select(*YEAR_KEY, F.col("tsr").alias("closing_tsr")), list(YEAR_KEY), "left")
-        .filter(~F.col("tsr").eqNullSafe(F.col("closing_tsr")))
-        .select(*YEAR_KEY, "closing_tsr", "tsr")
+        .join(closed, list(YEAR_KEY), "left")
+        .fillna({"existed_at_closing": False})
+        .filter(~(F.col("existed_at_closing") & F.col("tsr").eqNullSafe(F.col("closing_tsr"))))
+        .select(*closed.columns, "tsr")
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.analytics import (
     audits,
+    backtest,
     comovement,
     income,
     indexes,
@@ -19,7 +20,7 @@ from tickerlake.analytics import (
 from tickerlake.bronze.companies import usable_fetches
 from tickerlake.bronze.listings import read_snapshots
 from tickerlake.bronze.prices import all_quotes
-from tickerlake.settings import BENCHMARK_TICKER, INVESTMENT, LIST_LENGTH
+from tickerlake.settings import BENCHMARK_TICKER, INVESTMENT, LATE_AFTER_DAYS, LIST_LENGTH
 from tickerlake.silver.dimensions import read_companies
 from tickerlake.silver.dividends import read_dividends
 from tickerlake.silver.prices import current_bars, priced, read_bars, read_returns, split_deliveries, with_finite_prices
@@ -60,7 +61,7 @@ def download_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.download_conflicts(all_quotes(PRICE_DOWNLOADS.read(spark, data_dir)))
 
 
-def tsr_restatements(spark: SparkSession, data_dir: str, closing_days: int = audits.CLOSING_DAYS) -> DataFrame:
+def tsr_restatements(spark: SparkSession, data_dir: str, closing_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """The yearly returns that late or corrected prices have changed since their year was closed."""
     return audits.tsr_restatements(STOCK_BARS.read(spark, data_dir), read_dividends(spark, data_dir), closing_days)
 
@@ -222,6 +223,15 @@ def reinvested_total_return(spark: SparkSession, data_dir: str, investment: floa
     return income.reinvested_value(read_bars(spark, data_dir), read_dividends(spark, data_dir), investment)
 
 
+def tsr_portfolio_backtest(
+    spark: SparkSession, data_dir: str, count: int = LIST_LENGTH, investment: float = INVESTMENT
+) -> DataFrame:
+    """The daily value of an investment in each sector's best returns of the year before, rebalanced yearly."""
+    deliveries = STOCK_BARS.read(spark, data_dir)
+    tables = current_bars(deliveries), read_dividends(spark, data_dir), read_companies(spark, data_dir)
+    return backtest.sector_portfolios(*tables, series.trading_days(deliveries), count, investment)
+
+
 def dividend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's dividends per year, with their growth and the run of consecutive raises."""
     return income.dividend_growth(read_dividends(spark, data_dir))

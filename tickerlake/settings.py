@@ -13,6 +13,8 @@ LIST_LENGTH = 5
 SUB_SECTOR_ID_OFFSET = 99
 # The fund that stands for the whole market.
 BENCHMARK_TICKER = "MKTIDX"
+# A bar that is delivered more than this many days after its date is late. Routine month-end deliveries are not.
+LATE_AFTER_DAYS = 35
 # The clock by which dividends are dated and the load window is set.
 EXCHANGE_TIME_ZONE = "America/New_York"
 
