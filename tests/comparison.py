@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickerlake.sources.inputs import BRONZE, LANDED
+from tickerlake.sources.inputs import BRONZE, DIVIDEND_REFETCHES, LANDED
 from tickerlake.statements import statement
 
 # A rounded figure may differ by one step where its exact value lies within floating-point error of a half.
@@ -17,7 +17,7 @@ ROUNDING_STEPS = {"tsr": 0.001, "return_value": 0.01}
 def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for table in (*LANDED, *BRONZE):
+    for table in (*LANDED, DIVIDEND_REFETCHES, *BRONZE):
         path = Path(folder, f"{table.name}.parquet")
         if path.exists():
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")

@@ -29,3 +29,8 @@ def stopped_at(
 def data_files(folder: str | Path) -> set[Path]:
     """Spark names the files of every write differently, so equal sets mean that nothing was written."""
     return set(Path(folder).rglob("part-*.parquet"))
+
+
+def rewritten_folders(folder: str | Path, before: set[Path]) -> set[Path]:
+    """The folders in which files have come or gone since `data_files` gave those."""
+    return {file.parent for file in before ^ data_files(folder)}

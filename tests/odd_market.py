@@ -20,7 +20,7 @@ AWKWARD = ["", "e0", "E0 ", "O'B", "Ｚ", "\U0001d419"]
 
 @cache
 def odd_market() -> dict[str, list[tuple]]:
-    """The rows of all seven input tables."""
+    """The rows of all input tables."""
     chance = random.Random(7)
     series = _close_series(np.random.default_rng(7))
     return {
@@ -31,6 +31,7 @@ def odd_market() -> dict[str, list[tuple]]:
         "price_downloads": _downloads(series, chance),
         "company_profiles": _profiles(),
         "dividend_histories": _histories(),
+        "dividend_refetches": _refetches(),
     }
 
 
@@ -207,3 +208,14 @@ def _histories() -> list[tuple]:
         (7, "STOPPED", at("2026-04-02"), []),
         (8, "NO-PRICES", at("2026-04-01"), regular),
     ]
+
+
+def _refetches() -> list[tuple]:
+    regular = [payment(f"{year}-06-03 04:00", 0.3) for year in range(2022, 2027)]
+    return [
+        (1, "S4", at("2024-06-03 20:00"), regular),
+        (2, "S4", at("2026-04-14"), None),
+        (3, "E0", at("2026-04-16"), [*regular, payment("2026-04-15 04:00", 0.3)]),
+        (4, "H0", at("2026-04-14"), []),
+        (5, "STOPPED", at("2026-04-02"), regular),
+    ]

@@ -8,15 +8,16 @@ from pathlib import Path
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerlake.sources import schemas
-from tickerlake.sources.inputs import BRONZE, LANDED
+from tickerlake.sources.inputs import BRONZE, DIVIDEND_REFETCHES, LANDED
 
 NAN, INF = float("nan"), float("inf")
-TABLES = {table.name: table for table in (*LANDED, *BRONZE)}
+TABLES = {table.name: table for table in (*LANDED, DIVIDEND_REFETCHES, *BRONZE)}
 HEADER_ROW = "<tr><th>Symbol</th><th>Name</th><th>Sector</th><th>Sub-sector</th></tr>"
 
 
@@ -37,6 +38,15 @@ def closes(ticker: str, first_day: str, values: Sequence[float | None]) -> list[
     return [bar(ticker, day, close) for day, close in zip(weekdays(first_day, len(values)), values, strict=True)]
 
 
+def yearly_returns(returns: dict[int, dict[str, float | None]]) -> dict[str, list[tuple]]:
+    """Bars and payments that give the tickers these shareholder returns in each year, None being unknown."""
+    cases = [(ticker, f"{year}-06-01", tsr) for year, own in returns.items() for ticker, tsr in own.items()]
+    return {
+        "stock_bars": [bar(ticker, day, None if tsr is None else 1.0) for ticker, day, tsr in cases],
+        "dividend_payments": [(ticker, day, tsr or 0.0) for ticker, day, tsr in cases],
+    }
+
+
 def company(symbol, sector=None, industry=None, *, name=None, market_cap=None, profit=None, listed_in=None) -> tuple:
     return symbol, name, sector, industry, market_cap, profit, None, listed_in, None
 
@@ -70,7 +80,7 @@ def write_file(path: Path, table: str, rows: Sequence[tuple]) -> None:
 
 
 def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
-    """All seven input tables, empty unless rows are given under the table's name."""
+    """All input tables, empty unless rows are given under the table's name."""
     for name in TABLES | rows:
         write_file(folder / f"{name}.parquet", name, rows.get(name, []))
     return str(folder)
@@ -80,3 +90,8 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of its columns, in ascending order with nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def nearly(*rows: tuple) -> list[tuple]:
+    """Expected rows whose floating-point values may be off by a rounding error."""
+    return [tuple(pytest.approx(value, abs=1e-9) if type(value) is float else value for value in row) for row in rows]

@@ -1,11 +1,13 @@
 """The extraction jobs on hand-made fetches. All pages, profiles and failures are made up for the tests."""
 
+import json
 from datetime import UTC, date, datetime
 
 import pytest
 
 from tests.rows import INF, NAN, at, member_row, members_page, payment, profile, quote, tuples
 from tickerlake.bronze import prices, queries
+from tickerlake.bronze.wide import land_wide_downloads
 from tickerlake.settings import DEFAULT_WINDOW, LoadWindow
 
 URL = "https://lists.example/index"
@@ -43,7 +45,27 @@ def test_a_download_with_a_column_per_ticker_lands_as_one_row_per_ticker(spark):
     day = at("2024-05-02")
     wide = spark.createDataFrame([(1, LATE, day, (1.0, 2.0, 30.0), (NAN, NAN, NAN))], schema)
     landed = prices.landed_bars(prices.quotes_from_columns(wide, ["A", "B.C"]), DEFAULT_WINDOW)
-    assert tuples(landed) == [("A", day, 1, 2, 30), ("B.C", day, None, None, None)]
+    assert tuples(landed) == [("A", day, 1, 2, 30, LATE, 1), ("B.C", day, None, None, None, LATE, 1)]
+
+
+def test_wide_downloads_land_by_their_own_headings(spark, tmp_path):
+    odd = 'a.`,"\n'
+    first = {
+        "download_id": 1,
+        "columns": [["A", "Close"], [odd, "Volume"], ["A", "Open"], ["A", "High"], ["A", "Volume"]],
+        "index": ["2022-12-31", "2023-01-01", "2026-04-14T00:00:00.000", "2026-04-15"],
+        "data": [[1] * 5, [0.1 + 0.2, 2**53 + 1, "Infinity", 9, 100.0], [None] * 5, [1] * 5],
+    }
+    second = {"download_id": 2, "columns": [["A", "close"]], "index": ["2023-01-01"], "data": [[-2]]}
+    (tmp_path / "wide").mkdir()
+    (tmp_path / "wide" / "downloads.json").write_text("\n".join(map(json.dumps, [first, second, first])))
+    assert tuples(land_wide_downloads(spark, f"{tmp_path}/wide", f"{tmp_path}/long")) == [
+        (1, "A", at("2023-01-01"), None, 0.1 + 0.2, 100),
+        (1, "A", at("2026-04-14"), None, None, None),
+        (1, odd, at("2023-01-01"), None, None, 2**53 + 1),
+        (1, odd, at("2026-04-14"), None, None, None),
+        (2, "A", at("2023-01-01"), None, -2, None),
+    ]
 
 
 def test_gaps_of_the_newest_usable_profile_are_filled_from_the_newest_listing(spark, tables):

@@ -40,6 +40,8 @@ def test_stored_bronze_is_transformed_published_reported_on_and_refreshed(spark,
 
     assert main(["report", gold, "--schema=attached", f"--output={tmp_path}/report"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), stated("gold_analytics_report", odd_tables))
+    assert main(["report", gold, "--schema=attached", "--only=best_tsr", f"--output={tmp_path}/best"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/best"), stated("best_tsr", odd_tables))
 
     assert main(["refresh", f"--input={odd_tables}", silver, RUN_TIME]) == 0
     merged = stated("price_upsert", odd_tables).drop_columns("change_type")
@@ -61,9 +63,9 @@ def test_merged_profiles_reach_the_dimensions_without_moving_a_key(spark, tables
     store_company_dimensions(silver, read_companies(spark, folder))
 
     assert main(["merge-profiles", f"--input={folder}", f"--bronze={bronze.root}", f"--silver={silver.root}"]) == 0
-    assert tuples(silver.sectors.read()) == [(1, "Middle"), (2, None), (3, "Before")]
+    assert tuples(silver.sectors.read()) == [(1, "Middle"), (2, "Before"), (3, None)]
     assert tuples(silver.bridge.read()) == [(1, 100), (2, 101), (3, 102)]
-    assert tuples(silver.companies.read(), "symbol", "sector_id") == [("A", 1), ("B", 3), ("C", None)]
+    assert tuples(silver.companies.read(), "symbol", "sector_id") == [("A", 1), ("B", 2), ("C", None)]
 
 
 def test_a_failed_run_names_its_stage(tables, tmp_path, caplog):

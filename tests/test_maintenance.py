@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparison import assert_same_rows, stated
-from tests.interruptions import data_files, stopped_at
+from tests.interruptions import data_files, rewritten_folders, stopped_at
+from tests.metrics import counted
 from tests.rows import at, bar, closes, company, payment, profile, tuples
 from tickerlake.errors import IncompleteOutput
 from tickerlake.plans import maintain
@@ -16,7 +17,7 @@ from tickerlake.plans.transform import build_silver, store_annual_facts
 from tickerlake.settings import DEFAULT_WINDOW
 from tickerlake.sources import merge, schemas
 from tickerlake.sources.layers import BronzeLayer, SilverLayer
-from tickerlake.sources.tables import ParquetTable
+from tickerlake.sources.tables import BUCKETS_SETTING, ParquetTable
 
 STORED = [bar("A", "2022-06-01", 1.0), bar("A", "2023-06-01", 2.0), bar("B", "2023-06-01", 3.0)]
 LANDED = [bar("A", "2022-06-01", 1.0), bar("A", "2023-06-01", None), bar("A", "2024-06-03", 4.0)]
@@ -34,18 +35,36 @@ def silver(spark, tmp_path) -> SilverLayer:
     return layer
 
 
-def test_a_merge_rewrites_only_the_years_in_which_a_stored_bar_changes(spark, silver):
+def test_a_merge_rewrites_only_the_partitions_in_which_a_stored_bar_changes(spark, silver):
     before = data_files(silver.prices.path)
     changes = maintain.merge_prices(silver, frame(spark, LANDED))
     assert tuples(changes, "close_price", "change_type") == [(None, "updated"), (4, "inserted")]
     assert tuples(silver.prices.read(), "ticker", "close_price") == MERGED
     after = data_files(silver.root)
-    assert {file.parent.name for file in before & after} == {"trade_year=2022"}
+    untouched = spark.read.parquet(*map(str, before & after))
+    assert tuples(untouched, "ticker", "close_price") == [("A", 1), ("B", 3)]
 
     assert maintain.merge_prices(silver, frame(spark, LANDED)).isEmpty()
     assert data_files(silver.root) == after
 
 
+def test_a_table_keeps_the_number_of_buckets_that_it_was_written_with(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "3")
+    SilverLayer(session, tmp_path).prices.overwrite(frame(session, STORED))
+    silver = SilverLayer(spark, tmp_path)
+    maintain.merge_prices(silver, frame(spark, LANDED))
+    assert tuples(silver.prices.read(), "ticker", "close_price") == MERGED
+    assert {file.parent.name.partition("=")[0] for file in data_files(tmp_path)} == {"bucket_of_3"}
+
+
+def test_a_folder_in_another_layout_is_not_merged_into(spark, tmp_path):
+    silver = SilverLayer(spark, tmp_path)
+    frame(spark, STORED).write.parquet(silver.prices.path)
+    with pytest.raises(ValueError, match="not partitioned"):
+        maintain.merge_prices(silver, frame(spark, LANDED))
+
+
 @pytest.mark.parametrize("step", ["replace_partitions", "_apply", "append"])
 def test_a_rerun_completes_a_merge_that_was_stopped(spark, silver, step):
     with stopped_at(ParquetTable, step):
@@ -57,7 +76,8 @@ def test_a_rerun_completes_a_merge_that_was_stopped(spark, silver, step):
 def test_no_row_is_lost_when_a_stop_comes_between_dropping_a_partition_and_refilling_it(spark, silver):
     with stopped_at(ParquetTable, "_apply"):
         maintain.merge_prices(silver, frame(spark, LANDED))
-    shutil.rmtree(Path(silver.prices.path, "trade_year=2023"))
+    [restated] = silver.prices.partitions_of(frame(spark, LANDED[1:2]))
+    shutil.rmtree(Path(silver.prices.path, restated))
     with pytest.raises(IncompleteOutput):
         silver.prices.read()
     maintain.merge_prices(silver, frame(spark, LANDED))
@@ -105,6 +125,29 @@ def test_a_refresh_that_is_stopped_and_rerun_equals_a_rebuild(spark, tables, tmp
     assert data_files(tmp_path) == refreshed
 
 
+def test_a_refresh_scans_only_the_bars_of_the_changed_tickers_bucket_and_years(spark, tables, tmp_path):
+    silver = build_silver(spark, tables(stock_bars=HISTORY), str(tmp_path))
+    with counted(spark, "Scan parquet", "number of output rows") as scans:
+        maintain.refresh_prices(silver, frame(spark, [bar("A", "2024-01-02", 14.0)]))
+    assert {scan.rows for scan in scans if "close_price" in scan.operator} == {1}
+
+
+def test_a_history_replaces_only_the_days_that_had_ended_when_it_was_fetched(spark, silver):
+    paid = {"A": ["2023-06-01", "2024-01-15", "2025-06-02", "2026-03-02"], "B": ["2026-04-14", "2026-04-15"]}
+    stored = [(symbol, date.fromisoformat(day), 1.0) for symbol, days in paid.items() for day in days]
+    silver.dividends.overwrite(frame(spark, [("A", None, 1.0), *stored], schemas.DIVIDEND_FACT))
+    before = data_files(silver.dividends.path)
+    fetches = [
+        (1, "A", at("2024-01-16 03:00"), [payment("2023-06-01 04:00", 2.0), payment("2024-03-01 05:00", 9.0)]),
+        (2, "A", at("2026-04-14"), None),
+        (3, "B", at("2026-04-16 12:00"), [payment("2026-04-15 01:00", 1.0), payment("2026-04-15 23:00", 1.0)]),
+    ]
+    maintain.merge_dividends(silver, frame(spark, fetches, schemas.DIVIDEND_HISTORIES), DEFAULT_WINDOW)
+    assert tuples(silver.dividends.read()) == [("A", None, 1), ("A", date(2023, 6, 1), 2), *stored[1:]]
+    [rewritten] = rewritten_folders(silver.dividends.path, before)
+    assert set(tuples(spark.read.parquet(str(rewritten)), "symbol")) == {("A",)}
+
+
 def test_a_fetched_history_replaces_its_symbols_payments_and_returns(spark, silver):
     stored = [("A", date(2022, 6, 1), 1.0), ("A", date(2023, 6, 1), 1.0), ("B", date(2023, 6, 1), 1.5)]
     dividends = silver.dividends.overwrite(frame(spark, stored, schemas.DIVIDEND_FACT))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, stated
+from tests.metrics import counted
 from tests.rows import NAN, at, bar, closes, company, tuples
 from tickerlake.plans.transform import build_silver
 from tickerlake.silver import prices, queries, yearly
@@ -33,12 +34,37 @@ def test_often_fetched_tickers_give_the_same_bars_and_no_row_goes_missing(spark,
     assert not split.often_fetched.isEmpty()
     assert_same_rows(split.bars(), stated("stock_fact", odd_tables))
 
-    accounted = Counter(tuples(split.bars()))
-    for *values, count in tuples(prices.with_finite_prices(split.set_aside()), *schemas.BARS, "row_count"):
-        accounted[tuple(values)] += count
+    with split.sorted_out() as (bars, unused), prices.split_deliveries(deliveries).sorted_out() as (_, expected):
+        assert_same_rows(prices.with_finite_prices(unused), prices.with_finite_prices(expected))
+        accounted = Counter(tuples(bars))
+        for *values, count in tuples(prices.with_finite_prices(unused), *schemas.BARS, "row_count"):
+            accounted[tuple(values)] += count
     assert accounted == Counter(tuples(prices.with_finite_prices(deliveries), *schemas.BARS))
 
 
+@pytest.mark.parametrize("max_rows", [0, prices.MAX_DELIVERIES_PER_WINDOW])
+def test_every_superseded_fetch_is_set_aside_under_its_own_time(spark, tables, max_rows):
+    first, second, third = (bar("A", "2024-01-01", 5.0, fetched=f"2024-01-0{day}") for day in (1, 2, 3))
+    deliveries = STOCK_BARS.read(spark, tables(stock_bars=[first, first, second, third]))
+    with prices.split_deliveries(deliveries, max_rows).sorted_out() as (_, unused):
+        assert tuples(unused) == [(*first, 2), (*second, 1)]
+
+
+@pytest.mark.parametrize("job", [queries.stock_fact, build_silver])
+def test_the_prices_are_shuffled_once(spark, sample_tables, tmp_path, job):
+    deliveries = STOCK_BARS.read(spark, sample_tables).count()
+    with counted(spark, "Exchange", "shuffle records written") as shuffles:
+        job(spark, sample_tables, str(tmp_path))
+    assert [shuffle.rows for shuffle in shuffles if shuffle.rows > deliveries / 2] == [deliveries]
+
+
+def test_the_bronze_view_shows_every_delivery(spark, tables, tmp_path):
+    deliveries = [bar("A", "2024-01-01", 1.0), bar("A", "2024-01-01", 2.0, fetched="2026-04-02")]
+    build_silver(spark, tables(stock_bars=deliveries), str(tmp_path))
+    assert tuples(spark.table("stock_data_table")) == deliveries
+    assert tuples(spark.table("stock_data_fact"), "close_price") == [(2,)]
+
+
 def test_a_bad_close_costs_its_own_return_and_the_next(spark, tables):
     bars = closes("A", "2024-01-01", [10.0, NAN, 11.0, 22.0, 0.0, 5.0, -5.0, -15.0])
     returns = queries.daily_log_returns(spark, tables(stock_bars=bars))
@@ -93,7 +119,7 @@ def test_a_missing_name_has_a_key_in_the_bridge_but_not_in_the_company(spark, ta
 
 def test_the_calendar_has_iso_weeks_beside_calendar_years(spark, tables):
     bars = [bar("A", "2023-01-01", None), bar("A", "2024-12-30", 1.0), bar("B", "2024-12-30", 1.0)]
-    assert tuples(queries.calendar_dimension(spark, tables(stock_bars=bars))) == [
+    assert queries.calendar_dimension(spark, tables(stock_bars=bars[::-1])).collect() == [
         (at("2023-01-01"), "2023-01-01", 2023, 1, 1, 1, 1, 52, "Yes", 1),
         (at("2024-12-30"), "2024-12-30", 2024, 12, 30, 4, 2, 1, "No", 365),
     ]

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, against that statement."""
 
+import inspect
 import re
 import threading
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ CATALOGUE = Path(__file__).parents[1] / "docs" / "queries.md"
 STATED = [name for name in QUERIES if has_statement(name)]
 ORDERED = {"weekly_trend", "best_tsr", "worst_tsr", "best_tsr_change", "sector_dividend_share"}
 # These replace tables of the same names, so they take turns.
-PUBLISHING = {"gold_publish", "gold_analytics_report", "medallion_run", "daily_stock_metrics", "company_year_scorecard"}
+PUBLISHING = {name for name, query in QUERIES.items() if "schema" in inspect.signature(query).parameters}
 
 
 def started(request: pytest.FixtureRequest, session: SparkSession, folder: str) -> Iterator[dict[str, Future]]:

@@ -6,12 +6,16 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_same_rows, stated
-from tests.interruptions import data_files, stopped_at
+from tests.interruptions import data_files, rewritten_folders, stopped_at
 from tests.odd_market import odd_market
-from tests.rows import at, bar, closes, tuples, write_file
+from tests.rows import at, bar, closes, quote, tuples, write_file, write_tables
+from tickerlake.errors import MissingInput
+from tickerlake.plans.extract import extract_bronze
+from tickerlake.plans.transform import build_silver
 from tickerlake.registry import QUERIES
-from tickerlake.sources.inputs import STOCK_BARS
+from tickerlake.sources.inputs import BRONZE, STOCK_BARS
 from tickerlake.sources.layers import Layer
+from tickerlake.sources.tables import BUCKETS_SETTING
 from tickerlake.streaming import facts, prices, queries
 
 STREAMED = ("stock_bars", "dividend_payments", "price_downloads")
@@ -59,7 +63,8 @@ def forget_last_commit(output: str) -> None:
         "stream_fetch_monitor",
     ],
 )
-def test_the_stored_result_is_right_whenever_the_job_has_caught_up(spark, inbox, output, name):
+def test_the_stored_result_is_right_whenever_the_job_has_caught_up(spark, configure, inbox, output, name):
+    configure({BUCKETS_SETTING: "2"})
     deliver(inbox, 0, **market_part(0))
     assert_same_rows(QUERIES[name](spark, str(inbox), output), stated(name, inbox))
 
@@ -112,3 +117,50 @@ def test_a_job_that_keeps_running_takes_up_files_as_they_come(spark, inbox, outp
         assert tuples(job.result()) == [(at("2026-04-01 09:00"), 2, 1, 1, 89)]
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize("name", ["stream_price_landing", "stream_sector_turnover", "stream_yearly_volatility"])
+def test_refetching_one_ticker_leaves_the_other_buckets_files_alone(spark, inbox, output, name):
+    def fetch(number: int, tickers: str) -> None:
+        days, fetched = [at("2023-12-29"), at("2024-01-02")], at(f"2024-02-0{number}")
+        bars = [bar(ticker, day, float(number + day.day), fetched=fetched) for ticker in tickers for day in days]
+        downloads = [(number, fetched, day, [quote(ticker, 1.0) for ticker in tickers]) for day in days]
+        deliver(inbox, number, stock_bars=bars, price_downloads=downloads)
+        assert_same_rows(QUERIES[name](spark, str(inbox), output), stated(name, inbox))
+
+    def buckets(folders) -> set[str]:
+        return {folder.name for folder in folders if folder.name.startswith("bucket")}
+
+    fetch(1, "ABCDEFGH")
+    before = data_files(output)
+    fetch(2, "A")
+    assert len(buckets(rewritten_folders(output, before))) == 1 < len(buckets(file.parent for file in before))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_a_missing_input_is_refused(spark, inbox, output, name):
+    with pytest.raises(MissingInput):
+        QUERIES[name](spark, str(inbox), output)
+
+
+@pytest.fixture(scope="module")
+def bronze_root(spark, odd_tables, tmp_path_factory) -> str:
+    """A root that the extraction wrote from some of the downloads, and into which the stream then landed them all."""
+    early = write_tables(tmp_path_factory.mktemp("early"), **odd_market() | market_part(0))
+    root = extract_bronze(spark, early, str(tmp_path_factory.mktemp("bronze"))).root
+    queries.stream_price_landing(spark, odd_tables, root)
+    return root
+
+
+def test_extraction_landing_stream_and_transformation_share_one_bronze_root(spark, odd_tables, bronze_root, tmp_path):
+    rebuilt = stated("stream_price_landing", odd_tables).drop_columns("fetched_at")
+    assert_same_rows(build_silver(spark, bronze_root, str(tmp_path)).prices.read(), rebuilt)
+
+
+def test_the_other_streams_give_their_full_results_on_a_bronze_root(spark, bronze_root, tmp_path):
+    for table in BRONZE:
+        table.read(spark, bronze_root).write.parquet(f"{tmp_path}/{table.name}.parquet")
+    for name in ("stream_sector_turnover", "stream_yearly_volatility", "stream_annual_tsr", "stream_fetch_monitor"):
+        assert stated(name, tmp_path).num_rows > 0
+        assert_same_rows(QUERIES[name](spark, bronze_root), stated(name, tmp_path))
+    assert_same_rows(queries.stream_price_move_alerts(spark, bronze_root), stated("qualifying_price_moves", tmp_path))

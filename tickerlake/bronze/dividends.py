@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.bronze import rejects
-from tickerlake.functions.dates import clock_time, iso_text
+from tickerlake.functions.dates import clock_time, day_of, iso_text
 from tickerlake.functions.numeric import finite
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.settings import EXCHANGE_TIME_ZONE, LoadWindow
-from tickerlake.sources.inputs import DIVIDEND_HISTORIES
+from tickerlake.sources import files
+from tickerlake.sources.inputs import DIVIDEND_HISTORIES, DIVIDEND_REFETCHES
 
 
 def _is_usable(payment: Column) -> Column:
@@ -21,23 +22,53 @@ def _in_utc(exchange_time: date) -> Column:
     return F.convert_timezone(F.lit(EXCHANGE_TIME_ZONE), F.lit("UTC"), clock_time(exchange_time))
 
 
-def successful_fetches(histories: DataFrame) -> DataFrame:
-    """The fetches that brought a list of payments, even an empty one."""
-    return histories.filter(F.col("payments").isNotNull())
+def _exchange_day(utc_time: Column | str) -> Column:
+    return day_of(F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_TIME_ZONE), utc_time))
 
 
-def landed_payments(histories: DataFrame, window: LoadWindow) -> DataFrame:
-    """The load window's payments in each symbol's newest successful fetch, dated by the exchange's calendar."""
+def read_all_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's first fetches and, if it has any, its refetches, told apart by `is_refetch`."""
+    histories = DIVIDEND_HISTORIES.read(spark, data_dir).withColumn("is_refetch", F.lit(False))
+    if not files.exists(spark, DIVIDEND_REFETCHES.path(spark, data_dir)):
+        return histories
+    return histories.unionByName(DIVIDEND_REFETCHES.read(spark, data_dir).withColumn("is_refetch", F.lit(True)))
+
+
+def _newest_histories(histories: DataFrame, window: LoadWindow) -> DataFrame:
+    """Each symbol's newest fetch that brought a list, even an empty one, with its usable payments in the window.
+
+    Of two that were fetched at the same time, a refetch counts, and then the greater id.
+    """
     first, last = _in_utc(window.start), _in_utc(window.run_time)
     # Histories reach back decades, so they are cut to the window before the shuffle.
     wanted = F.filter("payments", lambda payment: _is_usable(payment) & payment["paid_at"].between(first, last))
-    fetched = successful_fetches(histories).withColumn("payments", wanted)
-    newest = latest_per_key(fetched, ["symbol"], ["fetched_at", "history_id"])
-    return newest.select("symbol", F.inline("payments")).select(
-        "symbol",
-        iso_text(F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_TIME_ZONE), "paid_at")).alias("dividend_date"),
-        F.col("amount").alias("dividend_amount"),
-    )
+    fetched = histories.filter(F.col("payments").isNotNull()).withColumn("payments", wanted)
+    order = [name for name in ("fetched_at", "is_refetch", "history_id") if name in histories.columns]
+    return latest_per_key(fetched, ["symbol"], order)
+
+
+def landed_payments(histories: DataFrame, window: LoadWindow) -> DataFrame:
+    """The load window's payments in each symbol's newest successful fetch, dated by the exchange's calendar."""
+    payments = _newest_histories(histories, window).select("symbol", F.inline("payments"))
+    paid_on = iso_text(_exchange_day("paid_at")).alias("dividend_date")
+    return payments.select("symbol", paid_on, F.col("amount").alias("dividend_amount"))
+
+
+def settled_histories(histories: DataFrame, window: LoadWindow) -> DataFrame:
+    """For each fetched `symbol`, the days from `since` to before `until`, and all `payments` on them.
+
+    A history is complete only for the days that had ended when it was fetched, and by the run time. What it says of
+    later days is an announcement, and what it lacks of them may still have been paid.
+    """
+
+    def typed(payment: Column) -> Column:
+        paid_on = _exchange_day(payment["paid_at"]).alias("dividend_date")
+        return F.struct(paid_on, payment["amount"].alias("dividend_amount"))
+
+    until = _exchange_day(F.least("fetched_at", _in_utc(window.run_time)))
+    payments = F.filter(F.transform("payments", typed), lambda payment: payment["dividend_date"] < until)
+    days = F.lit(window.start).alias("since"), until.alias("until")
+    return _newest_histories(histories, window).select("symbol", *days, payments.alias("payments"))
 
 
 def unusable_payments(histories: DataFrame) -> DataFrame:

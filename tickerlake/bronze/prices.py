@@ -11,7 +11,6 @@ from tickerlake.functions.dates import clock_time
 from tickerlake.functions.numeric import finite
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.settings import LoadWindow
-from tickerlake.sources import schemas
 from tickerlake.sources.inputs import PRICE_DOWNLOADS
 
 # Of two downloads that hold the same bar, the one that is greater in these columns counts.
@@ -42,9 +41,9 @@ def newest_quotes(downloads: DataFrame, start: date) -> DataFrame:
 
 
 def landed_bars(downloads: DataFrame, window: LoadWindow) -> DataFrame:
-    """The bronze price rows of the load window, which ends before the unfinished run day."""
+    """The same for the load window, which ends before the unfinished run day."""
     finished = downloads.filter(F.col("trade_date") < clock_time(window.run_time.date()))
-    return newest_quotes(finished, window.start).select(*schemas.BARS)
+    return newest_quotes(finished, window.start)
 
 
 def quotes_from_columns(wide: DataFrame, tickers: Sequence[str]) -> DataFrame:

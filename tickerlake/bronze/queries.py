@@ -25,7 +25,8 @@ def price_landing(
 ) -> DataFrame:
     """Write the bronze prices: one bar per ticker and trading day of the load window, from the newest download."""
     bronze = BronzeLayer.for_output(spark, bronze_root, data_dir)
-    return bronze.prices.overwrite(prices.landed_bars(PRICE_DOWNLOADS.read(spark, data_dir), window))
+    stored = bronze.prices.overwrite(prices.landed_bars(PRICE_DOWNLOADS.read(spark, data_dir), window))
+    return stored.drop(*prices.DOWNLOAD_ORDER)
 
 
 def company_profile_parse(spark: SparkSession, data_dir: str, bronze_root: str | None = None) -> DataFrame:

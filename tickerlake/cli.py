@@ -9,21 +9,23 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.bronze.dividends import read_all_histories
 from tickerlake.bronze.prices import landed_bars
+from tickerlake.bronze.wide import land_wide_downloads
 from tickerlake.errors import LakeError
 from tickerlake.gold.layer import GOLD_SCHEMA, GoldLayer
-from tickerlake.gold.reports import standing_report
+from tickerlake.gold.reports import QUESTIONS, answer, standing_report
 from tickerlake.operators.changes import CHANGE_TYPE
 from tickerlake.plans import maintain, summaries
 from tickerlake.plans.extract import extract_bronze
-from tickerlake.plans.medallion import run_medallion
+from tickerlake.plans.medallion import refresh_medallion, run_medallion
 from tickerlake.plans.publish import publish_gold
 from tickerlake.plans.transform import build_silver
 from tickerlake.registry import QUERIES
 from tickerlake.session import build_session
 from tickerlake.settings import DEFAULT_WINDOW, EXCHANGE_TIME_ZONE, LoadWindow
 from tickerlake.sources import files
-from tickerlake.sources.inputs import COMPANY_PROFILES, DIVIDEND_HISTORIES, PRICE_DOWNLOADS
+from tickerlake.sources.inputs import COMPANY_PROFILES, PRICE_DOWNLOADS
 from tickerlake.sources.layers import BronzeLayer, SilverLayer
 
 log = logging.getLogger(__name__)
@@ -33,9 +35,18 @@ _FOLDERS = {
     "bronze": "root of the bronze layer",
     "silver": "root of the silver layer",
     "gold": "root of the gold layer",
+    "quotes": "folder for the landed quotes",
 }
 _ASSIGNMENTS = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
-_CONVERTERS = {int: int, int | None: int, float: float, date: date.fromisoformat, str: str, str | None: str}
+
+
+def _flag(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"'{text}' is neither true nor false")
+    return text.lower() == "true"
+
+
+_CONVERTERS = {bool: _flag, int: int, int | None: int, float: float, date: date.fromisoformat}
 
 
 def _assigned(assignments: Sequence[str]) -> dict[str, str]:
@@ -50,10 +61,22 @@ def _window(options: argparse.Namespace) -> LoadWindow:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild all three layers from the landed fetches. After a stop, give the same run time to carry on."""
     roots = options.bronze, options.silver, options.gold
-    gold = run_medallion(spark, options.input, *roots, _window(options), schema=options.schema)
+    gold = run_medallion(spark, options.input, *roots, _window(options), schema=options.schema, replace=options.replace)
     return summaries.gold_inventory(gold)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Carry new downloads, dividend histories and profiles through a published lake to its gold tables."""
+    roots = options.silver, options.gold
+    gold = refresh_medallion(spark, options.input, *roots, _window(options), schema=options.schema)
+    return summaries.gold_inventory(gold)
+
+
+def _land_wide(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn downloads with a group of columns per ticker into one row per download, ticker and day."""
+    return land_wide_downloads(spark, options.input, options.quotes, _window(options))
+
+
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn the landed fetches into the bronze tables."""
     return summaries.bronze_coverage(extract_bronze(spark, options.input, options.bronze, _window(options)))
@@ -71,9 +94,11 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Answer the five standing questions from the published gold tables."""
+    """Answer the five standing questions, or one of them, or list the calendar, from the published gold tables."""
     gold = GoldLayer(spark, options.gold, options.schema)
     gold.attach()
+    if options.only:
+        return gold.calendar() if options.only == "calendar" else answer(gold, options.only)
     return standing_report(gold).orderBy("report", "place")
 
 
@@ -81,7 +106,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge new downloads and dividend histories into silver, and bring the yearly facts and calendar up to date."""
     silver, window = SilverLayer.for_output(spark, options.silver, options.input), _window(options)
     changes = maintain.refresh_prices(silver, landed_bars(PRICE_DOWNLOADS.read(spark, options.input), window))
-    maintain.refresh_dividends(silver, DIVIDEND_HISTORIES.read(spark, options.input), window)
+    maintain.refresh_dividends(silver, read_all_histories(spark, options.input), window)
     return changes.groupBy(CHANGE_TYPE).count()
 
 
@@ -102,7 +127,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for name, text in _assigned(options.set).items():
         if name not in parameters:
             raise ValueError(f"{options.name} has no parameter '{name}'; it takes: {', '.join(parameters) or 'none'}")
-        values[name] = _CONVERTERS[parameters[name].annotation](text)
+        values[name] = _CONVERTERS.get(parameters[name].annotation, str)(text)
     return query(spark, options.input, **values)
 
 
@@ -126,12 +151,16 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--conf", **_ASSIGNMENTS, help="a Spark setting, in place of the library's default")
         return added
 
-    command("run", _run, "input", "bronze", "silver", "gold", windowed=True)
+    run = command("run", _run, "input", "bronze", "silver", "gold", windowed=True)
+    run.add_argument("--replace", action="store_true", help="take the gold names over from another lake")
+    command("update", _update, "input", "silver", "gold", windowed=True)
+    command("land-wide", _land_wide, "input", "quotes", windowed=True)
     command("extract", _extract, "input", "bronze", windowed=True)
     command("transform", _transform, "bronze", "silver")
     publish = command("publish", _publish, "silver", "gold")
     publish.add_argument("--replace", action="store_true", help="replace gold tables that exist")
-    command("report", _report, "gold")
+    report = command("report", _report, "gold")
+    report.add_argument("--only", choices=[*QUESTIONS, "calendar"], help="one report in its own columns")
     command("refresh", _refresh, "input", "silver", windowed=True)
     command("merge-profiles", _merge_profiles, "input", "bronze", "silver")
     query = command("query", _query, "input", windowed=True)

@@ -9,6 +9,10 @@ class IncompleteOutput(LakeError):
     """A job was about to read output that is missing or whose writer stopped halfway."""
 
 
+class MissingInput(LakeError):
+    """A stream's input table is not there, so the job would have succeeded without reading anything."""
+
+
 class NoMembersTable(LakeError):
     """Not one listing page has a members table, so the pages' layout has probably changed."""
 
@@ -17,6 +21,10 @@ class TableExists(LakeError):
     """A gold table would have been replaced without the caller asking for that."""
 
 
+class ForeignTable(TableExists):
+    """A gold table's name belongs to a table of another lake."""
+
+
 class StageFailed(LakeError):
     """One stage of the flow failed, and the later ones were not started."""
 

@@ -1,23 +1,28 @@
 """What the gold layer publishes, and under which names."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.errors import TableExists
+from tickerlake.errors import ForeignTable, IncompleteOutput, TableExists
 from tickerlake.gold.metrics import with_daily_metrics
 from tickerlake.sources import catalog, files
-from tickerlake.sources.layers import Layer, SilverLayer
-from tickerlake.sources.tables import ParquetTable
+from tickerlake.sources.layers import PRICE_FACT, Layer, SilverLayer
+from tickerlake.sources.tables import UNPARTITIONED, ParquetTable, Partitioning
+from tickerlake.sources.workspace import is_one_off
 
 GOLD_SCHEMA = "gold"
 
+_SOURCES = "_SOURCES"
+
 
 @dataclass(frozen=True)
 class GoldTable:
     name: str
     folder: str
+    partitioning: Partitioning = UNPARTITIONED
 
 
 @dataclass(frozen=True)
@@ -31,7 +36,7 @@ class Publication:
 
 
 # The gold tables' names, with their folders under the gold root.
-PRICES = GoldTable("stock_data_transf", "stockdata_trans")
+PRICES = GoldTable("stock_data_transf", "stockdata_trans", PRICE_FACT)
 TSR = GoldTable("TSR_annual", "TSR_annual")
 VOLATILITY = GoldTable("volatility_annual", "volatility_annual")
 DIVIDENDS = GoldTable("dividend_data", "dividend")
@@ -71,24 +76,61 @@ class GoldLayer(Layer):
     def read(self, table: GoldTable) -> DataFrame:
         return self.spark.table(self.full_name(table.name))
 
+    def calendar(self) -> DataFrame:
+        """The published calendar in date order."""
+        return self.read(CALENDAR).orderBy("trade_date")
+
+    def require_own_name(self, table: GoldTable) -> None:
+        """Refuse a name that the catalog knows for files other than this lake's."""
+        known = catalog.location_of(self.spark, self.full_name(table.name))
+        if known not in (None, files.qualified(self.spark, self.location(table))):
+            raise ForeignTable(f"{self.schema}.{table.name} lies in '{known}', not in {self.root}; use another schema")
+
+    def require_free_name(self, table: GoldTable) -> None:
+        """The same, except that a one-off run may take a name over from an earlier one-off run, whose files stay."""
+        known = catalog.location_of(self.spark, self.full_name(table.name))
+        if known is not None and not (is_one_off(known) and is_one_off(self.root)):
+            self.require_own_name(table)
+
     def require_unpublished(self, table: GoldTable) -> None:
-        """Refuse a table that the catalog knows, or whose files an earlier session left."""
-        is_registered = self.spark.catalog.tableExists(self.full_name(table.name))
-        if is_registered or files.child_names(self.spark, self.location(table)):
+        """Refuse a table whose name is taken, or whose files are there already."""
+        self.require_free_name(table)
+        if files.child_names(self.spark, self.location(table)):
             raise TableExists(f"{self.schema}.{table.name} already exists; ask for it to be replaced")
 
+    def require_published(self) -> None:
+        if not files.exists(self.spark, files.join(self.root, _SOURCES)):
+            raise IncompleteOutput(f"nothing has been published in {self.root}")
+
     def create_schema(self) -> None:
         catalog.create_schema(self.spark, self.schema, files.join(self.root, "managed"))
 
-    def publish(self, table: GoldTable, rows: DataFrame) -> DataFrame:
-        """Create or replace the external table, and return it as read by its name."""
-        catalog.create_external_table(self.full_name(table.name), self.location(table), rows)
+    def publish(self, table: GoldTable, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """Write the external table, or only some of its partitions, and return it as read by its name."""
+        stored = self.table(table.folder, dict(rows.dtypes), partitioning=table.partitioning)
+        if partitions is None:
+            if self.source_versions(table):
+                self.record_source_versions(table, {})
+            stored.overwrite(rows)
+        elif partitions:
+            stored.overwrite_partitions(partitions, rows)
+        catalog.create_external_table(self.spark, self.full_name(table.name), stored.path, rows.schema)
         return self.read(table)
 
+    def source_versions(self, table: GoldTable) -> dict[str, str]:
+        """The versions of the silver partitions that the table was last filled from, none if they are not known."""
+        return json.loads(files.read_text(self.spark, files.join(self.root, _SOURCES, table.folder)) or "{}")
+
+    def record_source_versions(self, table: GoldTable, versions: dict[str, str]) -> None:
+        files.write_text(self.spark, files.join(self.root, _SOURCES, table.folder), json.dumps(versions))
+
     def attach(self) -> None:
         """Make an already published root known to a session whose catalog does not outlive it."""
         self.require_settled()
+        tables = [publication.table for publication in PUBLICATIONS]
+        for table in tables:
+            self.require_own_name(table)
         self.create_schema()
-        for publication in PUBLICATIONS:
-            table = publication.table
-            catalog.attach_external_table(self.spark, self.full_name(table.name), self.location(table))
+        for table in tables:
+            if not self.spark.catalog.tableExists(self.full_name(table.name)):
+                catalog.create_external_table(self.spark, self.full_name(table.name), self.location(table))

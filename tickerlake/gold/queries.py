@@ -1,9 +1,13 @@
-"""Single gold tables and the standing questions, computed straight from the bronze tables in `data_dir`."""
+"""Single gold tables and the standing questions, computed straight from the bronze tables in `data_dir`.
+
+Without `replace`, no table of a lake is ever replaced. A run that is given no root writes a one-off table to the shared
+folder, and may take its name over only from another one-off table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.gold import metrics, reports
-from tickerlake.gold.layer import GOLD_SCHEMA, PRICES, SCORECARD, GoldLayer
+from tickerlake.gold.layer import GOLD_SCHEMA, PRICES, SCORECARD, GoldLayer, GoldTable
 from tickerlake.settings import LIST_LENGTH
 from tickerlake.silver.dimensions import read_companies
 from tickerlake.silver.dividends import read_dividends
@@ -12,25 +16,29 @@ from tickerlake.silver.yearly import read_annual_tsr
 from tickerlake.sources.layers import Layer
 
 
-def _output(spark: SparkSession, data_dir: str, gold_root: str | None, schema: str) -> GoldLayer:
+def _output(
+    spark: SparkSession, data_dir: str, gold_root: str | None, schema: str, table: GoldTable, replace: bool
+) -> GoldLayer:
     gold = GoldLayer(spark, Layer.for_output(spark, gold_root, data_dir).root, schema)
+    if not replace:
+        gold.require_unpublished(table)
     gold.create_schema()
     return gold
 
 
 def daily_stock_metrics(
-    spark: SparkSession, data_dir: str, gold_root: str | None = None, schema: str = GOLD_SCHEMA
+    spark: SparkSession, data_dir: str, gold_root: str | None = None, schema: str = GOLD_SCHEMA, replace: bool = False
 ) -> DataFrame:
-    """Publish, or replace, the gold price table: every bar with its traded value and close-to-open ratio."""
-    gold = _output(spark, data_dir, gold_root, schema)
+    """Publish the gold price table: every bar with its traded value and close-to-open ratio."""
+    gold = _output(spark, data_dir, gold_root, schema, PRICES, replace)
     return gold.publish(PRICES, metrics.with_daily_metrics(read_bars(spark, data_dir)))
 
 
 def company_year_scorecard(
-    spark: SparkSession, data_dir: str, gold_root: str | None = None, schema: str = GOLD_SCHEMA
+    spark: SparkSession, data_dir: str, gold_root: str | None = None, schema: str = GOLD_SCHEMA, replace: bool = False
 ) -> DataFrame:
-    """Publish, or replace, one wide gold table of each company's profile, activity, return and risk per year."""
-    gold = _output(spark, data_dir, gold_root, schema)
+    """Publish one wide gold table of each company's profile, activity, return and risk per year."""
+    gold = _output(spark, data_dir, gold_root, schema, SCORECARD, replace)
     tables = read_bars(spark, data_dir), read_dividends(spark, data_dir), read_companies(spark, data_dir)
     return gold.publish(SCORECARD, metrics.scorecard(*tables))
 

@@ -1,6 +1,6 @@
 """The five standing questions, each as rows together with the order in which they are to be read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -74,18 +74,42 @@ def sector_dividend_share(dividends: DataFrame, companies: DataFrame) -> Report:
     return Report(shares, [F.desc_nulls_last("average_dividend_payment"), F.asc_nulls_last("sector")])
 
 
+def _published_dividend_share(gold: layer.GoldLayer) -> Report:
+    companies = gold.read(layer.COMPANIES).join(gold.read(layer.SECTORS), "sector_id", "left")
+    return sector_dividend_share(gold.read(layer.DIVIDENDS), companies)
+
+
+@dataclass(frozen=True)
+class Question:
+    """How the published tables answer a question, and the label and figures that stand for it in a stacked report."""
+
+    answer: Callable[[layer.GoldLayer], Report]
+    columns: tuple[str, ...]
+
+
+QUESTIONS = {
+    "weekly_trend": Question(
+        lambda gold: weekly_trend(gold.read(layer.PRICES)), ("week_number", "avg_close", "avg_volume")
+    ),
+    "best_tsr": Question(lambda gold: best_tsr(gold.read(layer.TSR)), ("ticker", "tsr")),
+    "worst_tsr": Question(lambda gold: worst_tsr(gold.read(layer.TSR)), ("ticker", "tsr")),
+    "best_tsr_change": Question(
+        lambda gold: best_tsr_change(gold.read(layer.TSR)), ("ticker", "tsr_change", "previous_tsr")
+    ),
+    "sector_dividend_share": Question(
+        _published_dividend_share, ("sector", "average_dividend_payment", "dividend_percentage_of_total")
+    ),
+}
+
+
+def answer(gold: layer.GoldLayer, question: str) -> DataFrame:
+    """One of the `QUESTIONS`, answered from only those published tables that it needs."""
+    return QUESTIONS[question].answer(gold).sorted()
+
+
 def standing_report(gold: layer.GoldLayer) -> DataFrame:
     """All five answers from the published tables, stacked into rows of a label and up to two figures."""
-    tsr = gold.read(layer.TSR)
-    companies = gold.read(layer.COMPANIES).join(gold.read(layer.SECTORS), "sector_id", "left")
-    shares = sector_dividend_share(gold.read(layer.DIVIDENDS), companies)
-    sections = [
-        _section("weekly_trend", weekly_trend(gold.read(layer.PRICES)), "week_number", "avg_close", "avg_volume"),
-        _section("best_tsr", best_tsr(tsr), "ticker", "tsr"),
-        _section("worst_tsr", worst_tsr(tsr), "ticker", "tsr"),
-        _section("best_tsr_change", best_tsr_change(tsr), "ticker", "tsr_change", "previous_tsr"),
-        _section("sector_dividend_share", shares, "sector", "average_dividend_payment", "dividend_percentage_of_total"),
-    ]
+    sections = (_section(name, question.answer(gold), *question.columns) for name, question in QUESTIONS.items())
     return reduce(DataFrame.unionByName, sections)
 
 

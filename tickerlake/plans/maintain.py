@@ -1,19 +1,17 @@
 """Bringing stored tables up to date with new fetches, without rebuilding them. Every job can safely be run again."""
 
-from datetime import date
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.bronze import companies
-from tickerlake.bronze.dividends import landed_payments, successful_fetches
-from tickerlake.functions.dates import clock_time
+from tickerlake.bronze.dividends import settled_histories
 from tickerlake.operators.changes import differences, with_changes_applied
 from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.session import side_by_side
 from tickerlake.settings import SUB_SECTOR_ID_OFFSET, LoadWindow
 from tickerlake.silver import dimensions, yearly
-from tickerlake.silver.dividends import typed_dividends
 from tickerlake.sources import merge
 from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, BronzeLayer, SilverLayer
 from tickerlake.sources.tables import ParquetTable
@@ -30,10 +28,11 @@ def merge_prices(silver: SilverLayer, landed_bars: DataFrame) -> DataFrame:
 def refresh_prices(silver: SilverLayer, landed_bars: DataFrame) -> DataFrame:
     """Bring the price fact, both yearly facts and the calendar up to date with new bars. Returns the price changes."""
     silver.require_settled()
+    silver.dividends.recover()
     changes = merge.pending_changes(silver.prices, landed_bars)
     side_by_side(
         silver.spark,
-        lambda: refresh_annual_facts(silver, silver.prices.read(), changes, silver.dividends.read()),
+        lambda: refresh_annual_facts(silver, changes, silver.dividends.read()),
         lambda: merge.upsert(silver.calendar, dimensions.calendar(changes)),
     )
     # The prices go last: until they are merged, a restarted run finds the same bars changed and redoes the rest.
@@ -41,29 +40,28 @@ def refresh_prices(silver: SilverLayer, landed_bars: DataFrame) -> DataFrame:
     return changes
 
 
-def refresh_annual_facts(silver: SilverLayer, stored_bars: DataFrame, changes: DataFrame, dividends: DataFrame) -> None:
-    """Make the yearly facts of `stored_bars` agree with the bars as they are after the materialized changes.
+def refresh_annual_facts(silver: SilverLayer, changes: DataFrame, dividends: DataFrame) -> None:
+    """Make the yearly facts agree with the stored bars as they are after the materialized changes.
 
     A ticker is recomputed from the year of its first change on, because a restated last close also moves the next
     year's first return. Other years keep their figures, but their volatility rows come or go when the market's latest
-    year moves, which the stored yearly summary is enough to tell.
+    year moves, which the stored yearly summary is enough to tell. Only the partitions with stale years are read.
     """
     for table in (silver.yearly_summary, silver.tsr, silver.volatility):
         table.recover()
         table.require_complete()
     first_changes = materialize(changes.groupBy("ticker").agg(F.year(F.min("trade_date")).alias("from_year")))
-    first_year = first_changes.agg(F.min("from_year")).first()[0]
-    if first_year is None:
+    if first_changes.isEmpty():
         return
     first_changes = broadcast_if_few(first_changes)
 
     def affected(rows: DataFrame) -> DataFrame:
         return rows.join(first_changes, "ticker").filter(F.col("year") >= F.col("from_year")).select(*rows.columns)
 
-    # The bound on the date is one that the scan can skip files by.
-    recent = stored_bars.filter(F.col("trade_date") >= clock_time(date(first_year, 1, 1)))
-    stale_bars = affected(recent.withColumn("year", F.year("trade_date"))).drop("year")
     stored = silver.yearly_summary.read()
+    stale_years = affected(stored).withColumn("trade_date", F.make_date("year", F.lit(1), F.lit(1)))
+    nearby_bars = silver.prices.read(silver.prices.partitions_of(stale_years))
+    stale_bars = affected(nearby_bars.withColumn("year", F.year("trade_date"))).drop("year")
     kept = stored.join(affected(stored), list(YEAR_KEY), "left_anti")
     lead_in = kept.join(first_changes, "ticker", "left_semi")
     fresh = yearly.continued_summary(lead_in, with_changes_applied(stale_bars, changes, BAR_KEY))
@@ -72,35 +70,63 @@ def refresh_annual_facts(silver: SilverLayer, stored_bars: DataFrame, changes: D
         silver.spark,
         lambda: merge.synchronise(silver.yearly_summary, affected(summary), affected),
         lambda: merge.synchronise(silver.tsr, yearly.annual_tsr(affected(summary), dividends), affected),
-        lambda: merge.synchronise(silver.volatility, yearly.annual_volatility(summary), lambda all_rows: all_rows),
+        lambda: merge.synchronise(silver.volatility, yearly.annual_volatility(summary)),
     )
 
 
-def merge_dividends(silver: SilverLayer, histories: DataFrame, window: LoadWindow) -> DataFrame:
-    """Merge fetched histories into the dividend fact. Returns the `ticker` of each symbol that was fetched.
+@dataclass(frozen=True)
+class _PaymentChanges:
+    """The symbols whose payments change, the partitions that hold them, and all rows of these after the merge."""
+
+    symbols: DataFrame
+    partitions: list[str]
+    rows: DataFrame
+
+
+def _payment_changes(table: ParquetTable, histories: DataFrame, window: LoadWindow) -> _PaymentChanges:
+    def payments(fetched: DataFrame) -> DataFrame:
+        return fetched.select("symbol", F.inline("payments"))
+
+    def on_their_days(rows: DataFrame, fetched: DataFrame, join_type: str) -> DataFrame:
+        days = fetched.select(F.col("symbol").alias("fetched"), "since", "until")
+        is_covered = (F.col("dividend_date") >= F.col("since")) & (F.col("dividend_date") < F.col("until"))
+        return rows.join(days, (F.col("symbol") == F.col("fetched")) & is_covered, join_type)
 
-    Payments have no key, since a repeated row is a second payment. A history is complete, though, so it takes the
-    place of all of its symbol's stored payments in the load window.
-    """
-    table = silver.dividends
     table.recover()
-    fetched = successful_fetches(histories).select(F.col("symbol").alias("ticker")).distinct()
-    in_window = F.col("dividend_date").between(window.start, window.run_time.date())
-    kept = table.read().join(fetched, (F.col("symbol") == F.col("ticker")) & in_window, "left_anti")
-    table.replace_all(kept.unionByName(typed_dividends(landed_payments(histories, window))))
-    return fetched
+    settled = materialize(settled_histories(histories, window))
+    outgoing = on_their_days(table.read(table.partitions_of(settled)), settled, "left_semi")
+    signed = payments(settled).withColumn("sign", F.lit(1)).unionByName(outgoing.withColumn("sign", F.lit(-1)))
+    unbalanced = signed.groupBy(*table.schema).agg(F.sum("sign").alias("net")).filter("net != 0")
+    changed = materialize(settled.join(unbalanced.select("symbol").distinct(), "symbol"))
+    partitions = table.partitions_of(changed)
+    kept = on_their_days(table.read(partitions), changed, "left_anti")
+    return _PaymentChanges(changed.select("symbol"), partitions, kept.unionByName(payments(changed)))
+
+
+def merge_dividends(silver: SilverLayer, histories: DataFrame, window: LoadWindow) -> None:
+    """Merge fetched histories into the dividend fact, rewriting only the buckets in which a payment changes.
+
+    Payments have no key, since a repeated row is a second payment. So a symbol's newest history takes the place of all
+    of its stored payments on the days for which that history is complete. Later and undated payments stay.
+    """
+    changes = _payment_changes(silver.dividends, histories, window)
+    if changes.partitions:
+        silver.dividends.replace_partitions(changes.partitions, changes.rows)
 
 
 def refresh_dividends(silver: SilverLayer, histories: DataFrame, window: LoadWindow) -> None:
-    """Merge fetched histories, and recompute their symbols' returns from the yearly summary, without reading a bar."""
+    """The same, and recompute the changed symbols' returns from the yearly summary, without reading a bar."""
     silver.require_settled()
-    fetched = merge_dividends(silver, histories, window)
+    silver.yearly_summary.recover()
+    changes = _payment_changes(silver.dividends, histories, window)
 
     def affected(rows: DataFrame) -> DataFrame:
-        return rows.join(fetched, "ticker", "left_semi")
+        return rows.join(changes.symbols.toDF("ticker"), "ticker", "left_semi")
 
-    fresh = yearly.annual_tsr(affected(silver.yearly_summary.read()), silver.dividends.read())
-    merge.synchronise(silver.tsr, fresh, affected)
+    if changes.partitions:
+        merge.synchronise(silver.tsr, yearly.annual_tsr(affected(silver.yearly_summary.read()), changes.rows), affected)
+        # The payments go last, for the same reason as the prices do.
+        silver.dividends.replace_partitions(changes.partitions, changes.rows)
 
 
 def merge_companies(bronze: BronzeLayer, profiles: DataFrame) -> DataFrame:
@@ -132,17 +158,28 @@ def extend_sub_sectors(silver: SilverLayer, profiles: DataFrame) -> DataFrame:
 
 
 def refresh_company_dimensions(silver: SilverLayer, company_facts: DataFrame) -> None:
-    """Bring the company dimension and the bridge up to date with the bronze companies, without moving any key."""
+    """Merge companies in bronze form into their dimension, and bring the bridge up to date, without moving a key."""
     silver.require_settled()
-    current = dimensions.standard_companies(company_facts)
+    current = materialize(dimensions.standard_companies(company_facts))
     side_by_side(
         silver.spark,
         lambda: extend_dimension(silver.sectors, current),
         lambda: extend_dimension(silver.sub_sectors, current, SUB_SECTOR_ID_OFFSET),
     )
-    taxonomy = dimensions.Taxonomy(silver.sectors.read(), silver.sub_sectors.read())
-    side_by_side(
-        silver.spark,
-        lambda: silver.bridge.replace_all(taxonomy.combinations(current)),
-        lambda: silver.companies.replace_all(taxonomy.keyed_companies(current)),
-    )
+    taxonomy = _stored_taxonomy(silver)
+    merge.upsert(silver.companies, taxonomy.keyed_companies(current))
+    pairs = taxonomy.combinations(taxonomy.named_companies(silver.companies.read()))
+    merge.synchronise(silver.bridge, pairs.select(*silver.bridge.schema))
+
+
+def refresh_companies(silver: SilverLayer, profiles: DataFrame) -> None:
+    """The same straight from the newest usable profiles, where a gap never erases a stored value."""
+    for table in (silver.sectors, silver.sub_sectors, silver.companies):
+        table.recover()
+    named = _stored_taxonomy(silver).named_companies(silver.companies.read())
+    stored = named.withColumnRenamed("sub_sector", "industry")
+    refresh_company_dimensions(silver, companies.overlaid(stored, companies.latest_profiles(profiles)))
+
+
+def _stored_taxonomy(silver: SilverLayer) -> dimensions.Taxonomy:
+    return dimensions.Taxonomy(silver.sectors.read(), silver.sub_sectors.read())

@@ -8,15 +8,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tickerlake.bronze.dividends import read_all_histories
+from tickerlake.bronze.prices import landed_bars
 from tickerlake.errors import StageFailed
-from tickerlake.gold.layer import GOLD_SCHEMA, GoldLayer
+from tickerlake.gold.layer import GOLD_SCHEMA, PUBLICATIONS, GoldLayer
+from tickerlake.plans import maintain
 from tickerlake.plans.extract import extract_bronze
-from tickerlake.plans.publish import publish_gold
+from tickerlake.plans.publish import publish_gold, refresh_gold, refreshable_gold
 from tickerlake.plans.transform import build_silver
+from tickerlake.session import side_by_side
 from tickerlake.settings import DEFAULT_WINDOW, LoadWindow
 from tickerlake.sources import files
-from tickerlake.sources.inputs import LANDED
-from tickerlake.sources.layers import Layer
+from tickerlake.sources.inputs import COMPANY_PROFILES, LANDED, PRICE_DOWNLOADS
+from tickerlake.sources.layers import Layer, SilverLayer
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +34,19 @@ def run_medallion(
     window: LoadWindow = DEFAULT_WINDOW,
     *,
     schema: str = GOLD_SCHEMA,
+    replace: bool = False,
 ) -> GoldLayer:
-    """Rebuild all three layers from the landed fetches, replacing earlier output.
+    """Rebuild all three layers from the landed fetches, replacing this lake's earlier output.
+
+    Gold names that belong to another lake are refused before anything is written, unless `replace` is set.
 
     After a stop, a run with the same window and input files keeps the stages that had finished and redoes the
     interrupted one from its beginning. Any other run, and a rerun of one that finished, starts from the extraction.
     """
     for read, written in itertools.combinations((input_dir, bronze_root, silver_root, gold_root), 2):
         files.require_apart(spark, read, written)
+    for publication in () if replace else PUBLICATIONS:
+        GoldLayer(spark, gold_root, schema).require_free_name(publication.table)
 
     with _stage("bronze"):
         key = _run_key(spark, input_dir, window)
@@ -49,11 +58,41 @@ def run_medallion(
             extract_bronze(spark, input_dir, bronze_root, window, run_key=key)
     with _stage("silver"):
         if not (keep_bronze and has_silver):
-            build_silver(spark, bronze_root, silver_root, bars_are_unique=True, run_key=key)
+            build_silver(spark, bronze_root, silver_root, run_key=key)
     with _stage("gold"):
         return publish_gold(spark, silver_root, gold_root, replace=True, schema=schema, run_key=key)
 
 
+def refresh_medallion(
+    spark: SparkSession,
+    input_dir: str,
+    silver_root: str,
+    gold_root: str,
+    window: LoadWindow = DEFAULT_WINDOW,
+    *,
+    schema: str = GOLD_SCHEMA,
+) -> GoldLayer:
+    """Carry new downloads, dividend histories and profiles through a published lake, without moving a key.
+
+    Only what the changes affect is recomputed and rewritten. Every step compares with what is stored, so running the
+    job again, after a success or a stop at any point, leads to the same tables.
+    """
+    for read, written in itertools.combinations((input_dir, silver_root, gold_root), 2):
+        files.require_apart(spark, read, written)
+    refreshable_gold(spark, gold_root, schema)
+    silver = SilverLayer(spark, silver_root)
+
+    def refresh_facts() -> None:
+        maintain.refresh_prices(silver, landed_bars(PRICE_DOWNLOADS.read(spark, input_dir), window))
+        maintain.refresh_dividends(silver, read_all_histories(spark, input_dir), window)
+
+    with _stage("silver"):
+        profiles = COMPANY_PROFILES.read(spark, input_dir)
+        side_by_side(spark, refresh_facts, lambda: maintain.refresh_companies(silver, profiles))
+    with _stage("gold"):
+        return refresh_gold(spark, silver_root, gold_root, schema=schema)
+
+
 @contextmanager
 def _stage(name: str) -> Iterator[None]:
     try:

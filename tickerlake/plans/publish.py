@@ -23,21 +23,55 @@ def publish_gold(
 
     All checks come before the first write, so a refusal leaves the layer as it was.
     """
+    silver, gold = _complete_silver(spark, silver_root, gold_root), GoldLayer(spark, gold_root, schema)
+    for publication in () if replace else PUBLICATIONS:
+        gold.require_unpublished(publication.table)
+    return _publish_all(silver, gold, only_changes=False, run_key=run_key)
+
+
+def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str, *, schema: str = GOLD_SCHEMA) -> GoldLayer:
+    """Bring a published layer up to date with what has been written to silver since.
+
+    Of the prices only the changed partitions are copied, and any other table only if it has changed. What was copied
+    is recorded afterwards, so a rerun makes up for a stop. Names that belong to another lake are refused.
+    """
+    silver, gold = _complete_silver(spark, silver_root, gold_root), refreshable_gold(spark, gold_root, schema)
+    return _publish_all(silver, gold, only_changes=True)
+
+
+def refreshable_gold(spark: SparkSession, gold_root: str, schema: str) -> GoldLayer:
+    """The layer, if it has been published and none of its names belongs to another lake."""
+    gold = GoldLayer(spark, gold_root, schema)
+    gold.require_published()
+    for publication in PUBLICATIONS:
+        gold.require_own_name(publication.table)
+    return gold
+
+
+def _complete_silver(spark: SparkSession, silver_root: str, gold_root: str) -> SilverLayer:
     files.require_apart(spark, silver_root, gold_root)
-    silver, gold = SilverLayer(spark, silver_root), GoldLayer(spark, gold_root, schema)
+    silver = SilverLayer(spark, silver_root)
     silver.require_settled()
     for publication in PUBLICATIONS:
         publication.source(silver).require_complete()
-        if not replace:
-            gold.require_unpublished(publication.table)
+    return silver
+
 
+def _publish_all(silver: SilverLayer, gold: GoldLayer, only_changes: bool, run_key: str = "") -> GoldLayer:
     gold.create_schema()
     with gold.rebuilding(run_key):
-        side_by_side(spark, *(partial(_publish, publication, silver, gold) for publication in PUBLICATIONS))
+        side_by_side(gold.spark, *(partial(_publish, entry, silver, gold, only_changes) for entry in PUBLICATIONS))
     return gold
 
 
-def _publish(publication: Publication, silver: SilverLayer, gold: GoldLayer) -> None:
-    view = gold.full_name(publication.view)
-    catalog.create_folder_view(view, publication.source(silver))
-    gold.publish(publication.table, publication.enrich(gold.spark.table(view)))
+def _publish(publication: Publication, silver: SilverLayer, gold: GoldLayer, only_changes: bool) -> None:
+    source, table, view = publication.source(silver), publication.table, gold.full_name(publication.view)
+    catalog.create_folder_view(view, source)
+    versions, copied = source.versions(), gold.source_versions(table) if only_changes else {}
+    stale = [partition for partition, version in versions.items() if version != copied.get(partition)]
+    mirrors_source = table.partitioning == source.partitioning and copied and copied.keys() <= versions.keys()
+    if mirrors_source or copied == versions:
+        gold.publish(table, publication.enrich(source.read(stale)), stale)
+    else:
+        gold.publish(table, publication.enrich(gold.spark.table(view)))
+    gold.record_source_versions(table, versions)

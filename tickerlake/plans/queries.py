@@ -1,20 +1,21 @@
 """The multi-step jobs, run from `data_dir` into a lake of their own in the shared folder.
 
 To run them on a lake that lasts, call the stage and maintenance functions with its roots, or use the command line.
-Those that publish take over the table names in `schema`, so give them another one where the catalog is shared.
+Without `replace`, those that publish take the names in `schema` over only from another such one-off run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.bronze.companies import with_finite_profit
+from tickerlake.bronze.dividends import read_all_histories
 from tickerlake.bronze.prices import landed_bars
 from tickerlake.gold.layer import GOLD_SCHEMA, GoldLayer
 from tickerlake.gold.reports import standing_report
-from tickerlake.operators.changes import differences, labelled_with_changes
+from tickerlake.operators.changes import labelled_with_changes
 from tickerlake.plans import maintain, summaries
 from tickerlake.plans.extract import extract_bronze
-from tickerlake.plans.medallion import run_medallion
+from tickerlake.plans.medallion import refresh_medallion, run_medallion
 from tickerlake.plans.publish import publish_gold
 from tickerlake.plans.transform import build_silver, store_annual_facts, store_company_dimensions
 from tickerlake.session import side_by_side
@@ -22,10 +23,10 @@ from tickerlake.settings import DEFAULT_WINDOW, LoadWindow
 from tickerlake.silver.dimensions import read_companies, taxonomy
 from tickerlake.silver.dividends import read_dividends
 from tickerlake.silver.prices import read_bars
-from tickerlake.sources import schemas
-from tickerlake.sources.inputs import COMPANY_FACTS, COMPANY_PROFILES, DIVIDEND_HISTORIES, PRICE_DOWNLOADS
+from tickerlake.sources import merge, schemas
+from tickerlake.sources.inputs import COMPANY_FACTS, COMPANY_PROFILES, PRICE_DOWNLOADS
 from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, BronzeLayer, SilverLayer
-from tickerlake.sources.workspace import materialize, new_folder
+from tickerlake.sources.workspace import new_folder
 
 
 def bronze_extract(spark: SparkSession, data_dir: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -43,27 +44,47 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.silver_row_balance(data_dir, build_silver(spark, data_dir, new_folder(spark)))
 
 
-def _published(spark: SparkSession, data_dir: str, schema: str) -> GoldLayer:
-    silver = build_silver(spark, data_dir, new_folder(spark), store_unused=False)
-    return publish_gold(spark, silver.root, new_folder(spark), replace=True, schema=schema)
+def _published(spark: SparkSession, data_dir: str, schema: str, replace: bool) -> tuple[SilverLayer, GoldLayer]:
+    silver = build_silver(spark, data_dir, new_folder(spark))
+    return silver, publish_gold(spark, silver.root, new_folder(spark), replace=replace, schema=schema)
 
 
-def gold_publish(spark: SparkSession, data_dir: str, schema: str = GOLD_SCHEMA) -> DataFrame:
-    """Build the silver layer, publish it in the gold schema, replacing its tables, and list what was published."""
-    return summaries.gold_inventory(_published(spark, data_dir, schema))
+def gold_publish(spark: SparkSession, data_dir: str, schema: str = GOLD_SCHEMA, replace: bool = False) -> DataFrame:
+    """Build the silver layer, publish it in the gold schema, and list what was published."""
+    _, gold = _published(spark, data_dir, schema, replace)
+    return summaries.gold_inventory(gold)
 
 
-def gold_analytics_report(spark: SparkSession, data_dir: str, schema: str = GOLD_SCHEMA) -> DataFrame:
-    """Publish, or replace, the gold tables, and answer the five standing questions from them."""
-    return standing_report(_published(spark, data_dir, schema))
+def gold_analytics_report(
+    spark: SparkSession, data_dir: str, schema: str = GOLD_SCHEMA, replace: bool = False
+) -> DataFrame:
+    """Publish the gold tables, and answer the five standing questions from them."""
+    _, gold = _published(spark, data_dir, schema, replace)
+    return standing_report(gold)
 
 
 def medallion_run(
-    spark: SparkSession, data_dir: str, window: LoadWindow = DEFAULT_WINDOW, schema: str = GOLD_SCHEMA
+    spark: SparkSession,
+    data_dir: str,
+    window: LoadWindow = DEFAULT_WINDOW,
+    schema: str = GOLD_SCHEMA,
+    replace: bool = False,
 ) -> DataFrame:
     """Run all three stages on the landed fetches, and show each published yearly return with its company."""
     roots = new_folder(spark), new_folder(spark), new_folder(spark)
-    return summaries.gold_returns(run_medallion(spark, data_dir, *roots, window, schema=schema))
+    return summaries.gold_returns(run_medallion(spark, data_dir, *roots, window, schema=schema, replace=replace))
+
+
+def medallion_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    window: LoadWindow = DEFAULT_WINDOW,
+    schema: str = GOLD_SCHEMA,
+    replace: bool = False,
+) -> DataFrame:
+    """Publish a lake from the stored tables, carry the landed fetches through it, and show its ticker-years."""
+    silver, gold = _published(spark, data_dir, schema, replace)
+    return summaries.gold_years(refresh_medallion(spark, data_dir, silver.root, gold.root, window, schema=schema))
 
 
 def price_upsert(spark: SparkSession, data_dir: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -78,22 +99,21 @@ def annual_facts_refresh(spark: SparkSession, data_dir: str, window: LoadWindow
     """Store the yearly facts, refresh the ticker-years that new downloads change, and show both facts side by side."""
     silver = SilverLayer(spark, new_folder(spark))
     dividends = read_dividends(spark, data_dir)
-    bars = BronzeLayer(spark, new_folder(spark)).prices.overwrite(read_bars(spark, data_dir))
-    landed = landed_bars(PRICE_DOWNLOADS.read(spark, data_dir), window)
+    bars = silver.prices.overwrite(read_bars(spark, data_dir))
     changes, _ = side_by_side(
         spark,
-        lambda: materialize(differences(bars, landed, BAR_KEY)),
+        lambda: merge.pending_changes(silver.prices, landed_bars(PRICE_DOWNLOADS.read(spark, data_dir), window)),
         lambda: store_annual_facts(silver, bars, dividends),
     )
-    maintain.refresh_annual_facts(silver, bars, changes, dividends)
+    maintain.refresh_annual_facts(silver, changes, dividends)
     return silver.tsr.read().drop("total_dividends").join(silver.volatility.read(), list(YEAR_KEY), "full")
 
 
 def dividend_upsert(spark: SparkSession, data_dir: str, window: LoadWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Store the dividend fact, let newly fetched histories replace their symbols' payments, and show the result."""
+    """Store the dividend fact, let fetched histories replace the days that they cover, and show the result."""
     silver = SilverLayer(spark, new_folder(spark))
     silver.dividends.overwrite(read_dividends(spark, data_dir))
-    maintain.merge_dividends(silver, DIVIDEND_HISTORIES.read(spark, data_dir), window)
+    maintain.merge_dividends(silver, read_all_histories(spark, data_dir), window)
     return silver.dividends.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.gold import layer
-from tickerlake.silver.dimensions import read_companies, with_company
+from tickerlake.silver.dimensions import Taxonomy, read_companies, with_company
 from tickerlake.silver.dividends import read_dividends
 from tickerlake.silver.yearly import per_ticker_year
 from tickerlake.sources.inputs import STOCK_BARS
@@ -103,16 +103,20 @@ def gold_inventory(gold: layer.GoldLayer) -> DataFrame:
     return reduce(DataFrame.unionByName, map(entry, layer.PUBLICATIONS))
 
 
-def gold_returns(gold: layer.GoldLayer) -> DataFrame:
-    """Each published yearly return with its risk, company and traded value: a walk over the whole star schema."""
-    profile = "company_name", "sector", "sub_sector"
-    companies = (
-        gold.read(layer.COMPANIES)
-        .join(gold.read(layer.SECTORS), "sector_id", "left")
-        .join(gold.read(layer.SUB_SECTORS), "sub_sector_id", "left")
+def gold_years(gold: layer.GoldLayer) -> DataFrame:
+    """Each published ticker-year with its bars, return, risk and company: a walk over the whole star schema."""
+    taxonomy = Taxonomy(gold.read(layer.SECTORS), gold.read(layer.SUB_SECTORS))
+    companies = taxonomy.named_companies(gold.read(layer.COMPANIES))
+    traded = per_ticker_year(gold.read(layer.PRICES)).agg(
+        F.count("*").alias("bar_count"), F.sum("daily_transaction").alias("traded_value")
     )
-    traded = per_ticker_year(gold.read(layer.PRICES)).agg(F.sum("daily_transaction").alias("traded_value"))
-    key = list(YEAR_KEY)
-    years = gold.read(layer.TSR).join(gold.read(layer.VOLATILITY), key, "left").join(traded, key, "left")
+    returns, key = gold.read(layer.TSR).drop("beginning_price", "ending_price"), list(YEAR_KEY)
+    years = traded.join(returns, key, "left").join(gold.read(layer.VOLATILITY), key, "left")
+    return with_company(years, companies, "company_name", "sector_id", "sector", "sub_sector_id", "sub_sector")
+
+
+def gold_returns(gold: layer.GoldLayer) -> DataFrame:
+    """The same for the ticker-years that have a published return, without the keys."""
     figures = "total_dividends", "tsr", "return_value", "annual_volatility"
-    return with_company(years, companies, *profile).select(*key, *figures, *profile, "traded_value")
+    paying = gold_years(gold).filter(F.col("total_dividends").isNotNull())
+    return paying.select(*YEAR_KEY, *figures, "company_name", "sector", "sub_sector", "traded_value")

@@ -9,40 +9,36 @@ from tickerlake.sources.inputs import STOCK_BARS
 from tickerlake.sources.layers import YEAR_KEY, BronzeLayer, SilverLayer
 
 
-def build_silver(
-    spark: SparkSession,
-    bronze_root: str,
-    silver_root: str,
-    *,
-    bars_are_unique: bool = False,
-    store_unused: bool = True,
-    run_key: str = "",
-) -> SilverLayer:
-    """Replace the nine silver tables, and offer the steps between bronze and silver as temporary views.
+def build_silver(spark: SparkSession, bronze_root: str, silver_root: str, *, run_key: str = "") -> SilverLayer:
+    """Replace the nine silver tables, and offer the bronze tables and the steps after them as temporary views.
 
-    Superseded and repeated price rows are set aside in a table of their own. That takes a second pass over the prices,
-    and without `store_unused` they only stay in bronze. Prices that the extraction stage wrote have no such rows, and
-    `bars_are_unique` saves the search for them.
+    One shuffle of the prices gives the price fact, the yearly figures, and the superseded and repeated rows, which
+    are set aside in a table of their own.
     """
     BronzeLayer(spark, bronze_root).require_settled()
     silver = SilverLayer.for_output(spark, silver_root, bronze_root)
     deliveries = STOCK_BARS.read(spark, bronze_root)
     dividends = read_dividends(spark, bronze_root)
     companies = dimensions.read_companies(spark, bronze_root)
-    split = None if bars_are_unique else prices.split_deliveries(deliveries)
-    bars = split.bars() if split else prices.with_finite_prices(deliveries)
-    unused = split.set_aside() if split and store_unused else silver.unused_deliveries.no_rows()
+
+    def store_prices() -> None:
+        with prices.split_deliveries(deliveries).sorted_out() as (bars, unused):
+            side_by_side(
+                spark,
+                lambda: silver.prices.overwrite(bars),
+                lambda: silver.unused_deliveries.overwrite(unused),
+                lambda: store_annual_facts(silver, bars, dividends),
+            )
 
     with silver.rebuilding(run_key):
         side_by_side(
             spark,
-            lambda: store_annual_facts(silver, silver.prices.overwrite(bars), dividends),
+            store_prices,
             lambda: store_company_dimensions(silver, companies),
             lambda: silver.dividends.overwrite(dividends),
             lambda: silver.calendar.overwrite(dimensions.calendar(deliveries)),
-            lambda: silver.unused_deliveries.overwrite(unused),
         )
-    _register_views(silver, companies)
+    _register_views(silver, deliveries, dividends, companies)
     return silver
 
 
@@ -72,14 +68,15 @@ def store_company_dimensions(silver: SilverLayer, companies: DataFrame) -> None:
     )
 
 
-def _register_views(silver: SilverLayer, companies: DataFrame) -> None:
+def _register_views(silver: SilverLayer, deliveries: DataFrame, dividends: DataFrame, companies: DataFrame) -> None:
     bars = silver.prices.read()
     taxonomy = dimensions.Taxonomy(silver.sectors.read(), silver.sub_sectors.read())
     # The names under which SQL notebooks find the stage's inputs and intermediate results.
     views = {
-        "stock_data_table": bars,
-        "dividend_data_table": silver.dividends.read(),
+        "stock_data_table": deliveries,
+        "dividend_data_table": dividends,
         "basic_company_data": companies,
+        "stock_data_fact": bars,
         "log_returns": prices.bar_returns(bars),
         "valid_log_returns": prices.log_returns(bars),
         "volatility": silver.yearly_summary.read().filter("return_count > 0").select(*YEAR_KEY, "volatility"),

@@ -60,6 +60,10 @@ class Taxonomy:
         keyed = companies.join(self.sectors, "sector", "left").join(self.sub_sectors, "sub_sector", "left")
         return keyed.select(*schemas.COMPANY_DIMENSION)
 
+    def named_companies(self, keyed: DataFrame) -> DataFrame:
+        """Rows of the company dimension with the names beside their keys."""
+        return keyed.join(self.sectors, "sector_id", "left").join(self.sub_sectors, "sub_sector_id", "left")
+
 
 def taxonomy(companies: DataFrame, sub_sector_offset: int = SUB_SECTOR_ID_OFFSET) -> Taxonomy:
     """Number the sectors from 1 and the sub-sectors from the offset plus 1, in the order of their names."""
@@ -74,11 +78,15 @@ def taxonomy(companies: DataFrame, sub_sector_offset: int = SUB_SECTOR_ID_OFFSET
 
 
 def new_dimension_rows(stored: DataFrame, names: DataFrame, offset: int) -> DataFrame:
-    """Rows for the names that a dimension of key and name lacks, numbered on from its greatest key, or the offset."""
+    """Rows for the names that a dimension of key and name lacks, numbered on from its greatest key, or the offset.
+
+    A missing name comes last here, so that the keys of real names do not depend on whether it is new too.
+    """
     key, name = stored.columns
     unseen = names.select(name).subtract(stored.select(name))
     last_key = stored.select(F.coalesce(F.max(key), F.lit(offset))).scalar()
-    return with_serial_number(unseen, [name], key).select((F.col(key) + last_key).cast("int").alias(key), name)
+    numbered = with_serial_number(unseen.withColumn("is_missing", F.col(name).isNull()), ["is_missing", name], key)
+    return numbered.select((F.col(key) + last_key).cast("int").alias(key), name)
 
 
 def with_calendar_parts(rows: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ fetch can make up a large part of the table. A *bar* is the newest delivery of a
 reduced to bars, a ticker has at most one row per calendar day, which is what makes windows over a ticker safe.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerlake.functions.numeric import finite, log_ratio
@@ -36,8 +38,8 @@ def with_finite_prices(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in ("open_price", "close_price")})
 
 
-def _is_newest() -> Column:
-    return ~F.lead("trade_date").over(delivery_series()).eqNullSafe(F.col("trade_date"))
+def _kept(marked: DataFrame) -> DataFrame:
+    return with_finite_prices(marked.filter("is_newest")).select(*schemas.BARS)
 
 
 @dataclass(frozen=True)
@@ -48,29 +50,37 @@ class SplitDeliveries:
     often_fetched: DataFrame
 
     def bars(self) -> DataFrame:
-        """The newest delivery of each ticker and day, even where it blanks values that an earlier one had.
+        """The newest delivery of each ticker and day, even where it blanks values that an earlier one had."""
+        return _kept(self._marked())
+
+    @contextmanager
+    def sorted_out(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The bars, and the superseded and repeated deliveries, from one shuffle whose result is cached meanwhile.
+
+        The second has a row for each fetch of a bar, with the `row_count` of its copies that were not kept.
+        """
+        copies = F.count("*").alias("row_count")
+        newest = self.often_fetched.groupBy(*BAR_KEY).agg(F.max("fetched_at").alias("newest"))
+        fetches = self.often_fetched.groupBy(*schemas.DELIVERIES).agg(copies).join(newest, list(BAR_KEY))
+        unused = F.col("row_count") - (F.col("fetched_at") == F.col("newest")).cast("int")
+        thinned_out = fetches.select(*schemas.DELIVERIES, unused.alias("row_count")).filter("row_count > 0")
+        marked = self._marked().persist()
+        try:
+            passed_over = marked.filter(~F.col("is_newest")).groupBy(*schemas.DELIVERIES).agg(copies)
+            yield _kept(marked), passed_over.unionByName(thinned_out)
+        finally:
+            marked.unpersist()
+
+    def _marked(self) -> DataFrame:
+        """The deliveries with `is_newest`, of an often fetched ticker only those for which it holds.
 
         Only often fetched tickers are aggregated before the shuffle by ticker. All others lose their few extra rows
         after it, in the sort that `ticker_series` needs anyway, which spares nearly the whole table a second shuffle.
         """
         newest = (F.max_by(name, "fetched_at").alias(name) for name in (*_VALUES, "fetched_at"))
         bounded = self.ordinary.unionByName(self.often_fetched.groupBy(*BAR_KEY).agg(*newest))
-        kept = bounded.withColumn("is_newest", _is_newest()).filter("is_newest")
-        return with_finite_prices(kept).select(*schemas.BARS)
-
-    def set_aside(self) -> DataFrame:
-        """The superseded and repeated deliveries, each row standing for `row_count` of them.
-
-        Equal values of an often fetched bar are listed once, under their last fetch, and are not copied out one by one.
-        """
-        versions = self.often_fetched.groupBy(*schemas.BARS).agg(
-            F.max("fetched_at").alias("fetched_at"), F.count("*").alias("row_count")
-        )
-        newest = versions.groupBy(*BAR_KEY).agg(F.max("fetched_at").alias("newest"))
-        counted = versions.join(newest, list(BAR_KEY)).withColumn("is_newest", F.col("fetched_at") == F.col("newest"))
-        single = self.ordinary.withColumns({"row_count": F.lit(1), "is_newest": _is_newest()})
-        unused = (F.col("row_count") - F.col("is_newest").cast("int")).alias("row_count")
-        return single.unionByName(counted.drop("newest")).select(*schemas.DELIVERIES, unused).filter("row_count > 0")
+        is_newest = ~F.lead("trade_date").over(delivery_series()).eqNullSafe(F.col("trade_date"))
+        return bounded.withColumn("is_newest", is_newest)
 
 
 def split_deliveries(deliveries: DataFrame, max_rows: int = MAX_DELIVERIES_PER_WINDOW) -> SplitDeliveries:

@@ -18,13 +18,9 @@ from tickerlake.sources.workspace import materialize
 def stock_fact(spark: SparkSession, data_dir: str, silver_root: str | None = None) -> DataFrame:
     """Write the price fact with one bar per ticker and day, and beside it the superseded and repeated rows."""
     silver = SilverLayer.for_output(spark, silver_root, data_dir)
-    deliveries = prices.split_deliveries(STOCK_BARS.read(spark, data_dir))
-    bars, _ = side_by_side(
-        spark,
-        lambda: silver.prices.overwrite(deliveries.bars()),
-        lambda: silver.unused_deliveries.overwrite(deliveries.set_aside()),
-    )
-    return bars
+    with prices.split_deliveries(STOCK_BARS.read(spark, data_dir)).sorted_out() as (bars, unused):
+        writes = lambda: silver.prices.overwrite(bars), lambda: silver.unused_deliveries.overwrite(unused)
+        return side_by_side(spark, *writes)[0]
 
 
 def dividend_fact(spark: SparkSession, data_dir: str, silver_root: str | None = None) -> DataFrame:
@@ -114,9 +110,9 @@ def company_dimension(spark: SparkSession, data_dir: str, silver_root: str | Non
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str, silver_root: str | None = None) -> DataFrame:
-    """Write the calendar attributes of every date in the prices."""
+    """Write the calendar attributes of every date in the prices, and show them in date order."""
     silver = SilverLayer.for_output(spark, silver_root, data_dir)
-    return silver.calendar.overwrite(dimensions.calendar(STOCK_BARS.read(spark, data_dir)))
+    return silver.calendar.overwrite(dimensions.calendar(STOCK_BARS.read(spark, data_dir))).orderBy("trade_date")
 
 
 def ticker_dimension(spark: SparkSession, data_dir: str, silver_root: str | None = None) -> DataFrame:

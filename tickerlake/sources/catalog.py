@@ -1,7 +1,9 @@
 """Schemas, views and external tables in the session's catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from tickerlake.errors import ForeignTable
 from tickerlake.sources import files
 from tickerlake.sources.tables import WRITE_OPTIONS, ParquetTable
 
@@ -23,13 +25,19 @@ def create_folder_view(name: str, table: ParquetTable) -> None:
     table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.{folder}")
 
 
-def create_external_table(name: str, location: str, rows: DataFrame) -> None:
-    """Write the rows to the location as snappy-compressed Parquet and register them, replacing any such table."""
-    path = files.qualified(rows.sparkSession, location)
-    rows.write.format("parquet").options(**WRITE_OPTIONS, path=path).mode("overwrite").saveAsTable(name)
-
-
-def attach_external_table(spark: SparkSession, name: str, location: str) -> None:
-    """Register Parquet files that are already there, unless the name is known."""
+def location_of(spark: SparkSession, name: str) -> str | None:
+    """Where the table of that name has its files: None if the name is free, and '' for a view."""
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, files.qualified(spark, location), "parquet")
+        return None
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return details.get("Location", "") and files.qualified(spark, details["Location"])
+
+
+def create_external_table(spark: SparkSession, name: str, location: str, schema: StructType | None = None) -> None:
+    """Give the name to the Parquet files under the location. Partition folders add no columns to the table."""
+    if location_of(spark, name) is not None:
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ForeignTable(f"{name} is not an external table, and replacing it would lose it for good")
+        spark.sql(f"DROP TABLE {name}")
+    path, compression = files.qualified(spark, location), WRITE_OPTIONS["compression"]
+    spark.catalog.createTable(name, path, "parquet", schema, compression=compression, recursiveFileLookup="true")

@@ -1,4 +1,4 @@
-"""The seven input tables: four kinds of landed fetches and the three bronze tables.
+"""The input tables: four kinds of landed fetches and the three bronze tables.
 
 A table lies in its input folder as `<name>.parquet`, which may be one file or a folder of files. A bronze table is
 also found under the name that the extraction stage gives it, so a bronze root serves as an input folder too.
@@ -7,9 +7,10 @@ also found under the name that the extraction stage gives it, so a bronze root s
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.errors import MissingInput
 from tickerlake.sources import files, schemas
 
 # Column names common in exports of market data, and what the lake calls them.
@@ -36,23 +37,29 @@ class InputTable:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """All of the table's files under the declared schema. Stored column names may be in any case."""
         path = self.path(spark, folder)
-        if path.endswith(".parquet") and spark.conf.get("spark.sql.caseSensitive") == "false":
-            return spark.read.schema(schemas.ddl(self.schema)).parquet(path).select(*self.schema)
-        return self._read_conformed(spark, path)
+        stored, columns = self._conformed(spark, path)
+        return spark.read.schema(schemas.ddl(stored)).parquet(path).select(*columns)
 
     def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as they arrive, under the declared schema."""
-        reader = spark.readStream.schema(schemas.ddl(self.schema))
+        """The same rows as their files arrive. The table must be there, if only as an empty folder."""
+        path = self.path(spark, folder)
+        if not files.exists(spark, path):
+            raise MissingInput(f"{folder} has no {self.name} table")
+        stored, columns = self._conformed(spark, path)
+        reader = spark.readStream.schema(schemas.ddl(stored)).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Spark would skip files stamped over a week before the newest one seen, but no delivery is too late here.
         reader = reader.option("maxFileAge", "36500d")
         # The file source takes a folder or a pattern but no single file, so the name is given as a pattern.
-        literal_folder = _GLOB_CHARACTER.sub(r"\\\g<0>", str(folder))
-        return reader.parquet(files.join(literal_folder, f"{{{self.name}.parquet}}")).select(*self.schema)
-
-    def _read_conformed(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read files whose columns may be spelled like 'Close' or 'Dividend Date', or be missing."""
+        parent, _, name = _GLOB_CHARACTER.sub(r"\\\g<0>", path).rpartition("/")
+        return reader.parquet(f"{parent}/{{{name}}}").select(*columns)
+
+    def _conformed(self, spark: SparkSession, path: str) -> tuple[schemas.Schema, list[Column]]:
+        """What to ask of files whose columns may be spelled like 'Close' or be missing, and the table's columns."""
+        is_named_as_declared = path.endswith(".parquet") and spark.conf.get("spark.sql.caseSensitive") == "false"
+        if is_named_as_declared or not files.child_names(spark, path):
+            return self.schema, list(map(F.col, self.schema))
         stored = {_lake_name(name): (name, data_type) for name, data_type in spark.read.parquet(path).dtypes}
         requested, columns = {}, {}
         for name, declared in self.schema.items():
@@ -62,8 +69,7 @@ class InputTable:
             columns[name] = F.col(f"`{stored_name}`").try_cast(declared)
         if {"fetched_at", "trade_date"} <= columns.keys():
             columns["fetched_at"] = F.coalesce(columns["fetched_at"], columns["trade_date"])
-        rows = spark.read.schema(schemas.ddl(requested)).parquet(path)
-        return rows.select(*(column.alias(name) for name, column in columns.items()))
+        return requested, [column.alias(name) for name, column in columns.items()]
 
 
 def _lake_name(stored_name: str) -> str:
@@ -76,6 +82,8 @@ PRICE_DOWNLOADS = InputTable("price_downloads", schemas.PRICE_DOWNLOADS)
 COMPANY_PROFILES = InputTable("company_profiles", schemas.COMPANY_PROFILES)
 DIVIDEND_HISTORIES = InputTable("dividend_histories", schemas.DIVIDEND_HISTORIES)
 LANDED = (LISTING_PAGES, PRICE_DOWNLOADS, COMPANY_PROFILES, DIVIDEND_HISTORIES)
+# Further histories of symbols that have stored payments. Only merges read them, and a folder may do without.
+DIVIDEND_REFETCHES = InputTable("dividend_refetches", schemas.DIVIDEND_HISTORIES)
 
 STOCK_BARS = InputTable("stock_bars", schemas.DELIVERIES, "stock_data")
 DIVIDEND_PAYMENTS = InputTable("dividend_payments", schemas.DIVIDEND_PAYMENTS, "dividend_data")

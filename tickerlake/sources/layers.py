@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tickerlake.errors import IncompleteOutput
 from tickerlake.sources import files, inputs, schemas
-from tickerlake.sources.tables import BY_TRADING_YEAR, BY_YEAR, ParquetTable, Partitioning
+from tickerlake.sources.tables import BY_SYMBOL, BY_YEAR, TRADING_YEAR, UNPARTITIONED, ParquetTable, Partitioning
 from tickerlake.sources.workspace import new_folder
 
 BAR_KEY = ("ticker", "trade_date")
@@ -16,6 +16,8 @@ YEAR_KEY = ("ticker", "year")
 FACTS = "Facts"
 DIMENSIONS = "Dimensions"
 SUPPORT = "Support"
+LANDED_PRICES = Partitioning(TRADING_YEAR, "ticker")
+PRICE_FACT = Partitioning(TRADING_YEAR, "ticker", gathered=False)
 
 _FINISHED = "finished:"
 
@@ -36,7 +38,7 @@ class Layer:
         return cls(spark, root or new_folder(spark))
 
     def table(
-        self, folder: str, schema: schemas.Schema, key: tuple[str, ...] = (), partitioning: Partitioning | None = None
+        self, folder: str, schema: schemas.Schema, key: tuple[str, ...] = (), partitioning: Partitioning = UNPARTITIONED
     ) -> ParquetTable:
         return ParquetTable(self.spark, files.join(self.root, folder), schema, key, partitioning)
 
@@ -58,11 +60,14 @@ class Layer:
 
 
 class BronzeLayer(Layer):
-    """The three tables that the extraction writes, and its quarantine."""
+    """The three tables that the extraction writes, and its quarantine.
+
+    Each bar keeps the download that it came from, so that the landing stream can carry on in the same table.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.prices = self.table(inputs.STOCK_BARS.bronze_folder, schemas.BARS, BAR_KEY)
+        self.prices = self.table(inputs.STOCK_BARS.bronze_folder, schemas.LANDED_BARS, BAR_KEY, LANDED_PRICES)
         self.companies = self.table(inputs.COMPANY_FACTS.bronze_folder, schemas.COMPANY_FACTS, ("symbol",))
         self.dividends = self.table(inputs.DIVIDEND_PAYMENTS.bronze_folder, schemas.DIVIDEND_PAYMENTS)
 
@@ -76,15 +81,19 @@ class SilverLayer(Layer):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.prices = self.table(f"{FACTS}/stock_data_fact", schemas.BARS, BAR_KEY, BY_TRADING_YEAR)
-        self.dividends = self.table(f"{FACTS}/dividend_data_fact", schemas.DIVIDEND_FACT)
+        self.prices = self.table(f"{FACTS}/stock_data_fact", schemas.BARS, BAR_KEY, PRICE_FACT)
+        self.dividends = self.table(f"{FACTS}/dividend_data_fact", schemas.DIVIDEND_FACT, partitioning=BY_SYMBOL)
         self.volatility = self.table(f"{FACTS}/annual_volatility_fact", schemas.ANNUAL_VOLATILITY, YEAR_KEY, BY_YEAR)
         self.tsr = self.table(f"{FACTS}/annual_tsr_fact", schemas.ANNUAL_TSR, YEAR_KEY, BY_YEAR)
 
         self.sectors = self.table(f"{DIMENSIONS}/Sector_dimension", schemas.SECTORS)
         self.sub_sectors = self.table(f"{DIMENSIONS}/Sub_Sector_dimension", schemas.SUB_SECTORS)
-        self.bridge = self.table(f"{DIMENSIONS}/Sector_Sub_Sector_ID_Combination_dimension", schemas.SECTOR_BRIDGE)
-        self.companies = self.table(f"{DIMENSIONS}/basic_company_data_transformed_dimension", schemas.COMPANY_DIMENSION)
+        self.bridge = self.table(
+            f"{DIMENSIONS}/Sector_Sub_Sector_ID_Combination_dimension", schemas.SECTOR_BRIDGE, (*schemas.SECTOR_BRIDGE,)
+        )
+        self.companies = self.table(
+            f"{DIMENSIONS}/basic_company_data_transformed_dimension", schemas.COMPANY_DIMENSION, ("symbol",)
+        )
         self.calendar = self.table(f"{DIMENSIONS}/calendar_dimension", schemas.CALENDAR, ("trade_date",))
         self.tickers = self.table(f"{DIMENSIONS}/ticker_dimension", schemas.TICKERS)
         self.company_history = self.table(f"{DIMENSIONS}/company_history_dimension", schemas.COMPANY_HISTORY)

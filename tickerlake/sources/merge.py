@@ -5,39 +5,38 @@ with what is stored, so running it again, after a success or a stop at any point
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.operators.changes import CHANGE_TYPE, INSERTED, differences, with_changes_applied
+from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.sources.tables import ParquetTable
 from tickerlake.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def partitions_of(table: ParquetTable, rows: DataFrame) -> list[int]:
-    """The table's partitions that the rows fall into: at most one number per calendar month."""
-    if not table.partitioning:
-        return [0]
-    return [row[0] for row in rows.select(table.partition).distinct().collect()]
-
-
 def pending_changes(table: ParquetTable, incoming: DataFrame, newer_by: Sequence[str] = ()) -> DataFrame:
-    """The incoming rows that would insert or update a row, compared with only the partitions they fall into."""
+    """The incoming rows that would insert or update a row.
+
+    Only the partitions that they fall into are read, and in a bucketed table only their own tickers are compared.
+    """
     table.recover()
     incoming = materialize(incoming.select(*table.schema))
-    stored = table.read(partitions_of(table, incoming))
+    stored = table.read(table.partitions_of(incoming))
+    if column := table.partitioning.bucketed_by:
+        stored = stored.join(broadcast_if_few(incoming.select(column).distinct()), column, "left_semi")
     return materialize(differences(stored, incoming, table.key, newer_by=newer_by))
 
 
 def apply_changes(table: ParquetTable, changes: DataFrame) -> None:
     """Store changes that have been materialized, so that they no longer depend on the table's files."""
-    only_inserts = F.bool_and(F.col(CHANGE_TYPE) == INSERTED)
-    touched = changes.groupBy(table.partition.cast("bigint")).agg(only_inserts).collect()
-    rewritten = [partition for partition, appendable in touched if not appendable]
-    is_rewritten = table.partition.isin(rewritten)
+    partition, only_inserts = table.partition(), F.bool_and(F.col(CHANGE_TYPE) == INSERTED)
+    touched = changes.groupBy(partition).agg(only_inserts).collect()
+    rewritten = [name for name, appendable in touched if not appendable]
+    is_rewritten = partition.isin(rewritten)
     if rewritten:
         merged = with_changes_applied(table.read(rewritten), changes.filter(is_rewritten), table.key)
         table.replace_partitions(rewritten, merged)
@@ -54,12 +53,20 @@ def upsert(table: ParquetTable, incoming: DataFrame, newer_by: Sequence[str] = (
         apply_changes(table, pending_changes(table, incoming, newer_by))
 
 
-def synchronise(table: ParquetTable, fresh: DataFrame, scope: Callable[[DataFrame], DataFrame]) -> None:
-    """Make the stored rows that `scope` selects equal to `fresh`, deleting the rest of them. Other rows stay."""
+def synchronise(
+    table: ParquetTable,
+    fresh: DataFrame,
+    scope: Callable[[DataFrame], DataFrame] = lambda all_rows: all_rows,
+    partitions: Collection[str] | None = None,
+) -> None:
+    """Make the stored rows that `scope` selects equal to `fresh`, deleting the rest of them. Other rows stay.
+
+    If the scope is known to lie within some `partitions`, no others are read.
+    """
     if _is_new(table):
         table.overwrite(fresh)
     else:
-        changes = differences(scope(table.read()), fresh, table.key, delete_missing=True)
+        changes = differences(scope(table.read(partitions)), fresh, table.key, delete_missing=True)
         apply_changes(table, materialize(changes))
 
 

@@ -35,6 +35,7 @@ BARS = {
     "volume": "bigint",
 }
 DELIVERIES = {**BARS, "fetched_at": "timestamp_ntz"}
+LANDED_BARS = {**DELIVERIES, "download_id": "bigint"}
 DIVIDEND_PAYMENTS = {"symbol": "string", "dividend_date": "string", "dividend_amount": "double"}
 COMPANIES = {
     "symbol": "string",

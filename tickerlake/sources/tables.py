@@ -1,11 +1,13 @@
-"""A table of the lake: a plain Parquet folder with a declared schema, optionally partitioned by month or year.
+"""A table of the lake: a plain Parquet folder with a declared schema, optionally in partitions by period and ticker.
 
 Any engine can read the folder. One job at a time may write it.
 """
 
+import hashlib
 import json
 import logging
 import random
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -19,37 +21,73 @@ log = logging.getLogger(__name__)
 
 WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The session setting for the number of buckets that a table gets when it is written anew.
+BUCKETS_SETTING = "spark.tickerlake.buckets"
+DEFAULT_BUCKETS = 8
+
+_BUCKET_PREFIX = "bucket_of_"
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """An integer partition column and the SQL expression that derives it from a row.
+    """Folders by a period, given as a column name and its SQL expression, and within those by a hash of a column.
 
+    A bucket's folder is named like `bucket_of_8=3`, so a stored table itself tells a merge how many buckets it has.
     With `gathered`, rows are shuffled into few, evenly sized files per partition. Without, every task writes its own
-    file into each partition, which suits a large table that has few partitions.
+    files, which suits rows that come out of a shuffle by the bucketed column.
     """
 
-    column: str
-    expression: str
+    period: tuple[str, str] | None = None
+    bucketed_by: str | None = None
     gathered: bool = True
 
+    def columns(self, buckets: int) -> dict[str, Column]:
+        columns = {self.period[0]: F.expr(self.period[1])} if self.period else {}
+        if self.bucketed_by:
+            columns[f"{_BUCKET_PREFIX}{buckets}"] = F.pmod(F.hash(self.bucketed_by), F.lit(buckets))
+        return columns
+
+    @property
+    def depth(self) -> int:
+        return bool(self.period) + bool(self.bucketed_by)
 
-BY_YEAR = Partitioning("year", "year")
-BY_TRADING_YEAR = Partitioning("trade_year", "year(trade_date)", gathered=False)
-BY_TRADING_MONTH = Partitioning("trade_month", "year(trade_date) * 100 + month(trade_date)")
+
+UNPARTITIONED = Partitioning(gathered=False)
+BY_YEAR = Partitioning(("year", "year"))
+BY_SYMBOL = Partitioning(bucketed_by="symbol")
+BY_TICKER = Partitioning(bucketed_by="ticker")
+TRADING_YEAR = "trade_year", "year(trade_date)"
+TRADING_MONTH = "trade_month", "year(trade_date) * 100 + month(trade_date)"
 
 
 @dataclass(frozen=True)
 class ParquetTable:
+    """A partition is known by its folder within the table. An unpartitioned table has the single partition ''."""
+
     spark: SparkSession
     path: str
     schema: schemas.Schema
     key: tuple[str, ...] = ()
-    partitioning: Partitioning | None = None
+    partitioning: Partitioning = UNPARTITIONED
 
-    @property
     def partition(self) -> Column:
-        """A row's partition. An unpartitioned table counts as having the single partition 0."""
-        return F.expr(self.partitioning.expression) if self.partitioning else F.lit(0)
+        """The partition that a row belongs in."""
+        columns = self._partition_columns(self.path)
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in columns.items()))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows belong in: at most one for each calendar month and bucket."""
+        if not self.partitioning.depth:
+            return [""]
+        return [row[0] for row in rows.select(self.partition()).distinct().collect()]
+
+    def versions(self) -> dict[str, str]:
+        """For each stored partition, a digest of its file names, which are new with every write."""
+        names = defaultdict(list)
+        for file in sorted(self.read().inputFiles()):
+            *folders, name = file.split("/")[-self.partitioning.depth - 1 :]
+            names["/".join(folders)].append(name)
+        return {partition: hashlib.sha256(" ".join(own).encode()).hexdigest() for partition, own in names.items()}
 
     def is_written(self) -> bool:
         return files.exists(self.spark, files.join(self.path, "_SUCCESS"))
@@ -60,59 +98,58 @@ class ParquetTable:
         if not self.is_written():
             raise IncompleteOutput(f"{self.path} is missing or only half written")
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows. If partitions are named, the folders of all others are not even listed."""
         self.require_complete()
-        folders = [self.path]
-        if partitions is not None and self.partitioning:
-            folders = [self._partition_folder(number) for number in self._partitions_in(self.path) & set(partitions)]
-        return self._scan(self.path, folders).select(*self.schema) if folders else self.no_rows()
+        folders = [""] if partitions is None else self._existing(self.path, partitions)
+        return self._scan(self.path, folders)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table with rows that do not derive from it, and return them as stored."""
         self.recover()
-        writer = self._writer(self._arranged(rows)).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self.path)
-        if self.partitioning and not self._partitions_in(self.path):
+        columns = self.partitioning.columns(self._new_bucket_count())
+        self._writer(rows, columns).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        if not self.has_data_files():
             # Readers that infer the schema need one data file even when there are no rows.
-            self._empty_partition(0)
+            self._empty_partition("/".join(f"{name}=0" for name in columns))
         log.info("wrote %s", self.path)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
         # An attempt number of its own keeps the commit from adopting task output that a killed writer left behind.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(self._arranged(rows)).mode("append")
+        writer = self._writer(rows, self._partition_columns(self.path), gather=True).mode("append")
         writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
 
+    def overwrite_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Replace whole partitions with rows that do not derive from the table. After a stop, do it again."""
+        emptied = set(partitions) - set(self.partitions_of(rows))
+        self._swap_in(self._writer(rows, self._partition_columns(self.path)), emptied)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Replace an unpartitioned table in the safe way of `replace_partitions`."""
-        self.replace_partitions([0], rows)
+        self.replace_partitions([""], rows)
 
-    def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Replace whole partitions with rows that may derive from the table itself.
 
         The rows are first written to a journal beside the table. A stop before they are complete leaves the table
         untouched, and after that point `recover` finishes the work from the journal, so no stored row can be lost.
         """
         entry = files.OwnFolder(self.spark, self._journal)
-        self._writer(self._arranged(rows)).parquet(files.join(entry.path, "rows"))
+        self._writer(rows, self._partition_columns(self.path), gather=True).parquet(files.join(entry.path, "rows"))
         files.write_text(self.spark, files.join(entry.path, "pending"), json.dumps(sorted(partitions)))
         self._apply(entry.path, partitions)
         entry.remove()
 
     def recover(self) -> None:
-        """Finish a replacement that an earlier run left half done."""
+        """Finish a replacement that an earlier run left half done. That run's folder is left for its owner to clear."""
         for entry, partitions in self._unfinished_replacements().items():
-            log.warning("completing an interrupted merge into %s from %s", self.path, entry)
             self._apply(entry, partitions)
+            log.warning("completed an interrupted merge into %s; %s is no longer needed", self.path, entry)
 
     def has_data_files(self) -> bool:
-        """Whether anything is stored yet. A folder that is not partitioned like this table is refused."""
-        names = [name for name in files.child_names(self.spark, self.path) if not name.startswith(("_", "."))]
-        if self.partitioning and not all(name.startswith(f"{self.partitioning.column}=") for name in names):
-            raise ValueError(f"{self.path} is not partitioned by {self.partitioning.column}")
-        return bool(names)
+        return bool(self._entries(self.path))
 
     def no_rows(self) -> DataFrame:
         columns = (F.lit(None).cast(data_type).alias(name) for name, data_type in self.schema.items())
@@ -122,43 +159,72 @@ class ParquetTable:
     def _journal(self) -> str:
         return f"{self.path}.journal"
 
-    def _unfinished_replacements(self) -> dict[str, list[int]]:
+    def _unfinished_replacements(self) -> dict[str, list[str]]:
         entries = (files.join(self._journal, name) for name in files.child_names(self.spark, self._journal))
         pending = {entry: files.read_text(self.spark, files.join(entry, "pending")) for entry in entries}
         return {entry: json.loads(partitions) for entry, partitions in pending.items() if partitions}
 
-    def _apply(self, entry: str, partitions: Collection[int]) -> None:
+    def _apply(self, entry: str, partitions: Collection[str]) -> None:
         staged = files.join(entry, "rows")
-        writer = self._writer(self._scan(staged, [staged])).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic" if self.partitioning else "static").parquet(self.path)
-        if self.partitioning:
-            for emptied in set(partitions) - self._partitions_in(staged):
-                self._empty_partition(emptied)
+        writer = self._writer(self._scan(staged, [""]), self._partition_columns(staged), gather=False)
+        self._swap_in(writer, set(partitions) - set(self._existing(staged, partitions)))
         files.write_text(self.spark, files.join(entry, "pending"), "")
 
-    def _scan(self, root: str, folders: list[str]) -> DataFrame:
-        stored = {**self.schema, self.partitioning.column: "int"} if self.partitioning else self.schema
-        return self.spark.read.schema(schemas.ddl(stored)).option("basePath", root).parquet(*folders)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in their declared types, and the partition column if there is one."""
-        rows = rows.select(*(F.col(name).cast(data_type) for name, data_type in self.schema.items()))
-        if not self.partitioning:
-            return rows
-        rows = rows.withColumn(self.partitioning.column, self.partition)
-        return rows.hint("rebalance", self.partitioning.column) if self.partitioning.gathered else rows
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.options(**WRITE_OPTIONS)
-        return writer.partitionBy(self.partitioning.column) if self.partitioning else writer
-
-    def _partitions_in(self, folder: str) -> set[int]:
-        prefix = f"{self.partitioning.column}="
-        names = files.child_names(self.spark, folder)
-        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+    def _swap_in(self, writer: DataFrameWriter, emptied: Collection[str]) -> None:
+        mode = "dynamic" if self.partitioning.depth else "static"
+        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+        for partition in emptied:
+            self._empty_partition(partition)
 
-    def _partition_folder(self, partition: int) -> str:
-        return files.join(self.path, f"{self.partitioning.column}={partition}")
+    def _scan(self, root: str, partitions: list[str]) -> DataFrame:
+        if not partitions:
+            return self.no_rows()
+        reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", root)
+        return reader.parquet(*(files.join(root, partition) for partition in partitions)).select(*self.schema)
 
-    def _empty_partition(self, partition: int) -> None:
-        self.no_rows().drop(self.partitioning.column).write.mode("overwrite").parquet(self._partition_folder(partition))
+    def _writer(self, rows: DataFrame, columns: dict[str, Column], gather: bool | None = None) -> DataFrameWriter:
+        """A writer of the declared columns in their declared types, into the folders of the partition columns."""
+        rows = rows.select(*(F.col(name).cast(data_type) for name, data_type in self.schema.items()))
+        if not columns:
+            return rows.write.options(**WRITE_OPTIONS)
+        rows = rows.withColumns(columns)
+        if self.partitioning.gathered if gather is None else gather:
+            rows = rows.hint("rebalance", *columns)
+        return rows.write.options(**WRITE_OPTIONS).partitionBy(*columns)
+
+    def _partition_columns(self, root: str) -> dict[str, Column]:
+        """The partition columns of what is stored under `root`. A folder that is laid out otherwise is refused."""
+        if not self.partitioning.depth:
+            return {}
+        stored = self._first_names(root, self.partitioning.depth)
+        count = stored[-1].removeprefix(_BUCKET_PREFIX) if stored else ""
+        columns = self.partitioning.columns(int(count) if count.isdigit() else self._new_bucket_count())
+        if stored and stored != list(columns):
+            raise ValueError(f"{root} is not partitioned by {' and '.join(columns)}; write it anew")
+        return columns
+
+    def _first_names(self, folder: str, depth: int) -> list[str]:
+        """The column names on the way down to the first partition, none if there is no partition."""
+        for entry in self._entries(folder):
+            if depth == 1:
+                return [entry.partition("=")[0]]
+            if deeper := self._first_names(files.join(folder, entry), depth - 1):
+                return [entry.partition("=")[0], *deeper]
+        return []
+
+    def _new_bucket_count(self) -> int:
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def _entries(self, folder: str) -> list[str]:
+        return [name for name in files.child_names(self.spark, folder) if not name.startswith(("_", "."))]
+
+    def _existing(self, root: str, partitions: Collection[str]) -> list[str]:
+        """Those of the partitions that have a folder, from one listing for each period."""
+        periods = {partition.rpartition("/")[0] for partition in partitions}
+        listed = {period: self._entries(files.join(root, period)) for period in periods}
+        stored = {f"{period}/{name}".lstrip("/") for period, names in listed.items() for name in names}
+        return sorted(set(partitions) & (stored | {""}))
+
+    def _empty_partition(self, partition: str) -> None:
+        in_folder_names = (folder.partition("=")[0] for folder in partition.split("/"))
+        self.no_rows().drop(*in_folder_names).write.mode("overwrite").parquet(files.join(self.path, partition))

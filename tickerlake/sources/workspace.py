@@ -29,6 +29,11 @@ def new_folder(spark: SparkSession) -> str:
     return files.join(shared_folder(spark), "tickerlake", uuid.uuid4().hex)
 
 
+def is_one_off(path: str) -> bool:
+    """Whether the path lies in a folder from `new_folder`, and so is no part of a lake that lasts."""
+    return re.search(r"/tickerlake/[0-9a-f]{32}(/|$)", path) is not None
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor, and cut their lineage."""
     shared_folder(frame.sparkSession)

@@ -16,8 +16,8 @@ from tickerlake.silver.prices import with_finite_prices
 from tickerlake.silver.yearly import newest_endpoints, with_shareholder_return
 from tickerlake.sources import schemas
 from tickerlake.sources.layers import BAR_KEY, YEAR_KEY, Layer
-from tickerlake.sources.merge import partitions_of, synchronise, upsert
-from tickerlake.sources.tables import BY_TRADING_MONTH, BY_YEAR, ParquetTable, Partitioning
+from tickerlake.sources.merge import synchronise, upsert
+from tickerlake.sources.tables import BY_TICKER, BY_YEAR, TRADING_MONTH, TRADING_YEAR, ParquetTable, Partitioning
 from tickerlake.sources.workspace import materialize
 from tickerlake.streaming.job import StreamJob, merging_job
 
@@ -29,6 +29,7 @@ SECTOR_DAYS = {
     "total_volume": "bigint",
     "traded_value": "double",
 }
+SECTOR_SUBTOTALS = {"partition": "string", **SECTOR_DAYS, "total_volume": "decimal(38, 0)"}
 MONTH_MOMENTS = {
     "ticker": "string",
     "month_start": "date",
@@ -65,7 +66,7 @@ def annual_tsr(deliveries: DataFrame, payments: DataFrame, output: Layer, invest
 
 def _newest_bars(output: Layer, name: str, *values: str) -> ParquetTable:
     schema = {column: schemas.DELIVERIES[column] for column in (*BAR_KEY, *values, "fetched_at")}
-    return output.table(name, schema, BAR_KEY, BY_TRADING_MONTH)
+    return output.table(name, schema, BAR_KEY, Partitioning(TRADING_MONTH, "ticker"))
 
 
 def _keep_newest(bars: ParquetTable, deliveries: DataFrame) -> None:
@@ -75,26 +76,34 @@ def _keep_newest(bars: ParquetTable, deliveries: DataFrame) -> None:
 def sector_turnover(deliveries: DataFrame, companies: DataFrame, output: Layer) -> StreamJob:
     """Keep traded value per sector and day current.
 
-    The days that a batch mentions are summed afresh from the stored bars. Subtracting replaced values instead would
-    let rounding errors pile up, and would count a repeated batch twice.
+    The partitions of stored bars that a batch falls into are summed afresh, and its days are then put together from
+    all partitions' subtotals. Subtracting replaced values instead would let rounding errors pile up, and would count a
+    repeated batch twice.
     """
-    bars = _newest_bars(output, "sector_turnover_bars", "close_price", "volume")
-    table = output.table("sector_turnover", SECTOR_DAYS, ("sector", "trade_date"))
+    bars, key = _newest_bars(output, "sector_turnover_bars", "close_price", "volume"), ("sector", "trade_date")
+    subtotals = output.table("sector_subtotals", SECTOR_SUBTOTALS, ("partition", *key), Partitioning(TRADING_YEAR))
+    table = output.table("sector_turnover", SECTOR_DAYS, key)
 
     def merge(batch: DataFrame) -> None:
         _keep_newest(bars, batch)
-        days = materialize(batch.select("trade_date").distinct())
+        touched, days = bars.partitions_of(batch), materialize(batch.select("trade_date").distinct())
 
         def on_those_days(rows: DataFrame) -> DataFrame:
             # At most one row per calendar day.
             return rows.join(F.broadcast(days), "trade_date", "left_semi")
 
-        counted = with_company(traded(on_those_days(bars.read(partitions_of(bars, days)))), companies, "sector")
-        totals = counted.groupBy("sector", "trade_date").agg(
+        counted = with_company(traded(bars.read(touched)), companies, "sector")
+        fresh = counted.groupBy(bars.partition().alias("partition"), *key).agg(
             F.count("*").alias("ticker_count"),
-            F.try_sum("volume").alias("total_volume"),
+            F.sum(F.col("volume").cast(SECTOR_SUBTOTALS["total_volume"])).alias("total_volume"),
             F.sum(traded_value()).alias("traded_value"),
         )
+        synchronise(subtotals, fresh, lambda rows: rows.filter(F.col("partition").isin(touched)))
+        totals = on_those_days(subtotals.read()).groupBy(*key).agg(
+            F.sum("ticker_count").alias("ticker_count"),
+            F.sum("total_volume").try_cast("bigint").alias("total_volume"),
+            F.sum("traded_value").alias("traded_value"),
+        )
         synchronise(table, totals, on_those_days)
 
     return merging_job(deliveries, output, table, merge)
@@ -103,23 +112,24 @@ def sector_turnover(deliveries: DataFrame, companies: DataFrame, output: Layer)
 def yearly_volatility(deliveries: DataFrame, output: Layer) -> StreamJob:
     """Keep volatility per ticker and year current, the running year included.
 
-    A batch rereads the bars of only the months that it touches and stores their moments. The years of its tickers are
-    then put together from the monthly moments, so a late bar reaches the next bar's return in whichever year that is.
+    A batch rereads the bars of only the partitions that it touches and stores their monthly moments. The years of its
+    tickers are then put together from these, so a late bar reaches the next bar's return in whichever year that is.
     """
     bars = _newest_bars(output, "yearly_volatility_bars", "close_price")
-    by_year = Partitioning("year", "year(month_start)")
-    months = output.table("yearly_volatility_months", MONTH_MOMENTS, ("ticker", "month_start"), by_year)
-    table = output.table("yearly_volatility", RUNNING_VOLATILITY, YEAR_KEY, BY_YEAR)
+    months = output.table("yearly_volatility_months", MONTH_MOMENTS, ("ticker", "month_start"), BY_TICKER)
+    table = output.table("yearly_volatility", RUNNING_VOLATILITY, YEAR_KEY, BY_TICKER)
 
     def merge(batch: DataFrame) -> None:
         _keep_newest(bars, batch)
-        tickers = broadcast_if_few(materialize(batch.select("ticker").distinct()))
+        tickers = materialize(batch.select("ticker").distinct())
+        wanted = broadcast_if_few(tickers)
 
         def of_those_tickers(rows: DataFrame) -> DataFrame:
-            return rows.join(tickers, "ticker", "left_semi")
+            return rows.join(wanted, "ticker", "left_semi")
 
-        upsert(months, _month_moments(of_those_tickers(bars.read(partitions_of(bars, batch)))))
-        synchronise(table, _years_from_months(of_those_tickers(months.read())), of_those_tickers)
+        upsert(months, _month_moments(of_those_tickers(bars.read(bars.partitions_of(batch)))))
+        years = _years_from_months(of_those_tickers(months.read(months.partitions_of(tickers))))
+        synchronise(table, years, of_those_tickers, table.partitions_of(tickers))
 
     return merging_job(deliveries, output, table, merge)
 

@@ -9,20 +9,16 @@ from tickerlake.bronze.prices import DOWNLOAD_ORDER, newest_quotes
 from tickerlake.functions.dates import day_of
 from tickerlake.functions.numeric import finite
 from tickerlake.gold.metrics import with_daily_metrics
-from tickerlake.settings import DEFAULT_WINDOW
+from tickerlake.settings import DEFAULT_WINDOW, LATE_AFTER_DAYS
 from tickerlake.silver.prices import priced, with_finite_prices
-from tickerlake.sources import files, schemas
-from tickerlake.sources.inputs import STOCK_BARS
-from tickerlake.sources.layers import BAR_KEY, Layer
+from tickerlake.sources import files
+from tickerlake.sources.layers import BAR_KEY, BronzeLayer, Layer
 from tickerlake.sources.merge import upsert
-from tickerlake.sources.tables import BY_TRADING_MONTH
 from tickerlake.streaming.job import StreamJob, merging_job, progress_folder
 
 RISE_RATIO = 1.1
 FALL_RATIO = 0.9
-LATE_AFTER_DAYS = 35
 
-LANDED_BARS = {**schemas.DELIVERIES, "download_id": "bigint"}
 FETCH_HOURS = {
     "window_start": "timestamp_ntz",
     "row_count": "bigint",
@@ -32,9 +28,9 @@ FETCH_HOURS = {
 }
 
 
-def price_landing(downloads: DataFrame, output: Layer, start: date = DEFAULT_WINDOW.start) -> StreamJob:
+def price_landing(downloads: DataFrame, output: BronzeLayer, start: date = DEFAULT_WINDOW.start) -> StreamJob:
     """Upsert downloads into the bronze prices. Each bar keeps its download, so an older one cannot replace it later."""
-    table = output.table(STOCK_BARS.bronze_folder, LANDED_BARS, BAR_KEY, BY_TRADING_MONTH)
+    table = output.prices
 
     def merge(batch: DataFrame) -> None:
         upsert(table, newest_quotes(batch, start), DOWNLOAD_ORDER)

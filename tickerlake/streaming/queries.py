@@ -8,13 +8,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.settings import DEFAULT_WINDOW, INVESTMENT
+from tickerlake.settings import DEFAULT_WINDOW, INVESTMENT, LATE_AFTER_DAYS
 from tickerlake.silver.dimensions import read_companies
 from tickerlake.sources.inputs import DIVIDEND_PAYMENTS, PRICE_DOWNLOADS, STOCK_BARS
-from tickerlake.sources.layers import Layer
+from tickerlake.sources.layers import BronzeLayer, Layer
 from tickerlake.streaming import facts, prices
 
 
+def _deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    BronzeLayer(spark, data_dir).require_settled()
+    return STOCK_BARS.stream(spark, data_dir, files_per_batch)
+
+
 def stream_price_landing(
     spark: SparkSession,
     data_dir: str,
@@ -24,7 +29,7 @@ def stream_price_landing(
 ) -> DataFrame:
     """Keep the bronze price table current as downloads arrive, applying overlaps and restatements."""
     downloads = PRICE_DOWNLOADS.stream(spark, data_dir, files_per_batch)
-    job = prices.price_landing(downloads, Layer.for_output(spark, output_root, data_dir), start)
+    job = prices.price_landing(downloads, BronzeLayer.for_output(spark, output_root, data_dir), start)
     return job.catch_up().drop("download_id")
 
 
@@ -32,7 +37,7 @@ def stream_sector_turnover(
     spark: SparkSession, data_dir: str, output_root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep daily traded value per sector current while corrections replace earlier bars."""
-    deliveries = STOCK_BARS.stream(spark, data_dir, files_per_batch)
+    deliveries = _deliveries(spark, data_dir, files_per_batch)
     output = Layer.for_output(spark, output_root, data_dir)
     return facts.sector_turnover(deliveries, read_companies(spark, data_dir), output).catch_up()
 
@@ -41,7 +46,7 @@ def stream_yearly_volatility(
     spark: SparkSession, data_dir: str, output_root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep volatility per ticker and year current as late and corrected bars arrive."""
-    deliveries = STOCK_BARS.stream(spark, data_dir, files_per_batch)
+    deliveries = _deliveries(spark, data_dir, files_per_batch)
     return facts.yearly_volatility(deliveries, Layer.for_output(spark, output_root, data_dir)).catch_up()
 
 
@@ -53,7 +58,7 @@ def stream_annual_tsr(
     investment: float = INVESTMENT,
 ) -> DataFrame:
     """Keep yearly total shareholder return current from the price stream and the dividend stream."""
-    deliveries = STOCK_BARS.stream(spark, data_dir, files_per_batch)
+    deliveries = _deliveries(spark, data_dir, files_per_batch)
     payments = DIVIDEND_PAYMENTS.stream(spark, data_dir, files_per_batch)
     output = Layer.for_output(spark, output_root, data_dir)
     return facts.annual_tsr(deliveries, payments, output, investment).catch_up()
@@ -68,7 +73,7 @@ def stream_price_move_alerts(
     fall: float = prices.FALL_RATIO,
 ) -> DataFrame:
     """Raise one alert when a ticker is seen to move sharply within a day, however often the bar is fetched."""
-    deliveries = STOCK_BARS.stream(spark, data_dir, files_per_batch)
+    deliveries = _deliveries(spark, data_dir, files_per_batch)
     return prices.move_alerts(deliveries, Layer.for_output(spark, output_root, data_dir), rise, fall).catch_up()
 
 
@@ -77,8 +82,8 @@ def stream_fetch_monitor(
     data_dir: str,
     output_root: str | None = None,
     files_per_batch: int | None = None,
-    late_after_days: int = prices.LATE_AFTER_DAYS,
+    late_after_days: int = LATE_AFTER_DAYS,
 ) -> DataFrame:
     """Watch the price feed hour by hour for missing closes and late deliveries."""
-    deliveries = STOCK_BARS.stream(spark, data_dir, files_per_batch)
+    deliveries = _deliveries(spark, data_dir, files_per_batch)
     return prices.fetch_monitor(deliveries, Layer.for_output(spark, output_root, data_dir), late_after_days).catch_up()
