@@ -6,7 +6,6 @@ of the benchmark may cover, which is nothing for most. Excerpts and items are jo
 share enough of them are tiled.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
