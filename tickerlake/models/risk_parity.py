@@ -20,7 +20,9 @@ from tickerlake.analytics.vectors import all_days, dense, informative, return_ve
 from tickerlake.operators.matrices import as_lists
 from tickerlake.operators.skew import sharded_join
 from tickerlake.operators.tiles import in_blocks
-from tickerlake.sources.workspace import materialize
+from tickerlake.sources import files
+from tickerlake.sources.tables import ParquetTable
+from tickerlake.sources.workspace import materialize, shared_folder
 
 BLOCK_SIZE = 10_000
 
@@ -92,7 +94,11 @@ def _solve_in_task(index: pa.Table) -> pa.Table:
 
 
 def _solve_in_blocks(members: DataFrame) -> Iterator[DataFrame]:
-    """Step by step for all indexes together, the exposures of those that have come to their end."""
+    """Step by step for all indexes together, the exposures of those that have come to their end.
+
+    Each step is written as a table. A checkpoint would pass on the joins' size estimate, which grows out of all bounds.
+    """
+    spark, earlier = members.sparkSession, None
     active = members.select("url", "block", "ticker", "length", "unit", F.lit(1.0).alias("exposure"))
     exposure, step, largest = F.col("exposure"), F.col("step"), F.col("largest")
     along = F.aggregate(F.zip_with("unit", "direction", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
@@ -101,7 +107,11 @@ def _solve_in_blocks(members: DataFrame) -> Iterator[DataFrame]:
         moments = blocks.applyInArrow(_block_moments, "url string, block int, moments binary")
         directions = moments.groupBy("url").applyInArrow(_directions, "url string, block int, direction array<double>")
         joined = active.join(directions.hint("merge"), ["url", "block"])
-        stepped = materialize(joined.withColumn("step", exposure * along - 1).drop("direction"))
+        rows = joined.withColumn("step", exposure * along - 1).drop("direction")
+        folder = files.OwnFolder(spark, shared_folder(spark))
+        stepped = ParquetTable(spark, folder.path, dict(rows.dtypes)).overwrite(rows)
+        if earlier:
+            earlier.remove()
         sizes = stepped.groupBy("url").agg(F.max(F.abs(step)).alias("largest"), F.max(exposure).alias("greatest"))
         has_ended = (largest <= _TOLERANCE) | (F.col("greatest") > _MAX_EXPOSURE) | F.lit(steps_left == 0)
         progress = materialize(sizes.withColumn("has_ended", has_ended))
@@ -111,8 +121,9 @@ def _solve_in_blocks(members: DataFrame) -> Iterator[DataFrame]:
             found = F.when(largest <= _TOLERANCE, exposure).alias("exposure")
             yield materialize(moved.filter("has_ended").select("url", "ticker", "length", found))
         if all_ended:
+            folder.remove()
             return
-        active = moved.filter("NOT has_ended").select(*active.columns)
+        active, earlier = moved.filter("NOT has_ended").select(*active.columns), folder
 
 
 def _block_moments(block: pa.Table) -> pa.Table:
