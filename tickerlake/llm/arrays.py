@@ -65,6 +65,14 @@ def lists_by_owner(values: np.ndarray | pa.Array, owners: np.ndarray, count: int
     return lists_of(values, offsets_of(np.bincount(owners, minlength=count)))
 
 
+def places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each of some distinct values stands among many known ones, -1 if nowhere. The few make up the table."""
+    wanted_as = pc.index_in(known, distinct.cast(known.type)).fill_null(-1).to_numpy()
+    places = np.full(len(distinct), -1)
+    places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+    return places
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every `width` consecutive values, from a logarithmic number of passes."""
     hashes, covered = values.astype(np.uint64) * MIXER, 1

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.arrays import lists_by_owner, owners_of, part_sums, summed_counts, text_blocks
+from tickerlake.llm.arrays import lists_by_owner, owners_of, part_sums, places_in, summed_counts, text_blocks
 from tickerlake.llm.frames import Shared, per_text, whole_text
 from tickerlake.llm.maxent import BRANCHING, SYMBOLS, MaxEnt
 from tickerlake.llm.words import Words
@@ -66,7 +66,7 @@ class Vocabulary:
 
     def head_counts_of(self, tokens: pa.Array) -> np.ndarray:
         """The tokens' counts, 0 outside the head."""
-        return np.append(self.head_counts, 0)[_places(tokens, self.head)]
+        return np.append(self.head_counts, 0)[places_in(self.head, tokens)]
 
 
 @dataclass(frozen=True)
@@ -210,11 +210,12 @@ def _train_pass(texts: DataFrame, tasks: int, vocabulary: Vocabulary, maxent: Ma
 
 def _train_task(batches: Iterator[pa.RecordBatch], shared: Shared, learning_rate: float) -> Iterator[pa.RecordBatch]:
     vocabulary, start = shared.value
-    local = replace(start, weights=start.weights.copy(), visits=start.visits.copy())
+    local = start.copy()
+    earlier_visits = local.visits.copy()
     for block in text_blocks(batches):
         tokens = _tokens(block["text"])
         local.train(vocabulary.symbols_of(tokens.distinct)[tokens.ids], tokens.offsets, learning_rate)
-    visits = (local.visits - start.visits).astype(np.float32)[:, None]
+    visits = (local.visits - earlier_visits).astype(np.float32)[:, None]
     if visits.any():
         sums = np.array_split(np.hstack([visits, (local.weights - start.weights) * visits]), _SLICES)
         team = TaskContext.get().partitionId() // _FAN_IN

@@ -12,9 +12,10 @@ from typing import Self
 
 import numpy as np
 
-from tickerlake.llm.arrays import MIXER
+from tickerlake.llm.arrays import MIXER, window_hashes
 
-BRANCHING = 16
+_DIGIT_BITS = 4
+BRANCHING = 1 << _DIGIT_BITS
 LEVELS = 3
 SYMBOLS = BRANCHING**LEVELS
 # How far back the symbols of each feature lie: a bigram, a trigram, and bigrams that skip one and two tokens.
@@ -23,6 +24,7 @@ TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _BATCH = 2_048
 # A row's step falls with the root of its visits, counted as if it had so many at the start.
 _PRIOR_VISITS = 25
+_MAX_VISITS = 1 << 30
 
 
 @dataclass
@@ -42,9 +44,22 @@ class MaxEnt:
         rows = len(TEMPLATES) << hash_bits
         return cls(log_shares, np.zeros((rows, BRANCHING), np.float32), np.zeros(rows, np.int64))
 
+    def copy(self) -> Self:
+        """A copy to work with in a task.
+
+        Each row of its weights fills exactly one cache line. And its arrays are newly made, since numpy's scattered
+        additions are many times slower on arrays that have been pickled.
+        """
+        room = np.empty(self.weights.size + BRANCHING, np.float32)
+        first = -room.ctypes.data % self.weights.strides[0] // room.itemsize
+        weights = room[first : first + self.weights.size].reshape(self.weights.shape)
+        visits = np.empty(len(self.visits), np.uint32)
+        weights[:], visits[:] = self.weights, np.minimum(self.visits, _MAX_VISITS)
+        return type(self)(self.log_shares, weights, visits)
+
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log of each symbol's probability after the earlier ones of its text."""
-        features, result = _features(symbols, offsets), np.zeros(len(symbols))
+        features, result = self._features(symbols, offsets), np.zeros(len(symbols))
         for first in range(0, len(symbols), _BATCH):
             batch = slice(first, first + _BATCH)
             for level in range(LEVELS):
@@ -55,14 +70,14 @@ class MaxEnt:
     def train(self, symbols: np.ndarray, offsets: np.ndarray, learning_rate: float) -> None:
         """One pass of stochastic gradient ascent over the texts' symbols, in shuffled batches."""
         order = np.random.default_rng(len(symbols)).permutation(len(symbols))
-        features, symbols = _features(symbols, offsets).take(order, axis=1), symbols[order]
+        features, symbols = self._features(symbols, offsets).take(order, axis=1), symbols[order]
         whole_row = np.dtype((np.void, self.weights.strides[0]))
         for first in range(0, len(symbols), _BATCH):
             batch = slice(first, first + _BATCH)
             for level in range(LEVELS):
                 digits, rows, weights, odds = self._predict(features[:, batch], symbols[batch], level)
                 earlier = self.visits.take(rows)
-                np.add.at(self.visits, rows.ravel(), 1)
+                np.add.at(self.visits, rows.ravel(), self.visits.dtype.type(1))
                 visits = self.visits.take(rows)
                 hits = (visits - earlier).astype(np.float32)
                 steps = np.minimum(learning_rate / np.sqrt(visits.astype(np.float32) + _PRIOR_VISITS), 1 / hits)
@@ -74,23 +89,26 @@ class MaxEnt:
 
     def _predict(self, features: np.ndarray, symbols: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
         """The symbols' digits at a level, the rows and weights of their features, and every digit's odds."""
-        prefixes = symbols // BRANCHING ** (LEVELS - level - 1)
-        parents = prefixes // BRANCHING
-        rows_per_template = len(self.weights) // len(TEMPLATES)
-        hashes = (features + parents.astype(np.uint64)) * MIXER >> np.uint64(65 - rows_per_template.bit_length())
-        rows = hashes.view(np.int64) + rows_per_template * np.arange(len(TEMPLATES))[:, None]
+        prefixes = symbols >> _DIGIT_BITS * (LEVELS - level - 1)
+        parents = prefixes >> _DIGIT_BITS
+        rows = features ^ self._row_of((parents + (level + 1) * SYMBOLS).astype(np.uint64) * MIXER)
         weights = self.weights.take(rows, axis=0)
-        logits = weights.sum(axis=0) + self.log_shares[level].take(parents, axis=0)
-        return prefixes - parents * BRANCHING, rows, weights, np.exp(logits, out=logits)
-
-
-def _features(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each template, the hash of every position's feature. Before a text's start lies a symbol of its own."""
-    place = np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))
-    features = np.zeros((len(TEMPLATES), len(symbols)), np.uint64)
-    for hashes, lags in zip(features, TEMPLATES, strict=True):
-        for lag in lags:
-            hashes += np.where(place >= lag, np.roll(symbols, lag), SYMBOLS).astype(np.uint64)
-            hashes *= MIXER
-            hashes ^= hashes >> np.uint64(32)
-    return features
+        logits = self.log_shares[level].take(parents, axis=0)
+        for own in weights:
+            logits += own
+        return prefixes & BRANCHING - 1, rows, weights, np.exp(logits, out=logits)
+
+    def _features(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each template, every position's feature as a row. Before a text's start lies a symbol of its own."""
+        place = np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))
+        features = np.empty((len(TEMPLATES), len(symbols)), np.int64)
+        for number, lags in enumerate(TEMPLATES):
+            features[number] = number * len(self.weights) // len(TEMPLATES)
+            for lag in lags:
+                hashes = window_hashes(np.arange(SYMBOLS + 2) + lag * 2 * SYMBOLS, 2)
+                features[number] ^= self._row_of(hashes)[np.where(place >= lag, np.roll(symbols, lag), SYMBOLS)]
+        return features
+
+    def _row_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The upper bits of the hashes, as many as number the rows of one template."""
+        return (hashes >> np.uint64(65 - (len(self.weights) // len(TEMPLATES)).bit_length())).view(np.int64)
