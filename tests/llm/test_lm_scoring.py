@@ -38,6 +38,7 @@ def test_probabilities_sum_to_one_before_and_after_training():
 
 def test_order_is_learned_across_a_skipped_word(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_FAN_IN", 2)
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_TASK", 20_000)
     draw = random.Random(1)
 
     def text(shift: int) -> str:

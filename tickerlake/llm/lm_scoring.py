@@ -34,16 +34,18 @@ ENDING_CHARS = 3
 ENDING_SYMBOLS = SYMBOLS // 4
 # Longer tokens are never broadcast, which bounds the size of the head.
 MAX_HEAD_CHARS = 32
-TOKENS_PER_TASK = 20_000_000
+# A task sends a change for all weights, which is worth it for about this many tokens.
+TOKENS_PER_TASK = 5_000_000
 
 _BLOCK_BYTES = 4 << 20
 _SUMS = """
     n_tokens bigint, n_known bigint, log_counts double, log_shares double,
     tail array<struct<token: string, times: bigint>>
 """
-# Changes to the weights are summed in this many slices, of which one task adds up at most `_FAN_IN` copies.
+# Changes to the weights are averaged in this many slices, of which one task receives at most `_FAN_IN` copies.
 _SLICES = 64
 _FAN_IN = 128
+_ROW_CHANGE = np.dtype([("visits", "<f4"), ("change", "<f2", BRANCHING)])
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ def train_language_model(
     vocabulary = _vocabulary(counts, head_size)
 
     maxent = MaxEnt.untrained(vocabulary.masses, hash_bits)
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, total // (passes * TOKENS_PER_TASK))
+    tasks = 1 + total // (passes * TOKENS_PER_TASK)
     for part in range(passes):
         maxent = _train_pass(texts.filter(F.col("part") == part), tasks, vocabulary, maxent, learning_rate)
     return LanguageModel(counts, total, distinct, vocabulary, maxent)
@@ -193,19 +195,18 @@ def _train_pass(texts: DataFrame, tasks: int, vocabulary: Vocabulary, maxent: Ma
     """The model after the mean of the tasks' changes, in which each task counts for a row as often as it visited it."""
     shared = Shared(texts.sparkSession, (vocabulary, maxent))
     train = partial(_train_task, shared=shared, learning_rate=learning_rate)
-    changes = texts.coalesce(tasks).mapInArrow(train, "slice bigint, team bigint, sums binary")
+    changes = texts.coalesce(tasks).mapInArrow(train, "slice bigint, team bigint, rows binary")
     while True:
-        changes = changes.groupBy("slice", "team").applyInArrow(_add_changes, changes.schema)
+        changes = changes.groupBy("slice", "team").applyInArrow(_mean_change, changes.schema)
         if (tasks := -(-tasks // _FAN_IN)) == 1:
             break
-    slices = changes.toArrow().sort_by("slice")["sums"].to_pylist()
+    slices = changes.toArrow().sort_by("slice")["rows"].to_pylist()
     shared.destroy()
     if not slices:
         return maxent
-    sums = np.frombuffer(b"".join(slices), np.float32).reshape(-1, BRANCHING + 1)
-    visits, weighted_changes = sums[:, 0], sums[:, 1:]
-    weights = maxent.weights + weighted_changes / np.maximum(visits, 1)[:, None]
-    return replace(maxent, weights=weights, visits=maxent.visits + visits.astype(np.int64))
+    rows = np.frombuffer(b"".join(slices), _ROW_CHANGE)
+    visits = maxent.visits + rows["visits"].astype(np.int64)
+    return replace(maxent, weights=maxent.weights + rows["change"], visits=visits)
 
 
 def _train_task(batches: Iterator[pa.RecordBatch], shared: Shared, learning_rate: float) -> Iterator[pa.RecordBatch]:
@@ -215,18 +216,25 @@ def _train_task(batches: Iterator[pa.RecordBatch], shared: Shared, learning_rate
     for block in text_blocks(batches):
         tokens = _tokens(block["text"])
         local.train(vocabulary.symbols_of(tokens.distinct)[tokens.ids], tokens.offsets, learning_rate)
-    visits = (local.visits - earlier_visits).astype(np.float32)[:, None]
+    visits = local.visits - earlier_visits
     if visits.any():
-        sums = np.array_split(np.hstack([visits, (local.weights - start.weights) * visits]), _SLICES)
         team = TaskContext.get().partitionId() // _FAN_IN
-        for number, part in enumerate(sums):
-            yield pa.record_batch({"slice": [number], "team": [team], "sums": [part.tobytes()]})
+        for number, rows in enumerate(np.array_split(_row_changes(visits, local.weights - start.weights), _SLICES)):
+            yield pa.record_batch({"slice": [number], "team": [team], "rows": [rows.tobytes()]})
 
 
-def _add_changes(changes: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(part.as_buffer(), np.float32).astype(float) for part in changes["sums"])
+def _row_changes(visits: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    rows = np.empty(len(visits), _ROW_CHANGE)
+    rows["visits"], rows["change"] = visits, changes
+    return rows
+
+
+def _mean_change(changes: pa.Table) -> pa.Table:
+    copies = np.stack([np.frombuffer(rows.as_buffer(), _ROW_CHANGE) for rows in changes["rows"]])
+    visits = copies["visits"].sum(axis=0, dtype=float)
+    mean = np.einsum("cr,crw->rw", copies["visits"] / np.maximum(visits, 1), copies["change"])
     team = changes["team"][0].as_py() // _FAN_IN
-    return pa.table({"slice": changes["slice"][:1], "team": [team], "sums": [total.astype(np.float32).tobytes()]})
+    return pa.table({"slice": changes["slice"][:1], "team": [team], "rows": [_row_changes(visits, mean).tobytes()]})
 
 
 def _score(texts: pa.Array, vocabulary: Vocabulary, maxent: MaxEnt) -> pa.Array:
