@@ -12,22 +12,24 @@ The tokens of a text are therefore exactly those of its pieces. With any other k
 import json
 import os
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tickerlake.llm.arrays import bytes_of
+from tickerlake.llm.arrays import bytes_of, lists_of, offsets_of, places_in
 
 # Whether a place is a boundary depends on no more than this many characters on either side of it.
 BOUNDARY_CONTEXT = 2
 MAX_CACHE_BYTES = 48 << 20
 
+_PIECES_PER_TEXT = 32
 # White space in ASCII, and the bytes with which the other white space characters begin in UTF-8.
 _SPACE_STARTS = b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
@@ -60,7 +62,10 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_between, self._cuts_before = _boundary_tables(json.loads(definition))
+        self._cuts_between = self._cuts_before = np.zeros(1 << 16, bool)
+        if _is_plain_byte_level(parsed := json.loads(definition)):
+            self._cuts_between, self._cuts_before = _boundary_tables(parsed["added_tokens"])
+            self._token_bytes = _token_bytes(parsed)
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -83,41 +88,56 @@ class PieceEncoder:
             # Frequent pieces are met early, so the earlier half is worth more.
             half = len(self._known) // 2
             self._known, self._known_ids = self._known[:half], self._known_ids[:half]
-        needed_as = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[needed_as[needed_as >= 0]] = np.flatnonzero(needed_as >= 0)
+        places = places_in(self._known, distinct)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        spellings = new.to_numpy(zero_copy_only=False).tolist()
-        new_ids = [
-            encoding.ids
-            for first in range(0, len(new), 256)
-            for encoding in self._tokenizer.encode_batch_fast(spellings[first : first + 256], add_special_tokens=False)
-        ]
         self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, self._known_ids.type)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_new(new)])
         return self._known_ids.take(places)
 
-
-def _boundary_tables(definition: dict) -> tuple[np.ndarray, np.ndarray]:
-    """For every two bytes, whether there is a boundary between them, and whether there is one before the first."""
-    between, before = np.zeros((2, 256, 256), bool)
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_plain = (
-        splitter.get("type") == "ByteLevel"
+    def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
+        """The tokenizer has a fixed cost per text, so pieces that begin with a boundary are strung together for it."""
+        data, offsets = bytes_of(pieces)
+        first_pairs = data[offsets[:-1]].astype(np.uint16) << 8 | data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+        stands_first = ~self._cuts_before[first_pairs] | (np.arange(len(pieces)) % _PIECES_PER_TEXT == 0)
+        content, bounds = data.tobytes(), offsets[np.append(stands_first, True)].tolist()
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = [encode([content[start:end].decode()])[0].ids for start, end in pairwise(bounds)]
+        ids = pa.array(encoded, self._known_ids.type)
+        if len(ids) == len(pieces):
+            return ids
+        return lists_of(ids.values, np.searchsorted(offsets_of(self._token_bytes[ids.values.to_numpy()]), offsets))
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """For a byte-level vocabulary, which has one character for each byte, the number of bytes behind each id."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    return (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and not any(" " in token["content"] for token in added)
     )
-    if is_plain:
-        is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
-        between[is_letter, :128] = ~is_letter[:128]
-        before[0x20] = ~np.isin(np.arange(256), list(_SPACE_STARTS))
-        # An added token must stay whole, and white space before it counts as the end of a text.
-        for content in (token["content"].encode() for token in added):
-            before[0x20, content[0]] = False
-            for pair in pairwise(content):
-                between[pair] = False
+
+
+def _boundary_tables(added_tokens: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """For every two bytes, whether there is a boundary between them, and whether there is one before the first."""
+    between, before = np.zeros((2, 256, 256), bool)
+    is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
+    between[is_letter, :128] = ~is_letter[:128]
+    before[0x20] = ~np.isin(np.arange(256), list(_SPACE_STARTS))
+    # An added token must stay whole, and white space before it counts as the end of a text.
+    for content in (token["content"].encode() for token in added_tokens):
+        before[0x20, content[0]] = False
+        for pair in pairwise(content):
+            between[pair] = False
     return between.ravel(), before.ravel()
