@@ -36,7 +36,7 @@ def encode_run(suffixes: Sequence[bytes], contexts: Sequence[bytes], places: np.
     body = b"".join(context + tail for context, tail in zip(contexts, tails, strict=True))
     # Bytes of equal significance are laid side by side, where most of them compress to nothing.
     numbers = zstandard.compress(header.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-    return len(numbers).to_bytes(4) + numbers + zstandard.compress(body, 1)
+    return len(numbers).to_bytes(4) + numbers + zstandard.compress(body, 4)
 
 
 def decode_run(run: bytes) -> Iterator[Suffix]:
