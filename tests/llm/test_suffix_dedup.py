@@ -38,7 +38,7 @@ def outcome(rows) -> list[tuple[list[tuple[int, int]], bytes]]:
 @settings(deadline=None)
 @given(st.lists(st.lists(st.text("ab\x00", max_size=24).map(str.encode), min_size=1), min_size=1, max_size=9))
 def test_front_coded_runs_merge_in_order_with_their_common_prefixes(runs):
-    places = [np.array([[number, -at, 2**40] for at in range(len(run))]) for number, run in enumerate(runs)]
+    places = [np.array([[number, -at, 2**40, 0] for at in range(len(run))]) for number, run in enumerate(runs)]
     packed = [encode_run(sorted(run), [text[::-1] for text in sorted(run)], at) for run, at in zip(runs, places)]
     merged = list(merge_runs([decode_run(run) for run in packed]))
 
@@ -46,7 +46,7 @@ def test_front_coded_runs_merge_in_order_with_their_common_prefixes(runs):
     assert [suffix for _, suffix, _, _ in merged] == expected
     prefixes = map(os.path.commonprefix, zip([b"", *expected], expected))
     assert [shared for shared, *_ in merged] == list(map(len, prefixes))
-    for _, suffix, context, (number, at, position) in merged:
+    for _, suffix, context, (number, at, position, _) in merged:
         assert (suffix, context, position) == (sorted(runs[number])[-at], suffix[::-1], 2**40)
 
 
@@ -68,8 +68,11 @@ def test_a_repeat_needs_the_full_length_and_never_crosses_documents(spark):
     assert outcome(rows) == brute_force(texts, 200)
 
 
+@pytest.mark.parametrize("max_parts", [4_096, 3], ids=["in one step", "in several"])
 @pytest.mark.parametrize(("length", "max_group"), [(200, 20_000), (200, 0), (17, 20_000), (17, 64), (2, 20_000)])
-def test_tangled_repeats_match_brute_force_whichever_anchors_are_crowded(spark, monkeypatch, length, max_group):
+def test_tangled_repeats_match_brute_force_whatever_the_plan(spark, monkeypatch, length, max_group, max_parts):
+    monkeypatch.setattr(suffix_dedup, "MAX_PARTS", max_parts)
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 20_000)
     monkeypatch.setattr(suffix_dedup, "SAMPLE_STEP", 2)
     monkeypatch.setattr(suffix_dedup, "RUN_BYTES", 10_000)
     draw = random.Random(length)

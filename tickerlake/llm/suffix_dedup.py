@@ -9,9 +9,15 @@ to the first, hold all of these windows.
 Tasks sort their suffixes and send them as front-coded runs to buckets, in which equal anchors meet. Each bucket merges
 its runs with a loser tree. Two suffixes hold a repeat where their common prefix and the common end of their contexts
 add up to `min_length`. Hashes only decide where a suffix goes; every match is found by comparing bytes.
+
+A run is cut into a bounded number of parts. With more buckets than that, runs travel in several steps, each of which
+settles one more digit of the bucket's number, and are merged and cut again in between (Kurpicz, Mehnert, Sanders and
+Schimek, "Scalable Distributed String Sorting", 2024).
 """
 
+import math
 from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -31,13 +37,16 @@ from tickerlake.llm.suffix_runs import Suffix, common_prefix, decode_run, encode
 # The text whose suffixes are sorted at once, and the text whose suffixes one bucket merges.
 RUN_BYTES = 8 << 20
 BUCKET_BYTES = 6 << 20
+MAX_PARTS = 4_096
 # Crowded anchors are looked for in one of so many documents, and so many of them are listed at most.
 SAMPLE_STEP = 64
 MAX_CROWDED_ANCHORS = 1_000_000
 
 _SCAN_BYTES = 1 << 15
 _POSITION_BITS = np.uint64(2**24 - 1)
+_PARTS = "bucket bigint, run binary, settled binary"
 _SPAN_COLUMNS = ["doc", "digest", "start", "end"]
+_SPAN = np.dtype((np.int64, len(_SPAN_COLUMNS)))
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200, max_group: int = 20_000) -> DataFrame:
@@ -58,15 +67,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_group: int = 20_0
         raise ValueError("min_length must lie between 1 byte and 1 MiB")
     content = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(document_key().alias("key"), content.alias("text")).select("key.*", "text")
-    texts = texts.filter(F.length("text") >= min_length)
-
-    context = docs.sparkSession.sparkContext
-    buckets = max(context.defaultParallelism, -(-text_bytes(texts) // BUCKET_BYTES))
-    crowded = context.broadcast(_crowded_anchors(texts, min_length, max_group))
-    sort = partial(_sorted_runs, length=min_length, buckets=buckets, crowded=crowded)
-    runs = texts.mapInArrow(sort, "bucket bigint, run binary, settled binary")
-    schema = ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS)
-    covered = runs.groupBy("bucket").applyInArrow(lambda bucket: _merge_bucket(bucket, min_length), schema)
+    covered = _covered(texts.filter(F.length("text") >= min_length), min_length, max_group)
 
     found = unused_name(docs, "found")
     repeats = _maximal_spans(covered).select(F.struct("key", "spans").alias(found))
@@ -76,6 +77,25 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_group: int = 20_0
     return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
+def _covered(texts: DataFrame, length: int, max_group: int) -> DataFrame:
+    """Spans, which may overlap, that together cover all repeated windows."""
+    spark = texts.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, text_bytes(texts) / BUCKET_BYTES, 2)
+    steps = math.ceil(math.log(wanted, MAX_PARTS))
+    base = math.ceil(wanted ** (1 / steps))
+    tasks = min(base**steps, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def exchanged(parts: DataFrame) -> DataFrame:
+        return parts.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
+
+    crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, length, max_group))
+    runs = texts.mapInArrow(partial(_sorted_runs, length=length, crowded=crowded, base=base, steps=steps), _PARTS)
+    for digits in range(2, steps + 1):
+        runs = exchanged(runs).mapInArrow(partial(_pass_on, modulus=base**digits), _PARTS)
+    schema = ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS)
+    return exchanged(runs).mapInArrow(partial(_find_repeats, length=length), schema)
+
+
 def _crowded_anchors(texts: DataFrame, length: int, max_group: int) -> np.ndarray:
     """The sorted hashes of the anchors that a sample shows to have over `max_group` distinct surroundings."""
 
@@ -96,14 +116,14 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int, crowded: np.nda
     """Part by part, the anchors as four rows: hash, start of the first window, position, end of the last window."""
     gram = max(1, length // 5)
     breaks = np.union1d(offsets, offsets - length + 1)
-    for base in range(0, len(data) - length + 1, _SCAN_BYTES):
-        part = data[base : base + _SCAN_BYTES + length - 1]
+    for begin in range(0, len(data) - length + 1, _SCAN_BYTES):
+        part = data[begin : begin + _SCAN_BYTES + length - 1]
         hashes = window_hashes(part, gram)
         least = _sliding_argmin(hashes, length - gram + 1)
-        inner_breaks = breaks[slice(*np.searchsorted(breaks, [base, base + len(least)]))] - base
+        inner_breaks = breaks[slice(*np.searchsorted(breaks, [begin, begin + len(least)]))] - begin
         edges = np.union1d(np.flatnonzero(least[1:] != least[:-1]) + 1, [0, *inner_breaks, len(least)])
-        document_end = offsets[np.searchsorted(offsets, base + edges[:-1], "right")]
-        fits = base + edges[:-1] + length <= document_end
+        document_end = offsets[np.searchsorted(offsets, begin + edges[:-1], "right")]
+        fits = begin + edges[:-1] + length <= document_end
         first, stop = edges[:-1][fits], edges[1:][fits]
         anchors = np.vstack([hashes.view(np.int64)[least[first]], first, least[first], stop - 1 + length])
 
@@ -112,7 +132,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int, crowded: np.nda
             windows = ranges(first[is_crowded], (stop - first)[is_crowded])
             keys = window_hashes(part, length).view(np.int64)[windows]
             anchors = np.hstack([anchors[:, ~is_crowded], np.vstack([keys, windows, windows, windows + length])])
-        anchors[1:] += base
+        anchors[1:] += begin
         yield anchors
 
 
@@ -127,7 +147,7 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _sorted_runs(
-    batches: Iterator[pa.RecordBatch], length: int, buckets: int, crowded: Broadcast
+    batches: Iterator[pa.RecordBatch], length: int, crowded: Broadcast, base: int, steps: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pending, count = [], 0
@@ -136,53 +156,80 @@ def _sorted_runs(
             count += anchors.shape[1]
             # Ordinary text has an anchor for every two fifths of a window; periodic text has many more.
             if 0.4 * max(length, 100) * count >= RUN_BYTES:
-                yield _sorted_run(batch, np.hstack(pending), buckets)
+                yield _sorted_run(batch, np.hstack(pending), base, steps)
                 pending, count = [], 0
         if count:
-            yield _sorted_run(batch, np.hstack(pending), buckets)
+            yield _sorted_run(batch, np.hstack(pending), base, steps)
 
 
-def _sorted_run(batch: pa.RecordBatch, anchors: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Sort the anchors' suffixes, and pack a part of the run for each bucket.
+def _sorted_run(batch: pa.RecordBatch, anchors: np.ndarray, base: int, steps: int) -> pa.RecordBatch:
+    """Sort the anchors' suffixes, and cut the run into parts as if it lay in a bucket picked at random.
 
-    Anchors with equal surroundings are repeats already. One of them stays in the run, and all their spans ride along
-    as `settled`, spread over the buckets, so that no bucket receives all copies of a passage.
+    Anchors with equal surroundings are repeats already. One of them stays in the run, and all their spans are settled,
+    so that no bucket receives all copies of a passage.
     """
     data, offsets = bytes_of(batch["text"])
     key, start, position, end = anchors[:, np.argsort(anchors[1])]
     row = np.searchsorted(offsets, start, "right") - 1
-    places = np.column_stack([batch["doc"].to_numpy()[row], batch["digest"].to_numpy()[row], position - offsets[row]])
+    documents = np.column_stack([batch["doc"], batch["digest"]])[row]
+    places = np.column_stack([documents, position - offsets[row], (key >> 20) % base**steps])
 
     text = data[start[0] : end[-1]].tobytes()
-    bucket = (key >> 20) % buckets
-    bounds = zip(bucket.tolist(), *(np.vstack([start, position, end]) - start[0]).tolist(), strict=True)
-    distinct: dict[tuple[int, bytes, bytes], int] = {}
+    bounds = zip(*(np.vstack([start, position, end]) - start[0]).tolist(), strict=True)
+    distinct: dict[tuple[bytes, bytes], int] = {}
     originals = np.array([
-        distinct.setdefault((target, text[at:stop], text[first:at]), number)
-        for number, (target, first, at, stop) in enumerate(bounds)
+        distinct.setdefault((text[at:stop], text[first:at]), number) for number, (first, at, stop) in enumerate(bounds)
     ])
-
-    targets, runs = [], []
-    for target, entries in groupby(sorted(distinct), key=lambda entry: entry[0]):
-        entries = list(entries)
-        _, suffixes, contexts = zip(*entries, strict=True)
-        targets.append(target)
-        runs.append(encode_run(suffixes, contexts, places[[distinct[entry] for entry in entries]]))
+    in_order = sorted(distinct)
 
     repeated = np.flatnonzero(np.bincount(originals)[originals] > 1)
     opens = np.append(True, start[repeated[1:]] >= end[repeated[:-1]])[: len(repeated)]
     first, last = repeated[opens], repeated[np.roll(opens, -1)]
-    spans = np.column_stack([places[first, :2], start[first] - offsets[row[first]], end[last] - offsets[row[first]]])
-    settled = [share.astype("<i8").tobytes() for share in np.array_split(spans, len(runs))]
-    return pa.record_batch({"bucket": targets, "run": runs, "settled": settled})
+    settled = np.column_stack([documents[first], start[first] - offsets[row[first]], end[last] - offsets[row[first]]])
+    origin = xxhash.xxh3_64_intdigest(places[0]) % base**steps
+    return _parts(in_order, places[[distinct[entry] for entry in in_order]], settled, origin, base)
+
+
+def _parts(
+    run: list[tuple[bytes, bytes]], places: np.ndarray, settled: np.ndarray, origin: int, modulus: int
+) -> pa.RecordBatch:
+    """A sorted run of suffixes with contexts, in parts for the buckets that differ from `origin` in the last digits.
+
+    Each suffix goes to the one that ends like its own bucket. The settled spans ride along, spread over the parts.
+    """
+    members = defaultdict(list)
+    for number, bucket in enumerate((origin - origin % modulus + places[:, 3] % modulus).tolist()):
+        members[bucket].append(number)
+    parts = [encode_run(*zip(*(run[number] for number in own), strict=True), places[own]) for own in members.values()]
+    shares = [share.astype("<i8").tobytes() for share in np.array_split(settled, len(parts))]
+    return pa.record_batch({"bucket": list(members), "run": parts, "settled": shares})
+
+
+def _merged_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Suffix], np.ndarray]]:
+    """One after another, each bucket's number, the merge of its parts and its settled spans."""
+    rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+    for bucket, own in groupby(rows, key=lambda row: row[0].as_py()):
+        _, parts, shares = zip(*own, strict=True)
+        settled = np.frombuffer(b"".join(share.as_py() for share in shares), "<i8").reshape(-1, 4)
+        yield bucket, merge_runs([decode_run(part.as_py()) for part in parts]), settled
+
+
+def _pass_on(batches: Iterator[pa.RecordBatch], modulus: int) -> Iterator[pa.RecordBatch]:
+    """Make one run of each bucket's parts, again without copies, and cut it by one more digit."""
+    for bucket, merged, settled in _merged_buckets(batches):
+        places, copies = {}, set()
+        for _, suffix, context, place in merged:
+            if (original := places.setdefault((suffix, context), place)) is not place:
+                for doc, digest, position, _ in (original, place):
+                    copies.add((doc, digest, position - len(context), position + len(suffix)))
+        spans = np.vstack([settled, np.fromiter(copies, _SPAN)])
+        yield _parts(list(places), np.array(list(places.values())), spans, bucket, modulus)
 
 
-def _merge_bucket(bucket: pa.Table, length: int) -> pa.Table:
-    """The spans that the repeats among a bucket's suffixes cover."""
-    merged = merge_runs([decode_run(run.as_py()) for run in bucket["run"]])
-    found = np.fromiter(_repeats(merged, length), np.dtype((np.int64, 4)))
-    settled = np.frombuffer(b"".join(bucket["settled"].to_pylist()), "<i8").reshape(-1, 4)
-    return pa.table(list(np.vstack([found, settled]).T), names=_SPAN_COLUMNS)
+def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for _, merged, settled in _merged_buckets(batches):
+        spans = np.vstack([settled, np.fromiter(_repeats(merged, length), _SPAN)])
+        yield pa.record_batch(list(spans.T), names=_SPAN_COLUMNS)
 
 
 def _repeats(merged: Iterable[Suffix], length: int) -> Iterator[tuple[int, int, int, int]]:
@@ -221,7 +268,7 @@ def _group_repeats(group: list[Suffix], length: int) -> Iterator[tuple[int, int,
         by_context[first], by_context[gap] = more, []
         other_end[first], other_end[last] = last, first
     for member, (behind, ahead) in reach.items():
-        doc, digest, position = group[member][3]
+        doc, digest, position, _ = group[member][3]
         yield doc, digest, position - behind, position + ahead
 
 

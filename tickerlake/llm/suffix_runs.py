@@ -10,10 +10,10 @@ import numpy as np
 import zstandard
 
 # A suffix in a sorted run: the length of the prefix that it shares with its predecessor, its bytes, the bytes before
-# it, and its place as the two fields of a document key and a position in that document.
+# it, and its place: the two fields of a document key, a position in that document, and the bucket that it is bound for.
 Suffix = tuple[int, bytes, bytes, list[int]]
 
-_HEADER_FIELDS = 6
+_HEADER_FIELDS = 7
 _EXHAUSTED = -1
 
 
