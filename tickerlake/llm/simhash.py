@@ -75,8 +75,9 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
     masks = _cell_masks(fingerprints.count(), max_distance)
     cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("cell")
     members = fingerprints.select("fingerprint", F.explode(F.lit(masks)).alias("mask")).select(cell, "fingerprint")
-    tiles = in_tiles(in_blocks(members, "cell", "fingerprint", tile_size)).groupBy("cell", *TILE)
-    sides = tiles.agg(
+    # Left to itself, Spark would reuse the partitioning by cell and keep a large cell's tiles in one task.
+    tiles = in_tiles(in_blocks(members, "cell", "fingerprint", tile_size)).repartition("cell", *TILE)
+    sides = tiles.groupBy("cell", *TILE).agg(
         F.collect_list(F.when(F.col("in_rows"), F.col("fingerprint"))).alias("rows"),
         F.collect_list(F.when(F.col("in_columns"), F.col("fingerprint"))).alias("columns"),
     )
