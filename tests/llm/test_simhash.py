@@ -30,9 +30,12 @@ def are_close(first: int, second: int) -> bool:
     return ((first ^ second) % 2**64).bit_count() <= 4
 
 
-@pytest.mark.parametrize(("tile_size", "cell_size"), [(1024, 128), (8, 128), (1024, 1e-5)])
-def test_links_connect_what_all_pairs_would(spark, monkeypatch, tile_size, cell_size):
+@pytest.mark.parametrize(
+    ("tile_size", "cell_size", "max_cell_size"), [(1024, 128, 999), (8, 128, 999), (1024, 1e-5, 999), (1024, 128, 8)]
+)
+def test_links_connect_what_all_pairs_would(spark, monkeypatch, tile_size, cell_size, max_cell_size):
     monkeypatch.setattr(simhash, "CELL_SIZE", cell_size)
+    monkeypatch.setattr(simhash, "MAX_CELL_SIZE", max_cell_size)
     draw = random.Random(1)
     values = [draw.getrandbits(64) for _ in range(10)]
     for _ in range(400):

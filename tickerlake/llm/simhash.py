@@ -9,7 +9,7 @@ into tiles for several tasks, and a tile reports just enough links to connect wh
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.arrays import bytes_of, offsets_of, ranges
 from tickerlake.llm.frames import document_key, lookup, per_text, unused_name
 from tickerlake.operators.components import connected_components, contracted
+from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.operators.tiles import TILE, in_blocks, in_tiles
 from tickerlake.sources.workspace import materialize
 
@@ -29,9 +30,10 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 PIVOT_COUNT = 24
-# The side of a tile, and the number of unrelated fingerprints that a cell should hold at most.
+# The side of a tile, the number of unrelated fingerprints that a cell should hold at most, and the limit of any cell.
 TILE_SIZE = 1024
 CELL_SIZE = 128
+MAX_CELL_SIZE = 32 * TILE_SIZE
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -72,9 +74,7 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
     """Links that connect the distinct values of `fingerprint` exactly as all their close pairs would."""
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must lie between 0 and 31")
-    masks = _cell_masks(fingerprints.count(), max_distance)
-    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("cell")
-    members = fingerprints.select("fingerprint", F.explode(F.lit(masks)).alias("mask")).select(cell, "fingerprint")
+    members = reduce(DataFrame.union, _cell_members(fingerprints, max_distance))
     # Left to itself, Spark would reuse the partitioning by cell and keep a large cell's tiles in one task.
     tiles = in_tiles(in_blocks(members, "cell", "fingerprint", tile_size)).repartition("cell", *TILE)
     sides = tiles.groupBy("cell", *TILE).agg(
@@ -129,6 +129,30 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(votes > counts[:, None] // 2, bitorder="little").view("<i8"))
 
 
+def _cell_members(fingerprints: DataFrame, max_distance: int) -> Iterator[DataFrame]:
+    """Rows of `cell` and `fingerprint` such that any two close fingerprints share a cell of bounded size.
+
+    A crowd of near copies overfills its cells. Each of these is split again, by blocks of the bits that it leaves free.
+    """
+    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    finer = F.expr(f"""transform(sequence(0, {max_distance}), block -> aggregate(
+        filter(filter(sequence(0, 63), bit -> getbit(mask, bit) = 0), (bit, i) -> i % {max_distance + 1} = block),
+        mask, (wider, bit) -> wider | shiftleft(1L, bit)
+    ))""")
+    masks = F.lit(_cell_masks(fingerprints.count(), max_distance))
+    members = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).withColumn("cell", cell)
+    while True:
+        overfull = members.groupBy("cell", "mask").count().filter(F.col("count") > MAX_CELL_SIZE)
+        crowded = materialize(overfull.select("cell", finer.alias("finer")))
+        if crowded.isEmpty():
+            yield members.select("cell", "fingerprint")
+            return
+        crowded = broadcast_if_few(crowded)
+        yield members.join(crowded, "cell", "left_anti").select("cell", "fingerprint")
+        split = members.join(crowded, "cell").select("fingerprint", F.explode("finer").alias("mask"))
+        members = materialize(split).withColumn("cell", cell)
+
+
 def _cell_masks(count: int, max_distance: int) -> np.ndarray:
     """Masks of which at least one selects equal bits from any two close fingerprints.
 
