@@ -4,7 +4,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, clashing, documents, prose, words_of
-from tickerlake.llm import frames, queries, simhash
+from tickerlake.llm import queries, simhash
 from tickerlake.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from tickerlake.llm.tables import DOCUMENTS
 
@@ -46,9 +46,7 @@ def test_links_connect_what_all_pairs_would(spark, monkeypatch, tile_size, cell_
     assert least_reachable(values, lambda *pair: frozenset(pair) in links) == least_reachable(values, are_close)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_groups_match_brute_force(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_groups_match_brute_force(spark, as_if_large):
     words = prose(1, 600).split()
     drifting = [" ".join(words[start : start + 400]) for start in range(0, 200, 3)]
     texts = [*ODD_TEXTS, *drifting, *[prose(2, 40)] * 50, prose(2, 40).upper()]

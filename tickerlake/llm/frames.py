@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -77,7 +78,7 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def lookup(frame: DataFrame, table: DataFrame, key: str, spread_by: Column, table_bytes: int) -> DataFrame:
+def lookup(frame: DataFrame, table: DataFrame, key: str, spread_by: Column, table_bytes: float = math.inf) -> DataFrame:
     """Join `table` to the rows whose `key` it has, however many rows share a key. A null key matches a null key.
 
     A table that was measured to be small is broadcast. Otherwise the rows are salted by `spread_by`, and each row of

@@ -95,12 +95,11 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     linked = connected_components(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     joined = distinct.join(linked, "fingerprint", "left")
     placed = materialize(joined.withColumn("component", F.coalesce("component", "fingerprint")))
-    size = 128 * placed.count()
     leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
-    groups = lookup(placed, leaders, "component", F.col("fingerprint"), size).select(
+    groups = lookup(placed, leaders, "component", F.col("fingerprint")).select(
         "fingerprint", F.col("leader.doc_id").alias("component_id"), F.col("leader.key").alias("leader")
     )
-    return lookup(rows, groups, "fingerprint", F.col("key"), size)
+    return lookup(rows, groups, "fingerprint", F.col("key"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
