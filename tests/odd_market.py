@@ -85,7 +85,7 @@ def _deliveries(series: dict[str, dict[datetime, float]], chance: random.Random)
             rows += [bar(ticker, day, close, open_price=open_price, volume=volume, fetched=fetched)] * copies
     for repeat in range(3):
         rows += [bar("MKTIDX", day, close, fetched=f"2026-01-0{repeat + 1}") for day, close in series["MKTIDX"].items()]
-    rows.append(bar("S2", "2023-12-29", 61.0, fetched="2024-01-08"))
+    rows.append(bar("S2", "2023-12-29", 61.0, fetched="2024-02-05"))
     chance.shuffle(rows)
     return rows
 
