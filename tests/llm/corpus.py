@@ -54,5 +54,6 @@ def by_id(frame: DataFrame) -> list:
 def tricky_text(draw: random.Random, max_parts: int) -> str:
     """A made-up text full of the places where a tokenizer's splitting depends on context."""
     parts = [" ", " ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85", "'", "'s", "'ll"]
-    parts += ["l", "the", "ing", "A", "é", "日", "😀", "1", "23", ".", "!?", "<|endoftext|>", "<|", "|>", "\u0301", "\x00"]
+    parts += ["l", "the", "ing", "A", "é", "日", "😀", "1", "23", ".", "!?"]
+    parts += ["<|endoftext|>", "<|", "|>", "\u0301", "\x00"]
     return "".join(draw.choices(parts, k=draw.randrange(max_parts)))

@@ -46,8 +46,8 @@ def find_contamination(
     its `item_id`, `coverage` and `tiles`, with positions counted in tokens. A clean document has coverage 0.
 
     Null and empty texts match nothing, and neither do items of fewer than `min_match` tokens. Items with the same
-    tokens count once, under their least id. Ids may be null or repeated: each row is judged by its own text. Other
-    columns are ignored.
+    tokens count once, under their least id. Ids may be null or repeated: each row is judged by its own whole text,
+    however long. Other columns are ignored. Without items every document is clean, and an empty table gives no rows.
     """
     excerpts, hits = _search(docs, benchmark, min_match, threshold)
     rank = F.struct(-F.col("coverage"), "item_id", "item")

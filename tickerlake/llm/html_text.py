@@ -34,7 +34,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Menus and footers are visible, and so stay.
 
     A null or empty page gives an empty text, and broken markup is mended much as a browser would. Each row is
-    rendered on its own, and no other column is read.
+    rendered on its own, however long or often repeated, and no other column is read. An empty table gives no rows.
     """
     rendered = per_text(lambda block: pa.array(map(render, block.to_pylist()), pa.string()), "string")
     return pages.withColumn("text", rendered(whole_text("html")))

@@ -4,7 +4,8 @@
     rates = repetition_rates(with_weights(sizes, {"books": 3, "web": 1}), total_share=1.5, max_rate=2)
     mixed = mix(docs, rates)
 
-Sizes are counted in words, none for a null text. The documents without a source form a source of their own.
+Sizes are counted in the words of whole texts, none for a null or empty one, which is still repeated with its source.
+The documents without a source form a source of their own. An empty table has no sources and gives an empty mix.
 """
 
 from collections.abc import Mapping, Sequence

@@ -34,7 +34,7 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     `base_failed` is true for a text of under 50 words, so also for a null one, and if over half of the words lie in
     repeated runs. `rejected_by` is the first learned rule that holds. A document is `kept` if neither objects.
-    Each row is judged by its own text alone.
+    Each row, repeated or not, is judged by its own whole text alone, and an empty table gives no rows.
     """
     name = unused_name(docs, "counts")
     counts = F.col(name)

@@ -5,7 +5,8 @@ So pairs whose rows in the pivot table are far apart in some coordinate are disc
 
 Tables are compared cell by cell. The 64 bits are split into blocks, of which close fingerprints can differ in only
 `max_distance`; a cell holds the distinct fingerprints that agree on one choice of the other blocks. A large cell is cut
-into tiles for several tasks, and a tile reports just enough links to connect what it found.
+into tiles for several tasks, and an overfull one into finer cells. A tile reports just enough links to connect what it
+found. No close pair is missed.
 """
 
 from collections.abc import Iterator
@@ -53,6 +54,7 @@ def near_duplicate_groups(
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the least `doc_id` that
     links reach. Texts without words share fingerprint 0 and are linked like any others. Repeated rows are each
     returned. A null `doc_id` names no group, so a group of only such rows has a null id. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 

@@ -59,7 +59,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_group: int = 20_0
     - `kept_bytes`: the other bytes, concatenated.
     - `kept_text`: the same as text, with U+FFFD for what is left of a character that a span cut through.
 
-    A null text is empty. Repeated rows are copies of each other like any others, and `doc_id` may be null or repeated.
+    A null text is empty, a long one is searched whole, and an empty table gives no rows. Repeated rows are copies of
+    each other like any others, and `doc_id` may be null or repeated. Other columns pass through unread.
+
     `max_group` only shapes the plan: the windows of an anchor with more distinct surroundings, such as a short line of
     boilerplate, are sorted one by one and so spread over all buckets.
     """
