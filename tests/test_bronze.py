@@ -6,9 +6,9 @@ from datetime import UTC, date, datetime
 import pytest
 
 from tests.rows import INF, NAN, at, member_row, members_page, payment, profile, quote, tuples
-from tickerlake.bronze import prices, queries
+from tickerlake.bronze import queries
 from tickerlake.bronze.wide import land_wide_downloads
-from tickerlake.settings import DEFAULT_WINDOW, LoadWindow
+from tickerlake.settings import LoadWindow
 
 URL = "https://lists.example/index"
 EARLY, LATE = at("2026-04-01"), at("2026-04-02")
@@ -39,15 +39,6 @@ def test_prices_are_loaded_from_the_start_to_before_the_run_day(spark, tables):
     assert tuples(landed, "close_price") == [(2,), (3,)]
 
 
-def test_a_download_with_a_column_per_ticker_lands_as_one_row_per_ticker(spark):
-    values = "struct<open_price:double,close_price:double,volume:double>"
-    schema = f"download_id long, fetched_at timestamp_ntz, trade_date timestamp_ntz, A {values}, `B.C` {values}"
-    day = at("2024-05-02")
-    wide = spark.createDataFrame([(1, LATE, day, (1.0, 2.0, 30.0), (NAN, NAN, NAN))], schema)
-    landed = prices.landed_bars(prices.quotes_from_columns(wide, ["A", "B.C"]), DEFAULT_WINDOW)
-    assert tuples(landed) == [("A", day, 1, 2, 30, LATE, 1), ("B.C", day, None, None, None, LATE, 1)]
-
-
 def test_wide_downloads_land_by_their_own_headings(spark, tmp_path):
     odd = 'a.`,"\n'
     first = {

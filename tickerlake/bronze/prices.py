@@ -1,6 +1,5 @@
 """Daily bars from wide multi-ticker downloads."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -46,21 +45,6 @@ def landed_bars(downloads: DataFrame, window: LoadWindow) -> DataFrame:
     return newest_quotes(finished, window.start)
 
 
-def quotes_from_columns(wide: DataFrame, tickers: Sequence[str]) -> DataFrame:
-    """Bring a download that has one struct column per ticker into the landed form, with a `quotes` list."""
-    columns = [wide[f"`{ticker}`"] for ticker in tickers]
-    quotes = (
-        F.struct(
-            F.lit(ticker).alias("ticker"),
-            column["open_price"].cast("double").alias("open_price"),
-            column["close_price"].cast("double").alias("close_price"),
-            column["volume"].try_cast("bigint").alias("volume"),
-        )
-        for ticker, column in zip(tickers, columns, strict=True)
-    )
-    return wide.withColumn("quotes", F.array(*quotes)).drop(*columns)
-
-
 def unusable_quotes(downloads: DataFrame) -> DataFrame:
     """Failed downloads, and quotes that name no ticker."""
     quotes = F.col("quotes")
