@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.llm.decontamination import decontaminate
+from tickerlake.llm.frames import use_small_batches
 from tickerlake.llm.mixing import mix
 from tickerlake.llm.quality import drop_poor, learn_quality_rules
 from tickerlake.llm.queries import standard_rates, store_and_describe
@@ -26,16 +27,19 @@ log = logging.getLogger("corpus_pipeline")
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the fixed or the learned quality rules reject, among them those without a text."""
+    use_small_batches(spark)
     return drop_poor(docs, learn_quality_rules(docs, LABELS.read(spark, sf_dir)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each group of near duplicates, once even if it is repeated."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item or more. Those without a text stay."""
+    use_small_batches(spark)
     return decontaminate(docs, BENCHMARK.read(spark, sf_dir))
 
 

@@ -1,10 +1,12 @@
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, prose
+from tickerlake.llm.frames import use_small_batches
 from tickerlake.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tickerlake.sources.schemas import ddl
 
@@ -49,3 +51,15 @@ def test_a_whole_run(spark, tmp_path, sample_tables, is_empty):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path) if is_empty else sample_tables)
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert result.isEmpty() == is_empty
+
+
+def test_batches_are_made_small_unless_a_size_was_chosen(spark):
+    def largest_batch(session) -> int:
+        use_small_batches(session)
+        texts = session.range(0, 300, 1, 1).selectExpr("repeat('x', 100000) AS text")
+        sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(b)]}) for b in batches), "n bigint")
+        return max(row.n for row in sizes.collect())
+
+    chosen = spark.newSession()
+    chosen.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    assert largest_batch(spark.newSession()) < 100 and largest_batch(chosen) == 300

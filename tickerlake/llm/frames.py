@@ -15,6 +15,8 @@ from tickerlake.llm.arrays import BLOCK_BYTES, block_slices
 SALTS = 1024
 MAX_BROADCAST_BYTES = 16 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Shared:
     """A broadcast value that brings its classes along, so that executors need no installed copy of this package."""
@@ -33,6 +35,15 @@ class Shared:
         self._broadcast.destroy()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python about 8 MB at a time, unless its owner has chosen a size.
+
+    Ten thousand documents at a time leave a worker little memory for a tokenizer or a model.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
+
 def whole_text(name: str = "text") -> Column:
     """The column as valid UTF-8, with null read as an empty text."""
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))

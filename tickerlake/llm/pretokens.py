@@ -70,6 +70,8 @@ class PieceEncoder:
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> Pieces:
+        # The growing cache leaves freed copies of itself behind, which are too small to be used again.
+        pa.default_memory_pool().release_unused()
         data, offsets = bytes_of(texts)
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         is_cut = np.zeros(len(data) + 1, bool)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm import mixing
 from tickerlake.llm.decontamination import find_contamination
+from tickerlake.llm.frames import use_small_batches
 from tickerlake.llm.html_text import extract_text
 from tickerlake.llm.language_id import identify_languages, learn_profiles
 from tickerlake.llm.lm_scoring import score_documents, train_language_model
@@ -86,11 +87,13 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of tokens in each document."""
+    use_small_batches(spark)
     return count_tokens(DOCUMENTS.read(spark, sf_dir)).select("doc_id", "n_tokens")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log probability of each document under a language model of six sevenths of them."""
+    use_small_batches(spark)
     docs, held_out = DOCUMENTS.read(spark, sf_dir), _in_fold(2, of=7)
     model = train_language_model(docs.filter(~held_out))
     train_tokens = F.lit(model.total_tokens).cast("bigint").alias("train_tokens")
@@ -111,6 +114,7 @@ def store_and_describe(docs: DataFrame, path: str) -> DataFrame:
     def checksums(documents: pa.Array) -> pa.Array:
         return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in documents], pa.int64())
 
+    use_small_batches(docs.sparkSession)
     write_tokens(docs, path, END_ID)
     ids_crc32 = F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32")
     return read_tokens(docs.sparkSession, path).select("doc_id", "start", "n_tokens", ids_crc32)
