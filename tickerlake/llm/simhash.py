@@ -94,7 +94,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
-    linked = connected_components(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    # Stored first, since two Python steps in one task would double an executor's workers for the rest of the session.
+    links = materialize(close_links(distinct, max_distance))
+    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
     joined = distinct.join(linked, "fingerprint", "left")
     placed = materialize(joined.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
