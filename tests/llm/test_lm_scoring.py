@@ -30,10 +30,10 @@ def test_probabilities_sum_to_one_before_and_after_training():
     model = MaxEnt.untrained(masses, hash_bits=8)
     every_next = np.column_stack([np.full(SYMBOLS, 5), np.full(SYMBOLS, 9), np.arange(SYMBOLS)]).ravel()
     offsets = np.arange(0, len(every_next) + 1, 3)
-    untrained = np.exp(model.log_probabilities(every_next, offsets)[2::3])
+    untrained = model.scorer()(every_next, offsets)[2::3]
     assert untrained[:3_000] == pytest.approx(masses / masses.sum(), rel=1e-4)
     model.train(draw.integers(0, 300, 20_000), np.array([0, 20_000]), 0.3)
-    assert np.exp(model.log_probabilities(every_next, offsets)[2::3]).sum() == pytest.approx(1, rel=1e-4)
+    assert model.scorer()(every_next, offsets)[2::3].sum() == pytest.approx(1, rel=1e-4)
 
 
 def test_order_is_learned_across_a_skipped_word(spark, monkeypatch):
@@ -62,7 +62,7 @@ def test_scores_match_a_token_by_token_sum_with_a_joined_tail(spark):
         assert (row.n_tokens, row.n_known, row.base_score) == base_of(text, counts)
         symbols = model.vocabulary.symbols_of(pa.array(tokens_of(text)))
         shares = np.array([counts[token] + 1 for token in tokens_of(text)]) / model.vocabulary.masses[symbols]
-        logs = model.maxent.log_probabilities(symbols, np.array([0, len(symbols)])) + np.log(shares)
+        logs = np.log(model.maxent.scorer()(symbols, np.array([0, len(symbols)])) * shares)
         assert row.score == pytest.approx(logs.sum() / math.log(10))
 
     known_symbols = model.vocabulary.symbols_of(pa.array(list(counts)))

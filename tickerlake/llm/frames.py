@@ -23,13 +23,10 @@ class Shared:
 
     def __init__(self, spark: SparkSession, value: Any) -> None:
         self._broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-        self._loaded = None
 
-    @property
-    def value(self) -> Any:
-        if self._loaded is None:
-            self._loaded = pickle.loads(self._broadcast.value)
-        return self._loaded
+    def load(self) -> Any:
+        """A task's own copy of the value."""
+        return pickle.loads(self._broadcast.value)
 
     def destroy(self) -> None:
         self._broadcast.destroy()

@@ -16,8 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.arrays import bytes_of, offsets_of, owners_of, part_sums, ranges, summed_counts, text_blocks
-from tickerlake.llm.frames import Shared, lookup, per_text, whole_text, with_fields
+from tickerlake.llm.arrays import (
+    block_slices,
+    bytes_of,
+    offsets_of,
+    owners_of,
+    part_sums,
+    ranges,
+    summed_counts,
+    text_blocks,
+)
+from tickerlake.llm.frames import Shared, lookup, whole_text, with_fields
 from tickerlake.llm.words import Words
 from tickerlake.sources.workspace import materialize
 
@@ -69,8 +78,12 @@ def identify_languages(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     lengths = [WHOLE_WORD, *range(pc.max(rows["n"]).as_py() or 0, 0, -1)]
     tables = [_Weights.of(rows.filter(pc.field("n") == n), n, languages) for n in lengths]
     model = Shared(docs.sparkSession, (languages, tables))
-    identify = per_text(lambda texts: _identify(texts, *model.value), "lang_pred string, score double")
-    return with_fields(docs, identify(whole_text()))
+
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        loaded = model.load()
+        return (_identify(texts[block], *loaded) for texts in batches for block in block_slices(texts))
+
+    return with_fields(docs, F.arrow_udf(identify, "lang_pred string, score double")(whole_text()))
 
 
 @dataclass(frozen=True)

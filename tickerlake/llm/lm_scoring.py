@@ -22,9 +22,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.arrays import lists_by_owner, owners_of, part_sums, places_in, summed_counts, text_blocks
-from tickerlake.llm.frames import Shared, per_text, whole_text
-from tickerlake.llm.maxent import BRANCHING, SYMBOLS, MaxEnt
+from tickerlake.llm.arrays import (
+    block_slices,
+    lists_by_owner,
+    owners_of,
+    part_sums,
+    places_in,
+    summed_counts,
+    text_blocks,
+)
+from tickerlake.llm.frames import Shared, whole_text
+from tickerlake.llm.maxent import BRANCHING, SYMBOLS, MaxEnt, Scorer
 from tickerlake.llm.words import Words
 from tickerlake.sources.workspace import materialize
 
@@ -114,8 +122,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is the end token alone. Ids may be null or repeated, and other columns are ignored.
     """
     shared = Shared(docs.sparkSession, (model.vocabulary, model.maxent))
-    score = per_text(lambda texts: _score(texts, *shared.value), _SUMS, _BLOCK_BYTES)
-    rows = docs.select("doc_id", score(whole_text()).alias("sums"))
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary, maxent = shared.load()
+        scorer = maxent.scorer()
+        for texts in batches:
+            for block in block_slices(texts, _BLOCK_BYTES):
+                yield _score(texts[block], vocabulary, scorer)
+
+    rows = docs.select("doc_id", F.arrow_udf(score, _SUMS)(whole_text()).alias("sums"))
     scored = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
 
     # No token of the tail is frequent in training, and a document has one row for each. Should one be frequent in
@@ -210,7 +225,7 @@ def _train_pass(texts: DataFrame, tasks: int, vocabulary: Vocabulary, maxent: Ma
 
 
 def _train_task(batches: Iterator[pa.RecordBatch], shared: Shared, learning_rate: float) -> Iterator[pa.RecordBatch]:
-    vocabulary, start = shared.value
+    vocabulary, start = shared.load()
     local = start.copy()
     earlier_visits = local.visits.copy()
     for block in text_blocks(batches):
@@ -237,7 +252,7 @@ def _mean_change(changes: pa.Table) -> pa.Table:
     return pa.table({"slice": changes["slice"][:1], "team": [team], "rows": [_row_changes(visits, mean).tobytes()]})
 
 
-def _score(texts: pa.Array, vocabulary: Vocabulary, maxent: MaxEnt) -> pa.Array:
+def _score(texts: pa.Array, vocabulary: Vocabulary, scorer: Scorer) -> pa.Array:
     """A token's probability is its count plus one, times its symbol's probability per unit of mass.
 
     The logs of both factors are summed apart, the first for the head only. The other tokens are listed as the `tail`.
@@ -245,7 +260,7 @@ def _score(texts: pa.Array, vocabulary: Vocabulary, maxent: MaxEnt) -> pa.Array:
     tokens = _tokens(texts)
     counts = vocabulary.head_counts_of(tokens.distinct)
     symbols = vocabulary.symbols_of(tokens.distinct)[tokens.ids]
-    log_shares = maxent.log_probabilities(symbols, tokens.offsets) / math.log(10) - np.log10(vocabulary.masses)[symbols]
+    log_shares = np.log10(scorer(symbols, tokens.offsets) / vocabulary.masses[symbols])
 
     in_head = (counts > 0)[tokens.ids]
     pairs, times = np.unique((owners_of(tokens.offsets) * len(counts) + tokens.ids)[~in_head], return_counts=True)

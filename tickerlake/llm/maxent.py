@@ -7,6 +7,7 @@ picks the row. See Goodman, "Classes for Fast Maximum Entropy Training" (2001),
 Training Large Scale Neural Network Language Models" (2011).
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -21,7 +22,10 @@ SYMBOLS = BRANCHING**LEVELS
 # How far back the symbols of each feature lie: a bigram, a trigram, and bigrams that skip one and two tokens.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
-_BATCH = 2_048
+# A function of the symbols of some texts, and the offsets of the texts among them.
+Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+_BATCH = 4_096
 # A row's step falls with the root of its visits, counted as if it had so many at the start.
 _PRIOR_VISITS = 25
 _MAX_VISITS = 1 << 30
@@ -45,58 +49,67 @@ class MaxEnt:
         return cls(log_shares, np.zeros((rows, BRANCHING), np.float32), np.zeros(rows, np.int64))
 
     def copy(self) -> Self:
-        """A copy to work with in a task.
+        """A copy to train in a task. Numpy's scattered additions are many times slower on arrays that were pickled."""
+        visits = np.minimum(self.visits, _MAX_VISITS).astype(np.uint32)
+        return type(self)(self.log_shares, _in_cache_lines(self.weights), visits)
+
+    def scorer(self) -> Scorer:
+        """A function that gives each symbol's probability after the earlier ones of its text, by the present weights.
 
-        Each row of its weights fills exactly one cache line. And its arrays are newly made, since numpy's scattered
-        additions are many times slower on arrays that have been pickled.
+        It multiplies the weights' exponentials, which are computed just once.
         """
-        room = np.empty(self.weights.size + BRANCHING, np.float32)
-        first = -room.ctypes.data % self.weights.strides[0] // room.itemsize
-        weights = room[first : first + self.weights.size].reshape(self.weights.shape)
-        visits = np.empty(len(self.visits), np.uint32)
-        weights[:], visits[:] = self.weights, np.minimum(self.visits, _MAX_VISITS)
-        return type(self)(self.log_shares, weights, visits)
-
-    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log of each symbol's probability after the earlier ones of its text."""
-        features, result = self._features(symbols, offsets), np.zeros(len(symbols))
-        for first in range(0, len(symbols), _BATCH):
-            batch = slice(first, first + _BATCH)
-            for level in range(LEVELS):
-                digits, _, _, odds = self._predict(features[:, batch], symbols[batch], level)
-                result[batch] += np.log(odds[np.arange(len(odds)), digits] / np.einsum("ij->i", odds))
-        return result
+        factors, shares = _in_cache_lines(np.exp(self.weights)), list(map(np.exp, self.log_shares))
+
+        def probabilities(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            result = np.ones(len(symbols))
+            for batch, level, parents, digits, rows in self._decisions(self._features(symbols, offsets), symbols):
+                odds = shares[level].take(parents, axis=0)
+                for own in rows:
+                    odds *= factors.take(own, axis=0)
+                result[batch] *= odds.take(np.arange(0, odds.size, BRANCHING) + digits) / np.einsum("ij->i", odds)
+            return result
+
+        return probabilities
 
     def train(self, symbols: np.ndarray, offsets: np.ndarray, learning_rate: float) -> None:
-        """One pass of stochastic gradient ascent over the texts' symbols, in shuffled batches."""
+        """One pass of stochastic gradient ascent over the texts' symbols, in shuffled batches.
+
+        The gradient is observed less expected counts. Of a row's several hits in a batch, one stands for all in the
+        expected counts. That is unbiased in a shuffled batch, and saves a scattered sum of whole rows.
+        """
         order = np.random.default_rng(len(symbols)).permutation(len(symbols))
-        features, symbols = self._features(symbols, offsets).take(order, axis=1), symbols[order]
+        features = self._features(symbols, offsets).take(order, axis=1)
         whole_row = np.dtype((np.void, self.weights.strides[0]))
+        for _, level, parents, digits, rows in self._decisions(features, symbols[order]):
+            hits, steps = self._visit(rows, learning_rate)
+            weights = self.weights.take(rows, axis=0)
+            odds = self.log_shares[level].take(parents, axis=0)
+            for own_weights in weights:
+                odds += own_weights
+            np.exp(odds, out=odds)
+            pulls = steps * hits / np.einsum("ij->i", odds)
+            for own_rows, own_weights, step, pull in zip(rows, weights, steps, pulls, strict=True):
+                own_weights -= pull[:, None] * odds
+                self.weights.view(whole_row).put(own_rows, own_weights.view(whole_row))
+                np.add.at(self.weights.ravel(), (own_rows << _DIGIT_BITS) + digits, step)
+
+    def _visit(self, rows: np.ndarray, learning_rate: float) -> tuple[np.ndarray, np.ndarray]:
+        """Count the visits. Returns how often the batch hits each of its rows, and the size of that row's steps."""
+        earlier = self.visits.take(rows)
+        np.add.at(self.visits, rows.ravel(), self.visits.dtype.type(1))
+        visits = self.visits.take(rows)
+        hits = (visits - earlier).astype(np.float32)
+        return hits, np.minimum(learning_rate / np.sqrt(visits.astype(np.float32) + _PRIOR_VISITS), 1 / hits)
+
+    def _decisions(self, features: np.ndarray, symbols: np.ndarray) -> Iterator[tuple]:
+        """For each batch and level: the digits so far as a number, the digit to predict, and each template's rows."""
+        parent_rows = self._row_of(np.arange(SYMBOLS, (LEVELS + 1) * SYMBOLS, dtype=np.uint64) * MIXER)
         for first in range(0, len(symbols), _BATCH):
             batch = slice(first, first + _BATCH)
-            for level in range(LEVELS):
-                digits, rows, weights, odds = self._predict(features[:, batch], symbols[batch], level)
-                earlier = self.visits.take(rows)
-                np.add.at(self.visits, rows.ravel(), self.visits.dtype.type(1))
-                visits = self.visits.take(rows)
-                hits = (visits - earlier).astype(np.float32)
-                steps = np.minimum(learning_rate / np.sqrt(visits.astype(np.float32) + _PRIOR_VISITS), 1 / hits)
-                # The gradient is observed less expected counts. Of a row's several hits in a batch one stands for all
-                # in the expected counts, which is unbiased in a shuffled batch and saves a scattered sum of whole rows.
-                weights -= (steps * hits / np.einsum("ij->i", odds))[:, :, None] * odds
-                self.weights.view(whole_row).put(rows, weights.view(whole_row))
-                np.add.at(self.weights.ravel(), (rows * BRANCHING + digits).ravel(), steps.ravel())
-
-    def _predict(self, features: np.ndarray, symbols: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
-        """The symbols' digits at a level, the rows and weights of their features, and every digit's odds."""
-        prefixes = symbols >> _DIGIT_BITS * (LEVELS - level - 1)
-        parents = prefixes >> _DIGIT_BITS
-        rows = features ^ self._row_of((parents + (level + 1) * SYMBOLS).astype(np.uint64) * MIXER)
-        weights = self.weights.take(rows, axis=0)
-        logits = self.log_shares[level].take(parents, axis=0)
-        for own in weights:
-            logits += own
-        return prefixes & BRANCHING - 1, rows, weights, np.exp(logits, out=logits)
+            for level, own_rows in enumerate(parent_rows.reshape(LEVELS, SYMBOLS)):
+                prefixes = symbols[batch] >> _DIGIT_BITS * (LEVELS - level - 1)
+                parents = prefixes >> _DIGIT_BITS
+                yield batch, level, parents, prefixes & BRANCHING - 1, features[:, batch] ^ own_rows.take(parents)
 
     def _features(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each template, every position's feature as a row. Before a text's start lies a symbol of its own."""
@@ -112,3 +125,12 @@ class MaxEnt:
     def _row_of(self, hashes: np.ndarray) -> np.ndarray:
         """The upper bits of the hashes, as many as number the rows of one template."""
         return (hashes >> np.uint64(65 - (len(self.weights) // len(TEMPLATES)).bit_length())).view(np.int64)
+
+
+def _in_cache_lines(rows: np.ndarray) -> np.ndarray:
+    """A copy in which each row fills exactly one line of the processor's cache."""
+    room = np.empty(rows.size + BRANCHING, np.float32)
+    first = -room.ctypes.data % rows.strides[0] // room.itemsize
+    aligned = room[first : first + rows.size].reshape(rows.shape)
+    aligned[:] = rows
+    return aligned
