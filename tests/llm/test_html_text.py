@@ -48,6 +48,59 @@ def test_layout(name):
     assert render(page) == text
 
 
+STYLED = {
+    "tag, class and id": ("I, .x, #y {display: none}", "a<i>b</i><b class='w x'>c</b><b id=y>d</b><b class=X>e", "ae"),
+    "all names of a part": ("b.x.y {display: none}", "<b class=x>a</b><i class='x y'>b</i><b class='y x'>c", "ab"),
+    "descent": ("body .x b {display: none}", "<b>a</b><i class=x>b<u><b>c</b></u></i>", "ab"),
+    "children": (".x > u b {display: none}", "<i class=x><u><u><b>a</b></u></u><s><u><b>b", "b"),
+    "specificity": ("#y {display: inline} .x {display: none} b {display: block}", "<b class=x id=y>a<b class=x>b", "a"),
+    "order": (".y {display: none} .x {display: inline}", "<b class='x y'>a", "a"),
+    "importance": (
+        ".x {display: none} .y {display: none !important}",
+        "<b class=x style=display:inline>a</b><b class=y style=display:inline>b",
+        "a",
+    ),
+    "visibility": (".x {visibility: hidden} .x u {visibility: visible}", "<b class=x>a<u>b</u>", "b"),
+    "layout": (
+        "b {display: block} div {display: inline} u {white-space: pre}",
+        "a<b>b</b><div>c</div><u>  d",
+        "a\nb\nc  d",
+    ),
+    "conditions hide nothing": (
+        "@media print {b {display: none}} b:hover, b[title], i + b, b:not(.x, b) {display: none}",
+        "<b>a",
+        "a",
+    ),
+    "conditions may show": (
+        "b, i, u {display: none} @media (min-width: 9em) {b {display: inline}} i:first-child {display: inline}",
+        "<i>a</i><b>b</b><u>c</u>",
+        "ab",
+    ),
+    "generated content": ("b::after {display: none} i {display: none} i:before {display: block}", "<b>a<i>b", "a"),
+    "comments and strings": ("@import 'a'; /* b {display: none} */ i {content: '}'; display: none}", "<b>a<i>b", "a"),
+    "the whole page": ("html, body {display: none}", "<html><body>a", "a"),
+}
+
+
+@pytest.mark.parametrize("name", STYLED)
+def test_a_style_sheet_applies_wherever_it_stands(name):
+    css, page, text = STYLED[name]
+    assert render(f"<style>{css}</style>{page}") == render(f"{page}<STYLE media='screen'>{css}") == text
+
+
+@pytest.mark.parametrize(
+    "sheet", ["<style media=print>%s</style>", "<!--<style>%s</style>-->", "<noscript><style>%s</style></noscript>"]
+)
+def test_a_sheet_that_is_not_in_force_hides_nothing(sheet):
+    assert render(sheet % "b {display: none}" + "<b>a") == "a"
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}()[],;:>+~*.#@'\\ b", "/*", "{display:none}"]), max_size=20))
+def test_a_broken_sheet_keeps_the_text_outside_elements(parts):
+    assert render(f"<style>{''.join(parts)}</style>a<b>b</b>") in ("a", "ab")
+
+
 TAGS = "p div b a ul ol li dl dd table tbody tr td th caption pre br h1 h2 blockquote button select option".split()
 
 

@@ -30,8 +30,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Paragraphs, headings, lists and tables are set off by a blank line, and other blocks by a line break. List items
     get a bullet or number and a hanging indent, and the cells of a table are padded into columns. Scripts, styles,
-    the title, comments and whatever an attribute or an inline style hides are left out; style sheets are not applied.
-    Menus and footers are visible, and so stay.
+    the title, comments and whatever an attribute, an inline style or a style sheet in the page hides are left out;
+    linked sheets are not fetched. Menus and footers are visible, and so stay.
 
     A null or empty page gives an empty text, and broken markup is mended much as a browser would. Each row is
     rendered on its own, however long or often repeated, and no other column is read. An empty table gives no rows.

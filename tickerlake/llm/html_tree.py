@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+from tickerlake.llm.html_styles import StyleSheet
+
 # Elements nested deeper are laid side by side, as browsers do.
 MAX_DEPTH = 120
 
@@ -30,6 +32,7 @@ _NEVER_SHOWN = _names(
 )
 _SKIP_FIRST_LINE_FEED = _names("pre listing textarea")
 _SCOPE = CELLS | _names("table caption template object button")
+_WHOLE_PAGE = _names("html body")
 
 # For a start tag, the open elements that it ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -54,18 +57,19 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 @dataclass(slots=True)
 class Element:
-    """`properties` holds the attributes and the declarations of `style`, in lower case."""
+    """`properties` holds the attributes and the styles in lower case, and `names` what selectors know it by."""
 
     tag: str
     properties: dict[str, str] = field(default_factory=dict)
     is_displayed: bool = True
     is_visible: bool = True
+    names: frozenset[str] = frozenset()
     children: list["Element | str"] = field(default_factory=list)
 
 
 def build_tree(page: str) -> Element:
     """The page's visible content under one root. Any string is a page: a tag that is cut off ends with it."""
-    builder, position = _Builder(), 0
+    builder, position = _Builder(StyleSheet(page)), 0
     while markup := _MARKUP.search(page, position):
         builder.add_text(page[position : markup.start()])
         position = markup.end()
@@ -86,17 +90,27 @@ def build_tree(page: str) -> Element:
     return builder.open[0]
 
 
+def _by_name(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(attributes))}
+
+
+def _selector_names(tag: str, attributes: str) -> frozenset[str]:
+    found = _by_name(attributes)
+    return frozenset([tag, f"#{found.get('id', '')}", *(f".{name}" for name in found.get("class", "").split())])
+
+
 def _properties(attributes: str) -> dict[str, str]:
     if not _MATTERS_FOR_LAYOUT.search(attributes):
         return {}
-    found = {name: "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(attributes.lower()))}
+    found = _by_name(attributes.lower())
     declarations = (declaration.partition(":") for declaration in found.get("style", "").split(";"))
     return found | {name.strip(): value.partition("!")[0].strip() for name, _, value in declarations if value}
 
 
 class _Builder:
-    def __init__(self) -> None:
-        self.open = [Element("")]
+    def __init__(self, sheet: StyleSheet) -> None:
+        self.open = [Element("", names=_WHOLE_PAGE)]
+        self._sheet = sheet
         self._open_tags: Counter[str] = Counter()
 
     def add_text(self, text: str) -> None:
@@ -113,13 +127,19 @@ class _Builder:
         if tag in BLOCKS and self._open_tags["p"]:
             self._close({"p"}, _SCOPE)
 
-        properties = _properties(attributes)
+        properties, names = _properties(attributes), frozenset()
+        if self._sheet.rules:
+            names = _selector_names(tag, attributes)
+            # A sheet hides the whole page only until a script has run.
+            if tag not in _WHOLE_PAGE:
+                path = [*(element.names for element in self.open[-MAX_DEPTH:]), names]
+                properties = self._sheet.cascade(path, properties)
         is_hidden = "hidden" in properties or properties.get("display") == "none"
         is_closed = tag == "dialog" and "open" not in properties
         is_displayed = self._shows(tag) and not (tag in _NEVER_SHOWN or is_hidden or is_closed)
         visibility = properties.get("visibility")
         is_visible = visibility == "visible" or (self.open[-1].is_visible and visibility not in ("hidden", "collapse"))
-        element = Element(tag, properties, is_displayed, is_visible)
+        element = Element(tag, properties, is_displayed, is_visible, names)
         if is_displayed:
             self._attach(element)
         ends_itself = attributes.endswith("/") and any(tag == name or self._open_tags[name] for name in ("svg", "math"))
