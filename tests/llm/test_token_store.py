@@ -45,6 +45,16 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, encode):
     assert in_files["ids"].to_pylist() == [row.ids for row in rows]
 
 
+def test_a_crowd_of_equal_rows_is_spread_over_shards(spark, tmp_path, encode):
+    texts = ["first", *["twin"] * 2_000, "last"]
+    docs = documents(spark, texts, partitions=16, doc_id=[1, *[2] * 2_000, 3])
+    write_tokens(docs, str(tmp_path), end_id=2, shard_bytes=1_000)
+    assert max(shard.n_docs for shard in read_shards(spark, str(tmp_path)).collect()) < 500
+    rows = sorted(read_tokens(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    assert [row.ids for row in rows] == [[*encode(text), 2] for text in texts]
+    assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
+
+
 def test_stripes_are_read_in_parallel_and_metadata_prunes_them(spark, tmp_path, configure):
     texts = [prose(seed, 30) for seed in range(100)] * 400
     docs = documents(spark, texts, doc_id=range(0, 2 * len(texts), 2))

@@ -48,7 +48,9 @@ def write_tokens(
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     shard_count = max(spark.sparkContext.defaultParallelism, -(-text_bytes(texts) // shard_bytes))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(shard_count, *order).sortWithinPartitions(*order)
+    # Equal rows may stand in any order, so the partitions that they come from let a crowd of them span shards.
+    ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(shard_count, *order, "origin")
+    ordered = ranged.sortWithinPartitions(*order)
     sharded = ordered.select("doc_id", F.spark_partition_id().alias("shard"), whole_text().alias("text"))
     encode = partial(_encode_shard, tokenizer=share_tokenizer(spark, tokenizer_file), end_id=end_id)
     layout = {
