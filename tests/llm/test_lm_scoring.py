@@ -72,6 +72,17 @@ def test_scores_match_a_token_by_token_sum_with_a_joined_tail(spark):
     assert set(left_for_unseen[model.vocabulary.ending_symbols]) == {1}
 
 
+def test_a_frequent_long_word_is_counted_exactly_and_needs_no_join(spark):
+    frequent, rare, unseen = (f"{'é' * 5_000}{middle}{'z' * 5_000}" for middle in "abc")
+    training = [*[f"see {frequent}"] * 30, rare]
+    model = train_language_model(documents(spark, training), hash_bits=8, head_size=3)
+    assert list(model.vocabulary.head_counts) == [31, 30, 30] and model.vocabulary.head.nbytes < 200
+    counts = Counter(token for text in training for token in tokens_of(text))
+    texts = [frequent, rare, unseen]
+    rows = by_id(score_documents(documents(spark, texts), model))
+    assert [(row.n_tokens, row.n_known, row.base_score) for row in rows] == [base_of(text, counts) for text in texts]
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), hash_bits=8)
     assert score_documents(documents(spark, []), model).collect() == []

@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ from tickerlake.sources.workspace import materialize
 END = " "
 ENDING_CHARS = 3
 ENDING_SYMBOLS = SYMBOLS // 4
-# Longer tokens are never broadcast, which bounds the size of the head.
-MAX_HEAD_CHARS = 32
+# A longer word is counted under its 128-bit digest and its ending, which bounds the size of the head.
+MAX_TOKEN_BYTES = 48
 # A task sends a change for all weights, which is worth it for about this many tokens.
 TOKENS_PER_TASK = 5_000_000
 
@@ -158,19 +159,26 @@ def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
 def _tokens(texts: pa.Array) -> Words:
     words = Words.of(pc.ascii_lower(texts))
     return Words(
-        pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)]),
+        pa.concat_arrays([_shortened(words.distinct), pa.array([END], words.distinct.type)]),
         np.insert(words.ids, words.offsets[1:], len(words.distinct)),
         words.offsets + np.arange(len(words.offsets)),
     )
 
 
+def _shortened(words: pa.Array) -> pa.Array:
+    is_long = pc.greater(pc.binary_length(words), MAX_TOKEN_BYTES)
+    long_words = words.filter(is_long).to_pylist()
+    digests = [f"{xxhash.xxh3_128_hexdigest(word.encode())} {word[-ENDING_CHARS:]}" for word in long_words]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
+
+
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = (_tokens(block["text"]) for block in text_blocks(batches, _BLOCK_BYTES))
     return summed_counts(pa.table({"token": tokens.distinct, "count": np.bincount(tokens.ids)}) for tokens in blocks)
 
 
 def _vocabulary(counts: DataFrame, head_size: int) -> Vocabulary:
-    head = _most_frequent(counts.filter(F.length("token") <= MAX_HEAD_CHARS), head_size)
+    head = _most_frequent(counts, head_size)
     own = head[: SYMBOLS - ENDING_SYMBOLS]
     own_tokens = counts.sparkSession.createDataFrame(own.select(["token"]))
     by_ending = counts.join(F.broadcast(own_tokens), "token", "left_anti").groupBy(
