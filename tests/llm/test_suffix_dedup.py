@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, clashing, documents, prose
+from tests.metrics import counted
 from tickerlake.llm import queries, suffix_dedup
 from tickerlake.llm.suffix_dedup import remove_repeats
 from tickerlake.llm.suffix_runs import decode_run, encode_run, merge_runs
@@ -96,6 +97,14 @@ def test_null_and_repeated_ids_and_extra_columns(spark):
     assert {(row.key, row.found, row.doc, row.start) for row in rows} == {("mine",) * 4}
 
 
+def test_the_spans_of_a_crowd_of_equal_rows_are_combined_before_the_shuffle(spark):
+    texts = [prose(10, 60)] * 3_000
+    with counted(spark, "MapInArrow", "number of output rows") as steps:
+        rows = remove_repeats(documents(spark, texts, doc_id=[7] * len(texts))).collect()
+    assert outcome(rows) == brute_force(texts, 200)
+    assert max(step.rows for step in steps) < 300
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

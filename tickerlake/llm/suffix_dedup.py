@@ -197,13 +197,14 @@ def _parts(
 ) -> pa.RecordBatch:
     """A sorted run of suffixes with contexts, in parts for the buckets that differ from `origin` in the last digits.
 
-    Each suffix goes to the one that ends like its own bucket. The settled spans ride along, spread over the parts.
+    Each suffix goes to the one that ends like its own bucket. The settled spans ride along, spread over the parts,
+    and each just once: repeated rows share a key, whose task would otherwise receive the spans of them all.
     """
     members = defaultdict(list)
     for number, bucket in enumerate((origin - origin % modulus + places[:, 3] % modulus).tolist()):
         members[bucket].append(number)
     parts = [encode_run(*zip(*(run[number] for number in own), strict=True), places[own]) for own in members.values()]
-    shares = [share.astype("<i8").tobytes() for share in np.array_split(settled, len(parts))]
+    shares = [share.astype("<i8").tobytes() for share in np.array_split(np.unique(settled, axis=0), len(parts))]
     return pa.record_batch({"bucket": list(members), "run": parts, "settled": shares})
 
 
