@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.metrics import counted
 from tests.rows import tuples
+from tickerlake.operators import components
 from tickerlake.operators.changes import differences, with_changes_applied
 from tickerlake.operators.components import connected_components
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.operators.matrices import summed_matrix
 from tickerlake.operators.ordering import ordered_groups
 from tickerlake.operators.ranking import middle_values, with_quantile_bucket, with_serial_number
-from tickerlake.operators.skew import is_heavy, sharded_join
+from tickerlake.operators.skew import is_heavy, left_lookup, sharded_join
 from tickerlake.operators.smoothing import with_exponential_mean
 from tickerlake.operators.tiles import TILE, in_blocks, in_tiles
 
@@ -107,7 +109,18 @@ def test_every_two_members_of_a_group_meet_in_exactly_one_tile(spark):
     assert tiles.size().max() < 40
 
 
-def test_components_join_a_long_chain_and_a_large_star(spark, as_if_large, configure):
+def test_a_lookup_leaves_the_rows_of_heavy_keys_where_they_are(spark, as_if_large):
+    rows = spark.range(3_000, numPartitions=4).selectExpr("IF(id < 100, id, id % 2) AS key", "id")
+    table = spark.range(0, 100, 2).selectExpr("id AS key", "-id AS value")
+    with counted(spark, "Exchange", "shuffle records written") as shuffles:
+        joined = tuples(left_lookup(rows, table, "key", max_rows=10))
+    assert joined == [(key, number, None if key % 2 else -key) for key, number in tuples(rows)]
+    assert sum(shuffle.rows for shuffle in shuffles) < 300
+
+
+@pytest.mark.parametrize("max_children", [components.MAX_CHILDREN, 3])
+def test_components_join_a_long_chain_and_a_large_star(spark, as_if_large, configure, monkeypatch, max_children):
+    monkeypatch.setattr(components, "MAX_CHILDREN", max_children)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "64"})
     nodes = random.Random(3).sample(range(900), 900)
     chain, star, pair, loop = nodes[:300], nodes[300:897], nodes[897:899], nodes[899]

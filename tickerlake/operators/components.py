@@ -12,8 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.skew import left_lookup
 from tickerlake.sources.workspace import materialize
 
+# The links to a parent with more children, such as the hub of a giant component, never meet in one task.
+MAX_CHILDREN = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the edges in the two columns of `edges`, each linked `node` with the least node of its `component`."""
@@ -59,7 +63,8 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to the least node that the parent links to."""
     grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(grandparents, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    joined = left_lookup(links, grandparents, "parent", MAX_CHILDREN)
+    return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

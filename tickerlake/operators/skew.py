@@ -28,6 +28,18 @@ def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> Dat
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
+def left_lookup(skewed: DataFrame, table: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Left join with a table of one narrow row per key, in which the rows of the heaviest keys are not shuffled.
+
+    The table's rows for keys with more than `max_rows` rows are broadcast, at most `MAX_LISTED_KEYS` of them. A key
+    that misses a full list has too small a share to matter. The key is never null, and `skewed` is read three times.
+    """
+    heavy = skewed.groupBy(key).count().filter(F.col("count") > max_rows).orderBy(F.desc("count"), key)
+    is_listed = F.col(key).isin([row[0] for row in heavy.limit(MAX_LISTED_KEYS).collect()])
+    in_place = skewed.filter(is_listed).join(F.broadcast(table.filter(is_listed)), key, "left")
+    return skewed.filter(~is_listed).join(table, key, "left").unionByName(in_place)
+
+
 def sharded_join(
     skewed: DataFrame, other: DataFrame, key: str, spread_by: list[str], rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
