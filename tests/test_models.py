@@ -156,12 +156,11 @@ def test_cut_probabilities_use_nothing_from_the_test_year(spark, odd_tables):
     assert_same_rows(knowing.drop("was_cut"), blind.drop("was_cut"))
 
 
-@pytest.mark.parametrize("max_days_in_one_pass", [2048, 0], ids=["one pass", "iterated"])
-def test_risk_factors_are_the_leading_eigenvectors(spark, odd_tables, max_days_in_one_pass):
-    returns = return_matrix(odd_tables)
+def test_risk_factors_are_the_leading_eigenvectors(spark, market):
+    returns = return_matrix(market)
     units = (returns / np.linalg.norm(returns, axis=0)).to_numpy()
     moments = units @ units.T / units.shape[1]
-    rows = risk_factors(read_returns(spark, odd_tables), 3, max_days_in_one_pass).toPandas()
+    rows = risk_factors(read_returns(spark, market), 3).toPandas()
     factors = rows.pivot(index="trade_date", columns="factor_number", values="factor_value")
     shares = rows.groupby("factor_number").explained_share.first().to_numpy()
 

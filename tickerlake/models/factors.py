@@ -1,8 +1,7 @@
 """The strongest common daily factors behind all tickers' returns, by an uncentred principal component analysis.
 
-The matrix to decompose, M, is the mean outer product of the tickers' unit return vectors. It is days by days, so its
-size does not depend on the number of tickers. For up to eight years of days, one pass over the vectors builds it whole.
-For longer calendars it is only ever multiplied with a narrow block of vectors, one pass each, until they converge.
+The matrix to decompose, M, is the mean outer product of the tickers' unit return vectors. It is days by days, and never
+built: each pass over the vectors multiplies it with a narrow block, until the factors that these span converge.
 """
 
 import numpy as np
@@ -15,7 +14,6 @@ from tickerlake.operators.matrices import summed_matrix
 from tickerlake.sources.workspace import materialize
 
 FACTOR_COUNT = 3
-MAX_DAYS_IN_ONE_PASS = 2_048
 
 _SPARE_VECTORS = 29
 _TOLERANCE = 1e-6
@@ -24,9 +22,7 @@ _FACTORS = pa.schema(
 )
 
 
-def risk_factors(
-    returns: DataFrame, factor_count: int = FACTOR_COUNT, max_days_in_one_pass: int = MAX_DAYS_IN_ONE_PASS
-) -> DataFrame:
+def risk_factors(returns: DataFrame, factor_count: int = FACTOR_COUNT) -> DataFrame:
     """Each factor's value on every date with a return, and the share of the tickers' movement that it explains."""
     every_vector = materialize(return_vectors(returns))
     vectors = informative(every_vector)
@@ -34,10 +30,7 @@ def risk_factors(
     factors = _FACTORS.empty_table()
     if vector_count:
         days = all_days(every_vector)
-        if len(days) <= max_days_in_one_pass:
-            shares, loadings = _largest(_times_moments(vectors, days, None) / vector_count, factor_count)
-        else:
-            shares, loadings = _iterated(vectors, vector_count, days, factor_count)
+        shares, loadings = _iterated(vectors, vector_count, days, factor_count)
         # An eigenvector's sign is arbitrary. Making its largest entry positive gives the same one on every run.
         loadings = loadings * np.sign(loadings[np.abs(loadings).argmax(axis=0), range(len(shares))])
         numbers = np.arange(1, len(shares) + 1)
@@ -48,14 +41,14 @@ def risk_factors(
     return rows.select("factor_number", trade_date, "factor_value", "explained_share")
 
 
-def _times_moments(vectors: DataFrame, days: np.ndarray, block: np.ndarray | None) -> np.ndarray:
-    """The summed outer products of the unit vectors, multiplied with `block` if there is one."""
+def _times_moments(vectors: DataFrame, days: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The summed outer products of the unit vectors, multiplied with `block`."""
 
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
         units = unit_rows(dense(batch, days))
-        return units.T @ (units if block is None else units @ block)
+        return units.T @ (units @ block)
 
-    return summed_matrix(vectors, contribution, (len(days), len(days)) if block is None else block.shape)
+    return summed_matrix(vectors, contribution, block.shape)
 
 
 def _largest(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
