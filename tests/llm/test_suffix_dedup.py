@@ -74,6 +74,7 @@ def test_a_repeat_needs_the_full_length_and_never_crosses_documents(spark):
 def test_tangled_repeats_match_brute_force_whatever_the_plan(spark, monkeypatch, length, max_group, max_parts):
     monkeypatch.setattr(suffix_dedup, "MAX_PARTS", max_parts)
     monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(suffix_dedup, "MAX_BUCKET_GROWTH", 1)
     monkeypatch.setattr(suffix_dedup, "SAMPLE_STEP", 2)
     monkeypatch.setattr(suffix_dedup, "RUN_BYTES", 10_000)
     draw = random.Random(length)
@@ -88,6 +89,14 @@ def test_tangled_repeats_match_brute_force_whatever_the_plan(spark, monkeypatch,
     assert outcome(rows) == brute_force(texts, length)
 
 
+@pytest.mark.parametrize(("gigabytes", "steps"), [(0.02, 1), (20, 1), (70, 1), (80, 2), (100_000, 2), (1_000_000, 3)])
+def test_buckets_grow_within_their_bound_before_a_step_is_added(gigabytes, steps):
+    wanted = gigabytes * 1e9 / suffix_dedup.BUCKET_BYTES
+    base, digits = suffix_dedup._bucket_digits(wanted)
+    assert digits == steps and base <= suffix_dedup.MAX_PARTS
+    assert wanted / base**digits <= suffix_dedup.MAX_BUCKET_GROWTH
+
+
 def test_null_and_repeated_ids_and_extra_columns(spark):
     shared = prose(4, 60)
     texts = [prose(5, 50) + shared, prose(6, 90), shared + prose(7, 50), prose(8, 80), prose(9, 70), prose(9, 70)]

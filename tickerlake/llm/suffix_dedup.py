@@ -38,6 +38,8 @@ from tickerlake.llm.suffix_runs import Suffix, common_prefix, decode_run, encode
 RUN_BYTES = 8 << 20
 BUCKET_BYTES = 6 << 20
 MAX_PARTS = 4_096
+# A further step shuffles all runs again, so buckets first grow to so many times their size.
+MAX_BUCKET_GROWTH = 3
 # Crowded anchors are looked for in one of so many documents, and so many of them are listed at most.
 SAMPLE_STEP = 64
 MAX_CROWDED_ANCHORS = 1_000_000
@@ -82,9 +84,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_group: int = 20_0
 def _covered(texts: DataFrame, length: int, max_group: int) -> DataFrame:
     """Spans, which may overlap, that together cover all repeated windows."""
     spark = texts.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, text_bytes(texts) / BUCKET_BYTES, 2)
-    steps = math.ceil(math.log(wanted, MAX_PARTS))
-    base = math.ceil(wanted ** (1 / steps))
+    base, steps = _bucket_digits(max(spark.sparkContext.defaultParallelism, text_bytes(texts) / BUCKET_BYTES, 2))
     tasks = min(base**steps, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def exchanged(parts: DataFrame) -> DataFrame:
@@ -98,6 +98,12 @@ def _covered(texts: DataFrame, length: int, max_group: int) -> DataFrame:
     return exchanged(runs).mapInArrow(partial(_find_repeats, length=length), schema)
 
 
+def _bucket_digits(wanted: float) -> tuple[int, int]:
+    """The base and the fewest digits with which to number about so many buckets."""
+    digits = max(1, math.ceil(math.log(wanted / MAX_BUCKET_GROWTH, MAX_PARTS)))
+    return min(math.ceil(wanted ** (1 / digits)), MAX_PARTS), digits
+
+
 def _crowded_anchors(texts: DataFrame, length: int, max_group: int) -> np.ndarray:
     """The sorted hashes of the anchors that a sample shows to have over `max_group` distinct surroundings."""
 
