@@ -90,6 +90,20 @@ def test_volatility_does_not_depend_on_the_scale_of_the_prices(spark, odd_tables
     assert_same_rows(plain.select("ticker", "year", "volatility"), scaled.select("ticker", "year", "volatility"))
 
 
+def test_daily_fetches_are_cut_down_to_their_endpoints_before_the_shuffle(spark, tables):
+    daily = [bar("A", f"2024-01-{day:02}", float(day), fetched=f"2024-01-{day:02} 22:00") for day in range(1, 31)]
+    restated = [
+        bar("A", "2024-01-01", 0.5, fetched="2024-01-01 22:00:00.000001"),
+        bar("A", "2024-01-02", 77.0, fetched="9999-12-31"),
+        bar("A", "2024-01-29", 88.0, fetched="9999-12-31"),
+        bar("A", "2024-01-30", 99.0, fetched="2024-01-30 21:59:59.999999"),
+    ]
+    folder = tables(stock_bars=daily + restated)
+    with counted(spark, "Exchange", "shuffle records written") as shuffles:
+        assert tuples(queries.yearly_price_endpoints(spark, folder)) == [("A", 2024, 0.5, 30)]
+    assert [shuffle.rows for shuffle in shuffles] == [1]
+
+
 def test_tsr_needs_a_payment_and_is_unknown_without_a_usable_first_close(spark, tables):
     bars = [
         *closes("A", "2024-01-01", [30.0, 99.0, 33.0]),

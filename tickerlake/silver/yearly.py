@@ -18,30 +18,20 @@ def per_ticker_year(rows: DataFrame) -> GroupedData:
     return rows.groupBy("ticker", F.year("trade_date").alias("year"))
 
 
-def newest_endpoints(first_date: str, first_close: str, last_date: str, last_close: str) -> list[Column]:
-    """Aggregates: the newest close, even a null one, of the first and the last date. Undated rows are passed over."""
+def newest_endpoints() -> list[Column]:
+    """Aggregates: the newest close, even a null one, of the first and the last date. Undated rows are passed over.
 
-    def newest(close: str, day_rank: Column) -> Column:
-        return F.max_by(finite(close), F.when(day_rank.isNotNull(), F.struct(day_rank, "fetched_at")))
-
-    return [
-        newest(first_close, -day_number(first_date)).alias("beginning_price"),
-        newest(last_close, day_number(last_date)).alias("ending_price"),
-    ]
+    Date and fetch time make one exact number, in which a day outweighs the seconds of any delay. Ranking by a struct
+    of the two would have Spark sort the deliveries.
+    """
+    close, day = finite("close_price"), day_number("trade_date") * 10**12
+    delay = (F.col("fetched_at") - F.col("trade_date")).cast("decimal(18, 6)")
+    return [F.max_by(close, delay - day).alias("beginning_price"), F.max_by(close, delay + day).alias("ending_price")]
 
 
 def price_endpoints(deliveries: DataFrame) -> DataFrame:
-    """Each ticker-year's first and last close.
-
-    Only the two ends of each fetch can matter, so the deliveries are cut down to those before anything is shuffled.
-    """
-    fetches = deliveries.groupBy("ticker", F.year("trade_date").alias("year"), "fetched_at").agg(
-        F.min("trade_date").alias("first_date"),
-        F.min_by("close_price", "trade_date").alias("first_close"),
-        F.max("trade_date").alias("last_date"),
-        F.max_by("close_price", "trade_date").alias("last_close"),
-    )
-    return fetches.groupBy(*YEAR_KEY).agg(*newest_endpoints("first_date", "first_close", "last_date", "last_close"))
+    """Each ticker-year's first and last close. A task shuffles one row for each, however many fetches it has read."""
+    return per_ticker_year(deliveries).agg(*newest_endpoints())
 
 
 def yearly_summary(bars: DataFrame, *more: Column) -> DataFrame:

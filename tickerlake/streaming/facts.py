@@ -57,7 +57,7 @@ def annual_tsr(deliveries: DataFrame, payments: DataFrame, output: Layer, invest
     rows = deliveries.unionByName(valid_payments(typed_dividends(payments)), allowMissingColumns=True)
     years = rows.groupBy("ticker", F.coalesce(F.year("trade_date"), F.year("dividend_date")).alias("year")).agg(
         F.max("trade_date").alias("ending_date"),
-        *newest_endpoints("trade_date", "close_price", "trade_date", "close_price"),
+        *newest_endpoints(),
         F.sum("dividend_amount").alias("total_dividends"),
     )
     complete = with_shareholder_return(years.dropna(subset=["ending_date", "total_dividends"]), investment)
