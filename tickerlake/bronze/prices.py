@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from tickerlake.bronze import rejects
 from tickerlake.functions.dates import clock_time
 from tickerlake.functions.numeric import finite
+from tickerlake.operators import skew
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.settings import LoadWindow
 from tickerlake.sources.inputs import PRICE_DOWNLOADS
+from tickerlake.sources.tables import session_buckets
 
 # Of two downloads that hold the same bar, the one that is greater in these columns counts.
 DOWNLOAD_ORDER = ("fetched_at", "download_id")
 
+# A ticker with more quotes than this is cut down to its newest ones before they are brought to one task.
+MAX_QUOTES_PER_TICKER = 250_000
+
 
 def all_quotes(downloads: DataFrame) -> DataFrame:
     """One row per quote that names a ticker, with its download and its `position` in the download's list."""
@@ -30,19 +35,33 @@ def all_quotes(downloads: DataFrame) -> DataFrame:
     ).filter(F.col("ticker").isNotNull())
 
 
-def newest_quotes(downloads: DataFrame, start: date) -> DataFrame:
+def newest_quotes(downloads: DataFrame, start: date, by_ticker: bool = False) -> DataFrame:
     """One bar per ticker and day from `start` on, with the download that it came from.
 
     The newest quote counts even where its values are missing, since that is how a feed withdraws a price.
+    With `by_ticker`, many bars come dealt to tasks like the price fact's, so that storing them takes no second shuffle.
     """
     candidates = all_quotes(downloads.filter(F.col("trade_date") >= clock_time(start)))
-    return latest_per_key(candidates, ["ticker", "trade_date"], [*DOWNLOAD_ORDER, "position"]).drop("position")
+    return _newest(_dealt_by_ticker(candidates) if by_ticker else candidates).drop("position")
+
+
+def _newest(quotes: DataFrame) -> DataFrame:
+    return latest_per_key(quotes, ["ticker", "trade_date"], [*DOWNLOAD_ORDER, "position"])
+
+
+def _dealt_by_ticker(quotes: DataFrame) -> DataFrame:
+    row_count = quotes.count()
+    if row_count <= skew.ROWS_PER_TASK:
+        return quotes
+    heavy = skew.is_heavy(quotes, "ticker", MAX_QUOTES_PER_TICKER)
+    bounded = quotes.filter(~heavy).unionByName(_newest(quotes.filter(heavy)))
+    return skew.in_bounded_tasks(bounded, row_count, "ticker", multiple_of=session_buckets(quotes.sparkSession))
 
 
-def landed_bars(downloads: DataFrame, window: LoadWindow) -> DataFrame:
+def landed_bars(downloads: DataFrame, window: LoadWindow, by_ticker: bool = False) -> DataFrame:
     """The same for the load window, which ends before the unfinished run day."""
     finished = downloads.filter(F.col("trade_date") < clock_time(window.run_time.date()))
-    return newest_quotes(finished, window.start)
+    return newest_quotes(finished, window.start, by_ticker)
 
 
 def unusable_quotes(downloads: DataFrame) -> DataFrame:

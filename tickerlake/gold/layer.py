@@ -105,23 +105,30 @@ class GoldLayer(Layer):
     def create_schema(self) -> None:
         catalog.create_schema(self.spark, self.schema, files.join(self.root, "managed"))
 
-    def publish(self, table: GoldTable, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+    def publish(
+        self, table: GoldTable, rows: DataFrame, partitions: Collection[str] | None = None, buckets: int | None = None
+    ) -> DataFrame:
         """Write the external table, or only some of its partitions, and return it as read by its name."""
         stored = self.table(table.folder, dict(rows.dtypes), partitioning=table.partitioning)
         if partitions is None:
             if self.source_versions(table):
                 self.record_source_versions(table, {})
-            stored.overwrite(rows)
+            stored.overwrite(rows, buckets)
         elif partitions:
             stored.overwrite_partitions(partitions, rows)
         catalog.create_external_table(self.spark, self.full_name(table.name), stored.path, rows.schema)
         return self.read(table)
 
-    def source_versions(self, table: GoldTable) -> dict[str, str]:
+    def extend(self, table: GoldTable, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Add rows to those partitions. Their versions are forgotten first, so a rerun after a stop replaces them."""
+        self.record_source_versions(table, self.source_versions(table) | {partition: [] for partition in partitions})
+        self.table(table.folder, dict(rows.dtypes), partitioning=table.partitioning).append(rows, gather=False)
+
+    def source_versions(self, table: GoldTable) -> dict[str, list[str]]:
         """The versions of the silver partitions that the table was last filled from, none if they are not known."""
         return json.loads(files.read_text(self.spark, files.join(self.root, _SOURCES, table.folder)) or "{}")
 
-    def record_source_versions(self, table: GoldTable, versions: dict[str, str]) -> None:
+    def record_source_versions(self, table: GoldTable, versions: dict[str, list[str]]) -> None:
         files.write_text(self.spark, files.join(self.root, _SOURCES, table.folder), json.dumps(versions))
 
     def attach(self) -> None:

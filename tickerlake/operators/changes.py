@@ -10,11 +10,27 @@ from tickerlake.operators.skew import broadcast_if_few
 CHANGE_TYPE = "change_type"
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
+# The most key ranges that are broadcast. Series that hash to the same one share a wider range.
+MAX_RANGES = 2**21
+
 
 def _same_key(key: Sequence[str]) -> list[Column]:
     return [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
 
 
+def split_by_reach(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with one of `others`, and those that cannot. Neither part is shuffled.
+
+    A key's first column names a series, such as a ticker, and its last a position, such as a date. A row is within
+    reach if it lies between the first and the last position that `others` have for its series.
+    """
+    slot, position = F.pmod(F.xxhash64(F.col(key[0]).cast("string")), F.lit(MAX_RANGES)), F.col(key[-1])
+    ranges = others.groupBy(slot.alias("_slot")).agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
+    is_within = (slot == F.col("_slot")) & (position.isNull() | position.between(F.col("_first"), F.col("_last")))
+    near, apart = (rows.join(F.broadcast(ranges), is_within, join_type) for join_type in ("left_semi", "left_anti"))
+    return near, apart
+
+
 def differences(
     stored: DataFrame,
     incoming: DataFrame,

@@ -1,11 +1,27 @@
 """Choosing a plan by measured size: finding the keys with too many rows for one task, and joining around them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LISTED_KEYS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
 ROWS_PER_SHARD = 2_000
+# Sorting this many narrow rows takes about 100 MB.
+ROWS_PER_TASK = 1_000_000
+
+
+def in_bounded_tasks(frame: DataFrame, row_count: int, *key: str, multiple_of: int | None = None) -> DataFrame:
+    """The rows, about `row_count` of them, dealt by key to as many tasks as they need. One task's worth is left as is.
+
+    Adaptive execution only ever merges the session's shuffle partitions, and does so by compressed size. Left to it,
+    a task's sorts and aggregates grow with the table. The tasks are a multiple of the cores unless stated otherwise.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return frame
+    step = multiple_of or frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(step * math.ceil(row_count / (ROWS_PER_TASK * step)), *key)
 
 
 def is_heavy(frame: DataFrame, key: str, max_rows: int, max_listed: int = MAX_LISTED_KEYS) -> Column:

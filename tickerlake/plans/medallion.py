@@ -83,7 +83,7 @@ def refresh_medallion(
     silver = SilverLayer(spark, silver_root)
 
     def refresh_facts() -> None:
-        maintain.refresh_prices(silver, landed_bars(PRICE_DOWNLOADS.read(spark, input_dir), window))
+        maintain.refresh_prices(silver, landed_bars(PRICE_DOWNLOADS.read(spark, input_dir), window, by_ticker=True))
         maintain.refresh_dividends(silver, read_all_histories(spark, input_dir), window)
 
     with _stage("silver"):

@@ -32,7 +32,7 @@ def publish_gold(
 def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str, *, schema: str = GOLD_SCHEMA) -> GoldLayer:
     """Bring a published layer up to date with what has been written to silver since.
 
-    Of the prices only the changed partitions are copied, and any other table only if it has changed. What was copied
+    Of the prices only the new and rewritten files are copied, and any other table only if it changed. What was copied
     is recorded afterwards, so a rerun makes up for a stop. Names that belong to another lake are refused.
     """
     silver, gold = _complete_silver(spark, silver_root, gold_root), refreshable_gold(spark, gold_root, schema)
@@ -68,10 +68,22 @@ def _publish(publication: Publication, silver: SilverLayer, gold: GoldLayer, onl
     source, table, view = publication.source(silver), publication.table, gold.full_name(publication.view)
     catalog.create_folder_view(view, source)
     versions, copied = source.versions(), gold.source_versions(table) if only_changes else {}
-    stale = [partition for partition, version in versions.items() if version != copied.get(partition)]
     mirrors_source = table.partitioning == source.partitioning and copied and copied.keys() <= versions.keys()
+    buckets = source.bucket_count() if table.partitioning.bucketed_by else None
+    if buckets and buckets != gold.table(table.folder, {}, partitioning=table.partitioning).bucket_count():
+        mirrors_source = False
     if mirrors_source or copied == versions:
+        added = _added_files(copied, versions) if table.partitioning.depth else {}
+        if added:
+            gold.extend(table, publication.enrich(source.read_files(added)), added)
+        stale = [name for name, version in versions.items() if version != copied.get(name) and name not in added]
         gold.publish(table, publication.enrich(source.read(stale)), stale)
     else:
-        gold.publish(table, publication.enrich(gold.spark.table(view)))
+        gold.publish(table, publication.enrich(gold.spark.table(view)), buckets=buckets)
     gold.record_source_versions(table, versions)
+
+
+def _added_files(copied: dict[str, list[str]], versions: dict[str, list[str]]) -> dict[str, set[str]]:
+    """The new files of the partitions that still hold all the files that were copied from them."""
+    pairs = {partition: (set(names), set(versions[partition])) for partition, names in copied.items() if names}
+    return {partition: now - before for partition, (before, now) in pairs.items() if before < now}

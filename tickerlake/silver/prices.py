@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerlake.functions.numeric import finite, log_ratio
-from tickerlake.operators.skew import is_heavy
+from tickerlake.operators.skew import in_bounded_tasks, is_heavy
 from tickerlake.sources import schemas
 from tickerlake.sources.inputs import STOCK_BARS
 from tickerlake.sources.layers import BAR_KEY
+from tickerlake.sources.tables import session_buckets
 
 # About 16 MB of rows, a fraction of what a task sorts anyway.
 MAX_DELIVERIES_PER_WINDOW = 250_000
@@ -48,6 +49,7 @@ class SplitDeliveries:
 
     ordinary: DataFrame
     often_fetched: DataFrame
+    row_count: int
 
     def bars(self) -> DataFrame:
         """The newest delivery of each ticker and day, even where it blanks values that an earlier one had."""
@@ -67,7 +69,7 @@ class SplitDeliveries:
         marked = self._marked().persist()
         try:
             passed_over = marked.filter(~F.col("is_newest")).groupBy(*schemas.DELIVERIES).agg(copies)
-            yield _kept(marked), passed_over.unionByName(thinned_out)
+            yield _kept(marked), passed_over.unionByName(thinned_out.sortWithinPartitions(*BAR_KEY))
         finally:
             marked.unpersist()
 
@@ -79,14 +81,16 @@ class SplitDeliveries:
         """
         newest = (F.max_by(name, "fetched_at").alias(name) for name in (*_VALUES, "fetched_at"))
         bounded = self.ordinary.unionByName(self.often_fetched.groupBy(*BAR_KEY).agg(*newest))
+        buckets = session_buckets(bounded.sparkSession)
+        by_ticker = in_bounded_tasks(bounded, self.row_count, "ticker", multiple_of=buckets)
         is_newest = ~F.lead("trade_date").over(delivery_series()).eqNullSafe(F.col("trade_date"))
-        return bounded.withColumn("is_newest", is_newest)
+        return by_ticker.withColumn("is_newest", is_newest)
 
 
 def split_deliveries(deliveries: DataFrame, max_rows: int = MAX_DELIVERIES_PER_WINDOW) -> SplitDeliveries:
     """Separate the tickers with more than `max_rows` deliveries from the rest, for one scan of the ticker column."""
     heavy = is_heavy(deliveries, "ticker", max_rows)
-    return SplitDeliveries(deliveries.filter(~heavy), deliveries.filter(heavy))
+    return SplitDeliveries(deliveries.filter(~heavy), deliveries.filter(heavy), deliveries.count())
 
 
 def current_bars(deliveries: DataFrame) -> DataFrame:

@@ -33,6 +33,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, unless a file has that path already. Nothing is ever replaced."""
+    system, location = _resolve(spark, target)
+    if not (system.exists(location) or system.rename(_resolve(spark, source)[1], location)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when files under the path are added, removed or replaced."""
     system, location = _resolve(spark, path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ PRICE_FACT = Partitioning(TRADING_YEAR, "ticker", gathered=False)
 _FINISHED = "finished:"
 
 
+def _compact(table: ParquetTable) -> ParquetTable:
+    """A table that is large enough to be worth a stronger compression."""
+    return replace(table, compression="zstd")
+
+
 class Layer:
     """A root folder that one stage of the flow writes."""
 
@@ -81,7 +87,7 @@ class SilverLayer(Layer):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.prices = self.table(f"{FACTS}/stock_data_fact", schemas.BARS, BAR_KEY, PRICE_FACT)
+        self.prices = _compact(self.table(f"{FACTS}/stock_data_fact", schemas.BARS, BAR_KEY, PRICE_FACT))
         self.dividends = self.table(f"{FACTS}/dividend_data_fact", schemas.DIVIDEND_FACT, partitioning=BY_SYMBOL)
         self.volatility = self.table(f"{FACTS}/annual_volatility_fact", schemas.ANNUAL_VOLATILITY, YEAR_KEY, BY_YEAR)
         self.tsr = self.table(f"{FACTS}/annual_tsr_fact", schemas.ANNUAL_TSR, YEAR_KEY, BY_YEAR)
@@ -99,4 +105,4 @@ class SilverLayer(Layer):
         self.company_history = self.table(f"{DIMENSIONS}/company_history_dimension", schemas.COMPANY_HISTORY)
 
         self.yearly_summary = self.table(f"{SUPPORT}/yearly_price_summary", schemas.YEARLY_SUMMARY, YEAR_KEY, BY_YEAR)
-        self.unused_deliveries = self.table(f"{SUPPORT}/unused_price_rows", schemas.UNUSED_DELIVERIES)
+        self.unused_deliveries = _compact(self.table(f"{SUPPORT}/unused_price_rows", schemas.UNUSED_DELIVERIES))

@@ -10,25 +10,32 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.changes import CHANGE_TYPE, INSERTED, differences, with_changes_applied
-from tickerlake.operators.skew import broadcast_if_few
+from tickerlake.operators.changes import CHANGE_TYPE, INSERTED, differences, split_by_reach, with_changes_applied
 from tickerlake.sources.tables import ParquetTable
 from tickerlake.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Rows are gathered before they are written if, beyond a few files per partition, they would lie in smaller ones.
+MIN_ROWS_PER_FILE = 20_000
+FEW_FILES = 4
+
 
 def pending_changes(table: ParquetTable, incoming: DataFrame, newer_by: Sequence[str] = ()) -> DataFrame:
     """The incoming rows that would insert or update a row.
 
-    Only the partitions that they fall into are read, and in a bucketed table only their own tickers are compared.
+    Only the partitions that they fall into are read. In a bucketed table, only the stretch in which a ticker's stored
+    and incoming rows overlap is shuffled and compared.
     """
     table.recover()
     incoming = materialize(incoming.select(*table.schema))
     stored = table.read(table.partitions_of(incoming))
-    if column := table.partitioning.bucketed_by:
-        stored = stored.join(broadcast_if_few(incoming.select(column).distinct()), column, "left_semi")
-    return materialize(differences(stored, incoming, table.key, newer_by=newer_by))
+    if not table.partitioning.bucketed_by:
+        return materialize(differences(stored, incoming, table.key, newer_by=newer_by))
+    stored, _ = split_by_reach(stored, incoming, table.key)
+    overlapping, new = split_by_reach(incoming, stored, table.key)
+    compared = differences(stored, overlapping, table.key, newer_by=newer_by)
+    return materialize(compared.unionByName(new.withColumn(CHANGE_TYPE, F.lit(INSERTED))))
 
 
 def apply_changes(table: ParquetTable, changes: DataFrame) -> None:
@@ -36,15 +43,47 @@ def apply_changes(table: ParquetTable, changes: DataFrame) -> None:
     partition, only_inserts = table.partition(), F.bool_and(F.col(CHANGE_TYPE) == INSERTED)
     touched = changes.groupBy(partition).agg(only_inserts).collect()
     rewritten = [name for name, appendable in touched if not appendable]
-    is_rewritten = partition.isin(rewritten)
-    if rewritten:
-        merged = with_changes_applied(table.read(rewritten), changes.filter(is_rewritten), table.key)
-        table.replace_partitions(rewritten, merged)
-    if len(rewritten) < len(touched):
-        table.append(changes.filter(~is_rewritten))
+    if table.partitioning.depth and not table.partitioning.gathered:
+        _rewrite(table, rewritten, changes.filter(F.col(CHANGE_TYPE) != INSERTED))
+        _append(table, changes.filter(F.col(CHANGE_TYPE) == INSERTED))
+    else:
+        is_rewritten = partition.isin(rewritten)
+        if rewritten:
+            merged = with_changes_applied(table.read(rewritten), changes.filter(is_rewritten), table.key)
+            table.replace_partitions(rewritten, merged)
+        if len(rewritten) < len(touched):
+            table.append(changes.filter(~is_rewritten))
     log.info("merged into %d partitions of %s, rewriting %d", len(touched), table.path, len(rewritten))
 
 
+def _rewrite(table: ParquetTable, partitions: list[str], changes: DataFrame) -> None:
+    """Rows that no change can reach go from file to file without a shuffle, unless their files need compacting."""
+    if not partitions:
+        return
+    versions = table.versions()
+    names = {partition: versions.get(partition, []) for partition in partitions}
+    stored = table.read_files(names)
+    if _is_scattered(stored.count(), sum(map(len, names.values())), len(partitions)):
+        table.replace_partitions(partitions, with_changes_applied(stored, changes, table.key))
+    else:
+        near, apart = split_by_reach(stored, changes, table.key)
+        merged = table.gathered(with_changes_applied(near, changes, table.key))
+        table.replace_partitions(partitions, apart.unionByName(merged), gather=False)
+
+
+def _append(table: ParquetTable, rows: DataFrame) -> None:
+    """Rows that lie together by partition already are written by the tasks that hold them."""
+    placed = rows.select(table.partition().alias("partition"), F.spark_partition_id().alias("task"))
+    would_be_files = placed.groupBy("partition", "task").count()
+    row_count, *counts = would_be_files.agg(F.sum("count"), F.count("*"), F.count_distinct("partition")).first()
+    if row_count:
+        table.append(rows, gather=_is_scattered(row_count, *counts))
+
+
+def _is_scattered(row_count: int, file_count: int, partition_count: int) -> bool:
+    return file_count > FEW_FILES * partition_count + row_count / MIN_ROWS_PER_FILE
+
+
 def upsert(table: ParquetTable, incoming: DataFrame, newer_by: Sequence[str] = ()) -> None:
     """Insert new keys and replace stored rows. With `newer_by`, only rows greater in those columns replace."""
     if _is_new(table):

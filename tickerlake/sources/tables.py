@@ -3,13 +3,15 @@
 Any engine can read the folder. One job at a time may write it.
 """
 
-import hashlib
+import itertools
 import json
 import logging
 import random
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,17 @@ WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuc
 BUCKETS_SETTING = "spark.tickerlake.buckets"
 DEFAULT_BUCKETS = 8
 
+# A million bars or two, given that Spark counts every file as larger by the cost of opening it.
+COPIED_BYTES_PER_TASK = 20 * 2**20
+_OPENING_COST = 4 * 2**20
+
 _BUCKET_PREFIX = "bucket_of_"
 
 
+def session_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Folders by a period, given as a column name and its SQL expression, and within those by a hash of a column.
@@ -69,6 +79,7 @@ class ParquetTable:
     schema: schemas.Schema
     key: tuple[str, ...] = ()
     partitioning: Partitioning = UNPARTITIONED
+    compression: str = WRITE_OPTIONS["compression"]
 
     def partition(self) -> Column:
         """The partition that a row belongs in."""
@@ -81,13 +92,19 @@ class ParquetTable:
             return [""]
         return [row[0] for row in rows.select(self.partition()).distinct().collect()]
 
-    def versions(self) -> dict[str, str]:
-        """For each stored partition, a digest of its file names, which are new with every write."""
-        names = defaultdict(list)
-        for file in sorted(self.read().inputFiles()):
-            *folders, name = file.split("/")[-self.partitioning.depth - 1 :]
-            names["/".join(folders)].append(name)
-        return {partition: hashlib.sha256(" ".join(own).encode()).hexdigest() for partition, own in names.items()}
+    def bucket_count(self) -> int:
+        """The number of buckets that the table is stored in."""
+        return self._buckets_in(self._first_names(self.path, self.partitioning.depth))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled by partition, so that writing them adds few files to each."""
+        columns = self._partition_columns(self.path)
+        return rows.withColumns(columns).hint("rebalance", *columns).select(*rows.columns)
+
+    def versions(self) -> dict[str, list[str]]:
+        """For each stored partition, its file names, which are new with every write."""
+        self.require_complete()
+        return self._file_names(self.path)
 
     def is_written(self) -> bool:
         return files.exists(self.spark, files.join(self.path, "_SUCCESS"))
@@ -104,10 +121,24 @@ class ParquetTable:
         folders = [""] if partitions is None else self._existing(self.path, partitions)
         return self._scan(self.path, folders)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def read_files(self, names: Mapping[str, Collection[str]]) -> DataFrame:
+        """The rows of some of the files that `versions` lists, in tasks that are small enough to copy them.
+
+        A write into partitions sorts each task's rows, and those of a full-sized split take gigabytes. Spark deals
+        every scan out to all cores, so the files are scanned in as many groups as keep the tasks small.
+        """
+        self.require_complete()
+        paths = sorted(f"{partition}/{name}".lstrip("/") for partition, own in names.items() for name in own)
+        sizes = (files.size(self.spark, files.join(self.path, path)) + _OPENING_COST for path in paths)
+        group_bytes, groups = COPIED_BYTES_PER_TASK * self.spark.sparkContext.defaultParallelism, defaultdict(list)
+        for path, end in zip(paths, itertools.accumulate(sizes), strict=True):
+            groups[end // group_bytes].append(path)
+        return reduce(DataFrame.union, (self._scan(self.path, group) for group in groups.values() or [[]]))
+
+    def overwrite(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
         """Replace the table with rows that do not derive from it, and return them as stored."""
         self.recover()
-        columns = self.partitioning.columns(self._new_bucket_count())
+        columns = self.partitioning.columns(buckets or session_buckets(self.spark))
         self._writer(rows, columns).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         if not self.has_data_files():
             # Readers that infer the schema need one data file even when there are no rows.
@@ -115,10 +146,10 @@ class ParquetTable:
         log.info("wrote %s", self.path)
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
         # An attempt number of its own keeps the commit from adopting task output that a killed writer left behind.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(rows, self._partition_columns(self.path), gather=True).mode("append")
+        writer = self._writer(rows, self._partition_columns(self.path), gather).mode("append")
         writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
 
     def overwrite_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
@@ -130,14 +161,14 @@ class ParquetTable:
         """Replace an unpartitioned table in the safe way of `replace_partitions`."""
         self.replace_partitions([""], rows)
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, gather: bool = True) -> None:
         """Replace whole partitions with rows that may derive from the table itself.
 
         The rows are first written to a journal beside the table. A stop before they are complete leaves the table
         untouched, and after that point `recover` finishes the work from the journal, so no stored row can be lost.
         """
         entry = files.OwnFolder(self.spark, self._journal)
-        self._writer(rows, self._partition_columns(self.path), gather=True).parquet(files.join(entry.path, "rows"))
+        self._writer(rows, self._partition_columns(self.path), gather).parquet(files.join(entry.path, "rows"))
         files.write_text(self.spark, files.join(entry.path, "pending"), json.dumps(sorted(partitions)))
         self._apply(entry.path, partitions)
         entry.remove()
@@ -165,11 +196,31 @@ class ParquetTable:
         return {entry: json.loads(partitions) for entry, partitions in pending.items() if partitions}
 
     def _apply(self, entry: str, partitions: Collection[str]) -> None:
-        staged = files.join(entry, "rows")
-        writer = self._writer(self._scan(staged, [""]), self._partition_columns(staged), gather=False)
-        self._swap_in(writer, set(partitions) - set(self._existing(staged, partitions)))
+        """Have Spark replace each partition with the rows of its last staged file, then move its other files in.
+
+        The replacing is marked as done before the first move, since doing it again would lose the moved files.
+        """
+        staged, marker = files.join(entry, "rows"), files.join(entry, "replaced")
+        names = self._file_names(staged)
+        if not files.exists(self.spark, marker):
+            last_files = [f"{partition}/{own[-1]}".lstrip("/") for partition, own in names.items()]
+            writer = self._writer(self._scan(staged, last_files), self._partition_columns(staged), gather=False)
+            self._swap_in(writer, set(partitions) - {"", *names})
+            files.write_text(self.spark, marker, "")
+        for path in (f"{partition}/{name}" for partition, own in names.items() for name in own[:-1]):
+            files.move(self.spark, files.join(staged, path), files.join(self.path, path))
         files.write_text(self.spark, files.join(entry, "pending"), "")
 
+    def _file_names(self, root: str) -> dict[str, list[str]]:
+        def steps(path: str) -> list[str]:
+            return [step for step in path.split("/") if step]
+
+        names, root_length = defaultdict(list), len(steps(files.qualified(self.spark, root)))
+        for file in sorted(self._scan(root, [""]).inputFiles()):
+            *folders, name = map(unquote, steps(file)[root_length:])
+            names["/".join(folders)].append(name)
+        return dict(names)
+
     def _swap_in(self, writer: DataFrameWriter, emptied: Collection[str]) -> None:
         mode = "dynamic" if self.partitioning.depth else "static"
         writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
@@ -185,20 +236,20 @@ class ParquetTable:
     def _writer(self, rows: DataFrame, columns: dict[str, Column], gather: bool | None = None) -> DataFrameWriter:
         """A writer of the declared columns in their declared types, into the folders of the partition columns."""
         rows = rows.select(*(F.col(name).cast(data_type) for name, data_type in self.schema.items()))
+        options = {**WRITE_OPTIONS, "compression": self.compression}
         if not columns:
-            return rows.write.options(**WRITE_OPTIONS)
+            return rows.write.options(**options)
         rows = rows.withColumns(columns)
         if self.partitioning.gathered if gather is None else gather:
             rows = rows.hint("rebalance", *columns)
-        return rows.write.options(**WRITE_OPTIONS).partitionBy(*columns)
+        return rows.write.options(**options).partitionBy(*columns)
 
     def _partition_columns(self, root: str) -> dict[str, Column]:
         """The partition columns of what is stored under `root`. A folder that is laid out otherwise is refused."""
         if not self.partitioning.depth:
             return {}
         stored = self._first_names(root, self.partitioning.depth)
-        count = stored[-1].removeprefix(_BUCKET_PREFIX) if stored else ""
-        columns = self.partitioning.columns(int(count) if count.isdigit() else self._new_bucket_count())
+        columns = self.partitioning.columns(self._buckets_in(stored))
         if stored and stored != list(columns):
             raise ValueError(f"{root} is not partitioned by {' and '.join(columns)}; write it anew")
         return columns
@@ -212,8 +263,9 @@ class ParquetTable:
                 return [entry.partition("=")[0], *deeper]
         return []
 
-    def _new_bucket_count(self) -> int:
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    def _buckets_in(self, column_names: list[str]) -> int:
+        count = column_names[-1].removeprefix(_BUCKET_PREFIX) if column_names else ""
+        return int(count) if count.isdigit() else session_buckets(self.spark)
 
     def _entries(self, folder: str) -> list[str]:
         return [name for name in files.child_names(self.spark, folder) if not name.startswith(("_", "."))]
