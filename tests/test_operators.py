@@ -139,6 +139,15 @@ def test_summed_matrix_adds_all_partitions_and_checks_its_size(spark):
         summed_matrix(spark.range(1), moments, (2**13, 2**13))
 
 
+def test_summed_matrix_hands_long_rows_over_a_few_at_a_time(spark):
+    def rows_by_batch_size(batch):
+        is_small = batch.nbytes < 3 * 2**20
+        return np.array([[batch.num_rows * is_small, batch.num_rows * (not is_small), batch["id"].to_numpy().sum()]])
+
+    vectors = spark.range(2_000, numPartitions=1).withColumn("values", F.array_repeat(F.col("id") / 2, 1_000))
+    assert summed_matrix(vectors, rows_by_batch_size, (1, 3)).tolist() == [[2_000, 0, sum(range(2_000))]]
+
+
 def test_differences_treat_null_as_a_value_and_lead_to_the_incoming_rows(spark):
     schema = "key string, value int"
     stored = spark.createDataFrame([(None, 1), ("same", None), ("blanked", 1), ("gone", 1)], schema)

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MAX_CELLS = 2**24
+# A contribution takes several times the memory of its rows, and Spark hands over thousands of long rows at once.
+MAX_BATCH_BYTES = 2**21
 
 _ROWS = "row int, cells array<double>"
 
@@ -23,7 +25,7 @@ def summed_matrix(
         raise ValueError(f"a matrix of shape {shape} is too large to hold in one process")
 
     def add_contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _as_rows(sum(map(contribution, batches), np.zeros(shape)))
+        yield _as_rows(sum(map(contribution, _in_slices(batches)), np.zeros(shape)))
 
     def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _as_rows(_from_rows(batches, shape))
@@ -32,6 +34,14 @@ def summed_matrix(
     return _from_rows(totals.toArrow().to_batches(), shape)
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `MAX_BATCH_BYTES` at most, without copying them."""
+    for batch in batches:
+        length = max(1, batch.num_rows * MAX_BATCH_BYTES // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, length):
+            yield batch.slice(start, length)
+
+
 def _as_rows(matrix: np.ndarray) -> pa.RecordBatch:
     rows = np.flatnonzero(matrix.any(axis=1)).astype(np.int32)
     return pa.record_batch({"row": rows, "cells": as_lists(matrix[rows])})
