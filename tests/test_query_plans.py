@@ -6,10 +6,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, stated
 from tests.metrics import counted
 from tests.rows import closes, members_page, weekdays
 from tickerlake.bronze.prices import landed_bars
+from tickerlake.operators import skew
 from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.registry import QUERIES
 from tickerlake.settings import DEFAULT_WINDOW
@@ -101,3 +104,23 @@ def test_lookalike_candidates_come_from_one_shuffle_by_tile(spark, sample_tables
     with counted(spark, "Exchange", "shuffle records written") as shuffles:
         QUERIES["approx_lookalike_tickers"](spark, sample_tables)
     assert sum("band" in shuffle.operator for shuffle in shuffles) == 1
+
+
+@pytest.fixture
+def crowded_market(tables, configure, monkeypatch) -> str:
+    """2,000 bars, where a task should take 100 and the session offers two shuffle partitions."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    series = (closes(f"T{number}", "2023-12-28", [1.0, 2.0, 4.0, 3.0, 5.0 + number]) for number in range(400))
+    return tables(stock_bars=[row for bars in series for row in bars])
+
+
+def most_rows_in_a_task(frame: DataFrame) -> int:
+    return frame.select(F.spark_partition_id().alias("task")).toPandas()["task"].value_counts().max()
+
+
+def test_fading_volatility_is_sorted_twice_in_tasks_of_bounded_size(spark, crowded_market):
+    rows = QUERIES["ewma_volatility"](spark, crowded_market)
+    assert operators(rows).count("Sort") == 2
+    assert most_rows_in_a_task(rows) <= 200
+    assert_same_rows(rows, stated("ewma_volatility", crowded_market))

@@ -28,7 +28,8 @@ def with_exponential_mean(frame: DataFrame, value: Column, decay: float, key: st
     fade = F.pow(F.lit(decay), step)
     weight = F.when(index == 0, 1.0).otherwise(1 - decay)
     block_result = F.when(step == block_length - 1, F.col("_within"))
-    carried = F.last(block_result, True).over(before(series))
+    # The order of the series, spelled like that of the blocks so that both windows share a sort.
+    carried = F.last(block_result, True).over(before(Window.partitionBy(key).orderBy("_block", order)))
     return (
         frame.withColumn("_index", F.row_number().over(series) - 1)
         .withColumn("_block", F.floor(index / block_length))
