@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, stated
 from tests.metrics import counted
-from tests.rows import closes, members_page, weekdays
+from tests.rows import at, closes, members_page, weekdays
+from tickerlake.analytics import indexes
 from tickerlake.bronze.prices import landed_bars
 from tickerlake.operators import skew
 from tickerlake.operators.skew import broadcast_if_few
@@ -124,3 +125,16 @@ def test_fading_volatility_is_sorted_twice_in_tasks_of_bounded_size(spark, crowd
     assert operators(rows).count("Sort") == 2
     assert most_rows_in_a_task(rows) <= 200
     assert_same_rows(rows, stated("ewma_volatility", crowded_market))
+
+
+def test_the_days_of_many_indexes_are_summed_in_tasks_of_bounded_size(spark, tables, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(indexes, "INDEXES_PER_TASK", 5)
+    fetches = [(at("2023-12-01"), members_page("AB")), (at("2024-01-02"), members_page("BCD"))] * 100
+    pages = [(number, f"index{number // 2}", *fetch) for number, fetch in enumerate(fetches)]
+    bars = [row for ticker in "ABC" for row in closes(ticker, "2024-01-01", [1.0, float(ord(ticker)), 3.0])]
+    folder = tables(listing_pages=pages, stock_bars=bars)
+    rows = QUERIES["index_member_returns"](spark, folder)
+    assert "Exchange HashAggregate HashAggregate" in " ".join(operators(rows))
+    assert most_rows_in_a_task(rows) <= 30
+    assert_same_rows(rows, stated("index_member_returns", folder))

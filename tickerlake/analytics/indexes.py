@@ -1,5 +1,7 @@
 """Index membership over time, from snapshots of listing pages: rows of `url`, `fetched_at` and `members`."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tickerlake.silver.prices import daily_gains
 from tickerlake.sources.workspace import materialize
 
 ADDED, REMOVED = "added", "removed"
+INDEXES_PER_TASK = 1_000
 
 _IN, _OUT = "+", "-"
 
@@ -52,37 +55,56 @@ def member_returns(snapshots: DataFrame, bars: DataFrame) -> DataFrame:
 
     Only a day's last snapshot ever takes effect, which bounds an index's snapshots by the calendar. However many of
     them there are, a ticker's gains meet each of its indexes once, and each day finds its snapshot's size by a window.
+    In between, an index goes by a number, which is much narrower than its url.
     """
     dated = snapshots.withColumn("day", F.date_add(day_of("fetched_at"), 1))
     by_day = Window.partitionBy("url").orderBy("day")
-    before = F.coalesce(F.lag("members").over(by_day), F.array())
-    lists = materialize(latest_per_key(dated, ["url", "day"], ["fetched_at"]).withColumn("before", before))
+    lists = materialize(
+        latest_per_key(dated, ["url", "day"], ["fetched_at"])
+        .withColumn("before", F.coalesce(F.lag("members").over(by_day), F.array()))
+        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("index", F.first("number").over(by_day))
+    )
+    index_count = lists.filter(F.col("number") == F.col("index")).count()
 
     place = F.least(F.datediff("day", "since") + 1, F.length("roll"))
     is_member = (F.col("day") >= F.col("since")) & (F.substring("roll", place, 1) == F.lit(_IN.encode()))
     gains = daily_gains(bars).select("ticker", day_of("trade_date").alias("day"), "gain")
+    member_gains = sharded_join(materialize(_rolls(lists)), gains, "ticker", ["index"]).filter(is_member)
     index_days = (
-        sharded_join(materialize(_rolls(lists)), gains, "ticker", ["url"])
-        .filter(is_member)
-        .groupBy("url", "day")
+        _spread(member_gains, index_count, "index", "day")
+        .groupBy("index", "day")
         .agg(F.count("*").alias("priced_count"), F.avg("gain").alias("mean_gain"))
     )
-    sizes = lists.select("url", "day", F.size("members").cast("bigint").alias("member_count"))
+    sizes = lists.select("index", "url", "day", F.size("members").cast("bigint").alias("member_count"))
+    in_effect = Window.partitionBy("index").orderBy("day")
     trade_date = F.col("day").cast("timestamp_ntz").alias("trade_date")
     return (
-        index_days.unionByName(sizes, allowMissingColumns=True)
-        .withColumn("member_count", F.last("member_count", True).over(by_day))
+        _spread(index_days.unionByName(sizes, allowMissingColumns=True), index_count, "index")
+        .withColumns({name: F.last(name, True).over(in_effect) for name in ("url", "member_count")})
         .dropna(subset="priced_count")
         .select("url", trade_date, "member_count", "priced_count", "mean_gain")
     )
 
 
+def _spread(rows: DataFrame, index_count: int, *key: str) -> DataFrame:
+    """The rows dealt by key, if one task should not hold the days of all indexes.
+
+    With few indexes, summing up before the shuffle leaves little to send. With many, a task's tickers seldom share
+    one, and the task would keep a sum in memory for nearly every row.
+    """
+    if index_count <= INDEXES_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(index_count / INDEXES_PER_TASK)), *key)
+
+
 def _rolls(lists: DataFrame) -> DataFrame:
     """Per index and ticker, a byte for each day `since` it first joined that says if it was in. The last one lasts."""
-    next_change = F.lead("day").over(Window.partitionBy("url", "symbol").orderBy("day"))
+    next_change = F.lead("day").over(Window.partitionBy("index", "symbol").orderBy("day"))
     mark = F.when(F.col("change_type") == ADDED, _IN).otherwise(_OUT)
-    changes = lists.select("url", "day", _changes(F.col("before"), F.col("members")))
+    changes = lists.select("index", "day", _changes(F.col("before"), F.col("members")))
     spells = changes.withColumn("marks", F.repeat(mark, F.coalesce(F.datediff(next_change, "day"), F.lit(1))))
     roll = F.array_join(F.sort_array(F.collect_list(F.struct("day", "marks")))["marks"], "").cast("binary")
-    rolls = spells.groupBy("url", "symbol").agg(F.min("day").alias("since"), roll.alias("roll"))
+    rolls = spells.groupBy("index", "symbol").agg(F.min("day").alias("since"), roll.alias("roll"))
     return rolls.withColumnRenamed("symbol", "ticker")
