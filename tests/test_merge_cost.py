@@ -14,6 +14,7 @@ from tickerlake.operators import changes, skew
 from tickerlake.plans import maintain
 from tickerlake.plans.publish import publish_gold, refresh_gold
 from tickerlake.plans.transform import build_silver
+from tickerlake.registry import QUERIES
 from tickerlake.settings import DEFAULT_WINDOW
 from tickerlake.sources import files, schemas
 from tickerlake.sources.inputs import PRICE_DOWNLOADS
@@ -116,3 +117,12 @@ def test_gold_takes_over_only_the_appended_bars_and_a_stop_doubles_none(spark, t
         refresh_gold(spark, silver.root, gold.root, schema="appended")
     refresh_gold(spark, silver.root, gold.root, schema="appended")
     assert tuples(gold.read(layer.PRICES), *schemas.BARS) == tuples(silver.prices.read())
+
+
+def test_an_upsert_shuffles_the_stored_bars_only_to_store_them(spark, tables, as_if_large):
+    fetches = [(1, at("2026-04-01"), at("2024-02-01"), [quote("A", 2.0), quote("B", 1.0), quote("NEW", 3.0)])]
+    with counted(spark, "Exchange", "shuffle records written") as shuffles:
+        rows = QUERIES["price_upsert"](spark, tables(stock_bars=STORED, price_downloads=fetches))
+        labels = tuples(rows, "change_type", "close_price")
+    assert labels == [("inserted", 3), *[("unchanged", 1)] * 199, ("updated", 2)]
+    assert [shuffle.rows for shuffle in shuffles if shuffle.rows > 10] == [len(STORED)]

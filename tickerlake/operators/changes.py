@@ -71,4 +71,6 @@ def with_changes_applied(stored: DataFrame, changes: DataFrame, key: Sequence[st
 
 def labelled_with_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """A merged table's rows, each with the change that it went through. Keys are never null."""
-    return rows.join(changes.select(*key, CHANGE_TYPE), list(key), "left").fillna(UNCHANGED, CHANGE_TYPE)
+    near, apart = split_by_reach(rows, changes, key)
+    labelled = near.join(changes.select(*key, CHANGE_TYPE), list(key), "left")
+    return labelled.unionByName(apart, allowMissingColumns=True).fillna(UNCHANGED, CHANGE_TYPE)

@@ -91,7 +91,7 @@ def price_upsert(spark: SparkSession, data_dir: str, window: LoadWindow = DEFAUL
     """Store the price fact, merge the new downloads into it, and show every bar with what happened to it."""
     silver = SilverLayer(spark, new_folder(spark))
     silver.prices.overwrite(read_bars(spark, data_dir))
-    changes = maintain.merge_prices(silver, landed_bars(PRICE_DOWNLOADS.read(spark, data_dir), window))
+    changes = maintain.merge_prices(silver, landed_bars(PRICE_DOWNLOADS.read(spark, data_dir), window, by_ticker=True))
     return labelled_with_changes(silver.prices.read(), changes, BAR_KEY)
 
 
