@@ -138,3 +138,10 @@ def test_the_days_of_many_indexes_are_summed_in_tasks_of_bounded_size(spark, tab
     assert "Exchange HashAggregate HashAggregate" in " ".join(operators(rows))
     assert most_rows_in_a_task(rows) <= 30
     assert_same_rows(rows, stated("index_member_returns", folder))
+
+
+def test_year_to_date_returns_are_sorted_in_tasks_of_bounded_size(spark, crowded_market):
+    rows = QUERIES["year_to_date_returns"](spark, crowded_market)
+    assert operators(rows).count("Exchange") == 1
+    assert most_rows_in_a_task(rows) <= 200
+    assert_same_rows(rows, stated("year_to_date_returns", crowded_market))
