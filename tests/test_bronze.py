@@ -8,6 +8,7 @@ import pytest
 from tests.rows import INF, NAN, at, member_row, members_page, payment, profile, quote, tuples
 from tickerlake.bronze import queries
 from tickerlake.bronze.wide import land_wide_downloads
+from tickerlake.operators import skew
 from tickerlake.settings import LoadWindow
 
 URL = "https://lists.example/index"
@@ -59,6 +60,30 @@ def test_wide_downloads_land_by_their_own_headings(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("rows_per_task", [1, skew.ROWS_PER_TASK])
+def test_ragged_and_overlapping_wide_lines_land_once(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    days = ["2024-01-01", "2024-01-02"]
+    tables = [
+        ([["A", "Close"], None, ["B", "Low"], [None, "Open"], ["A", "CLOSE"], []], days, [[1, 9, 9, 9, 2, 9, 9]]),
+        ([["A", "Open"], ["A", "Open"], ["a"], ["A", "Volume"]], days[:1], [[3, "NaN"]]),
+        ([["C", "Open"]], days, None),
+        ([["D", "Open"]], ["2020-01-01"], [[1]]),
+        ([], days, [[], []]),
+        (None, days, [[1], [1]]),
+    ]
+    lines = [{"download_id": 1, "columns": columns, "index": index, "data": data} for columns, index, data in tables]
+    (tmp_path / "wide").mkdir()
+    (tmp_path / "wide" / "downloads.json").write_text("\n".join(map(json.dumps, lines)))
+    assert tuples(land_wide_downloads(spark, f"{tmp_path}/wide", f"{tmp_path}/long")) == [
+        (1, "A", at("2024-01-01"), 3, 2, None),
+        (1, "A", at("2024-01-02"), None, None, None),
+        (1, "B", at("2024-01-01"), None, None, None),
+        (1, "B", at("2024-01-02"), None, None, None),
+        (1, "a", at("2024-01-01"), None, None, None),
+    ]
+
+
 def test_gaps_of_the_newest_usable_profile_are_filled_from_the_newest_listing(spark, tables):
     profiles = [
         profile(1, "A", "2026-01-01", shortName="Outdated", sector="Outdated", marketCap=1),

@@ -13,6 +13,7 @@ from tests.metrics import counted
 from tests.rows import at, closes, members_page, weekdays
 from tickerlake.analytics import indexes
 from tickerlake.bronze.prices import landed_bars
+from tickerlake.bronze.wide import WIDE_DOWNLOADS, long_quotes
 from tickerlake.operators import skew
 from tickerlake.operators.skew import broadcast_if_few
 from tickerlake.registry import QUERIES
@@ -145,3 +146,22 @@ def test_year_to_date_returns_are_sorted_in_tasks_of_bounded_size(spark, crowded
     assert operators(rows).count("Exchange") == 1
     assert most_rows_in_a_task(rows) <= 200
     assert_same_rows(rows, stated("year_to_date_returns", crowded_market))
+
+
+def test_wide_downloads_are_shuffled_as_series_into_tasks_of_bounded_size(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    days, numbers = weekdays("2024-01-01", 5), range(400)
+    headings = [[f"T{number}", name] for name in ("Volume", "High", "Close", "Open") for number in numbers]
+    data = [[str(number * factor + day.day) for factor in (1, 2, 3, 4) for number in numbers] for day in days]
+    line = 1, headings, [str(day) for day in days], data
+    quotes = long_quotes(spark.createDataFrame([line, line], WIDE_DOWNLOADS), DEFAULT_WINDOW)
+    with counted(spark, "Exchange", "shuffle records written") as shuffles:
+        rows = quotes.collect()
+    assert sorted(rows) == sorted(
+        (1, f"T{number}", day, *(number * factor + day.day for factor in (4, 3, 1)))
+        for number in numbers
+        for day in days
+    )
+    assert [shuffle.rows for shuffle in shuffles] == [2 * len(numbers)]
+    assert most_rows_in_a_task(quotes) <= 200

@@ -8,11 +8,15 @@ download or some of its days:
 The headings stay data and never become a schema, so one job lands any number of downloads, whatever their tickers.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import once
 from tickerlake.functions.dates import clock_time
 from tickerlake.functions.numeric import finite
+from tickerlake.operators.skew import in_bounded_tasks
 from tickerlake.settings import DEFAULT_WINDOW, LoadWindow
 from tickerlake.sources import files, schemas
 from tickerlake.sources.tables import ParquetTable
@@ -20,6 +24,8 @@ from tickerlake.sources.tables import ParquetTable
 WIDE_DOWNLOADS = "download_id bigint, columns array<array<string>>, index array<string>, data array<array<string>>"
 QUOTES = {"download_id": "bigint", **schemas.BARS}
 
+_VALUES = ("open_price", "close_price", "volume")
+
 
 def land_wide_downloads(
     spark: SparkSession, wide_dir: str, output_dir: str, window: LoadWindow = DEFAULT_WINDOW
@@ -34,22 +40,72 @@ def long_quotes(wide: DataFrame, window: LoadWindow) -> DataFrame:
     """One row per download, ticker in its headings and day of the load window, even if all its cells are empty.
 
     Columns may come in any order. An empty, unreadable or infinite value is null, and a repeated line adds nothing.
+    A first scan counts the quotes. Many are shuffled as one row per line and ticker, to as many tasks as they need.
     """
-    days = wide.select("download_id", "columns", F.inline(F.arrays_zip("index", "data")))
-    day = F.col("index").cast("timestamp_ntz")
-    loaded = days.filter((day >= clock_time(window.start)) & (day < clock_time(window.run_time.date())))
-    row = F.arrays_zip(F.col("columns").alias("heading"), F.coalesce("data", F.array()).alias("cell"))
-    cells = loaded.select("download_id", day.alias("trade_date"), F.inline(row))
-
-    def measure(name: str, value: Column) -> Column:
-        return F.max(F.when(F.lower(F.get("heading", 1)) == name, value))
-
-    price = finite(F.col("cell").try_cast("double"))
-    # A column with gaps has its whole numbers written like 100.0.
-    volume = F.col("cell").try_cast("decimal(38, 0)").try_cast("bigint")
-    named = cells.withColumn("ticker", F.get("heading", 0)).dropna(subset="ticker")
-    return named.groupBy("download_id", "ticker", "trade_date").agg(
-        measure("open", price).alias("open_price"),
-        measure("close", price).alias("close_price"),
-        measure("volume", volume).alias("volume"),
+
+    def is_loaded(index: Column) -> Column:
+        day = index.cast("timestamp_ntz")
+        return (day >= clock_time(window.start)) & (day < clock_time(window.run_time.date()))
+
+    tickers = F.array_distinct(F.transform("columns", lambda heading: F.get(heading, 0)))
+    per_line = F.array_size(tickers).cast("bigint") * F.array_size(F.filter("index", is_loaded))
+    quote_count = wide.agg(F.sum(per_line)).first()[0] or 0
+
+    loaded = F.filter(F.arrays_zip("index", "data"), lambda row: is_loaded(row["index"]))
+    series = wide.select(
+        "download_id",
+        loaded["index"].cast("array<timestamp_ntz>").alias("trade_date"),
+        F.inline(once(loaded["data"], _series_by_ticker)),
     )
+    dealt = in_bounded_tasks(series, quote_count, "download_id", "ticker")
+    quotes = dealt.select("download_id", "ticker", F.inline(F.arrays_zip("trade_date", *_VALUES)))
+    return quotes.groupBy("download_id", "ticker", "trade_date").agg(*(F.max(name).alias(name) for name in _VALUES))
+
+
+def _series_by_ticker(rows: Column) -> Column:
+    """For each ticker of a line, its opens, closes and volumes in these rows of cells."""
+
+    def price(cell: Column) -> Column:
+        return once(cell.try_cast("double"), finite)
+
+    def volume(cell: Column) -> Column:
+        # A column with gaps has its whole numbers written like 100.0.
+        return cell.try_cast("decimal(38, 0)").try_cast("bigint")
+
+    def measure(headings: Column, name: str, value: Callable[[Column], Column]) -> Column:
+        def greatest(row: Column, places: Column) -> Column:
+            return F.array_max(F.transform(places, lambda place: value(F.get(row, place))))
+
+        named = F.filter(headings, lambda heading: heading["measure"] == name)
+        return once(named["place"], lambda places: F.transform(rows, lambda row: greatest(row, places)))
+
+    def series(headings: Column) -> Column:
+        return F.struct(
+            headings[0]["ticker"].alias("ticker"),
+            measure(headings, "open", price).alias("open_price"),
+            measure(headings, "close", price).alias("close_price"),
+            measure(headings, "volume", volume).alias("volume"),
+        )
+
+    return F.when(F.array_size(rows) > 0, F.transform(_headings_by_ticker(), series))
+
+
+def _headings_by_ticker() -> Column:
+    """A line's headings with their places, in one list for each ticker. Those without a ticker are left out."""
+
+    def placed(heading: Column, place: Column) -> Column:
+        ticker, measure = F.get(heading, 0), F.lower(F.get(heading, 1))
+        return F.struct(ticker.alias("ticker"), measure.alias("measure"), place.alias("place"))
+
+    def runs(ordered: Column) -> Column:
+        def if_first(heading: Column, position: Column) -> Column:
+            return F.when(~heading["ticker"].eqNullSafe(F.get(ordered, position - 1)["ticker"]), position)
+
+        def run(start: Column, end: Column) -> Column:
+            return F.slice(ordered, start + 1, F.coalesce(end, F.array_size(ordered)) - start)
+
+        firsts = F.array_compact(F.transform(ordered, if_first))
+        return once(firsts, lambda starts: F.transform(starts, lambda start, nth: run(start, F.get(starts, nth + 1))))
+
+    named = F.filter(F.transform("columns", placed), lambda heading: heading["ticker"].isNotNull())
+    return once(F.sort_array(named), runs)
